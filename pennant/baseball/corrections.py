@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pennant.baseball.teams import TEAM_YEAR, batting_totals
+from pennant.functions.batting import total_bases
 from pennant.operators.joins import lookup, stack
 from pennant.operators.merge import newest_per_key, upsert
 from pennant.quality.gate import all_present, drop_null_keys
 from pennant.sources.datasets import SEASON_KEYS
+from pennant.sources.partitioned import touched_by
 
 # What a correction addresses. The team is not part of it, since that too may be corrected.
 RECORD_KEY = ("playerid", "yearid", "stint")
@@ -29,6 +32,34 @@ def corrected(batting: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(drop_null_keys(batting), winning_changes(changes), RECORD_KEY)
 
 
+def impact(batting: DataFrame, changes: DataFrame) -> DataFrame:
+    """The team-years whose batting figures the changes would alter, before and after, unrounded.
+
+    This is for a look before a merge: nothing is written, and only the touched years are read.
+    """
+    stored = drop_null_keys(batting).where(touched_by(drop_null_keys(changes), "yearid"))
+    before, after = (
+        batting_totals(rows).select(*TEAM_YEAR, F.struct("ab", "h", "hr", total_bases().alias("bases")).alias(state))
+        for state, rows in (("before", stored), ("after", corrected(stored, changes)))
+    )
+    return (
+        before.join(after, list(TEAM_YEAR), "full")
+        .where("before IS DISTINCT FROM after")
+        .selectExpr(
+            *TEAM_YEAR,
+            "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS status",
+            "before.ab AS ab_before",
+            "after.ab AS ab_after",
+            "before.hr AS hr_before",
+            "after.hr AS hr_after",
+            "try_divide(before.h, before.ab) AS ba_before",
+            "try_divide(after.h, after.ab) AS ba_after",
+            "try_divide(before.bases, before.ab) AS slg_before",
+            "try_divide(after.bases, after.ab) AS slg_after",
+        )
+    )
+
+
 def version_history(batting: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every record, valid from `valid_from` up to but not including `valid_to`.
 

@@ -9,7 +9,7 @@ from pennant.operators.joins import lookup, stack
 from pennant.operators.pagerank import pagerank
 from pennant.operators.running import with_preceding
 from pennant.quality.gate import drop_null_keys
-from pennant.sources.workspace import checkpointed
+from pennant.sources.workspace import staged
 
 
 def pay_premium(salaries: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def pay_premium(salaries: DataFrame) -> DataFrame:
     """
     observed = positive_salaries(salaries).withColumn("log_pay", F.log("salary"))
     year_means = observed.groupBy("yearid").agg(F.avg("log_pay").alias("year_mean"))
-    cells = checkpointed(
+    cells = staged(
         lookup(observed, year_means, ["yearid"])
         .groupBy("playerid", "teamid")
         .agg(F.count("*").alias("n_rows"), F.sum(F.col("log_pay") - F.col("year_mean")).alias("total"))
@@ -33,13 +33,20 @@ def pay_premium(salaries: DataFrame) -> DataFrame:
 def move_rank(batting: DataFrame) -> DataFrame:
     """Each team's moves in and out, and its PageRank `score` in the graph of those moves."""
     career_order = ["yearid", "stint", "teamid"]
-    stints = drop_null_keys(batting, ["playerid", *career_order]).select("playerid", *career_order).distinct()
+    rows = drop_null_keys(batting, ["playerid", *career_order]).select("playerid", *career_order)
     # A placeholder id can gather stints with every team, so even one career is not bounded.
-    stints = with_preceding(stints, ["playerid"], career_order, maxima={"previous": F.struct(*career_order)})
+    stints = with_preceding(
+        rows.distinct(),
+        ["playerid"],
+        career_order,
+        slice_by="yearid",
+        sized_by=rows,
+        maxima={"previous": F.struct(*career_order)},
+    )
 
     # A stint that follows no move has a null origin, and still makes its team a node.
     origin = F.nullif("previous.teamid", "teamid").alias("origin")
-    arrivals = checkpointed(stints.groupBy(origin, "teamid").count())
+    arrivals = staged(stints.groupBy(origin, "teamid").count())
     moves = arrivals.where(F.isnotnull("origin"))
 
     ends = [

@@ -89,20 +89,20 @@ def concentration(salaries: DataFrame) -> DataFrame:
         TEAM_YEAR,
         [pay],
         slice_by=F.floor(F.log(pay) * _SLICES_PER_LOG_UNIT),
+        sized_by=salaries,
         sums={"n_below": count},
         totals={"n_all": count},
     )
-    below = F.col("n_below")
-    above = F.col("n_all") - below - count
-    in_middle = F.greatest(below, above) * 2 <= F.col("n_all")
-    in_top_five = F.least(count, F.greatest(5 - above, F.lit(0)))
-    n_players, payroll = F.sum(count), F.sum(pay * count)
-    return placed.groupBy(*TEAM_YEAR).agg(
-        n_players.alias("n_players"),
-        payroll.alias("payroll"),
-        F.avg(F.when(in_middle, pay)).alias("median_pay"),
-        (F.sum(pay * in_top_five) / payroll).alias("top_five_share"),
-        (F.sum(pay * count * (below - above)) / (n_players * payroll)).alias("gini"),
+    return (
+        placed.withColumn("n_above", F.expr("n_all - n_below - count"))
+        .groupBy(*TEAM_YEAR)
+        .agg(
+            F.expr("sum(count) AS n_players"),
+            F.expr("sum(pay * count) AS payroll"),
+            F.expr("avg(pay) FILTER (WHERE 2 * greatest(n_below, n_above) <= n_all) AS median_pay"),
+            F.expr("sum(pay * least(count, greatest(5 - n_above, 0))) / sum(pay * count) AS top_five_share"),
+            F.expr("sum(pay * count * (n_below - n_above)) / (sum(count) * sum(pay * count)) AS gini"),
+        )
     )
 
 

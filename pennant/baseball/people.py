@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.dates import date_from_parts, iso_or_us_date
+from pennant.functions.dates import date_from_parts
+from pennant.functions.fields import iso_or_us_date
 from pennant.functions.text import has_text
 from pennant.operators.components import connected_components
 from pennant.operators.edit_distance import similar_texts

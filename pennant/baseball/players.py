@@ -44,7 +44,8 @@ def season_efficiency(batting: DataFrame, salaries: DataFrame) -> DataFrame:
 
 def career_summary(batting: DataFrame, salaries: DataFrame, people: DataFrame, college: DataFrame) -> DataFrame:
     """One row per batter: career counts, best home run year, earnings, birth country and schooling."""
-    most_hr_first = F.struct(-F.col("hr"), "yearid")
+    # Home runs decide and the year breaks ties. As one number, not a struct, this needs no sort.
+    best_hr_year = F.expr(f"max_by(yearid, CAST(hr AS decimal(20, 0)) * {2**32} - yearid)")
     careers = (
         batting_totals(drop_null_keys(batting), PLAYER_YEAR)
         .groupBy("playerid")
@@ -53,7 +54,7 @@ def career_summary(batting: DataFrame, salaries: DataFrame, people: DataFrame, c
             F.max("yearid").alias("last_year"),
             F.count("*").alias("seasons"),
             *summed("ab", "h", "hr"),
-            F.min(most_hr_first)["yearid"].alias("best_hr_year"),
+            best_hr_year.alias("best_hr_year"),
         )
         .select("playerid", "first_year", "last_year", "seasons", "ab", "h", "hr", batting_average(), "best_hr_year")
     )

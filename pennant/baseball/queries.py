@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennant.baseball import market, payroll, people, players, rosters, teams
+from pennant.baseball import corrections, market, payroll, people, players, rosters, teams
 from pennant.sources.tables import read_table, read_tables, store
 from pennant.sources.workspace import work_folder
 
@@ -17,6 +17,11 @@ def league_efficiency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.league_rollup(*read_tables(spark, data_dir, "batting", "salaries"))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which team-years the batting corrections would change, and how, before they are merged."""
+    return corrections.impact(*read_tables(spark, data_dir, "batting", "batting_changes"))
+
+
 def player_season_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the efficiency figures of each player and year, with all stints combined."""
     return players.season_efficiency(*read_tables(spark, data_dir, "batting", "salaries"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.baseball.teams import TEAM_YEAR
-from pennant.functions.sketches import distinct_sketch
+from pennant.functions.sketches import distinct_sketch_sql
 from pennant.quality.gate import drop_null_keys
 
 
@@ -13,7 +13,7 @@ def roster_sketches(batting: DataFrame) -> DataFrame:
     return (
         drop_null_keys(batting)
         .groupBy(*TEAM_YEAR)
-        .agg(F.count("*").alias("n_rows"), distinct_sketch("playerid").alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), F.expr(distinct_sketch_sql("playerid")).alias("sketch"))
     )
 
 

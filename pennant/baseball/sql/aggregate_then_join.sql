@@ -1,8 +1,7 @@
 -- Summed batting beside summed pay.
 WITH hitting AS (
     SELECT teamid, yearid,
-           sum(coalesce(ab, 0))::BIGINT AS ab, sum(coalesce(h, 0))::BIGINT AS h, sum(coalesce(doubles, 0))::BIGINT AS doubles,
-           sum(coalesce(triples, 0))::BIGINT AS triples, sum(coalesce(hr, 0))::BIGINT AS hr
+           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
     FROM batting GROUP BY ALL
 ),
 payrolls AS (

@@ -1,8 +1,7 @@
 -- The efficiency figures by league and year, with subtotals.
 WITH hitting AS (
     SELECT grouping(lgid, yearid) AS level, lgid, yearid,
-           sum(coalesce(ab, 0))::BIGINT AS ab, sum(coalesce(h, 0))::BIGINT AS h, sum(coalesce(doubles, 0))::BIGINT AS doubles,
-           sum(coalesce(triples, 0))::BIGINT AS triples, sum(coalesce(hr, 0))::BIGINT AS hr
+           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
     FROM batting WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
     GROUP BY CUBE (lgid, yearid) HAVING count(*) > 0
 ),

@@ -1,9 +1,9 @@
 -- The ten best sluggers of each league and year among players with 300 at-bats.
 WITH seasons AS (
     SELECT yearid, lgid, playerid,
-           sum(coalesce(ab, 0))::BIGINT AS ab, sum(coalesce(h, 0))::BIGINT AS h, sum(coalesce(doubles, 0))::BIGINT AS doubles,
-           sum(coalesce(triples, 0))::BIGINT AS triples, sum(coalesce(hr, 0))::BIGINT AS hr
-    FROM batting WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL AND lgid IS NOT NULL GROUP BY ALL
+           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
+    FROM batting WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL AND lgid IS NOT NULL
+    GROUP BY ALL
 )
 SELECT yearid, lgid, playerid, ab, hr,
        round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg,

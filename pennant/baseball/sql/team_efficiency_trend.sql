@@ -1,8 +1,7 @@
 -- Home runs per payroll million with the year's rank, the change and the five-year figure.
 WITH hitting AS (
     SELECT teamid, yearid,
-           sum(coalesce(ab, 0))::BIGINT AS ab, sum(coalesce(h, 0))::BIGINT AS h, sum(coalesce(doubles, 0))::BIGINT AS doubles,
-           sum(coalesce(triples, 0))::BIGINT AS triples, sum(coalesce(hr, 0))::BIGINT AS hr
+           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
     FROM batting WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
 ),
 payrolls AS (
@@ -14,7 +13,8 @@ rated AS (
     FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
 )
 SELECT teamid, yearid, rate AS hr_per_million,
-       if(rate IS NULL, NULL, 1 + (SELECT count(*) FROM rated WHERE yearid = t.yearid AND rate > t.rate))::INT AS year_rank,
+       if(rate IS NULL, NULL, 1 + (SELECT count(*) FROM rated WHERE yearid = t.yearid AND rate > t.rate))::INT
+           AS year_rank,
        rate - (SELECT rate FROM rated WHERE teamid = t.teamid AND yearid = t.yearid - 1) AS year_change,
        (SELECT sum(hr) / nullif(sum(total_payroll) / 1000000, 0) FROM rated
         WHERE teamid = t.teamid AND yearid BETWEEN t.yearid - 4 AND t.yearid AND rate IS NOT NULL) AS five_year

@@ -18,8 +18,8 @@ DISPLAY_NAMES = ("teamID", "yearID", "total_payroll", "AB", "H", "HR", "BA", "SL
 
 def null_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each stint's counts as they enter the sums, with unkept counts as 0."""
-    counts = [ratios.count_or_zero(name).alias(name) for name in ratios.HITTING_COUNTS]
-    return read_table(spark, data_dir, "batting").select(*STINT, *counts)
+    counts = [f"{ratios.count_or_zero_sql(name)} AS {name}" for name in ratios.HITTING_COUNTS]
+    return read_table(spark, data_dir, "batting").selectExpr(*STINT, *counts)
 
 
 def batting_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

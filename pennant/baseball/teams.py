@@ -10,6 +10,7 @@ from pennant.functions.batting import HITTING_COUNTS, batting_average, hr_per_mi
 from pennant.operators.joins import lookup, stack
 from pennant.operators.running import with_preceding
 from pennant.quality.gate import drop_null_keys
+from pennant.sources.workspace import staged
 
 TEAM_YEAR = ("teamid", "yearid")
 
@@ -62,7 +63,7 @@ def in_report_order(efficiency: DataFrame) -> DataFrame:
 def efficiency_trend(batting: DataFrame, salaries: DataFrame) -> DataFrame:
     """Each team's home runs per payroll million: its rank that year, its change, and over five years."""
     totals = team_totals(drop_null_keys(batting), drop_null_keys(salaries))
-    rated = totals.select(*TEAM_YEAR, "hr", "total_payroll", hr_per_million("total_payroll"))
+    rated = staged(totals.select(*TEAM_YEAR, "hr", "total_payroll", hr_per_million("total_payroll")))
     rate = F.col("hr_per_million")
 
     # A year can hold any number of teams. Rates have four places, though, so a slice of one

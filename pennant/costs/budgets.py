@@ -41,14 +41,14 @@ def actual_alerts(lines: DataFrame, budget: Budget = STANDARD_BUDGET) -> DataFra
 
 def forecast_alerts(lines: DataFrame, budget: Budget = STANDARD_BUDGET) -> DataFrame:
     """Per app and billed day: month-end spend at the pace so far, and whether that exceeds the limit."""
-    scaled = F.col("month_to_date") * F.dayofmonth(F.last_day("usage_date"))
+    scaled = cents("month_to_date") * F.dayofmonth(F.last_day("usage_date"))
     days_so_far = F.dayofmonth("usage_date")
     return _month_to_date(lines).select(
         "app",
         "usage_date",
         "month_to_date",
-        (cents(scaled).cast("double") / (100 * days_so_far)).alias("forecast"),
-        (scaled > days_so_far * budget.limit).alias("alert"),
+        (scaled.cast("double") / (100 * days_so_far)).alias("forecast"),
+        (scaled > days_so_far * (100 * budget.limit)).alias("alert"),
     )
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.costs.lines import dated, spend_by, usage_month
-from pennant.functions.money import MONEY, cents, spend, whole_quotient
+from pennant.functions.money import MONEY, cents_sql, divmod_sql, spend
 from pennant.functions.text import blank_to_null
 from pennant.operators.joins import lookup
 from pennant.operators.running import with_preceding
+from pennant.sources.workspace import staged
 
 STATEMENT_LEVELS = ("costcenter", "owner", "app")
 
@@ -18,7 +19,7 @@ def showback(lines: DataFrame) -> DataFrame:
     A null tag means untagged at its own depth or deeper, and 'all' above it.
     """
     keys = ["usage_month", *STATEMENT_LEVELS]
-    finest = lines.groupBy(usage_month(), *[blank_to_null(tag).alias(tag) for tag in STATEMENT_LEVELS]).agg(
+    finest = lines.groupBy(usage_month(), *map(blank_to_null, STATEMENT_LEVELS)).agg(
         F.count("*").alias("n_lines"), spend().alias("amount"), spend(where=F.col("amount") < 0).alias("credits")
     )
     return (
@@ -40,25 +41,28 @@ def allocate_untagged(lines: DataFrame) -> DataFrame:
     largest remainders. A pool that no cost center can take stays on a row with a null cost center.
     """
     pool_keys = ["usage_month", "service"]
-    sums = spend_by(dated(lines), usage_month(), "service", blank_to_null("costcenter").alias("costcenter"))
-    is_pool, amount = F.isnull("costcenter"), F.col("amount")
-    sums = sums.select(*pool_keys, "costcenter", amount, F.when(is_pool, 0).otherwise(amount).alias("direct"))
+    sums = staged(spend_by(dated(lines), usage_month(), "service", blank_to_null("costcenter")))
+    sums = sums.withColumn("direct", F.expr("if(costcenter IS NULL, 0, amount)"))
+    sums = sums.withColumn("weight", F.expr("greatest(direct, 0)"))
+    pools = sums.groupBy(*pool_keys).agg(
+        spend(where=F.isnull("costcenter")).alias("pool"), spend("weight").alias("weights")
+    )
 
-    weight = F.greatest("direct", F.lit(0))
-    pools = sums.groupBy(*pool_keys).agg(spend(where=is_pool).alias("pool"), spend(weight).alias("weights"))
-    pool, weights = cents(F.abs("pool")), cents("weights")
+    pool_cents = cents_sql("abs(pool)")
+    share, remainder = divmod_sql(f"{pool_cents} * {cents_sql('weight')}", cents_sql("weights"))
     shares = (
         lookup(sums, pools, pool_keys)
-        .where(~is_pool | ((pool != 0) & (weights == 0)))
-        .withColumn("share", whole_quotient(pool * cents(weight), weights))
-        .withColumn("remainder", F.try_mod(pool * cents(weight), weights))
+        .where("costcenter IS NOT NULL OR (pool != 0 AND weights = 0)")
+        .selectExpr(*pool_keys, "costcenter", "direct", "pool", f"{share} AS share", f"{remainder} AS remainder")
     )
 
     ranked = with_preceding(
         shares, pool_keys, [F.desc("remainder"), "costcenter"], sums={"n_ahead": F.lit(1)}, totals={"shared": "share"}
     )
-    extra_cent = (F.col("n_ahead") < pool - F.col("shared")).cast("int")
-    portion = (F.col("share") + extra_cent) * F.signum("pool").cast("int") / 100
-    allocated = F.when(is_pool, F.col("pool")).otherwise(F.zeroifnull(portion)).cast(MONEY)
-    charges = ranked.select(*pool_keys, "costcenter", "direct", allocated.alias("allocated"))
-    return charges.withColumn("charged", (F.col("direct") + F.col("allocated")).cast(MONEY))
+    portion = f"(share + int(n_ahead < {pool_cents} - shared)) * int(sign(pool)) / 100"
+    return ranked.selectExpr(
+        *pool_keys,
+        "costcenter",
+        "direct",
+        f"CAST(if(costcenter IS NULL, pool, zeroifnull({portion})) AS {MONEY}) AS allocated",
+    ).withColumn("charged", F.expr("direct + allocated").cast(MONEY))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.costs import budgets, chargeback, report, savings, spending, tags
-from pennant.costs.lines import TAGS, USAGE, spend_by
+from pennant.costs.lines import USAGE, spend_by
 from pennant.functions.text import or_empty
 from pennant.sources.tables import read_table
 
@@ -71,8 +71,7 @@ def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lines and spend for each combination of tags that are present."""
-    lines = _lines(spark, data_dir)
-    return spend_by(lines, *[tags.carries(lines, column).alias(f"has_{column}") for column in TAGS.values()])
+    return tags.by_presence(_lines(spark, data_dir))
 
 
 def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +89,11 @@ def tag_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.gaps(_lines(spark, data_dir))
 
 
+def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find re-cased and padded tag values, and the spend that they hide from budgets and statements."""
+    return tags.spelling_variants(_lines(spark, data_dir))
+
+
 def owner_tag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose an owner for lines without one, from the latest tagged lines of the same app and env."""
     return tags.backfill_owners(_lines(spark, data_dir))

@@ -20,46 +20,53 @@ def report_rows(records: DataFrame) -> DataFrame:
     The records are read once: every section follows from one table of sums per usage type.
     """
     accepted = F.isnotnull("amount")
+    counts = {
+        "total": accepted,
+        **{tag: accepted & carries(records, column) for tag, column in TAGS.items()},
+        "rejected": ~accepted,
+    }
     sums = checkpointed(
         records.groupBy(*[or_empty(name).alias(name) for name in USAGE]).agg(
-            spend().alias("amount"),
-            F.count_if(accepted).alias("n_lines"),
-            F.count_if(~accepted).alias("n_rejected"),
-            *[F.count_if(accepted & carries(records, column)).alias(f"with_{column}") for column in TAGS.values()],
+            spend().alias("amount"), *[F.count_if(counted).alias(name) for name, counted in counts.items()]
         )
     )
-    n_lines = F.zeroifnull(F.sum("n_lines"))
-    tagged = [F.struct(F.lit(tag), F.zeroifnull(F.sum(f"with_{column}"))) for tag, column in TAGS.items()]
-
-    usages = with_share(sums.where(F.col("n_lines") > 0)).withColumnRenamed("service", "label")
-    total = sums.agg(spend().alias("amount"), n_lines.alias("n_lines"))
-    tags = (
-        sums.agg(n_lines.alias("all_lines"), F.array(*tagged).alias("tags"))
-        .select("all_lines", F.inline("tags").alias("label", "n_lines"))
-        .withColumn("pct", percent("n_lines", "all_lines", 0))
+    drivers = with_share(
+        sums.where("total > 0").selectExpr(
+            "'driver' AS section", "service AS label", "usage_type", "amount", "total AS n_lines"
+        )
     )
-    rejected = sums.agg(F.zeroifnull(F.sum("n_rejected")).alias("n_lines"))
-
-    sections = zip(SECTIONS, [usages, total, tags, rejected], strict=True)
-    report = stack(rows.withColumn("section", F.lit(name)) for name, rows in sections)
-    return report.select("section", "label", "usage_type", "amount", "n_lines", "pct")
+    summary = (
+        sums.agg(spend().alias("amount"), *[F.expr(f"zeroifnull(sum({name})) AS {name}") for name in counts])
+        .withColumn("all_lines", F.col("total"))
+        .unpivot(["amount", "all_lines"], list(counts), "name", "n_lines")
+        .withColumns({"is_tag": F.col("name").isin(*TAGS), "pct": percent("n_lines", "all_lines", 0)})
+        .selectExpr(
+            "if(is_tag, 'tag', name) AS section",
+            "if(is_tag, name, NULL) AS label",
+            "if(name = 'total', amount, NULL) AS amount",
+            "n_lines",
+            "if(is_tag, pct, NULL) AS pct",
+        )
+    )
+    return stack([drivers, summary])
 
 
 def report_text(report: DataFrame) -> DataFrame:
     """The report as one `line` of text per row: falling spend first, then the total and the tags."""
-    is_tag = F.col("section") == "tag"
-    name = F.coalesce(F.when(is_tag, F.concat(F.lit("Tagged with "), "label")), "label", F.upper("section"))
-    money = F.concat(F.lit("$"), F.col("amount").cast("string"))
-    whole_percent, with_tenths = (F.col("pct").cast(f"decimal(38,{places})").cast("string") for places in (0, 1))
-    share = F.concat(F.when(is_tag, whole_percent).otherwise(with_tenths), F.lit("%"))
-    line = F.format_string(
-        "%-24s %-32s %16s %12d lines %8s", name, or_empty("usage_type"), or_empty(money), "n_lines", or_empty(share)
-    )
     order = [
         F.array_position(F.lit(list(SECTIONS)), F.col("section")),
-        F.when(is_tag, F.array_position(F.lit(list(TAGS)), F.col("label"))),
+        F.array_position(F.lit(list(TAGS)), F.expr("if(section = 'tag', label, NULL)")),
         F.desc("amount"),
         "label",
         "usage_type",
     ]
-    return report.orderBy(*order).select(F.rtrim(line).alias("line"))
+    return report.orderBy(*order).selectExpr("""
+        rtrim(format_string(
+            '%-24s %-32s %16s %12d lines %8s',
+            decode(section, 'total', 'TOTAL', 'tag', 'Tagged with ' || label, 'rejected', 'REJECTED', label),
+            coalesce(usage_type, ''),
+            coalesce('$' || amount, ''),
+            n_lines,
+            coalesce(if(section = 'tag', string(int(pct)), string(CAST(pct AS decimal(38, 1)))) || '%', '')
+        )) AS line
+    """)

@@ -57,7 +57,7 @@ def spot_adoption(lines: DataFrame, discount: float = SPOT_DISCOUNT) -> DataFram
     return (
         dated(lines)
         .where(ON_DEMAND.matches() | SPOT.matches())
-        .groupBy(usage_month(), blank_to_null("env").alias("env"), node_type)
+        .groupBy(usage_month(), blank_to_null("env"), node_type)
         .agg(
             on_demand.alias("on_demand_amount"),
             spot.alias("spot_amount"),

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.costs.categories import CATEGORIES, Charge, category_of
@@ -39,8 +39,11 @@ def cost_drivers(lines: DataFrame) -> DataFrame:
 
 
 def by_category(lines: DataFrame, categories: Mapping[str, Charge] = CATEGORIES) -> DataFrame:
-    """Spend and share per cost category."""
-    return with_share(spend_by(lines, category_of(categories)))
+    """Spend and share per cost category, from one pass over the lines."""
+    sums = spend_by(lines, category_of(categories))
+    # There is one row per category, so the list is short.
+    listed = sums.agg(F.collect_list(F.struct("*")).alias("sums"), spend().alias("total"))
+    return listed.select(F.inline("sums"), "total").withColumn("pct", percent("amount", "total", 1)).drop("total")
 
 
 def run_rate(lines: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def run_rate(lines: DataFrame) -> DataFrame:
 def movers(lines: DataFrame, places: int = 10) -> DataFrame:
     """For each month, the app and service pairs whose spend moved most since the month before."""
     pair = ["app", "service"]
-    monthly = spend_by(dated(lines), usage_month(), blank_to_null("app").alias("app"), "service")
+    monthly = spend_by(dated(lines), usage_month(), blank_to_null("app"), "service")
 
     # Every sum is booked again a month later, so that pairs that start or stop are compared with 0.
     booked = monthly.withColumn("months_later", F.explode(F.lit([0, 1])))
@@ -85,21 +88,28 @@ def anomalies(lines: DataFrame, days: int = 28, deviations: int = 3, min_excess:
     lines count as 0, and an app is judged only once it is `days` old.
     """
     history = Window.partitionBy("app").orderBy("day")
-    before = history.rangeBetween(-days, -1)
-    today = cents("amount")
-    daily = daily_app_spend(lines).withColumn("day", F.unix_date("usage_date"))
-    judged = daily.withColumns(
-        {
-            "age": F.col("day") - F.first("day").over(history),
-            "total": F.zeroifnull(F.sum(today).over(before)),
-            "squares": F.zeroifnull(F.sum(today * today).over(before)),
-        }
+
+    def over_days_before(value: str) -> Column:
+        # Two running sums cost one addition per row, where a sliding frame costs one per day.
+        to_date, earlier = (history.rangeBetween(Window.unboundedPreceding, -ago) for ago in (1, days + 1))
+        return F.zeroifnull(F.sum(value).over(to_date)) - F.zeroifnull(F.sum(value).over(earlier))
+
+    judged = (
+        daily_app_spend(lines)
+        .withColumns({"day": F.unix_date("usage_date"), "today": cents("amount")})
+        .withColumn("square", F.expr("today * today"))
+        .withColumns(
+            {
+                "first_day": F.first("day").over(history),
+                "total": over_days_before("today"),
+                "squares": over_days_before("square"),
+            }
+        )
+        .where(f"day - first_day >= {days}")
     )
     # In cents and scaled by the number of days, both tests compare whole numbers and are exact.
-    excess = today * days - F.col("total")
-    variance = F.col("squares") * days - F.col("total") * F.col("total")
-    is_anomaly = (excess > min_excess * 100 * days) & (excess * excess > variance * deviations**2)
-    return judged.where((F.col("age") >= days) & is_anomaly).select(
+    excess, variance = F.expr(f"today * {days} - total"), F.expr(f"squares * {days} - total * total")
+    return judged.where((excess > min_excess * 100 * days) & (excess * excess > variance * deviations**2)).select(
         "app",
         "usage_date",
         "amount",

@@ -1,7 +1,8 @@
 -- The saving of each lever in an average billed month.
 WITH bases AS (
     SELECT greatest(count(DISTINCT date_trunc('month', usage_date)), 1) AS n,
-           coalesce(sum(amount) FILTER (service = 'Compute' AND usage_type LIKE 'OnDemand:%'), 0)::DOUBLE / n AS compute,
+           coalesce(sum(amount) FILTER (service = 'Compute' AND usage_type LIKE 'OnDemand:%'), 0)::DOUBLE / n
+               AS compute,
            coalesce(sum(amount) FILTER (service = 'ObjectStore' AND usage_type LIKE 'Stored:%'), 0)::DOUBLE / n AS kept
     FROM billing_lines WHERE usage_date IS NOT NULL
 ),

@@ -1,7 +1,8 @@
 -- Untagged spend split by largest remainders, in whole cents.
 WITH sums AS (
     SELECT date_trunc('month', usage_date)::DATE AS usage_month, service,
-           CASE WHEN regexp_matches(coalesce(costcenter, ''), '[^\s\pZ\x0b\x1c-\x1f\x85]') THEN costcenter END AS costcenter,
+           CASE WHEN regexp_matches(coalesce(costcenter, ''), '[^\s\pZ\x0b\x1c-\x1f\x85]') THEN costcenter END
+               AS costcenter,
            (coalesce(sum(amount), 0) * 100)::HUGEINT AS cents
     FROM billing_lines WHERE usage_date IS NOT NULL GROUP BY ALL
 ),

@@ -3,14 +3,17 @@
 All tags are counted in one aggregate, and only its result is turned into a row per tag.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.costs.lines import TAGS, of_known_apps, spend_by, usage_month
+from pennant.functions import ColumnOrName
 from pennant.functions.money import percent, spend
-from pennant.functions.text import blank_to_null, has_text
+from pennant.functions.text import WHITE_SPACE, blank_to_null, has_text
+from pennant.operators.joins import lookup
+from pennant.sources.workspace import staged
 
 
 def carries(lines: DataFrame, column: str) -> Column:
@@ -20,56 +23,76 @@ def carries(lines: DataFrame, column: str) -> Column:
 
 def coverage(lines: DataFrame, tags: Mapping[str, str] = TAGS) -> DataFrame:
     """Per tag: the lines on which it is `present`, the `total`, and the whole percent."""
-
-    def measures(tagged: Column) -> list[Column]:
-        return [F.count_if(tagged).alias("present"), F.count("*").alias("total")]
-
-    return _per_tag(lines, [], tags, measures).withColumn("pct", percent("present", "total", 0).cast("int"))
+    present = [F.count_if(carries(lines, column)).alias(tag) for tag, column in tags.items()]
+    counts = lines.agg(F.count("*").alias("total"), *present).unpivot("total", None, "tag", "present")
+    return counts.select("tag", "present", "total", percent("present", "total", 0).cast("int").alias("pct"))
 
 
 def coverage_trend(lines: DataFrame, tags: Mapping[str, str] = TAGS) -> DataFrame:
     """Per month and tag: how many lines, and how much spend, carry the tag."""
-
-    def measures(tagged: Column) -> list[Column]:
-        return [
-            F.count_if(tagged).alias("tagged_lines"),
-            F.count("*").alias("total_lines"),
-            spend(where=tagged).alias("tagged_amount"),
-            spend().alias("total_amount"),
-        ]
-
     pct = percent("tagged_lines", "total_lines", 0).cast("int").alias("pct")
-    return _per_tag(lines, [usage_month()], tags, measures).select(
-        "usage_month", "tag", "tagged_lines", "total_lines", pct, "tagged_amount", "total_amount"
+    return (
+        _per_tag(lines, [usage_month()], tags)
+        .groupBy("usage_month", "tag")
+        .agg(
+            F.expr("sum(if(is_tagged, n_lines, 0)) AS tagged_lines"),
+            F.sum("n_lines").alias("total_lines"),
+            spend(where=F.col("is_tagged")).alias("tagged_amount"),
+            spend().alias("total_amount"),
+        )
+        .select("usage_month", "tag", "tagged_lines", "total_lines", pct, "tagged_amount", "total_amount")
     )
 
 
 def gaps(lines: DataFrame, tags: Mapping[str, str] = TAGS) -> DataFrame:
     """Per tag, service and environment: the lines and the spend that lack the tag."""
+    return (
+        _per_tag(lines, ["service", blank_to_null("env")], tags)
+        .groupBy("tag", "service", "env")
+        .agg(
+            F.expr("sum(if(is_tagged, 0, n_lines)) AS n_lines"),
+            spend(where=~F.col("is_tagged")).alias("amount"),
+            F.sum("n_lines").alias("group_lines"),
+        )
+        .where("n_lines > 0")
+    )
+
 
-    def measures(tagged: Column) -> list[Column]:
-        return [
-            F.count_if(~tagged).alias("n_lines"),
-            spend(where=~tagged).alias("amount"),
-            F.count("*").alias("group_lines"),
-        ]
+def by_presence(lines: DataFrame, keys: Sequence[ColumnOrName] = (), tags: Mapping[str, str] = TAGS) -> DataFrame:
+    """Lines and spend per key and combination of tags, with a `has_<column>` flag for each tag."""
+    return spend_by(lines, *keys, *[carries(lines, column).alias(f"has_{column}") for column in tags.values()])
 
-    counts = _per_tag(lines, [F.col("service"), blank_to_null("env").alias("env")], tags, measures)
-    return counts.where(F.col("n_lines") > 0).select("tag", "service", "env", "n_lines", "amount", "group_lines")
 
+def _per_tag(lines: DataFrame, keys: Sequence[ColumnOrName], tags: Mapping[str, str]) -> DataFrame:
+    """The sums of `by_presence` once for each `tag`, with whether their lines are `is_tagged` with it."""
+    flags = F.map_from_arrays(F.lit(list(tags)), F.array(*[f"has_{column}" for column in tags.values()]))
+    return by_presence(lines, keys, tags).select("*", F.explode(flags).alias("tag", "is_tagged"))
 
-def _per_tag(
-    lines: DataFrame, keys: Sequence[Column], tags: Mapping[str, str], measures: Callable[[Column], list[Column]]
-) -> DataFrame:
-    """One row per key and `tag`, with the aggregates that `measures` builds from the tag's presence."""
-    results = [F.struct(F.lit(tag).alias("tag"), *measures(carries(lines, column))) for tag, column in tags.items()]
-    return lines.groupBy(*keys).agg(F.array(*results).alias("tags")).select("*", F.inline("tags")).drop("tags")
+
+def spelling_variants(lines: DataFrame, tags: Mapping[str, str] = TAGS) -> DataFrame:
+    """Tag values that differ from a commoner one only in case or outer white space, with their spend.
+
+    Budgets and statements compare tags exactly, so this spend is missing from the `usual` value's.
+    """
+    values = F.map_from_arrays(F.lit(list(tags)), F.array(*tags.values()))
+    plain = F.lower(F.regexp_replace("found", rf"\A[{WHITE_SPACE}]++|[{WHITE_SPACE}]++\z", ""))
+    spellings = staged(
+        spend_by(lines, *tags.values())
+        .select(F.explode(values).alias("tag", "found"), "n_lines", "amount")
+        .where(has_text("found"))
+        .groupBy("tag", "found")
+        .agg(F.sum("n_lines").alias("n_lines"), spend().alias("amount"))
+        .withColumn("plain", plain)
+    )
+    usual = spellings.groupBy("tag", "plain").agg(F.expr("min(struct(-n_lines, found)).found AS usual"))
+    variants = lookup(spellings, usual, ["tag", "plain"]).where("found != usual")
+    return variants.select("tag", "found", "usual", "n_lines", "amount")
 
 
 def backfill_owners(lines: DataFrame, max_age_days: int = 30) -> DataFrame:
     """For lines without an owner, the commonest owner on the latest tagged day of the same app and env."""
     day = ["app", "env", "usage_date"]
-    by_owner = spend_by(of_known_apps(lines).where(has_text("env")), *day, blank_to_null("owner").alias("owner"))
+    by_owner = spend_by(of_known_apps(lines).where(has_text("env")), *day, blank_to_null("owner"))
     unowned = F.isnull("owner")
     days = by_owner.groupBy(*day).agg(
         F.sum(F.when(unowned, F.col("n_lines"))).alias("n_lines"),

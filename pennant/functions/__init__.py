@@ -1,4 +1,8 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+Those that are needed once per column of a wide table are written as SQL text, which reaches the
+JVM in one call where operators on columns make dozens. Functions named `..._sql` return that text.
+"""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -15,11 +19,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether some condition holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])

@@ -3,20 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pennant.functions import ColumnOrName, as_column
+from pennant.functions import ColumnOrName, as_column, quoted
 
 HITTING_COUNTS = ("ab", "h", "doubles", "triples", "hr")
 RATIO_PLACES = 4
 
 
-def count_or_zero(name: str) -> Column:
+def count_or_zero_sql(name: str) -> str:
     """A count as a 64-bit number; one that was not kept is 0."""
-    return F.coalesce(F.col(name).cast("long"), F.lit(0))
+    return f"coalesce(bigint({quoted(name)}), 0)"
 
 
 def summed(*names: str) -> list[Column]:
     """Aggregates: each count summed under its own name, with nulls as 0."""
-    return [F.sum(count_or_zero(name)).alias(name) for name in names]
+    return [F.expr(f"sum({count_or_zero_sql(name)}) AS {quoted(name)}") for name in names]
 
 
 def published(ratio: Column) -> Column:
@@ -26,7 +26,7 @@ def published(ratio: Column) -> Column:
 
 def total_bases() -> Column:
     """Bases gained by hits. `h` counts every hit once, so longer hits add only their extra bases."""
-    return F.col("h") + F.col("doubles") + 2 * F.col("triples") + 3 * F.col("hr")
+    return F.expr("h + doubles + 2 * triples + 3 * hr")
 
 
 def batting_average() -> Column:

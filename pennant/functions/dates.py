@@ -10,14 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pennant.functions import ColumnOrName, as_column
-from pennant.functions.text import matches_whole
 
 _EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
     """A literal timestamp without a zone."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def midnight(day: ColumnOrName) -> Column:
@@ -55,16 +54,6 @@ def as_instant(timestamp: ColumnOrName) -> Column:
     return F.timestamp_seconds((as_column(timestamp) - moment(_EPOCH)).cast("decimal(19,6)"))
 
 
-def iso_date(text: ColumnOrName) -> Column:
-    """A real date written exactly yyyy-MM-dd, else null."""
-    return F.when(matches_whole(text, r"(?!0000)\d{4}-\d\d-\d\d"), as_column(text).try_cast("date"))
-
-
-def iso_or_us_date(text: ColumnOrName) -> Column:
-    """A real date written exactly yyyy-MM-dd or MM/dd/yyyy, else null."""
-    return iso_date(F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$1-$2"))
-
-
 def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """The real date that a four-digit year, a month and a day form, else null."""
     complete = as_column(year).between(1000, 9999) & (as_column(month) > 0) & (as_column(day) > 0)

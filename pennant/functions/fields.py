@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pennant.functions import ColumnOrName, as_column
-from pennant.functions.dates import iso_date
-from pennant.functions.text import matches_whole
+from pennant.functions import ColumnOrName, quoted
+from pennant.functions.text import whole
 
 AMOUNT = "decimal(18,2)"
 
-# How a number of each type must be written. Spark's casts alone also take ' 7', '1d' and 'NaN',
-# and would round an amount with a third decimal.
-NUMBER_PATTERNS = {
+# How a value of each type must be written. Spark's casts alone also take ' 7', '1d', 'NaN' and
+# '2025-1-5', and would round an amount with a third decimal.
+VALUE_PATTERNS = {
     "int": r"[+-]?\d++",
     "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
     AMOUNT: r"[+-]?\d{1,16}(?:\.\d\d?)?",
+    "date": r"(?!0000)\d{4}-\d\d-\d\d",
 }
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -26,26 +26,34 @@ def is_empty_line(line: ColumnOrName) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields as an array, unquoted and untrimmed, trailing empty ones included.
+def split_fields(column: str) -> Column:
+    """The fields of the line in a column as an array, unquoted and untrimmed, trailing empty ones included.
 
     A field in double quotes may hold commas, and a doubled quote in it stands for one.
     """
-    text = as_column(line)
-    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
-    return F.when(text.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(text, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(matches_whole(field, _QUOTED_FIELD), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    line = quoted(column)
+    return F.expr(f"""
+        CASE WHEN contains({line}, '"') THEN
+            transform(
+                regexp_extract_all({line} || ',', r'({_QUOTED_FIELD}|[^,]*+),'),
+                field -> if(
+                    field RLIKE r'{whole(_QUOTED_FIELD)}',
+                    replace(substring(field, 2, length(field) - 2), '""', '"'),
+                    field
+                )
+            )
+        ELSE split({line}, ',') END
+    """)
+
+
+def read_as_sql(field: str, data_type: str) -> str:
+    """The value of a field, itself given as SQL, in a type; null if it is missing, empty or unreadable."""
+    if data_type == "string":
+        return f"CASE WHEN {field} != '' THEN {field} END"
+    return f"CASE WHEN {field} RLIKE r'{whole(VALUE_PATTERNS[data_type])}' THEN try_cast({field} AS {data_type}) END"
 
 
-def read_as(field: ColumnOrName, data_type: str) -> Column:
-    """A field's value in the given type; null if the field is missing, empty or unreadable."""
-    text = as_column(field)
-    if data_type == "string":
-        return F.nullif(text, F.lit(""))
-    if data_type == "date":
-        return iso_date(text)
-    return F.when(matches_whole(text, NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+def iso_or_us_date(column: str) -> Column:
+    """A real date written exactly yyyy-MM-dd or MM/dd/yyyy, else null."""
+    us_date = whole(r"(\d\d)/(\d\d)/(\d{4})")
+    return F.expr(read_as_sql(f"regexp_replace({quoted(column)}, r'{us_date}', '$3-$1-$2')", "date"))

@@ -11,29 +11,33 @@ WHOLE = "decimal(38,0)"
 
 def spend(amount: ColumnOrName = "amount", where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts that meet a condition; 0 if there are none."""
-    counted = as_column(amount) if where is None else F.when(where, as_column(amount))
+    counted = amount if where is None else F.when(where, as_column(amount))
     return F.coalesce(F.sum(counted), F.lit(0)).cast(MONEY)
 
 
-def cents(amount: ColumnOrName) -> Column:
+def cents_sql(amount: str) -> str:
     """An amount as a whole number of cents, wide enough to be multiplied by another."""
-    return (as_column(amount).cast(MONEY) * 100).cast(WHOLE)
+    return f"CAST(CAST({amount} AS {MONEY}) * 100 AS {WHOLE})"
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Integer division of whole decimals, towards zero; null for a zero divisor.
+def cents(amount: str) -> Column:
+    """An amount, given as SQL, as a whole number of cents."""
+    return F.expr(cents_sql(amount))
+
+
+def divmod_sql(dividend: str, divisor: str) -> tuple[str, str]:
+    """The quotient, towards zero, and the remainder of two whole decimals; null for a zero divisor.
 
     Spark's `/` keeps six places and its `div` only 64 bits, so the remainder is taken off first.
     """
-    return F.try_divide(dividend - F.try_mod(dividend, divisor), divisor).cast(WHOLE)
-
-
-def percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
-    """100 * part / whole as a double, the exact ratio rounded half to even; null if whole is 0."""
-    dividend, divisor = F.abs(cents(part)) * 10 ** (2 + places), F.abs(cents(whole))
-    below = whole_quotient(dividend, divisor)
-    # Adding 1 for an odd quotient tips an exact tie, and nothing less, over the half.
-    goes_up = F.try_mod(dividend, divisor) * 2 + below % 2 > divisor
-    size = below + goes_up.cast("int")
-    negative = (as_column(part) < 0) != (as_column(whole) < 0)
-    return (size * F.when(negative, -1).otherwise(1)).cast("double") / 10**places
+    remainder = f"try_mod({dividend}, {divisor})"
+    return f"CAST(try_divide({dividend} - {remainder}, {divisor}) AS {WHOLE})", remainder
+
+
+def percent(part: str, whole: str, places: int) -> Column:
+    """100 * part / whole of two columns as a double, the exact ratio rounded half to even; null if whole is 0."""
+    quotient, remainder = divmod_sql(f"{cents_sql(part)} * {10 ** (2 + places)}", cents_sql(whole))
+    # Rounding asks only whether the rest is below, at or above a half. A quarter, a half or three
+    # quarters stand in for it, since a double holds those exactly. Adding 0 turns -0.0 into 0.0.
+    rest = f"(2 + sign(2 * abs({remainder}) - abs({cents_sql(whole)}))) / 4 * sign({part}) * sign({whole})"
+    return F.expr(f"(rint(double({quotient}) + {rest}) + 0) / {10**places}")

@@ -1,17 +1,15 @@
 """Mergeable summaries of bounded size."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from pennant.functions import ColumnOrName, as_column
+from pennant.functions import quoted
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of about 0.8%.
 SKETCH_BITS = 14
 
 
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a HyperLogLog sketch of the distinct non-null values, of any type.
+def distinct_sketch_sql(column: str) -> str:
+    """Aggregate: a HyperLogLog sketch of a column's distinct non-null values, of any type.
 
     Values are hashed first, because the sketch takes few types and would skip empty text.
     """
-    return F.hll_sketch_agg(F.when(as_column(value).isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    value = quoted(column)
+    return f"hll_sketch_agg(CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END, {SKETCH_BITS})"

@@ -3,26 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pennant.functions import ColumnOrName, as_column
+from pennant.functions import ColumnOrName, as_column, quoted
 
-# Any character but Unicode white space and the four ASCII separators, U+001C to U+001F.
-_VISIBLE_CHARACTER = r"(?U)[^\s\x1c-\x1f]"
+# Unicode white space and the four ASCII separators, U+001C to U+001F, for use in a character class.
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
-def has_text(value: ColumnOrName) -> Column:
-    """True unless the value is blank: null, empty or only white space. Never null.
+def has_text_sql(column: str) -> str:
+    """True unless the column's value is blank: null, empty or only white space. Never null.
 
     `trim` would not do, because it leaves tabs and no-break spaces. Nearly every value starts
     with a printable ASCII character, which two byte comparisons settle without the pattern.
     """
-    text = as_column(value)
-    starts_printable = (text >= "!") & (text < "\x7f")
-    return text.isNotNull() & (starts_printable | text.rlike(_VISIBLE_CHARACTER))
+    text = quoted(column)
+    return f"({text} IS NOT NULL AND ({text} >= '!' AND {text} <= '~' OR {text} RLIKE r'[^{WHITE_SPACE}]'))"
 
 
-def blank_to_null(value: ColumnOrName) -> Column:
-    """The value as written, or null if it is blank."""
-    return F.when(has_text(value), as_column(value))
+def has_text(column: str) -> Column:
+    """Whether the column's value is more than blank."""
+    return F.expr(has_text_sql(column))
+
+
+def blank_to_null(column: str) -> Column:
+    """The column under its own name, with blank values as null and all others as written."""
+    return F.expr(f"CASE WHEN {has_text_sql(column)} THEN {quoted(column)} END AS {quoted(column)}")
 
 
 def or_empty(value: ColumnOrName) -> Column:
@@ -30,9 +34,14 @@ def or_empty(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(""))
 
 
+def whole(pattern: str) -> str:
+    """A pattern that must cover the entire value; `.` stops only at a line feed."""
+    return rf"(?d)\A(?:{pattern})\z"
+
+
 def matches_whole(value: ColumnOrName, pattern: str) -> Column:
-    """Whether the pattern covers the entire value; `.` stops only at a line feed."""
-    return as_column(value).rlike(rf"(?d)\A(?:{pattern})\z")
+    """Whether the pattern covers the entire value."""
+    return as_column(value).rlike(whole(pattern))
 
 
 def top_folder(object_key: ColumnOrName) -> Column:

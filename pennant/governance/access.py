@@ -5,20 +5,22 @@ therefore filters and narrows the log first, and removes the copies from what is
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions import all_of, any_of
-from pennant.functions.dates import date_of, time_slot
+from pennant.functions.dates import date_of, moment, time_slot
 from pennant.functions.text import top_folder
 from pennant.governance.storage import RAW_FILE_RULE, LifecycleRule
 from pennant.operators.joins import stack
 from pennant.operators.reachability import reachable
 from pennant.operators.running import with_preceding
-from pennant.sources.workspace import checkpointed
+from pennant.sources.workspace import staged
 
+BUCKETS = ("landing", "curated", "analytics")
 READ_VERBS = ("get", "list")
 
 
@@ -34,6 +36,11 @@ class Grant(NamedTuple):
         limits = {"role_name": (self.role,), "bucket_name": self.buckets, "verb": self.verbs}
         return all_of(F.col(name).isin(*allowed) for name, allowed in limits.items() if allowed)
 
+    def permissions(self) -> list[tuple[str, str, str]]:
+        """The role with each bucket and kind of access, 'read' or 'write', that the grant gives it."""
+        kinds = {"read" if verb in READ_VERBS else "write" for verb in self.verbs} or {"read", "write"}
+        return [(self.role, bucket, kind) for bucket in self.buckets or BUCKETS for kind in kinds]
+
 
 LEAST_PRIVILEGE = (
     Grant("admin"),
@@ -73,6 +80,24 @@ def rule_breaches(log: DataFrame, grants: Sequence[Grant] = LEAST_PRIVILEGE) ->
     )
 
 
+def unused_permissions(
+    log: DataFrame, as_of: datetime, idle: timedelta = timedelta(days=90), grants: Sequence[Grant] = LEAST_PRIVILEGE
+) -> DataFrame:
+    """What each principal's role allows, but the principal has not done for `idle` or ever: access to take back."""
+    holder, permission = ["principal", "role_name"], ["bucket_name", "access"]
+    access = F.when(F.col("verb").isin(*READ_VERBS), "read").otherwise("write")
+    uses = staged(
+        log.where(F.isnotnull("principal"))
+        .groupBy(*holder, "bucket_name", access.alias("access"))
+        .agg(F.max(F.when(succeeded(), F.col("requested_at"))).alias("last_used_at"))
+    )
+    granted = sorted({entry for grant in grants for entry in grant.permissions()})
+    offered = F.inline(F.array(*[F.struct(*map(F.lit, entry)) for entry in granted])).alias("granted_to", *permission)
+    held = uses.select(*holder).distinct().select(*holder, offered).where("role_name = granted_to").drop("granted_to")
+    in_use = (F.col("last_used_at") >= moment(as_of - idle)).eqNullSafe(True)
+    return held.join(uses, [*holder, *permission], "left").where(~in_use)
+
+
 def reads_by_age(
     log: DataFrame, objects: DataFrame, rule: LifecycleRule = RAW_FILE_RULE, fresh_days: int = 7
 ) -> DataFrame:
@@ -81,16 +106,16 @@ def reads_by_age(
         _object_reads(log)
         .where((F.col("bucket_name") == rule.bucket) & succeeded())
         .select("request_id", "object_key", F.col("requested_at").alias("at"), "bytes_moved")
-        .distinct()
     )
     versions = rule.covered(objects).select("object_key", F.col("created_at").alias("at"), "created_at")
     # An as-of join: on a shared timeline, each read follows the version it got. Versions have no
     # request id, so they come first among equal times.
     timeline = with_preceding(
-        stack([reads, versions]),
+        stack([reads.distinct(), versions]),
         ["object_key"],
         ["at", F.asc_nulls_first("request_id")],
         slice_by=time_slot("at"),
+        sized_by=stack([reads, versions]),
         maxima={"version_at": "created_at"},
     )
 
@@ -135,7 +160,7 @@ def dataset_lineage(log: DataFrame, source_bucket: str = "landing") -> DataFrame
     One dataset feeds another if some job run read the first and wrote the second.
     """
     dataset = F.concat_ws("/", "bucket_name", top_folder("object_key")).alias("dataset")
-    touches = checkpointed(
+    touches = staged(
         log.where(F.isnotnull("run_id") & F.isnotnull("object_key") & succeeded() & F.col("verb").isin("get", "put"))
         .select("run_id", "verb", "bucket_name", dataset)
         .distinct()

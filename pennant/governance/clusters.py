@@ -59,6 +59,7 @@ def idle_time(
         ["cluster_id"],
         ["start"],
         slice_by=time_slot("start"),
+        sized_by=attempts.where(F.isnotnull("cluster_id")),
         maxima={"busy_until": "end"},
     )
 
@@ -81,15 +82,17 @@ def pool_peaks(launches: DataFrame, as_of: datetime, capacity: int = 10) -> Data
         F.struct(F.col("held_from").alias("at"), F.col("nodes").alias("change")),
         F.struct(F.col("held_until").alias("at"), (-F.col("nodes")).alias("change")),
     )
+    held = _days_alive(launches.where(F.isnotnull("instance_pool_id")), as_of)
     # Changes at the same moment are netted, so a cluster that ends as another starts is no overlap.
     changes = (
-        _days_alive(launches.where(F.isnotnull("instance_pool_id")), as_of)
-        .select(*pool_day, F.inline(takes_and_returns))
+        held.select(*pool_day, F.inline(takes_and_returns))
         .where(F.col("at") < day_end)
         .groupBy(*pool_day, "at")
         .agg(F.sum("change").alias("change"))
     )
-    levels = with_preceding(changes, pool_day, ["at"], slice_by=time_slot("at"), sums={"before": "change"})
+    levels = with_preceding(
+        changes, pool_day, ["at"], slice_by=time_slot("at"), sized_by=held, sums={"before": "change"}
+    )
 
     # Going over capacity adds the rest of the day, and coming back under it takes the rest off again.
     before, after = F.col("before"), F.col("before") + F.col("change")

@@ -7,11 +7,11 @@ that merely vary, such as table names, are found by comparing the templates with
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.text import blank_to_null
+from pennant.functions.text import WHITE_SPACE
+from pennant.governance.runs import FAILED_OUTCOMES
 from pennant.operators.joins import lookup
 from pennant.sources.workspace import checkpointed
 
-FAILED_OUTCOMES = ("failed", "timeout")
 WILDCARD = "<*>"
 NO_MESSAGE = "<no message>"
 
@@ -64,7 +64,7 @@ def with_causes(attempts: DataFrame, min_variants: int = 5) -> DataFrame:
 
 def _message() -> Column:
     without_frames = F.regexp_replace("error_text", _STACK_FRAME, "")
-    return blank_to_null(F.trim(F.regexp_replace(without_frames, r"\s++", " ")))
+    return F.nullif(F.trim(F.regexp_replace(without_frames, f"[{WHITE_SPACE}]++", " ")), F.lit(""))
 
 
 def _generalisations(templates: DataFrame, min_variants: int) -> DataFrame:

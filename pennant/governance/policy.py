@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pennant.functions import any_of
 from pennant.functions.text import matches_whole
 
+_FINDING = "struct<is_broken: boolean, field: string, kind: string, found: string>"
+
 
 class Rule(NamedTuple):
     """A constraint of some `kind` on one column of a launch."""
@@ -28,6 +30,10 @@ class Rule(NamedTuple):
         """Whether a launch breaks the rule. Never null."""
         return self.holds(self.value()).eqNullSafe(False)
 
+    def finding(self) -> Column:
+        """Whether a launch breaks the rule, with the rule's column and kind and the value found."""
+        return F.struct(self.broken(), F.lit(self.field), F.lit(self.kind), self.value()).cast(_FINDING)
+
 
 def in_range(field: str, lowest: float | None = None, highest: float | None = None) -> Rule:
     """The value lies within the bounds that are given, both included."""
@@ -124,14 +130,6 @@ def breaks_any(rules: Sequence[Rule] = COST_POLICY) -> Column:
 
 def violations(launches: DataFrame, rules: Sequence[Rule] = COST_POLICY, id_column: str = "cluster_id") -> DataFrame:
     """One row per launch and rule it breaks, with the value `found`. Needs no shuffle."""
-    findings = [
-        F.struct(
-            rule.broken().alias("is_broken"),
-            F.lit(rule.field).alias("field"),
-            F.lit(rule.kind).alias("kind"),
-            rule.value().cast("string").alias("found"),
-        )
-        for rule in rules
-    ]
-    judged = launches.where(breaks_any(rules)).select(id_column, F.inline(F.array(*findings)))
+    findings = F.array(*[rule.finding() for rule in rules]).cast(f"array<{_FINDING}>")
+    judged = launches.where(breaks_any(rules)).select(id_column, F.inline(findings))
     return judged.where("is_broken").drop("is_broken")

@@ -26,6 +26,16 @@ def noncurrent_version_storage(spark: SparkSession, data_dir: str, as_of: dateti
     return storage.noncurrent_versions(read_table(spark, data_dir, "storage_objects"), as_of.date())
 
 
+def dataset_freshness(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+    """Flag the datasets that have gone without a write for much longer than they usually do."""
+    return storage.freshness(read_table(spark, data_dir, "storage_objects"), as_of.date())
+
+
+def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders whose many small files are worth compacting."""
+    return storage.small_files(read_table(spark, data_dir, "storage_objects"))
+
+
 def reads_by_object_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reads of raw files by their age, to test whether old ones are really left alone."""
     return access.reads_by_age(*read_tables(spark, data_dir, "access_log", "storage_objects"))
@@ -36,6 +46,11 @@ def access_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.rule_breaches(read_table(spark, data_dir, "access_log"))
 
 
+def unused_permissions(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+    """List the access that principals hold but have not used in 90 days."""
+    return access.unused_permissions(read_table(spark, data_dir, "access_log"), as_of)
+
+
 def approx_hot_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the objects that draw at least 0.2% of all reads."""
     return access.hot_objects(read_table(spark, data_dir, "access_log"))
@@ -71,6 +86,11 @@ def job_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_audit(read_table(spark, data_dir, "job_runs"))
 
 
+def job_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each job succeeds, what its retries rescue, and how near it runs to its time limit."""
+    return runs.reliability(read_table(spark, data_dir, "job_runs"))
+
+
 def missed_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which a daily job did not start at 06:00 New York time."""
     return runs.missed_schedules(read_table(spark, data_dir, "job_runs"))

@@ -6,9 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.functions.dates import date_of, midnight, time_slot
+from pennant.functions.dates import at_least_zero, date_of, midnight, seconds, time_slot
 from pennant.operators.running import with_preceding
 
+FAILED_OUTCOMES = ("failed", "timeout")
+
 
 @dataclass(frozen=True)
 class JobSettings:
@@ -33,10 +35,10 @@ def run_audit(attempts: DataFrame, settings: JobSettings = DAILY_JOB) -> DataFra
 
     # An attempt that follows any earlier one too closely implies one that so follows its
     # predecessor, so the latest earlier end decides as well as the previous one would.
-    attempts = with_preceding(
+    ordered = with_preceding(
         attempts, run, [start, "attempt_id"], slice_by=time_slot(start), maxima={"earlier_end": end}
     )
-    runs = attempts.groupBy(*run).agg(
+    runs = ordered.groupBy(*run).agg(
         F.count("*").alias("n_attempts"),
         F.min(start).alias("started_at"),
         F.max(end).alias("ended_at"),
@@ -46,11 +48,34 @@ def run_audit(attempts: DataFrame, settings: JobSettings = DAILY_JOB) -> DataFra
         F.bool_or(end - start > F.lit(settings.time_limit)).alias("over_time"),
     )
     runs = with_preceding(
-        runs, ["job_name"], [start, "run_id"], slice_by=time_slot(start), maxima={"earlier_end": end}
+        runs, ["job_name"], [start, "run_id"], slice_by=time_slot(start), sized_by=attempts, maxima={"earlier_end": end}
     )
     return runs.withColumn("overlapped", (F.col("earlier_end") > start).eqNullSafe(True)).drop("earlier_end")
 
 
+def reliability(attempts: DataFrame, settings: JobSettings = DAILY_JOB) -> DataFrame:
+    """Per job: the runs that succeeded at once, after a retry or never, and the time lost in failed attempts.
+
+    `time_limit_share` is the longest successful attempt as a share of the limit. Near 1, timeouts are about to begin.
+    """
+    took, succeeded = at_least_zero(F.expr("ended_at - started_at")), F.expr("outcome <=> 'success'")
+    runs = attempts.groupBy("job_name", "run_id").agg(
+        F.min_by(succeeded, F.struct("started_at", "attempt_id")).alias("at_once"),
+        F.bool_or(succeeded).alias("at_all"),
+        F.sum(F.when(F.col("outcome").isin(*FAILED_OUTCOMES), took)).alias("lost"),
+        F.max(F.when(succeeded, took)).alias("longest"),
+    )
+    return runs.groupBy("job_name").agg(
+        F.count("*").alias("n_runs"),
+        F.expr("count_if(at_once) AS first_try_runs"),
+        F.expr("count_if(at_all AND NOT at_once) AS rescued_runs"),
+        F.expr("count_if(NOT at_all) AS unsuccessful_runs"),
+        F.expr("count_if(at_all) / count(*) AS success_share"),
+        F.zeroifnull(seconds(F.sum("lost"))).alias("lost_seconds"),
+        (seconds(F.max("longest")) / settings.time_limit.total_seconds()).alias("time_limit_share"),
+    )
+
+
 def missed_schedules(attempts: DataFrame, settings: JobSettings = DAILY_JOB) -> DataFrame:
     """The local dates, between a job's first and last scheduled start, without a start on time."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(settings.zone), "started_at")

@@ -5,7 +5,8 @@ WITH lives AS (
     FROM cluster_launches
 ),
 bills AS (
-    SELECT app, usage_date::TIMESTAMP AS day, usage_date + INTERVAL 1 DAY AS next_day, coalesce(sum(amount), 0) AS amount
+    SELECT app, usage_date::TIMESTAMP AS day, usage_date + INTERVAL 1 DAY AS next_day, coalesce(sum(amount), 0)
+        AS amount
     FROM billing_lines WHERE service = 'Compute' AND regexp_matches(coalesce(app, ''), '[^\s\pZ\x0b\x1c-\x1f\x85]')
     GROUP BY ALL
 ),

@@ -97,3 +97,41 @@ def noncurrent_versions(objects: DataFrame, as_of: date, stale_days: int = 90) -
         (F.sum("bytes") - live_bytes).alias("old_bytes"),
         F.zeroifnull(F.sum(F.col("bytes_then") - F.col("last_then.bytes"))).alias("stale_bytes"),
     )
+
+
+def freshness(objects: DataFrame, as_of: date, patience: float = 3) -> DataFrame:
+    """Per bucket and dataset: when it was last written, and whether that is unusually long ago.
+
+    A dataset is `overdue` after more than `patience` times its own mean pause between days with
+    writes, so daily and monthly ones are judged alike. One that was written on a single day never is.
+    """
+    days = (
+        objects.where("NOT delete_marker")
+        .select("bucket_name", top_folder("object_key").alias("dataset"), date_of("created_at").alias("day"))
+        .where(F.col("day") <= as_of)
+        .distinct()
+    )
+    datasets = days.groupBy("bucket_name", "dataset").agg(
+        F.count("*").alias("write_days"),
+        F.max("day").alias("last_written"),
+        F.expr("try_divide(datediff(max(day), min(day)), count(*) - 1) AS usual_pause_days"),
+        F.datediff(F.lit(as_of), F.max("day")).alias("days_since"),
+    )
+    return datasets.withColumn("overdue", (F.col("days_since") > patience * F.col("usual_pause_days")).eqNullSafe(True))
+
+
+def small_files(objects: DataFrame, target_bytes: int = 128 * 1024**2) -> DataFrame:
+    """The folders worth compacting: those whose live files under the target size would fit into fewer.
+
+    Every file costs a request to list and one to open, whatever its size.
+    """
+    last_version = F.expr("max(struct(created_at, version_id, delete_marker, zeroifnull(size_bytes) AS bytes)) AS last")
+    return (
+        objects.groupBy("bucket_name", "object_key")
+        .agg(last_version)
+        .where(f"NOT last.delete_marker AND last.bytes < {target_bytes}")
+        .groupBy("bucket_name", F.regexp_extract("object_key", r"(?s)\A.*/", 0).alias("folder"))
+        .agg(F.count("*").alias("small_files"), F.sum("last.bytes").alias("small_bytes"))
+        .withColumn("files_needed", F.expr(f"greatest(ceil(small_bytes / {target_bytes}), 1)"))
+        .where("small_files > files_needed")
+    )

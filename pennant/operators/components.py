@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import lookup
-from pennant.sources.workspace import checkpointed, staged
+from pennant.sources.workspace import staged, staged_and_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Args:
         edges: Two columns of non-null node ids.
     """
-    edges = checkpointed(edges.toDF("a", "b").distinct())
+    edges = staged(edges.toDF("a", "b"))
     contractions = []
     for step in count():
         leaders = staged(_leaders(edges, step))
         contractions.append(leaders)
-        edges = checkpointed(_between_leaders(edges, leaders))
-        if edges.isEmpty():
+        edges, (n_edges,) = staged_and_measured(_between_leaders(edges, leaders), "count(*)")
+        if n_edges == 0:
             break
 
     # Labels are handed down from the last and smallest graph, so every join is as small as it can be.
@@ -34,14 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(contractions):
         relabelled = lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = relabelled.select("node", F.coalesce("component", "leader"))
-    return checkpointed(labels.toDF("node", "component"))
+    return staged(labels.toDF("node", "component"))
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each `node` with the `leader` that it joins in this step."""
-    a, b = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("id")) for end in ("a", "b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    a, b = (f"struct(xxhash64({step}, {end}) AS draw, {end} AS id)" for end in ("a", "b"))
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
+    return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
     return (
-        edges.where(F.col("leader_a") != F.col("leader_b"))
-        .select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
+        edges.where("leader_a != leader_b")
+        .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )

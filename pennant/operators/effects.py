@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import broadcast_if_small, lookup, stack
-from pennant.sources.workspace import checkpointed
+from pennant.operators.joins import broadcast_if_small, can_broadcast, lookup, stack
+from pennant.sources.workspace import cached, staged, staged_and_measured
 
 
 def group_effects(cells: DataFrame, penalty: float = 1.0, tolerance: float = 0.001, max_steps: int = 1000) -> DataFrame:
@@ -21,44 +21,48 @@ def group_effects(cells: DataFrame, penalty: float = 1.0, tolerance: float = 0.0
         tolerance: The largest error that any one effect may have.
         max_steps: The number of steps after which the solver gives up with an error.
     """
-    cells = cells.toDF("member", "group", "n", "total")
+    equations, movers = _eliminate_members(cells.toDF("member", "group", "n", "total"), penalty)
+    state, (n_groups,) = staged_and_measured(
+        equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"), "count(*)"
+    )
+    # While the groups can be broadcast, cells that lie together by member are never shuffled again.
+    with cached(movers.repartition("member") if can_broadcast(n_groups) else movers) as movers:
+        for _ in range(max_steps):
+            state, (error_bound, curvature, norm, mixed_norm, product_norm) = staged_and_measured(
+                _with_product(state, movers, n_groups),
+                # Off its diagonal the matrix has no positive entry, and its row sums are positive. No
+                # effect is then further off than the largest residual over its row's sum.
+                "max(abs(residual) / row_sum)",
+                "sum(direction * product)",
+                "sum(residual * residual / diagonal)",
+                "sum(residual * product / diagonal)",
+                "sum(product * product / diagonal)",
+            )
+            if n_groups == 0 or error_bound <= tolerance:
+                return state.select("group", "effect")
+            stride = norm / curvature
+            # Expanding the square gives the next residual's norm without another pass.
+            next_norm = norm - 2 * stride * mixed_norm + stride**2 * product_norm
+            state = _advance(state, stride, momentum=next_norm / norm)
+    raise RuntimeError(f"The effects did not reach a tolerance of {tolerance} in {max_steps} steps.")
+
+
+def _eliminate_members(cells: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """One equation per group, and the `load` of each cell that ties a group's equation to others."""
     members = cells.groupBy("member").agg(
         (F.sum("n") + penalty).alias("weight"),
-        F.sum("total").alias("member_total"),
-        (F.count("*") > 1).alias("is_mover"),
+        F.expr("sum(total) AS member_total"),
+        F.expr("count(*) > 1 AS is_mover"),
     )
-    cells = lookup(cells, members, ["member"])
-    n, share = F.col("n"), F.col("n") / F.col("weight")
-
+    cells = staged(lookup(cells, members, ["member"])).withColumn("share", F.expr("n / weight"))
     # A member of a single group touches only that group's diagonal entry, and leaves the iteration.
-    movers = checkpointed(cells.where("is_mover").select("member", "group", (n / F.sqrt("weight")).alias("load")))
-    state = cells.groupBy("group").agg(
-        (F.sum(n - n * share) + penalty).alias("diagonal"),
-        (F.sum(F.when(F.col("is_mover"), n).otherwise(n - n * share)) + penalty).alias("own_weight"),
-        (F.sum(share * penalty) + penalty).alias("row_sum"),
-        F.sum(F.col("total") - share * F.col("member_total")).alias("residual"),
+    equations = cells.groupBy("group").agg(
+        F.expr(f"sum(n - n * share) + {penalty}D AS diagonal"),
+        F.expr(f"sum(if(is_mover, n, n - n * share)) + {penalty}D AS own_weight"),
+        F.expr(f"(sum(share) + 1) * {penalty}D AS row_sum"),
+        F.expr("sum(total - share * member_total) AS residual"),
     )
-    state = checkpointed(state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
-
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    preconditioned = residual / F.col("diagonal")
-    previous_norm = float("inf")
-    for _ in range(max_steps):
-        n_groups, norm, error_bound = state.agg(
-            F.count("*"), F.sum(residual * preconditioned), F.max(F.abs(residual) / F.col("row_sum"))
-        ).first()
-        # Off its diagonal the matrix has no positive entry, and its row sums are positive. No
-        # effect is then further off than the largest residual over its row's sum.
-        if n_groups == 0 or error_bound <= tolerance:
-            return state.select("group", "effect")
-        state = state.withColumn("direction", preconditioned + direction * (norm / previous_norm))
-        state = checkpointed(_with_product(state, movers, n_groups))
-        stride = norm / state.agg(F.sum(direction * product)).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + direction * stride, "residual": residual - product * stride}
-        ).drop("product")
-        previous_norm = norm
-    raise RuntimeError(f"The effects did not reach a tolerance of {tolerance} in {max_steps} steps.")
+    return equations, cells.where("is_mover").selectExpr("member", "`group`", "n / sqrt(weight) AS load")
 
 
 def _with_product(state: DataFrame, movers: DataFrame, n_groups: int) -> DataFrame:
@@ -66,11 +70,18 @@ def _with_product(state: DataFrame, movers: DataFrame, n_groups: int) -> DataFra
     pulls = (
         movers.join(broadcast_if_small(state.select("group", "direction"), n_groups), "group")
         .groupBy("member")
-        .agg(F.sum(F.col("load") * F.col("direction")).alias("pull"))
+        .agg(F.expr("sum(load * direction) AS pull"))
     )
     terms = [
-        state.withColumn("product", F.col("own_weight") * F.col("direction")),
-        lookup(movers, pulls, ["member"]).select("group", (-F.col("load") * F.col("pull")).alias("product")),
+        state.selectExpr("*", "own_weight * direction AS product"),
+        movers.join(pulls.hint("shuffle_hash"), "member").selectExpr("`group`", "-load * pull AS product"),
     ]
-    unchanged = [F.max(name).alias(name) for name in state.columns if name != "group"]
-    return stack(terms).groupBy("group").agg(*unchanged, F.sum("product").alias("product"))
+    unchanged = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "group"]
+    return stack(terms).groupBy("group").agg(*unchanged, F.expr("sum(product) AS product"))
+
+
+def _advance(state: DataFrame, stride: float, momentum: float) -> DataFrame:
+    """Move the effects along `direction`, and turn it towards what is still unexplained."""
+    moved = {"effect": F.expr(f"effect + direction * {stride}D"), "residual": F.expr(f"residual - product * {stride}D")}
+    turned = F.expr(f"residual / diagonal + direction * {momentum}D")
+    return state.withColumns(moved).withColumn("direction", turned).drop("product")

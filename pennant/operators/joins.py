@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.functions import quoted
+
 # A million rows of an id and a few numbers take well under 200 MB as a hash table.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -18,13 +20,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     keys hash differently, so both sides get a shuffle that it can split.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = [F.expr(f"{quoted(key)} <=> {quoted(alias)}") for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def can_broadcast(n_rows: int) -> bool:
+    """Whether this many narrow rows fit on every executor."""
+    return n_rows <= BROADCAST_ROW_LIMIT
+
+
 def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark counted rows for broadcast if they are few; beyond the limit they are shuffled."""
-    return F.broadcast(narrow_rows) if n_rows <= BROADCAST_ROW_LIMIT else narrow_rows
+    return F.broadcast(narrow_rows) if can_broadcast(n_rows) else narrow_rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

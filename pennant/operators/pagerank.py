@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import broadcast_if_small, lookup, stack
-from pennant.sources.workspace import checkpointed
+from pennant.operators.joins import broadcast_if_small, can_broadcast, lookup, stack
+from pennant.sources.workspace import cached, staged_and_measured
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECK = 6
 
 
 def pagerank(
@@ -16,36 +16,38 @@ def pagerank(
 
     Args:
         nodes: One column of node ids, which may repeat.
-        edges: Three columns: source, target and a positive weight.
+        edges: Three columns: source, target and a positive weight. One row per source and target.
         damping: The share of its score that a node passes on.
         tolerance: The largest relative error that any one score may have.
         max_steps: The number of steps after which the iteration gives up with an error.
     """
-    links = checkpointed(_links(nodes.toDF("source").distinct(), edges.toDF("source", "target", "weight")))
-    own_links = links.where(F.isnotnull("is_dead_end"))
-    n_nodes, dead_end_share = own_links.agg(F.count("*"), F.avg(F.col("is_dead_end").cast("double"))).first()
-    scores = own_links.select(F.col("target").alias("node"), F.lit(1 / max(n_nodes, 1)).alias("score"))
+    links, (n_nodes, dead_end_share) = staged_and_measured(
+        _links(nodes.toDF("source").distinct(), edges.toDF("source", "target", "weight")),
+        "count(is_dead_end)",
+        "avg(double(is_dead_end))",
+    )
+    scores = links.where("is_dead_end IS NOT NULL").select("target", F.lit(1 / max(n_nodes, 1))).toDF("node", "score")
     if n_nodes == 0:
         return scores
 
-    for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-        # What all nodes receive alike only scales the fixed point, so it can stay the same for a
-        # few steps if the scores are normalised after them.
-        even_share = (1 - damping + damping * dead_end_share) / n_nodes
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _step(links, broadcast_if_small(scores.select("node", "score"), n_nodes), damping, even_share)
-        scores = checkpointed(scores)
-        total, in_dead_ends, largest_change = scores.agg(
-            F.sum("score"),
-            F.sum(F.col("score") * F.col("is_dead_end").cast("double")),
-            F.max(F.abs(F.col("score") - F.col("previous"))),
-        ).first()
-        scores = scores.select("node", (F.col("score") / total).alias("score"))
-        dead_end_share = in_dead_ends / total
-        # Errors spread through the graph exactly as the even share does. A change of at most a
-        # fraction of it bounds each relative error by that fraction, or twice it once normalised.
-        if 2 * largest_change <= tolerance * (even_share - largest_change):
-            return scores
+    # While the scores can be broadcast, links that lie together by target make a step free of shuffles.
+    with cached(links.repartition("target") if can_broadcast(n_nodes) else links) as links:
+        for _ in range(0, max_steps, _STEPS_PER_CHECK):
+            # What all nodes receive alike only scales the fixed point, so it can stay the same for a
+            # few steps if the scores are normalised after them.
+            even_share = (1 - damping + damping * dead_end_share) / n_nodes
+            for _ in range(_STEPS_PER_CHECK):
+                senders = broadcast_if_small(scores.selectExpr("node AS source", "score"), n_nodes)
+                scores = _step(links, senders, damping, even_share)
+            scores, (total, in_dead_ends, largest_change) = staged_and_measured(
+                scores, "sum(score)", "sum(if(is_dead_end, score, 0))", "max(abs(score - previous))"
+            )
+            scores = scores.select("node", (F.col("score") / total).alias("score"))
+            dead_end_share = in_dead_ends / total
+            # Errors spread through the graph exactly as the even share does. A change of at most a
+            # fraction of it bounds each relative error by that fraction, or twice it once normalised.
+            if 2 * largest_change <= tolerance * (even_share - largest_change):
+                return scores
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps.")
 
 
@@ -55,25 +57,21 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The latter keeps nodes that nothing points to in every step. Only it has `is_dead_end` set.
     """
     weight_out = edges.groupBy("source").agg(F.sum("weight").alias("weight_out"))
-    shares = lookup(edges, weight_out, ["source"]).select(
-        "source", "target", (F.col("weight") / F.col("weight_out")).alias("share")
-    )
-    own_links = nodes.join(weight_out, "source", "left").select(
-        "source",
-        F.col("source").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.isnull("weight_out").alias("is_dead_end"),
+    shares = lookup(edges, weight_out, ["source"]).selectExpr("source", "target", "weight / weight_out AS share")
+    own_links = nodes.join(weight_out, "source", "left").selectExpr(
+        "source", "source AS target", "0D AS share", "weight_out IS NULL AS is_dead_end"
     )
     return stack([shares, own_links])
 
 
-def _step(links: DataFrame, scores: DataFrame, damping: float, even_share: float) -> DataFrame:
+def _step(links: DataFrame, senders: DataFrame, damping: float, even_share: float) -> DataFrame:
     return (
-        links.join(scores.withColumnRenamed("node", "source"), "source")
-        .groupBy(F.col("target").alias("node"))
+        links.join(senders, "source")
+        .groupBy("target")
         .agg(
-            (damping * F.sum(F.col("share") * F.col("score")) + even_share).alias("score"),
-            F.max(F.when(F.isnotnull("is_dead_end"), F.col("score"))).alias("previous"),
-            F.max("is_dead_end").alias("is_dead_end"),
+            F.expr(f"{damping}D * sum(share * score) + {even_share}D AS score"),
+            F.expr("max(score) FILTER (WHERE is_dead_end IS NOT NULL) AS previous"),
+            F.expr("max(is_dead_end) AS is_dead_end"),
         )
+        .withColumnRenamed("target", "node")
     )

@@ -1,46 +1,50 @@
-"""Breadth-first search from many sources at once, over steps with many inputs and outputs."""
-
-from itertools import count
+"""Shortest paths from many sources at once, over steps with many inputs and outputs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import lookup, stack
-from pennant.sources.workspace import checkpointed, staged
+from pennant.sources.workspace import staged, staged_and_measured
 
 
 def reachable(sources: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Each `source` with every other `node` it reaches, and the fewest `hops` needed.
 
-    A step leads from each of its inputs to each of its outputs. The search passes through the
-    steps themselves, so a wide one never turns into all pairs of its nodes. It ends when a level
-    finds nothing new, however deep that is and whatever cycles there are.
+    A step leads from each of its inputs to each of its outputs. The search spreads outwards from
+    the places it has just improved, and ends when there are none, however deep that is and whatever
+    cycles there are.
 
     Args:
         sources: One column of node ids.
         inputs: Distinct rows of two columns, a step and a node that it takes.
         outputs: Distinct rows of two columns, a step and a node that it gives.
     """
-    inputs, outputs = _merge_twins(inputs.toDF("step", "node"), outputs.toDF("step", "node"))
-    frontier = reached = sources.toDF("source").distinct().withColumns({"node": F.col("source"), "hops": F.lit(0)})
-    for hops in count(1):
-        steps = frontier.join(inputs, "node").select("source", "step").distinct()
-        found = steps.join(outputs, "step").select("source", "node", F.lit(hops).alias("hops"))
-        reached = checkpointed(stack([reached, found]).groupBy("source", "node").agg(F.min("hops").alias("hops")))
-        frontier = reached.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            break
-    return reached.where(F.col("hops") > 0)
-
-
-def _merge_twins(inputs: DataFrame, outputs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Let one step stand for all that give the same single output, as the runs of a daily job do."""
-    shapes = outputs.groupBy("step").agg(F.min("node").alias("least_output"), F.count("*").alias("n_outputs"))
-    stand_ins = shapes.select(
-        "step", F.struct("least_output", F.when(F.col("n_outputs") > 1, F.col("step")).alias("step")).alias("stand_in")
-    )
-    merged_inputs, merged_outputs = (
-        staged(lookup(links, stand_ins, ["step"]).select(F.col("stand_in").alias("step"), "node").distinct())
-        for links in (inputs, outputs)
+    links = staged(_links(inputs.toDF("step", "node"), outputs.toDF("step", "node")))
+    starts = sources.toDF("source").distinct().selectExpr("source", "source AS node", "0 AS hops", "true AS is_new")
+    reached, n_new = starts.withColumn("step", F.lit(None).cast(links.schema["step"].dataType)), None
+    while n_new != 0:
+        offers = lookup(reached.where("is_new"), links, ["node", "step"]).selectExpr(
+            "source", "to_node AS node", "to_step AS step", "hops + cost AS offer"
+        )
+        best = (
+            stack([reached, offers])
+            .groupBy("source", "node", "step")
+            .agg(F.expr("min(coalesce(hops, offer)) AS hops"), F.expr("min(hops) AS hops_before"))
+            .withColumn("is_new", F.expr("hops IS DISTINCT FROM hops_before"))
+        )
+        reached, (n_new,) = staged_and_measured(best.drop("hops_before"), "count_if(is_new)")
+    return reached.where("step IS NULL AND hops > 0").select("source", "node", "hops")
+
+
+def _links(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Links from a `node` or a `step` to a `to_node` or a `to_step`, each with its `cost` in hops.
+
+    Inputs link straight to a step's only output, so the runs of a daily job collapse into one
+    link. A step with several outputs stays a place of its own, and never turns into all pairs.
+    """
+    shapes = outputs.groupBy("step").agg(F.expr("if(count(*) = 1, min(node), NULL) AS only_output"))
+    entering = lookup(inputs, shapes, ["step"]).selectExpr(
+        "node", "only_output AS to_node", "if(only_output IS NULL, step, NULL) AS to_step", "1 AS cost"
     )
-    return merged_inputs, merged_outputs
+    leaving = lookup(outputs, shapes.where("only_output IS NULL"), ["step"])
+    return stack([entering.distinct(), leaving.selectExpr("step", "node AS to_node", "0 AS cost")])

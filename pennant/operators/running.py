@@ -1,21 +1,29 @@
 """Running sums and maxima over groups of any size.
 
-A window sends all rows of a group to one task. Here a group is cut into ordered slices instead.
-Each slice is summed up on its own, the summaries tell what is carried into every slice, and the
-window then runs per slice, starting from its carry. A task holds one slice or one summary row
-per slice, however large the group is.
+A window sends all rows of a group to one task. Here a large group is cut into ordered slices
+instead. Each slice is summed up on its own, the summaries tell what is carried into every slice,
+and the window then runs per slice, starting from its carry. A task holds a small group, one slice
+or one summary row per slice, however large a group is.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pennant.functions import ColumnOrName, as_column
-from pennant.operators.joins import stack
+from pennant.operators.joins import lookup, stack
 from pennant.sources.workspace import checkpointed
 
+# A group of up to this many rows is left whole.
+SMALL_GROUP_ROWS = 10_000
+
+# Only this many of the largest groups are sliced, which bounds their broadcast. Each of the
+# others then holds less than a ten-thousandth of all rows: no more than an ordinary task does.
+MAX_SLICED_GROUPS = 10_000
+
 _SLICE = "_slice"
+_IS_SLICED = "_is_sliced"
 _IS_CARRY = "_is_carry"
 
 Measures = Mapping[str, ColumnOrName]
@@ -27,11 +35,12 @@ def with_preceding(
     order: Sequence[ColumnOrName],
     *,
     slice_by: ColumnOrName | None = None,
+    sized_by: DataFrame | None = None,
     sums: Measures | None = None,
     maxima: Measures | None = None,
     totals: Measures | None = None,
 ) -> DataFrame:
-    """Add to each row what the rows before it in its group amount to.
+    """Add to each row what the rows before it in its group amount to. This runs a job to find the slices.
 
     Args:
         keys: The columns that name a group; null is a value. Without keys, all rows are one group.
@@ -39,48 +48,61 @@ def with_preceding(
         slice_by: A whole number that never decreases along `order` and spreads a large group
             over many values, such as the minute of a timestamp. Without one, slices are ranges
             found by sampling, which suit any order but cost a checkpoint.
+        sized_by: Rows that are cheaper to count than `rows` and have groups of about their size
+            or more, such as those from which `rows` were aggregated. The result never depends on them.
         sums: New columns, each with the value to sum over the preceding rows; 0 for the first row.
         maxima: The same for the greatest preceding value; null for the first row.
         totals: The same for the sum over the whole group.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    if slice_by is None:
-        # The checkpoint pins the ranges, which a second evaluation would sample anew.
-        sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    else:
-        sliced = rows.withColumn(_SLICE, as_column(slice_by))
-    sliced = sliced.withColumns({name: as_column(value) for name, value in {**sums, **maxima, **totals}.items()})
 
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *[F.sum(name).alias(name) for name in [*sums, *totals]], *[F.max(name).alias(name) for name in maxima]
-    )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = summaries.select(
-        *keys,
-        _SLICE,
-        F.lit(True).alias(_IS_CARRY),
-        *[F.sum(name).over(earlier_slices).alias(name) for name in sums],
-        *[F.max(name).over(earlier_slices).alias(name) for name in maxima],
-        *[F.sum(name).over(all_slices).alias(name) for name in totals],
-    )
+    def accumulated(group: WindowSpec) -> dict[str, Column]:
+        before = group.rowsBetween(Window.unboundedPreceding, -1)
+        throughout = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {
+            **{name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums},
+            **{name: F.max(name).over(before) for name in maxima},
+            **{name: F.sum(name).over(throughout) for name in totals},
+        }
 
-    earlier_rows = (
-        Window.partitionBy(*keys, _SLICE)
-        .orderBy(F.desc(_IS_CARRY), *order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    measured = rows.withColumns({name: as_column(value) for name, value in {**sums, **maxima, **totals}.items()})
+    if slice_by is None or not keys:
+        sliced = _in_sampled_ranges(measured, [*keys, *order])
+    elif (large := _large_groups(rows if sized_by is None else sized_by, keys)) is not None:
+        sliced = lookup(measured, F.broadcast(large), keys, "left")
+        sliced = sliced.withColumn(_SLICE, F.when(F.col(_IS_SLICED), as_column(slice_by)))
+    else:
+        return measured.withColumns(accumulated(Window.partitionBy(*keys).orderBy(*order)))
+
+    summaries = (
+        sliced.where(_IS_SLICED)
+        .groupBy(*keys, _SLICE)
+        .agg(*[F.sum(name).alias(name) for name in [*sums, *totals]], *[F.max(name).alias(name) for name in maxima])
     )
-    results = {
-        **{name: F.coalesce(F.sum(name).over(earlier_rows), F.lit(0)) for name in sums},
-        **{name: F.max(name).over(earlier_rows) for name in maxima},
-        **{name: F.first(name).over(earlier_rows) for name in totals},
-    }
+    carried = accumulated(Window.partitionBy(*keys).orderBy(_SLICE))
+    # A slice adds its own rows to a total, so its carry is what all the other slices hold.
+    carried |= {name: carried[name] - F.zeroifnull(name) for name in totals}
     return (
-        stack([sliced.withColumn(_IS_CARRY, F.lit(False)), carries])
+        stack([sliced, summaries.withColumns({**carried, _IS_CARRY: F.lit(True)})])
         # Left to itself, the window would accept rows that are partitioned by the keys alone.
         .repartition(*keys, _SLICE)
-        .withColumns(results)
-        .where(~F.col(_IS_CARRY))
-        .drop(_SLICE, _IS_CARRY)
+        .withColumns(accumulated(Window.partitionBy(*keys, _SLICE).orderBy(F.desc_nulls_last(_IS_CARRY), *order)))
+        .where(F.isnull(_IS_CARRY))
+        .drop(_SLICE, _IS_SLICED, _IS_CARRY)
     )
+
+
+def _in_sampled_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    # The checkpoint pins the ranges, which a second evaluation would sample anew.
+    return checkpointed(ranges).withColumn(_IS_SLICED, F.lit(True))
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups to slice, or None if all groups are small."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest = sizes.where(f"_size > {SMALL_GROUP_ROWS}").orderBy(F.desc("_size")).limit(MAX_SLICED_GROUPS).select(*keys)
+    found = largest.toArrow()
+    if found.num_rows == 0:
+        return None
+    return rows.sparkSession.createDataFrame(found, largest.schema).withColumn(_IS_SLICED, F.lit(True))

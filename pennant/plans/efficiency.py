@@ -1,12 +1,14 @@
 """Three ways to publish the team efficiency table: from raw files, in the catalog, and through all layers."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.baseball.teams import in_report_order, team_efficiency, team_efficiency_from_sql
 from pennant.plans.ingest import load_datasets, read_curated
 from pennant.quality.published import check_team_efficiency
+from pennant.session import side_by_side
 from pennant.sources.datasets import BATTING, SALARIES
 from pennant.sources.folders import child
 from pennant.sources.landing import dataset_path, read_inferred
@@ -32,16 +34,23 @@ def publish_from_files(
     Types are inferred and no row is dropped. If the table format is not installed, the table
     goes to `<output_path>_parquet`. The preview reads the stored table, not the files again.
     """
-    batting, salaries = (
-        read_inferred(spark, dataset_path(spark, data_folder, dataset), dataset, multiline=multiline)
+    reads = [
+        partial(read_inferred, spark, dataset_path(spark, data_folder, dataset), dataset, multiline=multiline)
         for dataset in (BATTING, SALARIES)
-    )
+    ]
+    batting, salaries = side_by_side(spark, reads)
     stored = store_with_fallback(team_efficiency(batting, salaries), output_path, BY_YEAR, table_format)
-    in_report_order(stored.rows).show(PREVIEW_ROWS, truncate=False)
-    print(f"Wrote {stored.rows.count()} rows as {stored.table_format} to {stored.path}")
+    preview(stored.rows)
+    print(f"Stored as {stored.table_format} at {stored.path}")
     return stored
 
 
+def preview(table: DataFrame) -> None:
+    """Print a stored efficiency table's first rows, by year and then team, and its row count."""
+    in_report_order(table).show(PREVIEW_ROWS, truncate=False)
+    print(f"{table.count()} rows in all")
+
+
 def publish_to_catalog(
     spark: SparkSession,
     batting_table: str = "batting",

@@ -1,14 +1,13 @@
 """Applying batting corrections to stored tables, rewriting only the years that they touch."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pennant.baseball.corrections import corrected, rejected_changes
 from pennant.baseball.teams import team_efficiency
 from pennant.quality.gate import drop_null_keys
 from pennant.sources.datasets import BATTING
 from pennant.sources.partitioned import PartitionedTable, touched_by
-from pennant.sources.tables import overwrite, store
+from pennant.sources.tables import overwrite, read_stored, replace_partitions, store
 
 
 def merge_corrections(changes: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
@@ -24,21 +23,20 @@ def merge_corrections(changes: DataFrame, table_path: str, rejected_path: str) -
 
 
 def build_efficiency(batting: DataFrame, salaries: DataFrame, table_path: str) -> DataFrame:
-    """Store the efficiency table of all years, with none of them marked `refreshed`."""
-    efficiency = team_efficiency(drop_null_keys(batting), drop_null_keys(salaries))
-    return store(efficiency.withColumn("refreshed", F.lit(False)), table_path, ["yearid"])
+    """Store the efficiency table of all years, from the rows that have their keys."""
+    return store(team_efficiency(drop_null_keys(batting), drop_null_keys(salaries)), table_path, ["yearid"])
 
 
 def refresh_efficiency(batting: DataFrame, changes: DataFrame, salaries: DataFrame, table_path: str) -> DataFrame:
-    """Recompute the stored efficiency table's years that have changes, and return the whole table.
+    """Recompute the stored efficiency table's years that have changes; return it with those marked `refreshed`.
 
     A year is replaced whole, so a team that lost its last row in it disappears. Inputs that are
-    stored by year are read for those years only.
+    stored by year are read for those years only. Nothing is taken from the table itself, so a
+    refresh that was stopped can simply be run again.
     """
     changed_years = touched_by(drop_null_keys(changes), "yearid")
     refreshed = team_efficiency(
         corrected(batting.where(changed_years), changes), drop_null_keys(salaries).where(changed_years)
-    ).withColumn("refreshed", F.lit(True))
-    table = PartitionedTable(batting.sparkSession, table_path, refreshed.schema, "yearid")
-    table.replace_partitions(refreshed)
-    return table.read()
+    )
+    replace_partitions(refreshed, table_path, ["yearid"])
+    return read_stored(batting.sparkSession, table_path, refreshed.schema).withColumn("refreshed", changed_years)

@@ -3,6 +3,9 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,11 +13,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from pennant.governance.runs import DAILY_JOB, JobSettings
 from pennant.quality.gate import drop_null_keys, gate_counts
+from pennant.session import side_by_side
 from pennant.sources.datasets import BASEBALL, baseball_dataset
 from pennant.sources.folders import child
-from pennant.sources.landing import dataset_path, read_declared
+from pennant.sources.landing import dataset_path, read_declared, require_declared_headers
 from pennant.sources.tables import PARQUET, grouped_for_writing, overwrite, read_stored
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,30 @@ class IncompleteLoadError(RuntimeError):
     """A written table does not hold the rows that passed the gate."""
 
 
+@dataclass(frozen=True)
+class Retries:
+    """How often, and how long after a failure, a load is tried again. `on_failure` hears of each retried error."""
+
+    times: int = 0
+    wait: timedelta = timedelta(minutes=1)
+    on_failure: Callable[[Exception], None] | None = None
+
+    def run(self, attempt: Callable[[], None]) -> None:
+        """Make the attempt until it succeeds. The error of the last one allowed is raised."""
+        for retry in range(1, self.times + 1):
+            try:
+                return attempt()
+            except (PySparkException, Py4JJavaError, IncompleteLoadError) as error:
+                log.warning("The load failed; retry %d of %d follows. %s", retry, self.times, error)
+                if self.on_failure:
+                    self.on_failure(error)
+                time.sleep(self.wait.total_seconds())
+        return attempt()
+
+
+NO_RETRIES = Retries()
+
+
 def load_dataset(
     spark: SparkSession,
     name: str,
@@ -47,10 +74,14 @@ def load_dataset(
 ) -> LoadReport:
     """Replace the data and schema of `<curated_root>/<name in lower case>` with the delivered records.
 
-    The files are read once, and the counts are taken as the rows pass by on their way to the table.
+    The files are parsed once, and the counts are taken as the rows pass by on their way to the table.
+    With `check_headers`, a file whose header is not the declared one stops the load and leaves the table as it was.
     """
     dataset = baseball_dataset(name)
-    records = read_declared(spark, dataset_path(spark, landing_root, dataset), dataset, check_headers=check_headers)
+    path = dataset_path(spark, landing_root, dataset)
+    if check_headers:
+        require_declared_headers(spark, path, dataset)
+    records = read_declared(spark, path, dataset)
 
     # Counts are taken after the shuffle. Only in its last stage does Spark count a task just once
     # when a lost executor makes it run again.
@@ -77,37 +108,32 @@ def load_datasets(
     *,
     table_format: str = PARQUET,
     check_headers: bool = False,
+    in_order: bool = False,
+    retries: Retries = NO_RETRIES,
 ) -> DataFrame:
-    """Load the datasets in order, and return one report row for each.
-
-    An error stops the run. The tables written before it stay.
-    """
-    reports = [
-        load_dataset(spark, name, landing_root, curated_root, table_format=table_format, check_headers=check_headers)
-        for name in names
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist([report._asdict() for report in reports]))
-
-
-def with_retries(
-    load: Callable[[], DataFrame],
-    settings: JobSettings = DAILY_JOB,
-    on_failure: Callable[[Exception], None] | None = None,
-) -> DataFrame:
-    """Run a load, and again after a failure as often and as late as the settings say.
+    """Load the datasets, and return one report row for each.
 
-    A load replaces each table whole, so a retry ends with exactly the tables of one clean run.
-    `on_failure` hears of each failure that will be retried; the last one is raised.
+    They load side by side, or with `in_order` one after another, so that an error also spares the
+    later tables. Tables written before an error stay, and a retry takes only the others. As each
+    table is replaced whole, the run still ends with exactly the tables of one clean run.
     """
-    for retry in range(1, settings.max_retries + 1):
-        try:
-            return load()
-        except (PySparkException, Py4JJavaError, IncompleteLoadError) as error:
-            log.warning("The load failed; retry %d of %d follows. %s", retry, settings.max_retries, error)
-            if on_failure:
-                on_failure(error)
-            time.sleep(settings.retry_wait.total_seconds())
-    return load()
+    options = {"table_format": table_format, "check_headers": check_headers}
+    reports: dict[str, LoadReport] = {}
+
+    def load(name: str) -> None:
+        reports[name] = load_dataset(spark, name, landing_root, curated_root, **options)
+
+    def load_remaining() -> None:
+        remaining = [name for name in wanted if name not in reports]
+        if in_order:
+            for name in remaining:
+                load(name)
+        else:
+            side_by_side(spark, [partial(load, name) for name in remaining])
+
+    wanted = list(dict.fromkeys(baseball_dataset(name).name for name in names))
+    retries.run(load_remaining)
+    return spark.createDataFrame(pa.Table.from_pylist([reports[name]._asdict() for name in wanted]))
 
 
 def read_curated(spark: SparkSession, name: str, curated_root: str, table_format: str = PARQUET) -> DataFrame:

@@ -1,10 +1,13 @@
 """The batch jobs as named queries: each runs its job on a folder of source tables, in a fresh work folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.baseball.corrections import RECORD_KEY, version_history
 from pennant.plans import billing, efficiency, incremental, ingest
 from pennant.quality.gate import drop_null_keys
+from pennant.session import side_by_side
 from pennant.sources.datasets import BASEBALL, BATTING, BILLING, PEOPLE, SALARIES
 from pennant.sources.delivery import export_csv, restore_delivery
 from pennant.sources.landing import delivery_folder
@@ -27,8 +30,8 @@ def ingest_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store team efficiency from batting and salaries laid out as raw CSV files."""
     raw_folder = work_folder(spark, "raw")
-    for dataset in (BATTING, SALARIES):
-        export_csv(read_table(spark, data_dir, dataset.table_name), raw_folder, dataset)
+    tables = {dataset: read_table(spark, data_dir, dataset.table_name) for dataset in (BATTING, SALARIES)}
+    side_by_side(spark, [partial(export_csv, rows, raw_folder, dataset) for dataset, rows in tables.items()])
     # Exported values may hold line breaks, and exported files are small enough for one task each.
     return efficiency.publish_from_files(spark, raw_folder, work_folder(spark, "team_efficiency"), multiline=True).rows
 

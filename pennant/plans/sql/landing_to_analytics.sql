@@ -22,13 +22,13 @@ pay AS (
            nullif(f[2], '') AS teamid,
            nullif(f[3], '') AS lgid,
            nullif(f[4], '') AS playerid,
-           if(regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(f[5] AS DOUBLE), NULL) AS salary
+           if(regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(f[5] AS DOUBLE), NULL)
+               AS salary
     FROM records WHERE dataset = 'Salaries'
 ),
 hitting AS (
     SELECT teamid, yearid,
-           sum(coalesce(ab, 0))::BIGINT AS ab, sum(coalesce(h, 0))::BIGINT AS h, sum(coalesce(doubles, 0))::BIGINT AS doubles,
-           sum(coalesce(triples, 0))::BIGINT AS triples, sum(coalesce(hr, 0))::BIGINT AS hr
+           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
     FROM stints WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
 ),
 payrolls AS (

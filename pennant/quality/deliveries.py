@@ -9,9 +9,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.fields import is_empty_line, read_as, split_fields
+from pennant.functions.fields import is_empty_line, read_as_sql, split_fields
 from pennant.functions.text import matches_whole
+from pennant.operators.joins import lookup
 from pennant.sources.datasets import BASEBALL, BILLING, Dataset
+from pennant.sources.workspace import staged
 
 # From narrowest to widest: a value that fits one type fits all later ones.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -30,17 +32,14 @@ def malformed_lines(lines: DataFrame, datasets: Sequence[Dataset] = BASEBALL) ->
     suspects = _records(lines, datasets).where(~is_plain)
     split = suspects.withColumns({"fields": split_fields("line"), "declared": _by_dataset(datasets, _declared)})
 
-    unreadable = F.zip_with(
-        "fields",
-        "declared",
-        lambda value, column: F.when((value != "") & (_width(value) > column["width"]), column["column_name"]),
-    )
+    is_unreadable = f"value != '' AND {_width_sql('value')} > spec.width"
+    unreadable = F.expr(f"zip_with(fields, declared, (value, spec) -> if({is_unreadable}, spec.column_name, NULL))")
     judged = split.withColumns({"n_fields": F.size("fields"), "bad_column": F.get(F.array_compact(unreadable), 0)})
-    reason = (
-        F.when(F.col("n_fields") < F.size("declared"), "too_few_fields")
-        .when(F.col("n_fields") > F.size("declared"), "too_many_fields")
-        .when(F.isnotnull("bad_column"), "bad_value")
-    )
+    reason = F.expr("""
+        CASE WHEN n_fields < size(declared) THEN 'too_few_fields'
+             WHEN n_fields > size(declared) THEN 'too_many_fields'
+             WHEN bad_column IS NOT NULL THEN 'bad_value' END
+    """)
     reported = judged.select("file_id", "line_no", "dataset", "line", "n_fields", reason.alias("reason"), "bad_column")
     return reported.where(F.isnotnull("reason"))
 
@@ -48,9 +47,8 @@ def malformed_lines(lines: DataFrame, datasets: Sequence[Dataset] = BASEBALL) ->
 def header_drift(lines: DataFrame, datasets: Sequence[Dataset] = (*BASEBALL, BILLING)) -> DataFrame:
     """How each file's header differs from the declared one, and how many records lie below it."""
     headers = _of_datasets(lines, datasets).where(F.col("line_no") == 1)
-    headers = headers.withColumns(
-        {"found": split_fields("line"), "declared": _by_dataset(datasets, lambda dataset: F.lit(dataset.headers))}
-    )
+    declared_line = _by_dataset(datasets, lambda dataset: F.lit(",".join(dataset.headers)))
+    headers = headers.withColumns({"found": split_fields("line"), "declared": F.split(declared_line, ",")})
     sizes = _records(lines, datasets).groupBy("file_id", "dataset").count()
 
     found, declared = F.col("found"), F.col("declared")
@@ -71,11 +69,33 @@ def header_drift(lines: DataFrame, datasets: Sequence[Dataset] = (*BASEBALL, BIL
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files whose records repeat, line for line, an earlier file of their dataset.
+
+    A load counts such records twice. Files are compared by a 128-bit digest to which each task
+    adds its own lines, so no text is shuffled and no file is gathered.
+    """
+    digest = F.expr("struct(bit_xor(xxhash64(1, line_no, line)), bit_xor(xxhash64(2, line_no, line))) AS digest")
+    files = staged(
+        _below_header(lines)
+        .groupBy("file_id", "dataset")
+        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("n_records"), digest)
+    )
+    content = ["dataset", "n_records", "digest"]
+    firsts = files.groupBy(*content).agg(F.expr("min(struct(landed_at, file_id)) AS first"))
+    return (
+        lookup(files, firsts, content)
+        .where("file_id != first.file_id")
+        .withColumns({"first_file_id": F.col("first.file_id"), "first_landed_at": F.col("first.landed_at")})
+        .drop("digest", "first")
+    )
+
+
 def inferred_types(lines: DataFrame, datasets: Sequence[Dataset] = BASEBALL) -> DataFrame:
     """For each declared column, the narrowest type that all its values fit, and how many misfit."""
-    value = F.col("value")
     values = _records(lines, datasets).select("dataset", F.posexplode(split_fields("line")).alias("position", "value"))
-    widths = values.where(value != "").groupBy("dataset", "position", _width(value).alias("needed")).count()
+    needed = F.expr(_width_sql("value")).alias("needed")
+    widths = values.where("value != ''").groupBy("dataset", "position", needed).count()
 
     names = lines.sparkSession.range(1).select(F.explode(F.lit([d.name for d in datasets])).alias("dataset"))
     columns = names.select("dataset", F.posexplode(_by_dataset(datasets, _declared)).alias("position", "column"))
@@ -96,7 +116,11 @@ def _of_datasets(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 
 
 def _records(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    return _of_datasets(lines, datasets).where((F.col("line_no") != 1) & ~is_empty_line("line"))
+    return _below_header(_of_datasets(lines, datasets))
+
+
+def _below_header(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no != 1").where(~is_empty_line("line"))
 
 
 def _by_dataset(datasets: Sequence[Dataset], value_for: Callable[[Dataset], Column]) -> Column:
@@ -105,17 +129,18 @@ def _by_dataset(datasets: Sequence[Dataset], value_for: Callable[[Dataset], Colu
 
 def _declared(dataset: Dataset) -> Column:
     """A dataset's columns as an array of (column_name, declared_type, width)."""
-    types = [field.data_type for field in dataset.fields]
-    widths = [INFERRED_TYPES.index(name) for name in types]
-    columns = F.arrays_zip(F.lit(dataset.headers), F.lit(types), F.lit(widths))
-    return columns.cast("array<struct<column_name: string, declared_type: string, width: int>>")
+    columns = ", ".join(
+        f"named_struct('column_name', '{header}', 'declared_type', '{kind}', 'width', {INFERRED_TYPES.index(kind)})"
+        for header, _, kind in dataset.fields
+    )
+    return F.expr(f"array({columns})")
 
 
-def _width(value: Column) -> Column:
+def _width_sql(value: str) -> str:
     """The place in `INFERRED_TYPES` of the first type that a non-empty value fits."""
-    return F.coalesce(
-        *[F.when(read_as(value, data_type).isNotNull(), place) for place, data_type in enumerate(INFERRED_TYPES)]
-    )
+    fits = [f"WHEN {read_as_sql(value, kind)} IS NOT NULL THEN {place}" for place, kind in enumerate(INFERRED_TYPES)]
+    # Text that sorts after all digits is no number, which spares most text the patterns.
+    return f"CASE WHEN {value} >= ':' THEN {INFERRED_TYPES.index('string')} {' '.join(fits)} END"
 
 
 def _ascii_lower(name: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pennant.functions import any_of
 from pennant.functions.batting import HITTING_COUNTS
 from pennant.operators.joins import stack
 from pennant.quality.gate import FIRST_YEAR, LAST_YEAR, all_present
+from pennant.session import side_by_side
 from pennant.sources.datasets import SEASON_KEYS
 from pennant.sources.folders import child
 from pennant.sources.tables import overwrite, store
@@ -60,15 +62,8 @@ SUITES = {
 
 def rule_results(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     """One row per rule with the rows it `checked` and those that `failed`, from a single pass."""
-    results = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.count_if(rule.applies()).alias("checked"),
-            F.count_if(rule.broken()).alias("failed"),
-        )
-        for rule in rules
-    ]
-    counted = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    results = [F.struct(F.lit(rule.name), F.count_if(rule.applies()), F.count_if(rule.broken())) for rule in rules]
+    counted = rows.agg(F.array(*results).alias("results")).selectExpr("inline(results) AS (rule_name, checked, failed)")
     return counted.withColumn("passed", F.col("failed") == 0)
 
 
@@ -86,8 +81,12 @@ def run_suites(
 
     Results go to `<report_root>/results` and failing rows to `<report_root>/failing_<table>`.
     """
-    results = []
-    for name, rows in tables.items():
-        overwrite(failing_rows(rows, suites[name]), child(report_root, f"failing_{name}"))
-        results.append(rule_results(rows, suites[name]).select(F.lit(name).alias("table_name"), "*"))
-    return store(stack(results), child(report_root, "results"))
+    results = stack(
+        rule_results(rows, suites[name]).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
+    set_aside = [
+        partial(overwrite, failing_rows(rows, suites[name]), child(report_root, f"failing_{name}"))
+        for name, rows in tables.items()
+    ]
+    store_results = partial(store, results, child(report_root, "results"))
+    return side_by_side(results.sparkSession, [store_results, *set_aside])[0]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions import all_of
+from pennant.functions import quoted
 from pennant.sources.datasets import SEASON_KEYS
 
 FIRST_YEAR = 1850
@@ -14,7 +14,7 @@ LAST_YEAR = 2030
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. White space and NaN are values."""
-    return all_of(F.isnotnull(name) for name in columns)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def year_in_range() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.quality.gate import all_present
+from pennant.sources.workspace import staged
 
 # The columns that are meant to identify one row of each table.
 UNIQUE_KEYS = {
@@ -26,8 +27,14 @@ FOREIGN_KEYS = (
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The complete keys held by several rows. `n_variants` is 1 for plain repeats, more for conflicts."""
-    variants = rows.where(all_present(key)).groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    """The complete keys held by several rows. `n_variants` is 1 for plain repeats, more for conflicts.
+
+    A first pass shuffles only a hash of each key. Whole rows are compared just for the hashes
+    that repeat, so a collision costs a little work and changes no result.
+    """
+    hashed = rows.where(all_present(key)).withColumn("_key_hash", F.xxhash64(*key))
+    suspects = staged(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
+    variants = hashed.join(suspects, "_key_hash", "semi").groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
     counts = variants.groupBy(*key).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_variants"))
     return counts.where(F.col("n_rows") > 1)
 

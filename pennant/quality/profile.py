@@ -1,11 +1,11 @@
 """Column profiles from one pass over a table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
-from pennant.functions.sketches import distinct_sketch
-from pennant.functions.text import has_text
+from pennant.functions import quoted
+from pennant.functions.sketches import distinct_sketch_sql
+from pennant.functions.text import has_text_sql
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -13,18 +13,17 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     Tasks exchange one small sketch per column, so the values themselves are never shuffled.
     """
-    profiles = []
-    for field in rows.schema:
-        value = F.col(f"`{field.name}`")
-        is_blank = value.isNotNull() & ~has_text(value) if isinstance(field.dataType, StringType) else F.lit(False)
-        profiles.append(
-            F.struct(
-                F.lit(field.name),
-                F.count("*"),
-                F.count_if(value.isNull()),
-                F.count_if(is_blank),
-                F.hll_sketch_estimate(distinct_sketch(value)),
-            )
-        )
-    profiled = rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-    return profiled.toDF("column_name", "n_rows", "n_null", "n_blank", "n_distinct")
+    profiles = rows.selectExpr(*map(_profile_sql, rows.schema))
+    return profiles.unpivot([], None, "column_name", "profile").select("column_name", "profile.*")
+
+
+def _profile_sql(column: StructField) -> str:
+    name = quoted(column.name)
+    is_text = isinstance(column.dataType, StringType)
+    n_blank = f"count({name}) - count_if({has_text_sql(column.name)})" if is_text else "0L"
+    return f"""struct(
+        count(*) AS n_rows,
+        count(*) - count({name}) AS n_null,
+        {n_blank} AS n_blank,
+        hll_sketch_estimate({distinct_sketch_sql(column.name)}) AS n_distinct
+    ) AS {name}"""

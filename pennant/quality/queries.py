@@ -1,11 +1,14 @@
 """The quality reports as named queries over a folder of source tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.baseball.teams import TEAM_YEAR, team_efficiency
 from pennant.operators.joins import stack
 from pennant.quality import deliveries, expectations, gate, keys, profile, published
+from pennant.session import side_by_side
 from pennant.sources.datasets import BATTING, COLLEGE_PLAYING, PEOPLE, SALARIES, SCHOOLS
 from pennant.sources.tables import read_table, read_tables, store
 from pennant.sources.workspace import work_folder
@@ -31,6 +34,11 @@ def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_drift(read_table(spark, data_dir, "landing_lines"))
 
 
+def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delivered files that repeat an earlier one, and would be loaded twice."""
+    return deliveries.resent_files(read_table(spark, data_dir, "landing_lines"))
+
+
 def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered column's type from all its values, beside the declared type."""
     return deliveries.inferred_types(read_table(spark, data_dir, "landing_lines"))
@@ -44,10 +52,12 @@ def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that occur more than once in the baseball tables."""
-    report = stack(
-        _labelled(keys.duplicate_keys(read_table(spark, data_dir, name), key), table_name=name)
-        for name, key in keys.UNIQUE_KEYS.items()
-    )
+
+    def duplicates_in(name: str) -> DataFrame:
+        duplicates = keys.duplicate_keys(read_table(spark, data_dir, name), keys.UNIQUE_KEYS[name])
+        return _labelled(duplicates, table_name=name)
+
+    report = stack(side_by_side(spark, [partial(duplicates_in, name) for name in keys.UNIQUE_KEYS]))
     return report.select("table_name", "playerid", "yearid", "stint", "teamid", "schoolid", "n_rows", "n_variants")
 
 

@@ -1,7 +1,8 @@
 -- The rows of each table that the load would drop, flag for their year and keep.
 WITH judged(table_name, passes, yearid) AS (
     SELECT 'batting', playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL, yearid FROM batting
-    UNION ALL SELECT 'salaries', playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL, yearid FROM salaries
+    UNION ALL SELECT 'salaries', playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL, yearid
+        FROM salaries
     UNION ALL SELECT 'people', playerid IS NOT NULL, NULL FROM people
     UNION ALL SELECT 'schools', schoolid IS NOT NULL, NULL FROM schools
     UNION ALL SELECT 'college_playing', playerid IS NOT NULL AND schoolid IS NOT NULL, yearid FROM college_playing

@@ -12,7 +12,8 @@ WITH counted AS (
     SELECT 'schools' AS table_name, schoolid, count(*) AS n_rows, count(DISTINCT t) AS n_variants
     FROM schools t WHERE schoolid IS NOT NULL GROUP BY ALL
     UNION ALL BY NAME
-    SELECT 'college_playing' AS table_name, playerid, schoolid, yearid, count(*) AS n_rows, count(DISTINCT t) AS n_variants
+    SELECT 'college_playing' AS table_name, playerid, schoolid, yearid, count(*) AS n_rows,
+        count(DISTINCT t) AS n_variants
     FROM college_playing t WHERE playerid IS NOT NULL AND schoolid IS NOT NULL AND yearid IS NOT NULL GROUP BY ALL
 )
 SELECT table_name, playerid, yearid, stint, teamid, schoolid, n_rows, n_variants FROM counted WHERE n_rows > 1

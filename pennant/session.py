@@ -1,10 +1,18 @@
-"""Spark sessions set up for the library's jobs."""
+"""Spark sessions set up for the library's jobs, and running several steps in one session at once."""
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session, how many open `preferring` blocks rely on each setting.
+_open_blocks: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_settings_lock = Lock()
+
 
 def build_session(app_name: str = "pennant", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or reuse the running one. The master comes from `spark-submit` or `settings`."""
@@ -35,16 +47,32 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then restore what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those for which the session has its own.
+
+    Blocks may overlap in several threads. The last one to end takes a setting back.
+    """
+    with _settings_lock:
+        users = _open_blocks.setdefault(spark, Counter())
+        applied = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        users.update(applied)
+        for key in applied:
+            spark.conf.set(key, settings[key])
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            users.subtract(applied)
+            for key in applied:
+                if not users[key]:
+                    spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, so that one uses the executors while another plans or commits.
+
+    Results come in the order of the steps. If steps fail, the first one's error is raised once all have ended.
+    """
+    with ThreadPoolExecutor() as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]

@@ -38,6 +38,11 @@ class Dataset:
         """The declared header, in file order."""
         return [field.header for field in self.fields]
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the stored columns, in file order."""
+        return [field.column for field in self.fields]
+
     @property
     def ddl(self) -> str:
         """The columns of the curated table, as SQL declares them."""

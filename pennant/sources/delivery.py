@@ -12,7 +12,7 @@ from pennant.sources.landing import delivery_folder
 from pennant.sources.tables import read_table
 from pennant.sources.workspace import work_folder
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 # Stands in for a missing or empty line 1, which a reader would replace with the first record.
 _NAMELESS_HEADER = '""'
@@ -27,11 +27,10 @@ def lay_out_lines(
     header, so that no task writes more than `lines_per_part` lines of it.
     """
     place = ["dataset", "file_id", "part"]
-    is_header = F.col("line_no") == 1
     wanted = lines.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
-    wanted = wanted.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    wanted = wanted.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
 
-    headers = wanted.where(is_header & ~is_empty_line("line")).select("dataset", "file_id", "line")
+    headers = wanted.where("line_no = 1").where(~is_empty_line("line")).select("dataset", "file_id", "line")
     part_headers = (
         wanted.select(*place)
         .distinct()
@@ -39,7 +38,7 @@ def lay_out_lines(
         .fillna({"line": _NAMELESS_HEADER})
     )
     (
-        wanted.where(~is_header)
+        wanted.where("line_no != 1")
         .select(*place, "line_no", "line")
         .unionByName(part_headers, allowMissingColumns=True)
         .repartition(*place)
@@ -49,8 +48,13 @@ def lay_out_lines(
         .partitionBy(*place)
         .text(landing_root)
     )
+    prepare_landing(lines.sparkSession, landing_root, datasets)
+
+
+def prepare_landing(spark: SparkSession, landing_root: str, datasets: Sequence[Dataset]) -> None:
+    """Give each dataset its folder, so that one without files reads as empty and not as missing."""
     for dataset in datasets:
-        make_folder(lines.sparkSession, delivery_folder(landing_root, dataset))
+        make_folder(spark, delivery_folder(landing_root, dataset))
 
 
 def restore_delivery(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> str:
@@ -65,7 +69,7 @@ def export_csv(rows: DataFrame, landing_root: str, dataset: Dataset) -> None:
 
     Values stay as they are: padding is kept, null is an empty field and empty text is `""`.
     """
-    rows.select(*[F.col(field.column).alias(field.header) for field in dataset.fields]).write.options(
+    rows.selectExpr(*dataset.columns).toDF(*dataset.headers).write.options(
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

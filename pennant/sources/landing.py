@@ -4,19 +4,27 @@ A dataset lies at `<root>/<Name>.csv`, which is one file or a folder of files, o
 `<root>/dataset=<Name>/file_id=<id>/...`, where `pennant.sources.delivery` lays files out.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pennant.functions import ColumnOrName, any_of
-from pennant.functions.fields import read_as, split_fields
+from pennant.functions import ColumnOrName, quoted
+from pennant.functions.fields import read_as_sql, split_fields
 from pennant.sources.datasets import Dataset
-from pennant.sources.folders import child, exists
+from pennant.sources.folders import child, exists, make_folder
 from pennant.sources.workspace import staged
 
 # Headed files, at any depth, in which a doubled quote stands for one.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
 
+_SOURCE_FILE = "_metadata.file_path AS source_file"
+
+
+class HeaderMismatchError(ValueError):
+    """A delivered file does not have its dataset's declared columns."""
+
 
 def delivery_folder(landing_root: str, dataset: Dataset) -> str:
     """Where the numbered files of a dataset are laid out."""
@@ -34,20 +42,41 @@ def file_id_of(source_file: ColumnOrName) -> Column:
     return F.regexp_extract(source_file, r".*/file_id=(-?\d+)/", 1).try_cast("long")
 
 
-def read_declared(spark: SparkSession, path: str, dataset: Dataset, *, check_headers: bool = False) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read files with the dataset's declared schema, losing no record.
 
-    Fields bind by position. Extra ones are ignored; missing, empty and unreadable ones become
-    null. With `check_headers`, a file whose header differs from the declared one fails the read.
+    Fields bind by position, whatever a header says. Extra ones are ignored; missing, empty and
+    unreadable ones become null.
     """
-    reader = spark.read.options(**_CSV_OPTIONS, enforceSchema=not check_headers)
-    return reader.csv(path, schema=_as_text(dataset)).select(*_typed_columns(dataset))
+    records = spark.read.options(**_CSV_OPTIONS).csv(path, schema=_as_text(dataset))
+    return records.selectExpr(*_typed(dataset, map(quoted, dataset.headers)))
+
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each `source_file` that is not empty, with the column `names` in its header."""
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    # One task reads a file's first split, so row numbers within that split follow the file.
+    return (
+        text.where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00- ]'")
+        .selectExpr(_SOURCE_FILE, "value", "monotonically_increasing_id() AS row")
+        .groupBy("source_file")
+        .agg(F.min_by("value", "row").alias("header"))
+        .select("source_file", split_fields("header").alias("names"))
+    )
+
+
+def require_declared_headers(spark: SparkSession, path: str, dataset: Dataset) -> None:
+    """Raise `HeaderMismatchError` unless every file names the declared columns in order, in any case."""
+    declared = F.lit([header.lower() for header in dataset.headers])
+    if odd := read_headers(spark, path).where(F.transform("names", F.lower) != declared).first():
+        raise HeaderMismatchError(f"{odd.source_file} has the columns {odd.names}, not {dataset.headers}.")
 
 
 def stream_declared(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The records of `read_declared` as a stream of new files, each with its `source_file`."""
+    make_folder(spark, folder)
     records = spark.readStream.options(**_CSV_OPTIONS).csv(folder, schema=_as_text(dataset))
-    return records.select(*_typed_columns(dataset), _source_file())
+    return records.selectExpr(*_typed(dataset, map(quoted, dataset.headers)), _SOURCE_FILE)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +84,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # The CSV reader knows where each file's header is, even in a file that is read in many
     # splits. Given a separator and a quote that no line can hold, it leaves lines whole.
     lines = spark.read.options(**_CSV_OPTIONS, sep="\n", quote="\r").csv(path, schema="line string")
-    return lines.select("line", _source_file())
+    return lines.selectExpr("line", _SOURCE_FILE)
 
 
 def read_with_corrupt_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -64,11 +93,14 @@ def read_with_corrupt_lines(spark: SparkSession, path: str, dataset: Dataset) ->
     A record is damaged if it has too few or too many fields, or one that is not readable.
     """
     lines = read_lines(spark, path).withColumn("fields", split_fields("line"))
-    texts = {field: F.get("fields", position) for position, field in enumerate(dataset.fields)}
-    typed = lines.withColumns({field.column: read_as(text, field.data_type) for field, text in texts.items()})
-    lost_a_value = any_of((text != "") & F.isnull(field.column) for field, text in texts.items())
-    is_damaged = (F.size("fields") != len(dataset.fields)) | lost_a_value
-    return typed.withColumn("corrupt_line", F.when(is_damaged, F.col("line"))).drop("line", "source_file", "fields")
+    texts = [f"get(fields, {position})" for position in range(len(dataset.fields))]
+    damage = [f"size(fields) != {len(texts)}"]
+    damage += [f"{text} != '' AND {field.column} IS NULL" for text, field in zip(texts, dataset.fields, strict=True)]
+    return (
+        lines.selectExpr("line", "fields", *_typed(dataset, texts))
+        .withColumn("corrupt_line", F.when(F.expr(" OR ".join(damage)), F.col("line")))
+        .drop("line", "fields")
+    )
 
 
 def read_by_header(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -80,25 +112,15 @@ def read_by_header(spark: SparkSession, path: str, dataset: Dataset) -> DataFram
     fields = read_lines(spark, path).withColumn("fields", split_fields("line"))
     # Staged, the layouts have a measured size: Spark broadcasts them unless files are too many.
     records = fields.join(staged(_file_layouts(spark, path, dataset)), "source_file")
-    values = [
-        read_as(F.get("fields", F.col("positions")[index]), field.data_type).alias(field.column)
-        for index, field in enumerate(dataset.fields)
-    ]
-    return records.select("source_file", "file_id", "line", *values)
+    texts = [f"get(fields, positions[{index}])" for index in range(len(dataset.fields))]
+    return records.selectExpr("source_file", "file_id", "line", *_typed(dataset, texts))
 
 
 def _file_layouts(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """For each file, the position of every declared column in its header, or null."""
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    # One task reads a file's first split, so row numbers within that split follow the file.
-    first_splits = text.where(F.col("_metadata.file_block_start") == 0).where(F.col("value").rlike(r"[^\x00- ]"))
-    numbered = first_splits.select(_source_file(), "value", F.monotonically_increasing_id().alias("row"))
-    headers = numbered.groupBy("source_file").agg(F.min_by("value", "row").alias("header"))
-    names = headers.select("source_file", F.reverse(split_fields("header")).alias("backwards"))
-    positions = [F.size("backwards") - F.nullifzero(F.array_position("backwards", name)) for name in dataset.headers]
-    return names.select(
-        "source_file", file_id_of("source_file").alias("file_id"), F.array(*positions).alias("positions")
-    )
+    names = read_headers(spark, path).withColumns({"backwards": F.reverse("names"), "declared": F.lit(dataset.headers)})
+    positions = F.expr("transform(declared, name -> int(size(backwards) - nullif(array_position(backwards, name), 0)))")
+    return names.select("source_file", file_id_of("source_file").alias("file_id"), positions.alias("positions"))
 
 
 def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline: bool = False) -> DataFrame:
@@ -116,20 +138,18 @@ def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline
         field = declared.get(found.name.lower())
         is_text = field is not None and field.data_type == "string"
         schema.add(found.name, StringType() if is_text else found.dataType)
-        value = F.col(f"`{found.name}`")
+        value = quoted(found.name)
         if field is not None and not is_text and found.dataType == StringType():
-            value = read_as(value, field.data_type)
-        columns.append(value if field is None else value.alias(field.column))
-    return reader.csv(path, schema=schema).select(*columns)
+            value = read_as_sql(value, field.data_type)
+        columns.append(value if field is None else f"{value} AS {field.column}")
+    return reader.csv(path, schema=schema).selectExpr(*columns)
 
 
 def _as_text(dataset: Dataset) -> StructType:
     return StructType([StructField(header, StringType()) for header in dataset.headers])
 
 
-def _typed_columns(dataset: Dataset) -> list[Column]:
-    return [read_as(field.header, field.data_type).alias(field.column) for field in dataset.fields]
-
-
-def _source_file() -> Column:
-    return F.col("_metadata.file_path").alias("source_file")
+def _typed(dataset: Dataset, texts: Iterable[str]) -> list[str]:
+    """SQL for the dataset's stored columns, given SQL for the text of each declared field."""
+    pairs = zip(texts, dataset.fields, strict=True)
+    return [f"{read_as_sql(text, field.data_type)} AS {field.column}" for text, field in pairs]

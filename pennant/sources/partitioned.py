@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennant.sources.folders import OwnFolder, child, leave_marker, make_folder, names_in
-from pennant.sources.tables import grouped_for_writing, overwrite, read_stored
+from pennant.sources.tables import read_stored, replace_partitions
 
 # Readers of a table skip names that start with an underscore.
 _STAGING = "_staging"
@@ -53,11 +53,6 @@ class PartitionedTable:
         stored = self.read().where(touched_by(changes, self.partition_column))
         self._stage_and_publish(combine(stored, changes))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they fall in."""
-        self.recover()
-        self._stage_and_publish(rows)
-
     def recover(self) -> None:
         """Publish what an earlier run had staged in full when it stopped."""
         staging = child(self.path, _STAGING)
@@ -75,6 +70,4 @@ class PartitionedTable:
         stage.remove()
 
     def _publish(self, stage: str) -> None:
-        partition_by = [self.partition_column]
-        rows = grouped_for_writing(read_stored(self.spark, stage, self.schema), partition_by)
-        overwrite(rows, self.path, partition_by, keep_other_partitions=True)
+        replace_partitions(read_stored(self.spark, stage, self.schema), self.path, [self.partition_column])

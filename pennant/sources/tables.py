@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pennant.session import temporary_settings
+from pennant.session import preferring
 from pennant.sources.folders import child
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def read_stored(
         reader = reader.schema(schema)
     # List partitions with one task per core. The default is one task per partition.
     cores = str(spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
         table = reader.load(path)
     return table if schema is None else table.select(*schema.names)
 
@@ -76,10 +76,15 @@ def overwrite(
         writer = writer.options(partitionOverwriteMode="static", overwriteSchema="true")
     # A file takes time to open and commit however small it is, so small partitions are spread
     # over the cores instead of being packed into one task.
-    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with preferring(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         writer.save(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Make the rows the whole content of the partitions they fall in, and leave all others as they are."""
+    overwrite(grouped_for_writing(rows, partition_by), path, partition_by, keep_other_partitions=True)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = PARQUET) -> DataFrame:
     """Replace the table at `path` with the rows, and return them as read back."""
     overwrite(grouped_for_writing(rows, partition_by), path, partition_by, table_format)
@@ -89,12 +94,13 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_fo
 def store_with_fallback(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = TRANSACTIONAL
 ) -> Stored:
-    """Store in the given format or, if that is not installed, as Parquet at `<path>_parquet`.
+    """Store in the given format or, if the session lacks it, as Parquet at `<path>_parquet`.
 
     Any other failure is raised: falling back on it would hide an outage behind a second table.
     """
     try:
-        return Stored(path, table_format, store(rows, path, partition_by, table_format))
+        if table_format != TRANSACTIONAL or _is_set_up_for_transactions(rows.sparkSession):
+            return Stored(path, table_format, store(rows, path, partition_by, table_format))
     except (PySparkException, Py4JJavaError) as error:
         if "DATA_SOURCE_NOT_FOUND" not in str(error):
             raise
@@ -103,6 +109,12 @@ def store_with_fallback(
     return Stored(fallback, PARQUET, store(rows, fallback, partition_by))
 
 
+def _is_set_up_for_transactions(spark: SparkSession) -> bool:
+    """Whether the session loads the format's extension, without which it refuses to write, or has it built in."""
+    settings = ("spark.sql.extensions", "spark.sql.sources.default")
+    return any(TRANSACTIONAL in (spark.conf.get(key) or "").lower() for key in settings)
+
+
 def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location: str | None = None) -> DataFrame:
     """Create or replace the catalog table `<schema>.<name>`, and return it as read by name.
 

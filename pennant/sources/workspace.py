@@ -7,7 +7,8 @@ from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pennant.sources.folders import child
 
@@ -61,6 +62,15 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_and_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Stage the rows, and return them with the values of some SQL aggregates taken in the same pass."""
+    named = {f"measure_{number}": sql for number, sql in enumerate(aggregates)}
+    measures = Observation()
+    table = staged(rows.observe(measures, *[F.expr(f"{sql} AS {name}") for name, sql in named.items()]))
+    values = measures.get
+    return table, [values[name] for name in named]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Their lineage stays, to rebuild lost ones."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.dates import time_slot
-from pennant.sources.delivery import lay_out_lines
+from pennant.sources.delivery import lay_out_lines, prepare_landing
 from pennant.sources.tables import read_table
 from pennant.sources.workspace import work_folder
 from pennant.streaming.access import AccessSessions
@@ -26,9 +26,11 @@ def _timed_feed(spark: SparkSession, data_dir: str, table: str, arrives_at: str)
 def stream_landing_ingest(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Load CSV files into the curated tables as they land, with a quality record per file."""
     job, landing_root = LandingIngest(spark, work_folder(spark, "curated")), work_folder(spark, "landing")
+    prepare_landing(spark, landing_root, job.datasets)
+    writers = job.writers(landing_root)
     for lines in _timed_feed(spark, data_dir, "landing_lines", "landed_at").batches(n_batches):
         lay_out_lines(lines, landing_root, job.datasets)
-        run_available(job.writers(landing_root))
+        run_available(writers)
     return job.read()
 
 

@@ -1,14 +1,18 @@
 """Running streaming jobs over what has arrived, and backfilling them from stored tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from pennant.functions import all_of
+from pennant.session import preferring, side_by_side
+from pennant.sources.folders import make_folder
 from pennant.sources.workspace import work_folder
 
 N_BATCHES = 3
@@ -33,20 +37,36 @@ def _within(arrival: Column, after: int | None, up_to: int | None) -> Column:
     return all_of(bounds if up_to is None else [*bounds, arrival <= up_to])
 
 
+def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder, as a stream. The folder is made if need be."""
+    make_folder(spark, inbox)
+    return spark.readStream.schema(schema).parquet(inbox)
+
+
 def run_available(writers: Iterable[DataStreamWriter]) -> None:
     """Resume queries from their saved progress, let them work off all that has arrived, and stop them."""
+    _run(writer.trigger(availableNow=True) for writer in writers)
+
+
+def run_every(writers: Iterable[DataStreamWriter], interval: str) -> None:
+    """Resume queries from their saved progress, and look for new files at an interval until one fails."""
+    _run(writer.trigger(processingTime=interval) for writer in writers)
+
+
+def _run(writers: Iterable[DataStreamWriter]) -> None:
+    """Wait for all queries to end. The failure of any one is raised at once, and stops the others."""
     running = []
     try:
         for writer in writers:
-            running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
+            running.append(writer.start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
     finally:
         for query in running:
             query.stop()
 
 
-def replay(writers: Callable[..., Iterable[DataStreamWriter]], *feeds: Feed, n_batches: int = N_BATCHES) -> None:
+def replay(writers: Callable[..., Sequence[DataStreamWriter]], *feeds: Feed, n_batches: int = N_BATCHES) -> None:
     """Deliver each feed to a folder batch by batch, running the job after every delivery.
 
     `writers` takes one stream per feed. The job stops after each batch and resumes from its
@@ -54,9 +74,13 @@ def replay(writers: Callable[..., Iterable[DataStreamWriter]], *feeds: Feed, n_b
     """
     spark = feeds[0].rows.sparkSession
     inboxes = [work_folder(spark, "inbox") for _ in feeds]
+    queries = writers(*[watch(spark, inbox, feed.rows.schema) for feed, inbox in zip(feeds, inboxes, strict=True)])
     for delivery in zip(*[feed.batches(n_batches) for feed in feeds], strict=True):
-        streams = []
-        for batch, inbox in zip(delivery, inboxes, strict=True):
-            batch.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(batch.schema).parquet(inbox))
-        run_available(writers(*streams))
+        side_by_side(spark, map(_delivery, delivery, inboxes))
+        # Another batch is about to follow, and can drop expired state as well as an empty one would.
+        with preferring(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            run_available(queries)
+
+
+def _delivery(batch: DataFrame, inbox: str) -> Callable[[], None]:
+    return partial(batch.write.parquet, inbox, mode="append")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pennant.sources.datasets import Dataset
+
 _SQL_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
@@ -19,9 +21,27 @@ def table(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(arrow_table(to_arrow_schema(schema), rows), schema)
 
 
+def records(spark: SparkSession, dataset: Dataset, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table with all of a dataset's columns, of which only the named ones have values."""
+    named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return table(spark, dataset.ddl, [[row.get(column) for column in dataset.columns] for row in named])
+
+
+def write_lines(path: Path, *lines: str) -> None:
+    """Write a text file, making its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files of a stored table. Every write gives its files new names."""
+    return {path.relative_to(folder) for path in Path(folder).rglob("*.parquet")}
+
+
 def arrow_table(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
     columns = list(zip(*rows, strict=True)) or [()] * len(schema)
-    return pa.table([pa.array(values).cast(field.type) for values, field in zip(columns, schema, strict=True)], schema=schema)
+    arrays = [pa.array(values).cast(field.type) for values, field in zip(columns, schema, strict=True)]
+    return pa.table(arrays, schema=schema)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -39,6 +59,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def rows_from_sql(sql: str, data_dir: Path | str) -> list[tuple]:
+    """The rows of a statement over the tables in a folder."""
+    return sql_over(data_dir).sql(sql).fetchall()
+
+
 def sql_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each table in a folder."""
     database = duckdb.connect()
@@ -72,7 +97,6 @@ def _same_value(found: object, wanted: object) -> bool:
     return found == wanted
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan that a result ran with."""
-    result.collect()
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan; once it was collected, the one that it really ran with."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -15,15 +15,16 @@ import pyarrow.parquet as pq
 from pennant.sources.datasets import BASEBALL, BILLING, Dataset
 from tests.helpers import arrow_table
 
-BLANKS = [None, "", " ", "\t", " ", " \x1f", "\x85"]
-PLAYERS = ["p0", *[f"p{n}" for n in range(1, 14)], "P1", "p1 ", " ", "", None, "\U0001f600", "�"]
+BLANKS = [None, "", " ", "\t", "\u00a0", "\u2003\x1f", "\x85"]
+PLAYERS = ["p0", *[f"p{n}" for n in range(1, 14)], "P1", "p1 ", " ", "", None, "\U0001f600", "\ufffd"]
 TEAMS = ["AAA", "BBB", "CCC", "aaa", "AAA ", " ", "", "007", "7", "NULL", 'a,"b"\\', "two\nlines", None]
 YEARS = [2001, 2002, 2003, 2004, 2006, 2019, 2020, 2021, -5, 1849, 1850, 2030, 2031, None]
 COUNTS = [32, 0, 1, 3, 5, 8, 160, 300, -1, None]
 AMOUNTS = ["100.00", "0.00", "0.01", "0.05", "1.00", "33.33", "200.00", "-100.00", "-0.01", "-450.00", None]
-USAGE_TYPES = ["OnDemand:m5.large", "OnDemand:c5", "OnDemand:", "Spot:m5.large", "Spot:a:b", "Stored:x", "a|b", "", None]
+COMPUTE_TYPES = ["OnDemand:m5.large", "OnDemand:c5", "OnDemand:", "Spot:m5.large", "Spot:a:b"]
+USAGE_TYPES = [*COMPUTE_TYPES, "Stored:x", "a|b", "", None]
 SERVICES = ["Compute", "ObjectStore", "BlockStore", "Monitoring", "Functions", "Keys", "compute", "", None]
-OBJECT_KEYS = ["a/hot", "a/x/1", "b/1", "c/1", "d/1", "A/1", "no_folder", "/rooted", "é b/1"]
+OBJECT_KEYS = ["a/hot", "a/1", "a/x/1", "b/1", "b/2", "c/1", "d/1", "A/1", "no_folder", "/rooted", "é b/1"]
 BUCKETS = ["landing", "curated", "analytics", "Landing"]
 
 # Clocks in New York skip the hour from 02:00 on this day.
@@ -102,7 +103,8 @@ class OddTables:
 
         def line(_number: int) -> tuple:
             day = self.random.choice(days)
-            exported = datetime(*day.timetuple()[:3]) + timedelta(days=self.pick([1, 3, 4, 35, 36, -2])) + self.span([0])
+            delay = timedelta(days=self.pick([1, 3, 4, 35, 36, -2])) + self.span([0])
+            exported = datetime(day.year, day.month, day.day) + delay
             values = [self.pick(pool) if self.random.random() < 0.8 else self.pick(BLANKS) for pool in tags]
             charge = map(self.pick, (SERVICES, USAGE_TYPES, AMOUNTS))
             return (self.pick([day] * 9 + [None]), *charge, *values, exported)
@@ -133,8 +135,9 @@ class OddTables:
 
     def cluster_launches(self) -> list[tuple]:
         pools = (
-            *(["job"] * 9 + ["Job", None], ["m5.large"] * 9 + ["m5.4xlarge", "", None], ["m5.xlarge"] * 9 + ["c5.large"]),
-            *([4, 1, 8, 9, 0, -2, None], [15] * 9 + [16, -1, None], ["1-lts-2"] * 9 + ["-lts-", "lts", "1-lts-2\n", None]),
+            *(["job"] * 9 + ["Job", None], ["m5.large"] * 9 + ["m5.4xlarge", "", None]),
+            *(["m5.xlarge"] * 9 + ["c5.large"], [4, 1, 8, 9, 0, -2, None], [15] * 9 + [16, -1, None]),
+            ["1-lts-2"] * 9 + ["-lts-", "lts", "1-lts-2\n", None],
             *(["pool", "small", "Pool", "", None], ["dugout"] * 5 + ["web", "etl", " ", None]),
             *(["1234"] * 9 + ["1234 ", None], [None] * 9 + [""]),
         )
@@ -150,7 +153,8 @@ class OddTables:
         errors = ["Task 7 failed", "Task 8 failed\n\tat made.up(line 1)", "", None]
 
         def attempt(number: int) -> tuple:
-            around_six = SUMMER_TIME_BEGINS + timedelta(days=self.random.randint(-6, 6)) + self.span([600, 610, 660, 670])
+            day = SUMMER_TIME_BEGINS + timedelta(days=self.random.randint(-6, 6))
+            around_six = day + self.span([600, 610, 660, 670])
             started = self.random.choice([self.moment(), around_six])
             ended = self.pick([started + self.span([0, -15, 14, 15, 30, 600])] * 5 + [None])
             outcome = self.pick(["success", "failed", "timeout", None])
@@ -167,6 +171,10 @@ class OddTables:
                 file_id, landed = next(file_ids), self.moment()
                 rows += [(file_id, dataset.name, landed, *line) for line in self.file(dataset, header)]
             rows.append((next(file_ids), dataset.name, self.moment(), 1, ",".join(declared)))
+            resent = list(self.file(dataset, declared))
+            for lines in (resent, resent, resent, [*resent, (99, "x")]):
+                file_id, landed = next(file_ids), self.moment()
+                rows += [(file_id, dataset.name, landed, *line) for line in lines]
         return [*rows, (next(file_ids), "Unknown", self.moment(), 1, "a,b")]
 
     def file(self, dataset: Dataset, header: list[str] | None) -> Iterator[tuple[int, str]]:

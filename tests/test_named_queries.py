@@ -1,31 +1,42 @@
-"""Every named query against the plain SQL that states its result."""
+"""Every named query against the plain SQL that states its result, on sample, awkward and empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from pennant.catalog import expected_sql, named_queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
-EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
-ESTIMATED = [name for name in QUERIES if name not in EXACT]
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), expected_sql(QUERIES[name]), sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), expected_sql(QUERIES[name]), odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), expected_sql(QUERIES[name]), empty_dir)
 
 
-@pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_from_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert all(row.n_rows == 0 for row in rows)
+def check(spark: SparkSession, name: str, data_dir: str, *, has_rows: bool) -> None:
+    result = QUERIES[name](spark, data_dir)
+    if sql := expected_sql(QUERIES[name]):
+        n_rows = assert_matches_sql(result, sql, data_dir)
+    else:
+        # Estimates and models are held to their accuracy in tests of their own.
+        rows = result.collect()
+        n_rows = len(rows)
+        assert has_rows or all(row.n_rows == 0 for row in rows)
+    assert n_rows > 0 or not has_rows
+    plan = plan_of(result)
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
+    """The checks of the selected queries on one set of tables. Small jobs mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    names = [params["name"] for params in selected if params["checks"] == request.param]
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(check, spark, name, data_dir, has_rows=request.param != "empty") for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_result_and_plan(checks, name):
+    checks[name].result()
