@@ -20,11 +20,18 @@ def people_dimension(people: DataFrame) -> DataFrame:
     """One row per player id, with a full name, real dates, and whether its source rows conflict."""
     variants = drop_null_keys(people, ["playerid"]).groupBy(*people.columns).agg(F.count("*").alias("n_copies"))
     name_parts = [F.nullif(F.trim(name), F.lit("")) for name in ("namefirst", "namelast")]
-    return variants.groupBy("playerid").agg(
-        F.min(F.nullif(F.concat_ws(" ", *name_parts), F.lit(""))).alias("full_name"),
-        F.min(date_from_parts("birthyear", "birthmonth", "birthday")).alias("birth_date"),
-        F.min(iso_or_us_date("debut")).alias("debut_date"),
-        F.max(iso_or_us_date("finalgame")).alias("final_date"),
+    offers = variants.select(
+        "playerid",
+        "n_copies",
+        F.nullif(F.concat_ws(" ", *name_parts), F.lit("")).alias("name"),
+        date_from_parts("birthyear", "birthmonth", "birthday").alias("birth"),
+        *[iso_or_us_date(game).alias(game) for game in ("debut", "finalgame")],
+    )
+    return offers.groupBy("playerid").agg(
+        F.min("name").alias("full_name"),
+        F.min("birth").alias("birth_date"),
+        F.min("debut").alias("debut_date"),
+        F.max("finalgame").alias("final_date"),
         F.sum("n_copies").alias("n_rows"),
         (F.count("*") > 1).alias("conflicting"),
     )

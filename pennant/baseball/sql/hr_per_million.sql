@@ -9,5 +9,6 @@ payrolls AS (
     FROM salaries GROUP BY ALL
 )
 SELECT teamid, yearid, hr, total_payroll,
-       round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS hr_per_million
+       if(isnan(total_payroll), total_payroll,
+          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
 FROM hitting LEFT JOIN payrolls USING (teamid, yearid)

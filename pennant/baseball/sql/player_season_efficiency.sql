@@ -12,5 +12,6 @@ paid AS (
 SELECT playerid, yearid, n_teams, last_team, ab, h, hr, pay,
        round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba,
        round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg,
-       round((hr / nullif(pay / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS hr_per_million
+       if(isnan(pay), pay,
+          round((hr / nullif(pay / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
 FROM seasons LEFT JOIN paid USING (playerid, yearid)

@@ -11,6 +11,7 @@ payrolls AS (
 SELECT teamid, yearid, total_payroll, ab, h, hr,
        round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba,
        round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg,
-       round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS hr_per_million
+       if(isnan(total_payroll), total_payroll,
+          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
 FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
 ORDER BY yearid NULLS FIRST, teamid NULLS FIRST LIMIT 10

@@ -18,5 +18,6 @@ totals AS (
     GROUP BY schoolid
 )
 SELECT *, round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba,
-       round((hr / nullif(earnings / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS hr_per_million
+       if(isnan(earnings), earnings,
+          round((hr / nullif(earnings / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
 FROM totals

@@ -9,13 +9,14 @@ payrolls AS (
     FROM salaries WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
 ),
 rated AS (
-    SELECT *, round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS rate
+    SELECT *, if(isnan(total_payroll), total_payroll,
+          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS rate
     FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
 )
 SELECT teamid, yearid, rate AS hr_per_million,
        if(rate IS NULL, NULL, 1 + (SELECT count(*) FROM rated WHERE yearid = t.yearid AND rate > t.rate))::INT
            AS year_rank,
-       rate - (SELECT rate FROM rated WHERE teamid = t.teamid AND yearid = t.yearid - 1) AS year_change,
+       rate - (SELECT rate FROM rated WHERE teamid = t.teamid AND yearid = t.yearid::BIGINT - 1) AS year_change,
        (SELECT sum(hr) / nullif(sum(total_payroll) / 1000000, 0) FROM rated
-        WHERE teamid = t.teamid AND yearid BETWEEN t.yearid - 4 AND t.yearid AND rate IS NOT NULL) AS five_year
+        WHERE teamid = t.teamid AND yearid BETWEEN t.yearid::BIGINT - 4 AND t.yearid AND rate IS NOT NULL) AS five_year
 FROM rated t

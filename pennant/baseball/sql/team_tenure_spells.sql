@@ -3,7 +3,8 @@ WITH years AS (
     SELECT playerid, teamid, yearid, sum(coalesce(ab, 0)) AS ab, sum(coalesce(hr, 0)) AS hr,
            (SELECT sum(salary)
                FROM salaries WHERE playerid = b.playerid AND teamid = b.teamid AND yearid = b.yearid) AS pay,
-           lag(yearid) OVER (PARTITION BY playerid, teamid ORDER BY yearid) IS DISTINCT FROM yearid - 1 AS starts
+           lag(yearid) OVER (PARTITION BY playerid, teamid ORDER BY yearid)
+               IS DISTINCT FROM yearid::BIGINT - 1 AS starts
     FROM batting b WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
     GROUP BY playerid, teamid, yearid
 ),

@@ -23,19 +23,18 @@ from pennant.streaming.baseball import NewestCorrections, TeamEfficiency
 from pennant.streaming.billing import BudgetAlerts, DailySpend
 from pennant.streaming.clusters import PolicyViolations, UnusedClusters
 from pennant.streaming.landing import LandingIngest
-from pennant.streaming.replay import run_available, run_every, watch
+from pennant.streaming.runner import run_available, run_every
 
 Command = Callable[[SparkSession, Namespace], None]
 
-# Each streaming job with the tables whose rows it follows.
 STREAM_JOBS = {
-    "batting-corrections": (NewestCorrections, ["batting_changes"]),
-    "team-efficiency": (TeamEfficiency, ["batting", "salaries"]),
-    "budget-alerts": (BudgetAlerts, ["billing_lines"]),
-    "daily-spend": (DailySpend, ["billing_lines"]),
-    "policy-violations": (PolicyViolations, ["cluster_launches"]),
-    "unused-clusters": (UnusedClusters, ["cluster_launches", "job_runs"]),
-    "access-sessions": (AccessSessions, ["access_log"]),
+    "batting-corrections": NewestCorrections,
+    "team-efficiency": TeamEfficiency,
+    "daily-spend": DailySpend,
+    "policy-violations": PolicyViolations,
+    "budget-alerts": BudgetAlerts,
+    "unused-clusters": UnusedClusters,
+    "access-sessions": AccessSessions,
 }
 
 _PARAMETER_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -213,16 +212,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_landing(spark: SparkSession, args: Namespace) -> None:
     """Append the CSV files that have landed since the last run to the curated tables."""
-    _follow(LandingIngest(spark, args.curated_root).writers(args.landing_root), args)
+    _follow(LandingIngest(spark, args.curated_root).watching(args.landing_root), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job's table up to date with the files that have arrived since its last run."""
-    job, tables = STREAM_JOBS[args.job]
-    if len(args.inboxes) != len(tables):
-        raise SystemExit(f"{args.job} needs one folder for each of: {', '.join(tables)}.")
-    streams = [watch(spark, inbox, read_stored(spark, inbox).schema) for inbox in args.inboxes]
-    _follow(job(spark, args.job_folder).writers(*streams), args)
+    job = STREAM_JOBS[args.job](spark, args.job_folder)
+    if len(args.inboxes) != len(job.INPUTS):
+        raise SystemExit(f"{args.job} needs one folder for each of: {', '.join(job.INPUTS)}.")
+    _follow(job.watching(*args.inboxes), args)
 
 
 def _follow(writers: Sequence[DataStreamWriter], args: Namespace) -> None:

@@ -108,11 +108,17 @@ def anomalies(lines: DataFrame, days: int = 28, deviations: int = 3, min_excess:
         .where(f"day - first_day >= {days}")
     )
     # In cents and scaled by the number of days, both tests compare whole numbers and are exact.
-    excess, variance = F.expr(f"today * {days} - total"), F.expr(f"squares * {days} - total * total")
-    return judged.where((excess > min_excess * 100 * days) & (excess * excess > variance * deviations**2)).select(
+    # Doubles step in for amounts so absurd that their squares pass 38 digits.
+    excess = F.expr(f"today * {days} - total")
+    variance = F.expr(f"try_multiply(squares, {days}) - try_multiply(total, total)")
+    spread = F.sqrt(F.coalesce(variance, F.expr(f"greatest(double(squares) * {days} - pow(total, 2), 0)")))
+    stands_out = F.coalesce(
+        F.try_multiply(excess, excess) > F.try_multiply(variance, F.lit(deviations**2)), excess > deviations * spread
+    )
+    return judged.where(stands_out & (excess > min_excess * 100 * days)).select(
         "app",
         "usage_date",
         "amount",
-        (F.col("total").cast("double") / (100 * days)).alias("baseline"),
-        (F.sqrt(variance) / (100 * days)).alias("deviation"),
+        F.expr(f"double(total) / {100 * days} AS baseline"),
+        (spread / (100 * days)).alias("deviation"),
     )

@@ -39,10 +39,9 @@ def archetypes(batting: DataFrame, n_styles: int = 6, seed: int = 1) -> DataFram
     """Each established batter's style, learnt by k-means, and the distance to that style's mean."""
     batters = career_rates(batting).withColumn("features", array_to_vector(F.array(*RATES)))
     if batters.isEmpty():
-        styled = batters.withColumn("archetype", F.lit(0))
-    else:
-        k_means = KMeans(k=n_styles, seed=seed, maxIter=100, tol=0.01, predictionCol="archetype")
-        styled = k_means.fit(batters).transform(batters)
+        return batters.selectExpr("playerid", "ab", "0 AS archetype", "0D AS distance")
+    k_means = KMeans(k=n_styles, seed=seed, maxIter=100, tol=0.01, predictionCol="archetype")
+    styled = k_means.fit(batters).transform(batters)
 
     # There is one mean per style, so the broadcast is bounded.
     means = styled.groupBy("archetype").agg(*[F.avg(name).alias(f"mean_{name}") for name in RATES])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import broadcast_if_small, can_broadcast, lookup, stack
+from pennant.operators.joins import broadcast_if_small, can_broadcast, lookup, stack, together_by
 from pennant.sources.workspace import cached, staged, staged_and_measured
 
 
@@ -22,11 +22,12 @@ def group_effects(cells: DataFrame, penalty: float = 1.0, tolerance: float = 0.0
         max_steps: The number of steps after which the solver gives up with an error.
     """
     equations, movers = _eliminate_members(cells.toDF("member", "group", "n", "total"), penalty)
-    state, (n_groups,) = staged_and_measured(
-        equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"), "count(*)"
-    )
+    equations, (n_groups, n_movers) = staged_and_measured(equations, "count(*)", "zeroifnull(sum(n_movers))")
+    state = equations.drop("n_movers").selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
+
     # While the groups can be broadcast, cells that lie together by member are never shuffled again.
-    with cached(movers.repartition("member") if can_broadcast(n_groups) else movers) as movers:
+    # No member then has more cells than the broadcast has rows.
+    with cached(together_by(movers, "member", n_movers) if can_broadcast(n_groups) else movers) as movers:
         for _ in range(max_steps):
             state, (error_bound, curvature, norm, mixed_norm, product_norm) = staged_and_measured(
                 _with_product(state, movers, n_groups),
@@ -61,6 +62,7 @@ def _eliminate_members(cells: DataFrame, penalty: float) -> tuple[DataFrame, Dat
         F.expr(f"sum(if(is_mover, n, n - n * share)) + {penalty}D AS own_weight"),
         F.expr(f"(sum(share) + 1) * {penalty}D AS row_sum"),
         F.expr("sum(total - share * member_total) AS residual"),
+        F.expr("count_if(is_mover) AS n_movers"),
     )
     return equations, cells.where("is_mover").selectExpr("member", "`group`", "n / sqrt(weight) AS load")
 
@@ -74,7 +76,8 @@ def _with_product(state: DataFrame, movers: DataFrame, n_groups: int) -> DataFra
     )
     terms = [
         state.selectExpr("*", "own_weight * direction AS product"),
-        movers.join(pulls.hint("shuffle_hash"), "member").selectExpr("`group`", "-load * pull AS product"),
+        # There is a pull for every member, which is too many to broadcast whatever Spark estimates.
+        movers.join(pulls.hint("merge"), "member").selectExpr("`group`", "-load * pull AS product"),
     ]
     unchanged = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "group"]
     return stack(terms).groupBy("group").agg(*unchanged, F.expr("sum(product) AS product"))

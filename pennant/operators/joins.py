@@ -11,6 +11,8 @@ from pennant.functions import quoted
 # A million rows of an id and a few numbers take well under 200 MB as a hash table.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_MIN_ROWS_PER_TASK = 50_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table on like-named keys, with null equal to null.
@@ -34,6 +36,15 @@ def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow_rows) if can_broadcast(n_rows) else narrow_rows
 
 
+def together_by(narrow_rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Partition counted rows by a key, over no more tasks than they can keep busy.
+
+    This is for rows that are about to be cached, whose partitions adaptive execution leaves as they are.
+    """
+    most = int(narrow_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return narrow_rows.repartition(min(1 + n_rows // _MIN_ROWS_PER_TASK, most), key)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import broadcast_if_small, can_broadcast, lookup, stack
+from pennant.operators.joins import broadcast_if_small, can_broadcast, lookup, stack, together_by
 from pennant.sources.workspace import cached, staged_and_measured
 
 _STEPS_PER_CHECK = 6
@@ -21,8 +21,9 @@ def pagerank(
         tolerance: The largest relative error that any one score may have.
         max_steps: The number of steps after which the iteration gives up with an error.
     """
-    links, (n_nodes, dead_end_share) = staged_and_measured(
+    links, (n_links, n_nodes, dead_end_share) = staged_and_measured(
         _links(nodes.toDF("source").distinct(), edges.toDF("source", "target", "weight")),
+        "count(*)",
         "count(is_dead_end)",
         "avg(double(is_dead_end))",
     )
@@ -31,7 +32,8 @@ def pagerank(
         return scores
 
     # While the scores can be broadcast, links that lie together by target make a step free of shuffles.
-    with cached(links.repartition("target") if can_broadcast(n_nodes) else links) as links:
+    # No target then has more links than the broadcast has rows.
+    with cached(together_by(links, "target", n_links) if can_broadcast(n_nodes) else links) as links:
         for _ in range(0, max_steps, _STEPS_PER_CHECK):
             # What all nodes receive alike only scales the fixed point, so it can stay the same for a
             # few steps if the scores are normalised after them.

@@ -14,8 +14,8 @@ WITH verdicts(table_name, rule_name, holds) AS (
     -- Every rule is reported, also for a table without rows.
     UNION ALL SELECT 'batting', unnest(['keys_present', 'year_in_range', 'stint_present', 'counts_not_negative',
                                         'hits_within_at_bats', 'extra_bases_within_hits']), NULL
-
-           UNION ALL SELECT 'salaries', unnest(['keys_present', 'year_in_range', 'salary_present', 'salary_not_negative']), NULL
+    UNION ALL SELECT 'salaries', unnest(['keys_present', 'year_in_range', 'salary_present',
+                                         'salary_not_negative']), NULL
 )
 SELECT table_name, rule_name, count(holds) AS checked, count(*) FILTER (NOT holds) AS failed, failed = 0 AS passed
 FROM verdicts GROUP BY table_name, rule_name

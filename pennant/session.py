@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterative jobs leave a checkpoint per step; Spark drops those that nothing uses any more.
+    # Let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -50,7 +50,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those for which the session has its own.
 
-    Blocks may overlap in several threads. The last one to end takes a setting back.
+    Blocks may overlap in several threads, and the last one to end takes a setting back. Other
+    threads see the change at any point of their work, so this is only for settings that merely tune it.
     """
     with _settings_lock:
         users = _open_blocks.setdefault(spark, Counter())

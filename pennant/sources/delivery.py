@@ -19,14 +19,20 @@ _NAMELESS_HEADER = '""'
 
 
 def lay_out_lines(
-    lines: DataFrame, landing_root: str, datasets: Sequence[Dataset], lines_per_part: int = LINES_PER_PART
+    lines: DataFrame,
+    landing_root: str,
+    datasets: Sequence[Dataset],
+    *,
+    group_by: Sequence[str] = (),
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
     """Add the files archived in `lines` (dataset, file_id, line_no, line) to a landing root.
 
     Lines keep their text and order. A long file is cut into parts that each start with its
-    header, so that no task writes more than `lines_per_part` lines of it.
+    header, so that no task writes more than `lines_per_part` lines of it. Within a dataset's
+    folder, files are grouped into further folders by the columns in `group_by`.
     """
-    place = ["dataset", "file_id", "part"]
+    place = ["dataset", *group_by, "file_id", "part"]
     wanted = lines.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
     wanted = wanted.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
 

@@ -22,6 +22,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a path that is still free, in a parent folder that exists."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that a step is complete."""
     file_system, location = _resolve(spark, path)
@@ -41,13 +48,22 @@ class OwnFolder:
     """A folder under a name of its own, made by this run, which is therefore free to remove it."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = child(parent, uuid4().hex)
+        self.path = child(parent, f"staged-{uuid4().hex}")
         self._file_system, self._location = _resolve(spark, self.path)
 
+    def remove_marker(self, name: str) -> None:
+        """Remove a marker that this run left in the folder."""
+        self._file_system.delete(self._location.suffix(f"/{name}"), False)
+
     def remove(self) -> None:
         """Remove the folder and whatever was written to it."""
         self._file_system.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        """Make the folder now, and have it removed when the application ends."""
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

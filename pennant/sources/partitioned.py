@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ def touched_by(rows: DataFrame, partition_column: str) -> Column:
     It lists one value per partition: no more than Spark holds to list the table's folders.
     """
     values = [row[0] for row in rows.select(partition_column).distinct().collect()]
-    listed = F.col(partition_column).isin([value for value in values if value is not None])
+    # PySpark's own conversion fails for a date before the year 1000, which a mistyped line may hold.
+    known = [F.expr(f"DATE '{value}'") if type(value) is date else value for value in values if value is not None]
+    listed = F.col(partition_column).isin(known)
     return listed | F.isnull(partition_column) if None in values else listed
 
 
@@ -67,6 +70,8 @@ class PartitionedTable:
         rows.select(*self.schema.names).write.parquet(stage.path)
         leave_marker(self.spark, child(stage.path, _COMPLETE))
         self._publish(stage.path)
+        # The marker goes first, so that a half-removed stage is never taken for a complete one.
+        stage.remove_marker(_COMPLETE)
         stage.remove()
 
     def _publish(self, stage: str) -> None:

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pennant.functions import quoted
 from pennant.session import preferring
-from pennant.sources.folders import child
+from pennant.sources.folders import child, make_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,13 @@ def read_stored(
     cores = str(spark.sparkContext.defaultParallelism)
     with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
         table = reader.load(path)
-    return table if schema is None else table.select(*schema.names)
+    return table if schema is None else table.selectExpr(*map(quoted, schema.names))
+
+
+def stream_arrivals(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files that arrive below a folder, as a stream. The folder is made if need be."""
+    make_folder(spark, inbox)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
 
 
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

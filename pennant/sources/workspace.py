@@ -3,14 +3,14 @@
 import atexit
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, lru_cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.sources.folders import child
+from pennant.sources.folders import OwnFolder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,17 +51,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as a Parquet table in the shared folder.
+    """Compute the rows once, as a Parquet table in the shared folder that lasts until the application ends.
 
     A checkpoint inherits the planner's guess of its size, while a table has its true size. That
     lets Spark broadcast it if it is small, and keeps the guess from snowballing in a loop.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "staged")
+    path = child(_staging_root(spark, shared_folder(spark)), uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@lru_cache(maxsize=1)
+def _staging_root(spark: SparkSession, shared: str) -> str:
+    folder = OwnFolder(spark, shared)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def staged_and_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
     """Stage the rows, and return them with the values of some SQL aggregates taken in the same pass."""
     named = {f"measure_{number}": sql for number, sql in enumerate(aggregates)}

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-A job is a small object that knows the folder of its tables and progress. `writers(...)` gives its
+A job is a small object that knows the folder of its tables and progress. `watching(...)` gives its
 streaming queries, configured but not started, so that the caller picks the trigger. `read()` gives
 its result. Every write can be repeated, so a job that is stopped anywhere and started again loses
 and doubles nothing.

@@ -23,6 +23,12 @@ class AccessSessions(SettlingJob):
     An item is a request, or a session so far.
     """
 
+    INPUTS = {
+        "access_log": (
+            "request_id bigint, requested_at timestamp_ntz, logged_at timestamp_ntz, principal string, "
+            "bytes_moved bigint, http_status int"
+        )
+    }
     ITEM_SCHEMA = (
         "principal string, first_at timestamp_ntz, last_at timestamp_ntz, n_requests bigint, n_refused bigint, "
         "bytes_moved bigint, logged_at timestamp_ntz"
@@ -52,15 +58,20 @@ class AccessSessions(SettlingJob):
         )
         return [self._settling(requests.drop("request_id", "delivered"))]
 
+    def condense(self, items: DataFrame) -> DataFrame:
+        """Merge the items that start in the same half of a gap, which surely share a session.
+
+        That leaves a few rows per hour, however busy a principal is.
+        """
+        slot = time_slot("first_at", self.gap / 2).alias("slot")
+        return items.groupBy("principal", slot).agg(*_merged()).drop("slot")
+
     def settle(self, items: DataFrame, ended: bool) -> DataFrame:
         """Merge items that lie within `gap` of each other; a late request may join two sessions."""
-        # Items that start in the same half of a gap surely share a session. Merging those first
-        # leaves the window a few rows per hour, however busy the principal is.
-        slots = items.groupBy("principal", time_slot("first_at", self.gap / 2)).agg(*_merged())
         in_order = Window.partitionBy("principal").orderBy("first_at")
         busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         sessions = (
-            slots.withColumn("follows_pause", F.col("first_at") - busy_until > F.lit(self.gap))
+            items.withColumn("follows_pause", F.col("first_at") - busy_until > F.lit(self.gap))
             .withColumn("session", F.count_if("follows_pause").over(in_order))
             .groupBy("principal", "session")
             .agg(*_merged())

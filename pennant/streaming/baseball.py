@@ -23,6 +23,7 @@ class NewestCorrections(UpdatingJob):
     """
 
     SCHEMA = f"change_id bigint, batch_date date, {BATTING.ddl}"
+    INPUTS = {"batting_changes": SCHEMA}
     KEYS = RECORD_KEY
     PARTITION_COLUMN = "yearid"
 
@@ -46,6 +47,10 @@ class TeamEfficiency(UpdatingJob):
     and year, instead of every row that might still find a partner.
     """
 
+    INPUTS = {
+        "batting": "playerid string, yearid int, teamid string, ab int, h int, doubles int, triples int, hr int",
+        "salaries": "playerid string, yearid int, teamid string, salary double",
+    }
     SCHEMA = (
         "teamid string, yearid int, total_payroll double, ab bigint, h bigint, hr bigint, "
         "ba double, slg double, hr_per_million double"

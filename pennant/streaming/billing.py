@@ -10,12 +10,16 @@ from pennant.costs.budgets import STANDARD_BUDGET, Budget
 from pennant.costs.lines import TAGS, dated, of_known_apps, usage_month
 from pennant.functions import all_of
 from pennant.functions.dates import date_of, time_slot
+from pennant.functions.fields import AMOUNT
 from pennant.functions.money import MONEY, spend
 from pennant.functions.text import has_text
 from pennant.operators.running import with_preceding
+from pennant.sources.datasets import BILLING
 from pennant.sources.folders import child
 from pennant.streaming.job import SettlingJob, UpdatingJob
 
+_ACCOUNT = ("app", "usage_month")
+
 
 @dataclass(frozen=True)
 class DailySpend(UpdatingJob):
@@ -25,6 +29,7 @@ class DailySpend(UpdatingJob):
     arrived, which depends on the batches, and would drop the line instead of keeping it.
     """
 
+    INPUTS = {"billing_lines": f"{BILLING.ddl}, exported_at timestamp_ntz"}
     SCHEMA = (
         f"usage_date date, service string, n_lines bigint, amount {MONEY}, untagged_amount {MONEY}, "
         "late_lines bigint, usage_month date"
@@ -73,6 +78,7 @@ class BudgetAlerts(SettlingJob):
     An item is an export's sum or, without `exported_at`, the balance of all exports judged so far.
     """
 
+    INPUTS = {"billing_lines": f"app string, usage_date date, amount {AMOUNT}, exported_at timestamp_ntz"}
     ITEM_SCHEMA = f"app string, usage_month date, exported_at timestamp_ntz, amount {MONEY}, alerted boolean"
 
     budget: Budget = STANDARD_BUDGET
@@ -83,30 +89,40 @@ class BudgetAlerts(SettlingJob):
         items = of_known_apps(lines).select("app", usage_month(), "exported_at", "amount")
         return [self._settling(items.withColumn("alerted", F.lit(False)))]
 
+    def condense(self, items: DataFrame) -> DataFrame:
+        """One item per app, month and export."""
+        exports = items.groupBy(*_ACCOUNT, "exported_at")
+        return exports.agg(spend().alias("amount"), F.bool_or("alerted").alias("alerted"))
+
     def settle(self, items: DataFrame, ended: bool) -> DataFrame:
         """Turn each app-month's items into its new balance, its open export and, if due, its alert."""
-        account, at = ["app", "usage_month"], F.col("exported_at")
-        exports = items.groupBy(*account, at).agg(spend().alias("amount"), F.bool_or("alerted").alias("alerted"))
-        exports = with_preceding(exports, account, [at], slice_by=time_slot(at), sums={"before": "amount"})
+        at = F.col("exported_at")
         is_newest = (at == items.agg(F.max(at)).scalar()).eqNullSafe(True)
-        exports = exports.withColumn("is_open", F.lit(False) if ended or self.whole_exports else is_newest)
-
-        is_open, running = F.col("is_open"), (F.col("before") + F.col("amount")).cast(MONEY)
-        is_over = ~is_open & at.isNotNull() & self.budget.alerts_on(running)
-        accounts = exports.groupBy(*account).agg(
-            F.bool_or("alerted").alias("was_alerted"),
-            F.struct(F.lit(None).alias("exported_at"), spend(where=~is_open).alias("amount")).alias("balance"),
-            F.max(F.when(is_open, F.struct(at, "amount"))).alias("open_export"),
-            F.min(F.when(is_over, F.struct(at, running.alias("amount")))).alias("crossing"),
+        exports = with_preceding(items, _ACCOUNT, [at], slice_by=time_slot(at), sums={"before": "amount"}).withColumns(
+            {
+                "is_open": F.lit(False) if ended or self.whole_exports else is_newest,
+                "running": F.expr("before + amount").cast(MONEY),
+            }
         )
-
-        new_items = F.array(F.when(~F.col("was_alerted"), F.col("crossing")), "balance", "open_export")
-        alerted = (F.col("was_alerted") | F.isnotnull("crossing")).alias("alerted")
-        return (
-            accounts.select(*account, alerted, F.posexplode(new_items).alias("place", "item"))
-            .where(F.isnotnull("item"))
-            .select(*account, "item.*", "alerted", (F.col("place") == 0).alias("is_final"))
+        over_at = F.when(F.expr("NOT is_open") & self.budget.alerts_on(F.col("running")), at)
+        accounts = exports.groupBy(*_ACCOUNT).agg(
+            F.expr("bool_or(alerted) AS was_alerted"),
+            F.min(over_at).alias("crossed_at"),
+            F.min_by("running", over_at).alias("crossed_with"),
+            spend(where=F.expr("NOT is_open")).alias("balance"),
+            F.expr("max(exported_at) FILTER (WHERE is_open) AS open_at"),
+            spend(where=F.expr("is_open")).alias("open_amount"),
         )
+        new_items = """
+            stack(
+                3,
+                crossed_at IS NOT NULL AND NOT was_alerted, crossed_at, crossed_with, true,
+                true,                                       NULL,       balance,      false,
+                open_at IS NOT NULL,                        open_at,    open_amount,  false
+            ) AS (is_needed, exported_at, amount, is_final)
+        """
+        alerted = "was_alerted OR crossed_at IS NOT NULL AS alerted"
+        return accounts.selectExpr(*_ACCOUNT, alerted, new_items).where("is_needed").drop("is_needed")
 
     def publish(self, items: DataFrame) -> DataFrame:
         """An alert: when the threshold was crossed, and the month's spend at that moment."""

@@ -14,6 +14,7 @@ from pennant.operators.joins import lookup, stack
 from pennant.streaming.job import SettlingJob, UpdatingJob
 
 _LAUNCH = ("cluster_id", "launched_at", "cluster_type", "num_workers", "tag_app")
+_LAUNCH_SCHEMA = "cluster_id bigint, launched_at timestamp_ntz, cluster_type string, num_workers int, tag_app string"
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,12 @@ class PolicyViolations(UpdatingJob):
     without waiting for them to close. The state is two counts per window and pool.
     """
 
+    INPUTS = {
+        "cluster_launches": (
+            f"{_LAUNCH_SCHEMA}, node_type_id string, driver_node_type_id string, autotermination_minutes int, "
+            "spark_version string, instance_pool_id string, tag_costcenter string, cluster_profile string"
+        )
+    }
     SCHEMA = (
         "window_start timestamp_ntz, instance_pool_id string, n_launches bigint, n_violating bigint, "
         "violating_share double, window_month date"
@@ -62,10 +69,8 @@ class UnusedClusters(SettlingJob):
     is held until attempts have moved past its grace, and an attempt until launches have moved past it.
     """
 
-    ITEM_SCHEMA = (
-        "cluster_id bigint, launched_at timestamp_ntz, cluster_type string, num_workers int, tag_app string, "
-        "started_at timestamp_ntz"
-    )
+    INPUTS = {"cluster_launches": _LAUNCH_SCHEMA, "job_runs": "cluster_id bigint, started_at timestamp_ntz"}
+    ITEM_SCHEMA = f"{_LAUNCH_SCHEMA}, started_at timestamp_ntz"
 
     grace: timedelta = timedelta(minutes=15)
 

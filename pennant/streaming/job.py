@@ -1,4 +1,4 @@
-"""The two shapes that the streaming jobs take."""
+"""What the streaming jobs share, and the two ways in which they keep their result."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -6,14 +6,13 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pennant.operators.merge import upsert
 from pennant.sources.folders import child, exists, leave_marker, make_folder, names_in
 from pennant.sources.partitioned import PartitionedTable
-from pennant.sources.tables import overwrite, read_stored, store
+from pennant.sources.tables import overwrite, read_stored, store, stream_arrivals
 from pennant.sources.workspace import cached
 
 _SLOTS = ("a", "b")
@@ -27,11 +26,6 @@ class StreamJob:
     spark: SparkSession
     folder: str
 
-    @property
-    def table_path(self) -> str:
-        """Where the job's result is stored."""
-        return child(self.folder, "table")
-
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         return stream.writeStream.option("checkpointLocation", child(self.folder, "progress", name))
 
@@ -41,7 +35,28 @@ class StreamJob:
         return read_stored(self.spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-class UpdatingJob(StreamJob):
+class TableJob(StreamJob, ABC):
+    """A job that follows the rows of some source tables, and keeps one result table."""
+
+    # Each table that the job follows, with the columns it reads.
+    INPUTS: ClassVar[dict[str, str]]
+
+    @property
+    def table_path(self) -> str:
+        """Where the job's result is stored."""
+        return child(self.folder, "table")
+
+    @abstractmethod
+    def writers(self, *streams: DataFrame) -> list[DataStreamWriter]:
+        """The job's queries over one stream per input, from any kind of source."""
+
+    def watching(self, *inboxes: str) -> list[DataStreamWriter]:
+        """The job's queries over the Parquet files that arrive in one folder per input."""
+        inputs = zip(inboxes, self.INPUTS.values(), strict=True)
+        return self.writers(*[stream_arrivals(self.spark, inbox, ddl) for inbox, ddl in inputs])
+
+
+class UpdatingJob(TableJob):
     """A job whose result rows change. Each batch rewrites only the partitions that it touches."""
 
     SCHEMA: ClassVar[str]
@@ -69,20 +84,26 @@ class UpdatingJob(StreamJob):
         return self._writer(aggregate, "table").outputMode("update").foreachBatch(apply)
 
 
-class SettlingJob(StreamJob, ABC):
+class SettlingJob(TableJob):
     """A job that appends each result once, as soon as nothing that is still to come can change it.
 
     The stream is turned into items. Each batch settles them together with the items held back
-    from earlier batches: the final ones are appended, and the rest are held back again. Held items
-    are a table, so settling is ordinary DataFrame code that can pre-aggregate and split a hot key,
-    and no row is ever dropped for being behind a watermark.
+    from earlier batches: the final ones are appended, and the rest are held back again.
+
+    Spark's keyed state would bring all rows of a hot key to one task, drop rows that are behind a
+    watermark, and keep the last results to itself. Held items are a table instead, so settling is
+    ordinary DataFrame code that can pre-aggregate, and `finish` can release what is still open.
     """
 
     ITEM_SCHEMA: ClassVar[str]
 
+    def condense(self, items: DataFrame) -> DataFrame:
+        """Fewer items that stand for the given ones. This is the only pass over a batch's own rows."""
+        return items
+
     @abstractmethod
     def settle(self, items: DataFrame, ended: bool) -> DataFrame:
-        """The items that replace the given ones, each with `is_final`. If `ended`, no more will come."""
+        """The items that replace the given condensed ones, each with `is_final`. If `ended`, no more will come."""
 
     @abstractmethod
     def publish(self, items: DataFrame) -> DataFrame:
@@ -95,23 +116,22 @@ class SettlingJob(StreamJob, ABC):
     def finish(self) -> None:
         """End the job for good once its queries have stopped, appending what was still held back."""
         settled = self.settle(self._held(self._slots_by_age()[-1]), ended=True)
-        overwrite(self.publish(settled.where("is_final")), self._batch_path("last"))
+        overwrite(self.publish(settled.where("is_final").drop("is_final")), self._batch_path("last"))
 
     def _settling(self, items: DataFrame) -> DataStreamWriter:
         return self._writer(items, "table").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count() == 0:
-                return
-            if exists(self.spark, self._batch_path("last")):
-                raise RuntimeError(f"The job in {self.folder} is finished, and takes no more rows.")
-            # Two slots take turns, so a batch that runs again finds the items it first started from.
-            spare, current = self._slots_by_age(before=batch_id)
-            settled = self.settle(self._held(current).unionByName(batch), ended=False)
-            settled = store(settled, self._slot_path(spare))
+        if exists(self.spark, self._batch_path("last")):
+            raise RuntimeError(f"The job in {self.folder} is finished, and takes no more rows.")
+        # Two slots take turns, so a batch that runs again finds the items it first started from.
+        spare, current = self._slots_by_age(before=batch_id)
+        with cached(self.condense(self._held(current).unionByName(batch))) as items:
+            # Filling the cache first keeps the branches of `settle` from each computing the batch.
+            items.count()
+            settled = store(self.settle(items, ended=False), self._slot_path(spare))
         leave_marker(self.spark, child(self._slot_path(spare), f"{_BATCH_MARKER}{batch_id}"))
-        overwrite(self.publish(settled.where("is_final")), self._batch_path(batch_id))
+        overwrite(self.publish(settled.where("is_final").drop("is_final")), self._batch_path(batch_id))
 
     def _slots_by_age(self, before: float = float("inf")) -> list[str]:
         """The slots, ending with the one that holds the last complete batch before the given one."""
@@ -125,7 +145,7 @@ class SettlingJob(StreamJob, ABC):
 
     def _held(self, slot: str) -> DataFrame:
         settled = self._stored(self._slot_path(slot), f"{self.ITEM_SCHEMA}, is_final boolean")
-        return settled.where(~F.col("is_final")).drop("is_final")
+        return settled.where("NOT is_final").drop("is_final")
 
     def _slot_path(self, slot: str) -> str:
         return child(self.folder, "held", slot)

@@ -31,7 +31,7 @@ class LandingIngest(StreamJob):
 
     datasets: Sequence[Dataset] = BASEBALL
 
-    def writers(self, landing_root: str) -> list[DataStreamWriter]:
+    def watching(self, landing_root: str) -> list[DataStreamWriter]:
         """One query per dataset, each watching that dataset's folder under the landing root."""
         writers = []
         for dataset in self.datasets:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.dates import time_slot
-from pennant.sources.delivery import lay_out_lines, prepare_landing
 from pennant.sources.tables import read_table
 from pennant.sources.workspace import work_folder
 from pennant.streaming.access import AccessSessions
@@ -16,7 +15,7 @@ from pennant.streaming.baseball import NewestCorrections, TeamEfficiency
 from pennant.streaming.billing import BudgetAlerts, DailySpend
 from pennant.streaming.clusters import PolicyViolations, UnusedClusters
 from pennant.streaming.landing import LandingIngest
-from pennant.streaming.replay import N_BATCHES, Feed, replay, run_available
+from pennant.streaming.replay import N_BATCHES, Feed, replay, replay_files
 
 
 def _timed_feed(spark: SparkSession, data_dir: str, table: str, arrives_at: str) -> Feed:
@@ -25,12 +24,8 @@ def _timed_feed(spark: SparkSession, data_dir: str, table: str, arrives_at: str)
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Load CSV files into the curated tables as they land, with a quality record per file."""
-    job, landing_root = LandingIngest(spark, work_folder(spark, "curated")), work_folder(spark, "landing")
-    prepare_landing(spark, landing_root, job.datasets)
-    writers = job.writers(landing_root)
-    for lines in _timed_feed(spark, data_dir, "landing_lines", "landed_at").batches(n_batches):
-        lay_out_lines(lines, landing_root, job.datasets)
-        run_available(writers)
+    job = LandingIngest(spark, work_folder(spark, "curated"))
+    replay_files(job, _timed_feed(spark, data_dir, "landing_lines", "landed_at"), n_batches)
     return job.read()
 
 
@@ -38,7 +33,7 @@ def stream_batting_upsert(spark: SparkSession, data_dir: str, n_batches: int = N
     """Keep the newest batting corrections from a stream with late and repeated changes."""
     job = NewestCorrections(spark, work_folder(spark, "corrections"))
     changes = Feed(read_table(spark, data_dir, "batting_changes"), F.unix_date("batch_date"))
-    replay(job.writers, changes, n_batches=n_batches)
+    replay(job, changes, n_batches=n_batches)
     return job.read()
 
 
@@ -46,14 +41,14 @@ def stream_team_efficiency(spark: SparkSession, data_dir: str, n_batches: int =
     """Keep team efficiency current while batting and salaries arrive year by year, each at its own pace."""
     job = TeamEfficiency(spark, work_folder(spark, "team_efficiency"))
     batting, salaries = (Feed(read_table(spark, data_dir, name), F.col("yearid")) for name in ("batting", "salaries"))
-    replay(job.writers, batting, salaries, n_batches=n_batches)
+    replay(job, batting, salaries, n_batches=n_batches)
     return job.read()
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Raise one alert per app and month when delivered lines take spend above 80% of the budget."""
     job = BudgetAlerts(spark, work_folder(spark, "budget_alerts"))
-    replay(job.writers, _timed_feed(spark, data_dir, "billing_lines", "exported_at"), n_batches=n_batches)
+    replay(job, _timed_feed(spark, data_dir, "billing_lines", "exported_at"), n_batches=n_batches)
     job.finish()
     return job.read()
 
@@ -61,14 +56,14 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str, n_batches: int = N_
 def stream_daily_spend(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Keep daily spend per service current, setting aside lines that come over 35 days late."""
     job = DailySpend(spark, work_folder(spark, "daily_spend"))
-    replay(job.writers, _timed_feed(spark, data_dir, "billing_lines", "exported_at"), n_batches=n_batches)
+    replay(job, _timed_feed(spark, data_dir, "billing_lines", "exported_at"), n_batches=n_batches)
     return job.read()
 
 
 def stream_policy_violations(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Watch the share of launches that break the cost policy, per pool, over a sliding day."""
     job = PolicyViolations(spark, work_folder(spark, "policy_violations"))
-    replay(job.writers, _timed_feed(spark, data_dir, "cluster_launches", "launched_at"), n_batches=n_batches)
+    replay(job, _timed_feed(spark, data_dir, "cluster_launches", "launched_at"), n_batches=n_batches)
     return job.read()
 
 
@@ -76,7 +71,7 @@ def stream_unused_clusters(spark: SparkSession, data_dir: str, n_batches: int =
     """Match launches with job attempts to flag clusters that get no work within 15 minutes."""
     job = UnusedClusters(spark, work_folder(spark, "unused_clusters"))
     launches = _timed_feed(spark, data_dir, "cluster_launches", "launched_at")
-    replay(job.writers, launches, _timed_feed(spark, data_dir, "job_runs", "started_at"), n_batches=n_batches)
+    replay(job, launches, _timed_feed(spark, data_dir, "job_runs", "started_at"), n_batches=n_batches)
     job.finish()
     return job.read()
 
@@ -84,6 +79,6 @@ def stream_unused_clusters(spark: SparkSession, data_dir: str, n_batches: int =
 def stream_access_sessions(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Group the access log into sessions per principal, with refused requests and bytes moved."""
     job = AccessSessions(spark, work_folder(spark, "access_sessions"))
-    replay(job.writers, _timed_feed(spark, data_dir, "access_log", "logged_at"), n_batches=n_batches)
+    replay(job, _timed_feed(spark, data_dir, "access_log", "logged_at"), n_batches=n_batches)
     job.finish()
     return job.read()

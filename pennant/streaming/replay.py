@@ -1,19 +1,24 @@
-"""Running streaming jobs over what has arrived, and backfilling them from stored tables."""
+"""Backfilling streaming jobs from stored tables, in the order in which their rows once arrived.
+
+A table is written once, with a folder per delivery, and the folders are then handed over one at a time.
+The job stops after each and resumes from its saved progress for the next, as it does on a schedule.
+"""
 
-from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from pennant.functions import all_of
 from pennant.session import preferring, side_by_side
-from pennant.sources.folders import make_folder
+from pennant.sources.delivery import lay_out_lines, prepare_landing
+from pennant.sources.folders import child, exists, move_folder
+from pennant.sources.landing import delivery_folder
 from pennant.sources.workspace import work_folder
+from pennant.streaming.job import TableJob
+from pennant.streaming.landing import LandingIngest
+from pennant.streaming.runner import run_available
 
 N_BATCHES = 3
 
@@ -24,63 +29,55 @@ class Feed(NamedTuple):
     rows: DataFrame
     arrival: Column
 
-    def batches(self, n_batches: int = N_BATCHES) -> list[DataFrame]:
-        """All rows in batches of similar size, in order. Rows that arrive together stay together."""
+    def in_deliveries(self, n_batches: int) -> DataFrame:
+        """All rows, in order spread evenly over `delivery` numbers. Rows that arrive together stay together."""
         arrival = F.zeroifnull(self.arrival)
-        ends = self.rows.agg(F.percentile_approx(arrival, [(n + 1) / n_batches for n in range(n_batches)], 100))
-        cuts = (ends.first()[0] or [0] * n_batches)[:-1]
-        return [self.rows.where(_within(arrival, after, up_to)) for after, up_to in pairwise([None, *cuts, None])]
-
-
-def _within(arrival: Column, after: int | None, up_to: int | None) -> Column:
-    bounds = [] if after is None else [arrival > after]
-    return all_of(bounds if up_to is None else [*bounds, arrival <= up_to])
-
-
-def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, as a stream. The folder is made if need be."""
-    make_folder(spark, inbox)
-    return spark.readStream.schema(schema).parquet(inbox)
-
-
-def run_available(writers: Iterable[DataStreamWriter]) -> None:
-    """Resume queries from their saved progress, let them work off all that has arrived, and stop them."""
-    _run(writer.trigger(availableNow=True) for writer in writers)
-
-
-def run_every(writers: Iterable[DataStreamWriter], interval: str) -> None:
-    """Resume queries from their saved progress, and look for new files at an interval until one fails."""
-    _run(writer.trigger(processingTime=interval) for writer in writers)
-
-
-def _run(writers: Iterable[DataStreamWriter]) -> None:
-    """Wait for all queries to end. The failure of any one is raised at once, and stops the others."""
-    running = []
-    try:
-        for writer in writers:
-            running.append(writer.start())
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=5)]
-    finally:
-        for query in running:
-            query.stop()
-
-
-def replay(writers: Callable[..., Sequence[DataStreamWriter]], *feeds: Feed, n_batches: int = N_BATCHES) -> None:
-    """Deliver each feed to a folder batch by batch, running the job after every delivery.
-
-    `writers` takes one stream per feed. The job stops after each batch and resumes from its
-    saved progress for the next, as it does when a scheduler runs it.
-    """
-    spark = feeds[0].rows.sparkSession
-    inboxes = [work_folder(spark, "inbox") for _ in feeds]
-    queries = writers(*[watch(spark, inbox, feed.rows.schema) for feed, inbox in zip(feeds, inboxes, strict=True)])
-    for delivery in zip(*[feed.batches(n_batches) for feed in feeds], strict=True):
-        side_by_side(spark, map(_delivery, delivery, inboxes))
+        quantiles = F.percentile_approx(arrival, [(number + 1) / n_batches for number in range(n_batches)], 100)
+        ends = self.rows.agg(quantiles).first()[0] or []
+        return self.rows.withColumn("delivery", sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0)))
+
+
+def replay(job: TableJob, *feeds: Feed, n_batches: int = N_BATCHES) -> None:
+    """Take a job through one feed for each of its inputs."""
+    spark = job.spark
+    packing = [partial(_pack, feed, ddl, n_batches) for feed, ddl in zip(feeds, job.INPUTS.values(), strict=True)]
+    routes = {outbox: work_folder(spark, "inbox") for outbox in side_by_side(spark, packing)}
+    queries = job.watching(*routes.values())
+    settings = {
+        # Adaptive execution never merges state partitions, so they start as one per core.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # Another batch is about to follow, and can drop expired state as well as an empty one would.
-        with preferring(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    for number in range(n_batches):
+        _deliver(spark, routes, number)
+        with preferring(spark, settings):
             run_available(queries)
 
 
-def _delivery(batch: DataFrame, inbox: str) -> Callable[[], None]:
-    return partial(batch.write.parquet, inbox, mode="append")
+def replay_files(job: LandingIngest, lines: Feed, n_batches: int = N_BATCHES) -> None:
+    """Take the landing job through archived lines, delivered to a new landing root as CSV files."""
+    spark = job.spark
+    outbox, landing_root = work_folder(spark, "outbox"), work_folder(spark, "landing")
+    lay_out_lines(lines.in_deliveries(n_batches), outbox, job.datasets, group_by=["delivery"])
+    prepare_landing(spark, landing_root, job.datasets)
+    routes = {delivery_folder(outbox, dataset): delivery_folder(landing_root, dataset) for dataset in job.datasets}
+    queries = job.watching(landing_root)
+    for number in range(n_batches):
+        _deliver(spark, routes, number)
+        run_available(queries)
+
+
+def _pack(feed: Feed, ddl: str, n_batches: int) -> str:
+    """Write the columns that the job reads to a new folder, and return it."""
+    outbox = work_folder(feed.rows.sparkSession, "outbox")
+    rows = feed.in_deliveries(n_batches).select("delivery", *StructType.fromDDL(ddl).names)
+    rows.write.partitionBy("delivery").parquet(outbox)
+    return outbox
+
+
+def _deliver(spark: SparkSession, routes: dict[str, str], number: int) -> None:
+    name = f"delivery={number}"
+    for outbox, inbox in routes.items():
+        if exists(spark, child(outbox, name)):
+            move_folder(spark, child(outbox, name), child(inbox, name))

@@ -46,6 +46,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str:
     return str(write_tables(tmp_path_factory.mktemp("odd"), like=data_root / "sf0.001", seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str:
+    return str(write_tables(tmp_path_factory.mktemp("extreme"), like=data_root / "sf0.001", seed=2, extreme=True))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str:
     return str(write_tables(tmp_path_factory.mktemp("empty"), like=data_root / "sf0.001", seed=None))

@@ -4,12 +4,14 @@ Values come from small pools, so keys collide, times tie and thresholds are met
 value of a pool is drawn about a third of the time, which gives every table its hot keys.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pennant.sources.datasets import BASEBALL, BILLING, Dataset
@@ -40,6 +42,16 @@ FIELD_TEXTS = {
 }
 
 
+# Values at and near the ends of each type's range, by the type's name in Arrow.
+EXTREMES = {
+    "int32": [2**31 - 1, -(2**31)],
+    "double": [math.nan, math.inf, -math.inf, -0.0, 2.0**-10, 2.0**40],
+    "decimal128(18, 2)": ["9999999999999999.99", "-9999999999999999.99"],
+    "date32[day]": [date(1, 1, 1), date(1899, 12, 31), date(9999, 11, 30)],
+    "string": ["x" * 5000, "a\rb", "\x00", "%2F/=:*", "\ufeffa", "\\N"],
+}
+
+
 class OddTables:
     """Draws the rows of each source table; a method is named after its table."""
 
@@ -56,6 +68,16 @@ class OddTables:
         rows = self.several(n_rows, row)
         return rows + self.random.choices(rows, k=n_rows // 8)
 
+    def with_extremes(self, rows: list[tuple], schema: pa.Schema) -> list[tuple]:
+        """The rows with one value in fifty replaced by an extreme one. Repeated rows stay repeats."""
+        pools = [EXTREMES.get(str(kind)) for kind in schema.types]
+
+        def changed(value: object, pool: list | None) -> object:
+            return self.random.choice(pool) if pool and self.random.random() < 0.02 else value
+
+        replacements = {row: tuple(map(changed, row, pools)) for row in rows}
+        return [replacements[row] for row in rows]
+
     def span(self, minutes: Sequence[int]) -> timedelta:
         return timedelta(minutes=self.random.choice(minutes), microseconds=self.pick([0, 0, 0, 1, -1, 500_000]))
 
@@ -206,9 +228,14 @@ TABLE_NAMES = (
 )
 
 
-def write_tables(folder: Path, like: Path, seed: int | None) -> Path:
+def write_tables(folder: Path, like: Path, seed: int | None, *, extreme: bool = False) -> Path:
     """Write all source tables with the schemas of those in `like`; without a seed they are empty."""
-    for name in TABLE_NAMES:
-        rows = [] if seed is None else getattr(OddTables(seed * 100 + TABLE_NAMES.index(name)), name)()
-        pq.write_table(arrow_table(pq.read_schema(like / f"{name}.parquet"), rows), folder / f"{name}.parquet")
+    for number, name in enumerate(TABLE_NAMES):
+        schema, rows = pq.read_schema(like / f"{name}.parquet"), []
+        if seed is not None:
+            tables = OddTables(seed * 100 + number)
+            rows = getattr(tables, name)()
+            if extreme and name != "landing_lines":
+                rows = tables.with_extremes(rows, schema)
+        pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
     return folder

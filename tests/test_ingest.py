@@ -1,5 +1,6 @@
 """Loading delivered files. All lines here, the damaged ones too, are made up."""
 
+import gzip
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -102,6 +103,11 @@ def test_each_file_is_bound_by_its_own_header_in_every_split(spark, tmp_path):
     assert found == [(service, n, None) for service in ("first", "sec,ond") for n in range(100)]
 
 
+def test_compressed_files_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("amount,App\r\n1.50,wéb\r\n\r\n".encode("utf-8-sig")))
+    assert rows_of(landing.read_by_header(spark, str(tmp_path), BILLING).select("amount", "app")) == [(1.5, "wéb")]
+
+
 def test_every_billing_record_is_accepted_or_quarantined(spark, tmp_path):
     unusable = ["2025-01-05,,web", "2025-01-05,$3.10,web", "stray note"]
     write_lines(tmp_path / "in/file_id=4/a.csv", "date,amount,App", "2025-01-05,1.5,007", "soon,-2, ", *unusable)

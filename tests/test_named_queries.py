@@ -1,4 +1,4 @@
-"""Every named query against the plain SQL that states its result, on sample, awkward and empty tables."""
+"""Every named query against the plain SQL that states its result, on sample, awkward, extreme and empty tables."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -26,7 +26,7 @@ def check(spark: SparkSession, name: str, data_dir: str, *, has_rows: bool) -> N
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "extreme", "empty"])
 def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
     """The checks of the selected queries on one set of tables. Small jobs mostly wait, so several run at once."""
     data_dir = request.getfixturevalue(f"{request.param}_dir")

@@ -1,11 +1,10 @@
 """Streaming jobs give the same result whatever the batches, and when every batch is cut short and run again."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pennant.catalog import expected_sql, named_queries
@@ -15,19 +14,19 @@ from pennant.streaming.access import AccessSessions
 from pennant.streaming.baseball import NewestCorrections
 from pennant.streaming.billing import BudgetAlerts, DailySpend
 from pennant.streaming.clusters import UnusedClusters
-from pennant.streaming.replay import run_available, watch
+from pennant.streaming.job import TableJob
+from pennant.streaming.runner import run_available
 from tests.helpers import assert_matches_sql, rows_of, table
 
 STREAM_QUERIES = {name: query for name, query in named_queries().items() if query.__module__ == queries.__name__}
 
 
-def deliver(spark: SparkSession, job, folder: Path, *batches: DataFrame) -> None:
+def deliver(job: TableJob, *batches: DataFrame) -> None:
     """Add one batch to each of the job's inboxes, and run the job."""
-    streams = []
-    for number, batch in enumerate(batches):
-        batch.coalesce(1).write.parquet(f"{folder}/inbox{number}", mode="append")
-        streams.append(watch(spark, f"{folder}/inbox{number}", batch.schema))
-    run_available(job.writers(*streams))
+    inboxes = [f"{job.folder}/inbox/{name}" for name in job.INPUTS]
+    for batch, inbox in zip(batches, inboxes, strict=True):
+        batch.coalesce(1).write.parquet(inbox, mode="append")
+    run_available(job.watching(*inboxes))
 
 
 @pytest.fixture
@@ -53,8 +52,7 @@ def crashes(monkeypatch) -> set:
                 run_available([writer])
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing_once)
-    for module in (replay, queries):
-        monkeypatch.setattr(module, "run_available", run_with_restart)
+    monkeypatch.setattr(replay, "run_available", run_with_restart)
     return crashed
 
 
@@ -67,14 +65,14 @@ def test_other_batches_and_a_crash_lose_and_double_nothing(spark, odd_dir, crash
 
 def test_late_lines_are_set_aside(spark, odd_dir, tmp_path):
     job = DailySpend(spark, str(tmp_path))
-    deliver(spark, job, tmp_path, read_table(spark, odd_dir, "billing_lines"))
+    deliver(job, read_table(spark, odd_dir, "billing_lines"))
     sql = "FROM billing_lines WHERE exported_at::DATE - usage_date > 35"
     assert assert_matches_sql(spark.read.parquet(job.late_lines_path), sql, odd_dir) > 0
 
 
 def test_rejected_changes_are_set_aside(spark, odd_dir, tmp_path):
     job = NewestCorrections(spark, str(tmp_path))
-    deliver(spark, job, tmp_path, read_table(spark, odd_dir, "batting_changes"))
+    deliver(job, read_table(spark, odd_dir, "batting_changes"))
     sql = "FROM batting_changes WHERE playerid IS NULL OR yearid IS NULL OR teamid IS NULL"
     assert assert_matches_sql(job.rejected(), sql, odd_dir) > 0
 
@@ -85,7 +83,7 @@ def test_an_export_that_arrives_in_two_batches_is_judged_whole(spark, tmp_path):
     def alerts_after(*exports: tuple[int, str]) -> list[tuple]:
         rows = [("web", "2025-01-01", datetime(2025, 1, day), amount) for day, amount in exports]
         ddl = "app string, usage_date date, exported_at timestamp_ntz, amount decimal(18,2)"
-        deliver(spark, job, tmp_path, table(spark, ddl, rows))
+        deliver(job, table(spark, ddl, rows))
         return rows_of(job.read())
 
     alert = ("web", date(2025, 1, 1), datetime(2025, 1, 3), 401)
@@ -104,7 +102,7 @@ def test_a_late_request_joins_two_sessions_and_a_repeated_one_counts_once(spark,
     def sessions_after(*requests: tuple[int, str, str]) -> list[tuple]:
         ddl = "request_id long, requested_at timestamp_ntz, logged_at timestamp_ntz, principal string"
         log = table(spark, f"{ddl}, http_status int, bytes_moved long", [(*row, "ann", 403, 5) for row in requests])
-        deliver(spark, job, tmp_path, log)
+        deliver(job, log)
         return rows_of(job.read())
 
     second = (2, "2025-01-01 11:00", "2025-01-01 11:05")
@@ -126,5 +124,5 @@ def test_either_stream_may_run_far_ahead(spark, tmp_path, ahead):
 
     job = UnusedClusters(spark, str(tmp_path))
     for delivery in deliveries if ahead == "launches" else reversed(deliveries):
-        deliver(spark, job, tmp_path, *delivery)
+        deliver(job, *delivery)
     assert rows_of(job.read().select("cluster_id")) == [(2,)]
