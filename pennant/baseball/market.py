@@ -35,14 +35,8 @@ def move_rank(batting: DataFrame) -> DataFrame:
     career_order = ["yearid", "stint", "teamid"]
     rows = drop_null_keys(batting, ["playerid", *career_order]).select("playerid", *career_order)
     # A placeholder id can gather stints with every team, so even one career is not bounded.
-    stints = with_preceding(
-        rows.distinct(),
-        ["playerid"],
-        career_order,
-        slice_by="yearid",
-        sized_by=rows,
-        maxima={"previous": F.struct(*career_order)},
-    )
+    previous = {"previous": F.struct(*career_order)}
+    stints = with_preceding(rows.distinct(), ["playerid"], career_order, sized_by=rows, maxima=previous)
 
     # A stint that follows no move has a null origin, and still makes its team a node.
     origin = F.nullif("previous.teamid", "teamid").alias("origin")

@@ -12,9 +12,6 @@ from pennant.operators.running import with_preceding
 from pennant.quality.gate import drop_null_keys
 from pennant.sources.datasets import SEASON_KEYS
 
-# Pay is sliced on a logarithmic scale, in steps of a tenth of a percent.
-_SLICES_PER_LOG_UNIT = 1000
-
 
 def finite_salaries(salaries: DataFrame) -> DataFrame:
     """The rows with all keys and a salary that is a finite number."""
@@ -82,16 +79,10 @@ def concentration(salaries: DataFrame) -> DataFrame:
     All three follow from the places that each distinct pay takes in the sorted payroll, so no
     pairs of players are formed and no payroll is gathered in one task.
     """
-    pay, count = F.col("pay"), F.col("count")
-    levels = pay_totals(positive_salaries(salaries), SEASON_KEYS, "pay").groupBy(*TEAM_YEAR, pay).count()
+    paid = positive_salaries(salaries)
+    levels = pay_totals(paid, SEASON_KEYS, "pay").groupBy(*TEAM_YEAR, "pay").count()
     placed = with_preceding(
-        levels,
-        TEAM_YEAR,
-        [pay],
-        slice_by=F.floor(F.log(pay) * _SLICES_PER_LOG_UNIT),
-        sized_by=salaries,
-        sums={"n_below": count},
-        totals={"n_all": count},
+        levels, TEAM_YEAR, ["pay"], sized_by=paid, sums={"n_below": "count"}, totals={"n_all": "count"}
     )
     return (
         placed.withColumn("n_above", F.expr("n_all - n_below - count"))

@@ -1,6 +1,5 @@
 """Team efficiency: what a team's batting produced for its payroll, year by year."""
 
-import math
 from collections.abc import Sequence
 from importlib import resources
 
@@ -67,11 +66,9 @@ def efficiency_trend(batting: DataFrame, salaries: DataFrame) -> DataFrame:
     rated = staged(totals.select(*TEAM_YEAR, "hr", "total_payroll", hr_per_million("total_payroll")))
     rate = F.col("hr_per_million")
 
-    # A year can hold any number of teams. Rates have four places, though, so a slice of one
-    # whole number holds at most 10,000 distinct ones, however many teams share them. NaN sorts highest.
+    # A year can hold any number of teams, so ranks come from a running count of its distinct rates.
     levels = rated.where(rate.isNotNull()).groupBy("yearid", "hr_per_million").count()
-    whole_rate = F.floor(-F.nanvl(rate, F.lit(math.inf)))
-    ranks = with_preceding(levels, ["yearid"], [rate.desc()], slice_by=whole_rate, sums={"n_better": "count"})
+    ranks = with_preceding(levels, ["yearid"], [rate.desc()], sized_by=rated, sums={"n_better": "count"})
     ranks = ranks.select("yearid", rate, (F.col("n_better") + 1).cast("int").alias("year_rank"))
 
     years = Window.partitionBy("teamid").orderBy(F.col("yearid").cast("long"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions import all_of, any_of
-from pennant.functions.dates import date_of, moment, time_slot
+from pennant.functions.dates import date_of, moment
 from pennant.functions.text import top_folder
 from pennant.governance.storage import RAW_FILE_RULE, LifecycleRule
 from pennant.operators.joins import stack
@@ -107,14 +107,13 @@ def reads_by_age(
         .where((F.col("bucket_name") == rule.bucket) & succeeded())
         .select("request_id", "object_key", F.col("requested_at").alias("at"), "bytes_moved")
     )
-    versions = rule.covered(objects).select("object_key", F.col("created_at").alias("at"), "created_at")
+    versions = rule.covered(objects).selectExpr("object_key", "version_id", "created_at", "created_at AS at")
     # An as-of join: on a shared timeline, each read follows the version it got. Versions have no
     # request id, so they come first among equal times.
     timeline = with_preceding(
         stack([reads.distinct(), versions]),
         ["object_key"],
-        ["at", F.asc_nulls_first("request_id")],
-        slice_by=time_slot("at"),
+        ["at", F.asc_nulls_first("request_id"), "version_id"],
         sized_by=stack([reads, versions]),
         maxima={"version_at": "created_at"},
     )

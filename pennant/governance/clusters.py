@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pennant.costs.categories import COMPUTE
 from pennant.costs.lines import daily_app_spend
-from pennant.functions.dates import at_least_zero, date_of, midnight, moment, seconds, time_slot
+from pennant.functions.dates import at_least_zero, date_of, midnight, moment, seconds
 from pennant.operators.joins import lookup, stack
 from pennant.operators.running import with_preceding
 
@@ -48,17 +48,17 @@ def idle_time(
     lives = launches.select("cluster_id", "launched_at", _end_of_life(as_of).alias("end_of_life"))
     work = attempts.join(lives, "cluster_id").select(
         "cluster_id",
+        "attempt_id",
         "launched_at",
         F.greatest("started_at", "launched_at").alias("start"),
         F.least("ended_at", "end_of_life").alias("end"),
     )
     # An attempt of no length at the very end closes the last idle stretch, also of an unused cluster.
-    closing = lives.select("cluster_id", "launched_at", "end_of_life", "end_of_life").toDF(*work.columns)
+    closing = lives.selectExpr("cluster_id", "launched_at", "end_of_life AS start", "end_of_life AS `end`")
     ordered = with_preceding(
         stack([work.where(F.col("start") < F.col("end")), closing]),
         ["cluster_id"],
-        ["start"],
-        slice_by=time_slot("start"),
+        ["start", "attempt_id"],
         sized_by=attempts.where(F.isnotnull("cluster_id")),
         maxima={"busy_until": "end"},
     )
@@ -90,9 +90,7 @@ def pool_peaks(launches: DataFrame, as_of: datetime, capacity: int = 10) -> Data
         .groupBy(*pool_day, "at")
         .agg(F.sum("change").alias("change"))
     )
-    levels = with_preceding(
-        changes, pool_day, ["at"], slice_by=time_slot("at"), sized_by=held, sums={"before": "change"}
-    )
+    levels = with_preceding(changes, pool_day, ["at"], sized_by=held, sums={"before": "change"})
 
     # Going over capacity adds the rest of the day, and coming back under it takes the rest off again.
     before, after = F.col("before"), F.col("before") + F.col("change")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions import quoted
+from pennant.session import shuffle_tasks
 
 # A million rows of an id and a few numbers take well under 200 MB as a hash table.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -41,8 +42,7 @@ def together_by(narrow_rows: DataFrame, key: str, n_rows: int) -> DataFrame:
 
     This is for rows that are about to be cached, whose partitions adaptive execution leaves as they are.
     """
-    most = int(narrow_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return narrow_rows.repartition(min(1 + n_rows // _MIN_ROWS_PER_TASK, most), key)
+    return narrow_rows.repartition(min(1 + n_rows // _MIN_ROWS_PER_TASK, shuffle_tasks(narrow_rows.sparkSession)), key)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

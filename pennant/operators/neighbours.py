@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import broadcast_if_small, stack
+from pennant.session import shuffle_tasks
 from pennant.sources.workspace import checkpointed
 
 POINTS_PER_CELL = 1000
@@ -122,7 +123,7 @@ def _search(visitors: DataFrame, residents: DataFrame, axes: Sequence[str], k: i
         )
 
     # The search is bound by arithmetic, not by bytes, so its tasks must not be merged for being small.
-    n_tasks = int(residents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_tasks(residents.sparkSession)
     asking, living = (
         side.toDF(*side.columns).repartition(n_tasks, "cell").groupBy("cell") for side in (visitors, residents)
     )

@@ -1,32 +1,52 @@
 """Running sums and maxima over groups of any size.
 
-A window sends all rows of a group to one task. Here a large group is cut into ordered slices
-instead. Each slice is summed up on its own, the summaries tell what is carried into every slice,
-and the window then runs per slice, starting from its carry. A task holds a small group, one slice
-or one summary row per slice, however large a group is.
+A window sends all rows of a group to one task, which is fine for all but the largest groups. Those
+are cut into ordered slices of equal size instead. Each slice is summed up on its own, the summaries
+tell what is carried into every slice, and the window then runs per slice, starting from its carry.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pennant.functions import ColumnOrName, as_column
 from pennant.operators.joins import lookup, stack
+from pennant.session import shuffle_tasks
 from pennant.sources.workspace import checkpointed
 
-# A group of up to this many rows is left whole.
+# A group of up to this many rows is left whole, whatever its share of all rows.
 SMALL_GROUP_ROWS = 10_000
 
-# Only this many of the largest groups are sliced, which bounds their broadcast. Each of the
-# others then holds less than a ten-thousandth of all rows: no more than an ordinary task does.
-MAX_SLICED_GROUPS = 10_000
-
+_SIZE = "_size"
 _SLICE = "_slice"
-_IS_SLICED = "_is_sliced"
 _IS_CARRY = "_is_carry"
 
-Measures = Mapping[str, ColumnOrName]
+Values = Mapping[str, ColumnOrName]
+
+
+class _Measures(NamedTuple):
+    sums: Values
+    maxima: Values
+    totals: Values
+
+    def of_row(self) -> dict[str, Column]:
+        return {name: as_column(value) for values in self for name, value in values.items()}
+
+    def of_slice(self) -> list[Column]:
+        added = [F.sum(name).alias(name) for name in [*self.sums, *self.totals]]
+        return added + [F.max(name).alias(name) for name in self.maxima]
+
+    def accumulated(self, group: WindowSpec) -> dict[str, Column]:
+        before = group.rowsBetween(Window.unboundedPreceding, -1)
+        throughout = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {
+            **{name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in self.sums},
+            **{name: F.max(name).over(before) for name in self.maxima},
+            **{name: F.sum(name).over(throughout) for name in self.totals},
+        }
 
 
 def with_preceding(
@@ -34,75 +54,55 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     *,
-    slice_by: ColumnOrName | None = None,
     sized_by: DataFrame | None = None,
-    sums: Measures | None = None,
-    maxima: Measures | None = None,
-    totals: Measures | None = None,
+    sums: Values | None = None,
+    maxima: Values | None = None,
+    totals: Values | None = None,
 ) -> DataFrame:
-    """Add to each row what the rows before it in its group amount to. This runs a job to find the slices.
+    """Add to each row what the rows before it in its group amount to. This runs jobs to size the groups.
 
     Args:
         keys: The columns that name a group; null is a value. Without keys, all rows are one group.
-        order: The order within a group. Tied rows come in any order.
-        slice_by: A whole number that never decreases along `order` and spreads a large group
-            over many values, such as the minute of a timestamp. Without one, slices are ranges
-            found by sampling, which suit any order but cost a checkpoint.
-        sized_by: Rows that are cheaper to count than `rows` and have groups of about their size
-            or more, such as those from which `rows` were aggregated. The result never depends on them.
+        order: The order within a group. It should leave few ties, since no cut parts tied rows.
+        sized_by: Rows that are cheaper to count than `rows` and whose groups have about the same
+            shares, such as those from which `rows` were aggregated. The result never depends on them.
         sums: New columns, each with the value to sum over the preceding rows; 0 for the first row.
         maxima: The same for the greatest preceding value; null for the first row.
         totals: The same for the sum over the whole group.
     """
-    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
+    measures = _Measures(sums or {}, maxima or {}, totals or {})
+    measured = rows.withColumns(measures.of_row())
+    if not keys:
+        return _in_slices(measured, keys, order, measures)
 
-    def accumulated(group: WindowSpec) -> dict[str, Column]:
-        before = group.rowsBetween(Window.unboundedPreceding, -1)
-        throughout = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {
-            **{name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums},
-            **{name: F.max(name).over(before) for name in maxima},
-            **{name: F.sum(name).over(throughout) for name in totals},
-        }
+    in_whole_groups = measures.accumulated(Window.partitionBy(*keys).orderBy(*order))
+    large = _large_groups(rows if sized_by is None else sized_by, keys)
+    if large is None:
+        return measured.withColumns(in_whole_groups)
+    of_small, of_large = (lookup(measured, F.broadcast(large), keys, how) for how in ("left_anti", "left_semi"))
+    return stack([of_small.withColumns(in_whole_groups), _in_slices(of_large, keys, order, measures)])
 
-    measured = rows.withColumns({name: as_column(value) for name, value in {**sums, **maxima, **totals}.items()})
-    if slice_by is None or not keys:
-        sliced = _in_sampled_ranges(measured, [*keys, *order])
-    elif (large := _large_groups(rows if sized_by is None else sized_by, keys)) is not None:
-        sliced = lookup(measured, F.broadcast(large), keys, "left")
-        sliced = sliced.withColumn(_SLICE, F.when(F.col(_IS_SLICED), as_column(slice_by)))
-    else:
-        return measured.withColumns(accumulated(Window.partitionBy(*keys).orderBy(*order)))
-
-    summaries = (
-        sliced.where(_IS_SLICED)
-        .groupBy(*keys, _SLICE)
-        .agg(*[F.sum(name).alias(name) for name in [*sums, *totals]], *[F.max(name).alias(name) for name in maxima])
-    )
-    carried = accumulated(Window.partitionBy(*keys).orderBy(_SLICE))
-    # A slice adds its own rows to a total, so its carry is what all the other slices hold.
-    carried |= {name: carried[name] - F.zeroifnull(name) for name in totals}
-    return (
-        stack([sliced, summaries.withColumns({**carried, _IS_CARRY: F.lit(True)})])
-        # Left to itself, the window would accept rows that are partitioned by the keys alone.
-        .repartition(*keys, _SLICE)
-        .withColumns(accumulated(Window.partitionBy(*keys, _SLICE).orderBy(F.desc_nulls_last(_IS_CARRY), *order)))
-        .where(F.isnull(_IS_CARRY))
-        .drop(_SLICE, _IS_SLICED, _IS_CARRY)
-    )
-
-
-def _in_sampled_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    ranges = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups with more than one task's share of the rows, if any. They are fewer than the tasks."""
+    n_tasks = shuffle_tasks(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE))
+    largest = sizes.where(f"{_SIZE} > {SMALL_GROUP_ROWS}").orderBy(F.desc(_SIZE)).limit(n_tasks).toArrow()
+    if largest.num_rows:
+        largest = largest.filter(pc.field(_SIZE) > rows.count() // n_tasks)
+    return rows.sparkSession.createDataFrame(largest, sizes.schema).drop(_SIZE) if largest.num_rows else None
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: _Measures) -> DataFrame:
     # The checkpoint pins the ranges, which a second evaluation would sample anew.
-    return checkpointed(ranges).withColumn(_IS_SLICED, F.lit(True))
+    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
 
+    # This window sees one row per slice, so no more rows than there are tasks.
+    carried = measures.accumulated(Window.partitionBy(*keys).orderBy(_SLICE))
+    # A slice adds its own rows to a total, so its carry is what all the other slices hold.
+    carried |= {name: carried[name] - F.zeroifnull(name) for name in measures.totals}
+    carries = sliced.groupBy(*keys, _SLICE).agg(*measures.of_slice()).withColumns({**carried, _IS_CARRY: F.lit(True)})
 
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups to slice, or None if all groups are small."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest = sizes.where(f"_size > {SMALL_GROUP_ROWS}").orderBy(F.desc("_size")).limit(MAX_SLICED_GROUPS).select(*keys)
-    found = largest.toArrow()
-    if found.num_rows == 0:
-        return None
-    return rows.sparkSession.createDataFrame(found, largest.schema).withColumn(_IS_SLICED, F.lit(True))
+    carry_first = Window.partitionBy(*keys, _SLICE).orderBy(F.desc_nulls_last(_IS_CARRY), *order)
+    accumulated = stack([sliced, carries]).withColumns(measures.accumulated(carry_first))
+    return accumulated.where(F.isnull(_IS_CARRY)).drop(_SLICE, _IS_CARRY)

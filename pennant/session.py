@@ -46,6 +46,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(settings={**local, **(settings or {})})
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those for which the session has its own.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pennant.costs.budgets import STANDARD_BUDGET, Budget
 from pennant.costs.lines import TAGS, dated, of_known_apps, usage_month
 from pennant.functions import all_of
-from pennant.functions.dates import date_of, time_slot
+from pennant.functions.dates import date_of
 from pennant.functions.fields import AMOUNT
 from pennant.functions.money import MONEY, spend
 from pennant.functions.text import has_text
@@ -98,7 +98,7 @@ class BudgetAlerts(SettlingJob):
         """Turn each app-month's items into its new balance, its open export and, if due, its alert."""
         at = F.col("exported_at")
         is_newest = (at == items.agg(F.max(at)).scalar()).eqNullSafe(True)
-        exports = with_preceding(items, _ACCOUNT, [at], slice_by=time_slot(at), sums={"before": "amount"}).withColumns(
+        exports = with_preceding(items, _ACCOUNT, [at], sums={"before": "amount"}).withColumns(
             {
                 "is_open": F.lit(False) if ended or self.whole_exports else is_newest,
                 "running": F.expr("before + amount").cast(MONEY),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pennant.session import local_session
+from pennant.session import local_session, preferring
 from tests.odd_tables import write_tables
 
 
@@ -30,6 +30,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def unmerged_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keeps the tasks of a tiny shuffle apart, as those of a large one are."""
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with preferring(spark, {f"spark.sql.adaptive.{size}": "1" for size in sizes}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""

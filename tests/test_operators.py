@@ -29,29 +29,29 @@ def join_strategy(request, spark, monkeypatch):
         yield
 
 
+@pytest.mark.usefixtures("unmerged_tasks")
 @pytest.mark.parametrize(
-    ("slice_by", "small_group_rows", "max_sliced_groups"),
-    [("tens", 1000, 5), ("tens", 20, 5), ("tens", 0, 1), (None, 0, 0)],
-    ids=["whole groups", "large groups sliced", "only the largest sliced", "sampled ranges"],
+    ("keys", "small_group_rows"),
+    [(["key"], 1000), (["key"], 20), ([], 1000)],
+    ids=["whole groups", "large groups sliced", "no keys"],
 )
-def test_running_sums_and_maxima(spark, monkeypatch, slice_by, small_group_rows, max_sliced_groups):
+def test_running_sums_and_maxima(spark, monkeypatch, keys, small_group_rows):
     monkeypatch.setattr(running, "SMALL_GROUP_ROWS", small_group_rows)
-    monkeypatch.setattr(running, "MAX_SLICED_GROUPS", max_sliced_groups)
+    monkeypatch.setattr(running, "shuffle_tasks", lambda _: 1000)
     random = Random(1)
-    keys = ["hot"] * 9 + [None] * 5 + ["a", "b"]
-    rows = [(random.choice(keys), n, n // 10, random.choice([None, -3, 0, n])) for n in range(-50, 150)]
-    rows += [("unknown", n, n // 10, None) for n in range(30)]
+    names = ["hot"] * 9 + [None] * 5 + ["a", "b"]
+    rows = [(random.choice(names), place, random.choice([None, -3, 0, place])) for place in range(-50, 150)]
+    rows += [("unknown", place, None) for place in range(200, 230)]
 
     def expected(key, place):
-        known = [(other, value) for group, other, _, value in rows if group == key and value is not None]
-        before = [value for other, value in known if other < place]
+        known = [(other, value) for name, other, value in rows if (name == key or not keys) and value is not None]
+        before = [value for other, value in known if other > place]
         return sum(before), max(before, default=None), sum(value for _, value in known) if known else None
 
     found = running.with_preceding(
-        table(spark, "key string, place int, tens int, value int", rows),
-        ["key"],
-        ["place"],
-        slice_by=slice_by,
+        table(spark, "key string, place int, value int", rows),
+        keys,
+        [F.desc("place")],
         sums={"sum": "value"},
         maxima={"max": "value"},
         totals={"total": "value"},
@@ -59,13 +59,15 @@ def test_running_sums_and_maxima(spark, monkeypatch, slice_by, small_group_rows,
     assert_same_rows(rows_of(found), [(*row, *expected(*row[:2])) for row in rows])
 
 
+@pytest.mark.usefixtures("unmerged_tasks")
 def test_a_hot_group_is_spread_over_tasks(spark):
-    rows = spark.range(90_000).selectExpr("if(id % 10 > 0, -1, id) AS key", "id")
-    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        counted = running.with_preceding(rows, ["key"], ["id"], slice_by=F.expr("id div 100"), sums={"n": F.lit(1)})
+    rows = spark.range(90_000).selectExpr("if(id % 10 > 0, -1, id) AS key", "0 AS moment", "id")
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "24"}
+    with preferring(spark, many_tasks):
+        counted = running.with_preceding(rows, ["key"], ["moment", "id"], sums={"n": F.lit(1)})
         tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("n").alias("n")).collect()
     assert max(task.n for task in tasks) == 80_999
-    assert max(task.rows for task in tasks) < 1.2 * 90_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(task.rows for task in tasks) < 90_000 / 4
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

@@ -37,20 +37,24 @@ def test_top_lists_are_cut_down_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+@pytest.mark.usefixtures("unmerged_tasks")
 @pytest.mark.parametrize(
     "name",
     [
         "cluster_idle_time",
+        "cost_drivers",
         "job_run_audit",
         "payroll_concentration",
         "pool_peak_usage",
         "reads_by_object_age",
         "stream_budget_alerts",
         "team_efficiency_trend",
+        "untagged_spend_allocation",
     ],
 )
 def test_results_are_the_same_when_groups_are_sliced(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 3)
+    monkeypatch.setattr(running, "shuffle_tasks", lambda _: 1000)
     assert_matches_sql(QUERIES[name](spark, odd_dir), expected_sql(QUERIES[name]), odd_dir)
 
 
