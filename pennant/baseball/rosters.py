@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.baseball.teams import TEAM_YEAR
-from pennant.functions.sketches import distinct_sketch_sql
+from pennant.functions.sketches import distinct_sketch_sql, sketch_key_sql
 from pennant.quality.gate import drop_null_keys
 
 
 def roster_sketches(batting: DataFrame) -> DataFrame:
     """Per team and year: the exact number of rows and a mergeable sketch of the players."""
-    return (
-        drop_null_keys(batting)
-        .groupBy(*TEAM_YEAR)
-        .agg(F.count("*").alias("n_rows"), F.expr(distinct_sketch_sql("playerid")).alias("sketch"))
-    )
+    sketch = F.expr(distinct_sketch_sql(sketch_key_sql("playerid")))
+    return drop_null_keys(batting).groupBy(*TEAM_YEAR).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
 
 
 def distinct_players(sketches: DataFrame) -> DataFrame:

@@ -1,11 +1,2 @@
 -- Summed batting beside summed pay.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries GROUP BY ALL
-)
-SELECT * FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+SELECT * FROM {{baseball/batting_rollup}} LEFT JOIN {{baseball/payroll_rollup}} USING (teamid, yearid)

@@ -1,7 +1,3 @@
 -- Hits per at-bat of each team and year.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-)
-SELECT teamid, yearid, ab, h, round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba FROM hitting
+SELECT teamid, yearid, ab, h, round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba
+FROM {{baseball/batting_rollup}}

@@ -1,13 +1,4 @@
 -- The terms of the three ratios as doubles.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries GROUP BY ALL
-)
 SELECT teamid, yearid, h::DOUBLE AS h, (h + doubles + 2 * triples + 3 * hr)::DOUBLE AS total_bases,
        ab::DOUBLE AS ab, hr::DOUBLE AS hr, total_payroll / 1000000 AS payroll_millions
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+FROM {{baseball/aggregate_then_join}}

@@ -1,18 +1,9 @@
 -- The team-years whose summed batting differs before and after the corrections.
 WITH stored AS (
     SELECT * FROM batting WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
-), winners AS (
-    SELECT * EXCLUDE (change_id, batch_date) FROM batting_changes
-    WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY playerid, yearid, stint ORDER BY change_id DESC) = 1
-), untouched AS (
-    SELECT s.* FROM stored s ANTI JOIN winners w
-        ON s.playerid = w.playerid AND s.yearid = w.yearid AND s.stint IS NOT DISTINCT FROM w.stint
 ), sums AS (
     SELECT state, teamid, yearid, sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM (SELECT 'before' AS state, * FROM stored
-          UNION ALL SELECT 'after', * FROM untouched
-          UNION ALL SELECT 'after', * FROM winners)
+    FROM (SELECT 'before' AS state, * FROM stored UNION ALL SELECT 'after', * FROM {{plans/upsert_by_partition}})
     GROUP BY state, teamid, yearid
 ), figures AS (
     SELECT *, h + doubles + 2 * triples + 3 * hr AS bases FROM sums

@@ -1,14 +1,5 @@
 -- Home runs per payroll million of each team and year.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries GROUP BY ALL
-)
 SELECT teamid, yearid, hr, total_payroll,
        if(isnan(total_payroll), total_payroll,
           round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+FROM {{baseball/aggregate_then_join}}

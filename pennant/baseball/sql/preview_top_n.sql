@@ -1,17 +1,2 @@
 -- The first ten rows of team efficiency.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries GROUP BY ALL
-)
-SELECT teamid, yearid, total_payroll, ab, h, hr,
-       round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba,
-       round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg,
-       if(isnan(total_payroll), total_payroll,
-          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
-ORDER BY yearid NULLS FIRST, teamid NULLS FIRST LIMIT 10
+SELECT * FROM {{plans/team_efficiency}} ORDER BY yearid NULLS FIRST, teamid NULLS FIRST LIMIT 10

@@ -1,16 +1,3 @@
 -- Team efficiency under the names that box scores use.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries GROUP BY ALL
-)
-SELECT teamid AS "teamID", yearid AS "yearID", total_payroll, ab AS "AB", h AS "H", hr AS "HR",
-       round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS "BA",
-       round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS "SLG",
-       if(isnan(total_payroll), total_payroll,
-          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS "HR_per_Million"
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+SELECT * FROM {{plans/team_efficiency}}
+    AS renamed("teamID", "yearID", total_payroll, "AB", "H", "HR", "BA", "SLG", "HR_per_Million")

@@ -1,9 +1,4 @@
 -- Batting average, exact and rounded in whole numbers.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-)
 SELECT teamid, yearid, h / nullif(ab, 0) AS exact_ba,
        sign(h) * sign(ab) * ((20000 * abs(h) + abs(ab)) // nullif(2 * abs(ab), 0)) / 10000 AS ba
-FROM hitting
+FROM {{baseball/batting_rollup}}

@@ -1,13 +1,4 @@
 -- The three ratios, unrounded.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries GROUP BY ALL
-)
 SELECT teamid, yearid, h / nullif(ab, 0) AS ba, (h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0) AS slg,
        hr / nullif(total_payroll / 1000000, 0) AS hr_per_million
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+FROM {{baseball/aggregate_then_join}}

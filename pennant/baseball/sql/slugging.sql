@@ -1,9 +1,4 @@
 -- Bases per at-bat of each team and year.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-)
 SELECT teamid, yearid, ab,
        round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg
-FROM hitting
+FROM {{baseball/batting_rollup}}

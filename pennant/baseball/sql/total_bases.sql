@@ -1,7 +1,3 @@
 -- Bases per team and year: one for a single, up to four for a home run.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting GROUP BY ALL
-)
-SELECT teamid, yearid, (h - doubles - triples - hr) + 2 * doubles + 3 * triples + 4 * hr AS total_bases FROM hitting
+SELECT teamid, yearid, (h - doubles - triples - hr) + 2 * doubles + 3 * triples + 4 * hr AS total_bases
+FROM {{baseball/batting_rollup}}

@@ -10,6 +10,7 @@ from pennant.functions.batting import HITTING_COUNTS, batting_average, hr_per_mi
 from pennant.operators.joins import lookup, stack
 from pennant.operators.running import with_preceding
 from pennant.quality.gate import drop_null_keys
+from pennant.sources.datasets import BATTING, SALARIES
 from pennant.sources.workspace import staged
 
 TEAM_YEAR = ("teamid", "yearid")
@@ -43,8 +44,9 @@ def team_efficiency(batting: DataFrame, salaries: DataFrame) -> DataFrame:
     """Batting average, slugging and home runs per payroll million, by team and year.
 
     No row is ignored: a null team or year forms a group of its own, which matches no payroll.
+    Columns may have their stored names or those of the delivered files.
     """
-    return efficiency_figures(team_totals(batting, salaries))
+    return efficiency_figures(team_totals(BATTING.with_stored_names(batting), SALARIES.with_stored_names(salaries)))
 
 
 def team_efficiency_from_sql(

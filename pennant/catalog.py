@@ -1,6 +1,7 @@
 """The named queries: functions of a session and a folder of source tables that return a DataFrame."""
 
 import inspect
+import re
 import sys
 from collections.abc import Callable
 from importlib import import_module, resources
@@ -37,7 +38,15 @@ def expected_sql(query: Query) -> str | None:
     """The SQL that states a query's result, or None for a query without one exact answer.
 
     Each package keeps these statements in its `sql` folder, in DuckDB's dialect. They are written
-    to be plainly right, not fast, and the tests hold the Spark jobs to them.
+    to be plainly right, not fast, and the tests hold the Spark jobs to them. In a statement,
+    `{{package/name}}` stands for another one as a subquery.
     """
-    statement = resources.files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    return _statement(sys.modules[query.__module__].__package__, query.__name__)
+
+
+def _statement(package: str, name: str) -> str | None:
+    source = resources.files(package) / "sql" / f"{name}.sql"
+    if not source.is_file():
+        return None
+    text = source.read_text(encoding="utf-8")
+    return re.sub(r"{{(\w+)/(\w+)}}", lambda named: "(\n" + _statement(f"pennant.{named[1]}", named[2]) + ")", text)

@@ -17,6 +17,7 @@ from pennant.governance import policy
 from pennant.governance.runs import DAILY_JOB
 from pennant.plans import billing, efficiency, incremental, ingest
 from pennant.session import build_session
+from pennant.sources.datasets import BATTING, SALARIES
 from pennant.sources.tables import PARQUET, TRANSACTIONAL, overwrite, read_stored
 from pennant.streaming.access import AccessSessions
 from pennant.streaming.baseball import NewestCorrections, TeamEfficiency
@@ -156,10 +157,12 @@ def _efficiency(spark: SparkSession, args: Namespace) -> None:
 
 def _efficiency_sql(spark: SparkSession, args: Namespace) -> None:
     """Build the team efficiency table with SQL, and publish it in the catalog."""
-    if args.curated_root:
-        for dataset, view in (("Batting", args.batting), ("Salaries", args.salaries)):
-            ingest.read_curated(spark, dataset, args.curated_root).createOrReplaceTempView(view)
-    efficiency.preview(efficiency.publish_to_catalog(spark, args.batting, args.salaries, args.schema))
+    views = []
+    for dataset, table in ((BATTING, args.batting), (SALARIES, args.salaries)):
+        rows = ingest.read_curated(spark, dataset.name, args.curated_root) if args.curated_root else spark.table(table)
+        views.append(f"efficiency_{dataset.table_name}")
+        dataset.with_stored_names(rows).createOrReplaceTempView(views[-1])
+    efficiency.preview(efficiency.publish_to_catalog(spark, *views, args.schema))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:

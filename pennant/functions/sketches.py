@@ -6,10 +6,11 @@ from pennant.functions import quoted
 SKETCH_BITS = 14
 
 
-def distinct_sketch_sql(column: str) -> str:
-    """Aggregate: a HyperLogLog sketch of a column's distinct non-null values, of any type.
+def sketch_key_sql(column: str) -> str:
+    """A hash that stands for a column's value, or null for null. Sketches take few types, and would skip empty text."""
+    return f"CASE WHEN {quoted(column)} IS NOT NULL THEN xxhash64({quoted(column)}) END"
 
-    Values are hashed first, because the sketch takes few types and would skip empty text.
-    """
-    value = quoted(column)
-    return f"hll_sketch_agg(CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END, {SKETCH_BITS})"
+
+def distinct_sketch_sql(key: str) -> str:
+    """Aggregate: a HyperLogLog sketch of the distinct non-null keys, which are given as SQL."""
+    return f"hll_sketch_agg({key}, {SKETCH_BITS})"

@@ -74,6 +74,26 @@ def idle_time(
     )
 
 
+def idle_cost(costs: DataFrame, times: DataFrame) -> DataFrame:
+    """Per app: what its clusters cost, the part paid for idling, and the part an automatic stop would save.
+
+    Args:
+        costs: The rows of `cost_attribution`. A cluster's cost is spread evenly over its life.
+        times: The rows of `idle_time`.
+    """
+    return (
+        costs.join(times, "cluster_id")
+        .groupBy("tag_app")
+        .agg(
+            F.count("*").alias("n_clusters"),
+            F.expr("count_if(life_seconds > 0 AND busy_seconds = 0) AS n_never_used"),
+            F.sum("cost").alias("cost"),
+            F.expr("zeroifnull(sum(try_divide(cost * idle_seconds, life_seconds))) AS idle_cost"),
+            F.expr("zeroifnull(sum(try_divide(cost * avoidable_seconds, life_seconds))) AS avoidable_cost"),
+        )
+    )
+
+
 def pool_peaks(launches: DataFrame, as_of: datetime, capacity: int = 10) -> DataFrame:
     """Per pool and day: the most nodes held at once, when that first was, and the time above capacity."""
     pool_day = ["instance_pool_id", "usage_date"]

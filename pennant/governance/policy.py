@@ -133,3 +133,20 @@ def violations(launches: DataFrame, rules: Sequence[Rule] = COST_POLICY, id_colu
     findings = F.array(*[rule.finding() for rule in rules]).cast(f"array<{_FINDING}>")
     judged = launches.where(breaks_any(rules)).select(id_column, F.inline(findings))
     return judged.where("is_broken").drop("is_broken")
+
+
+def breach_cost(launches: DataFrame, costs: DataFrame, rules: Sequence[Rule] = COST_POLICY) -> DataFrame:
+    """Per broken rule: its clusters, their node hours and their cost, to show which rule to enforce first.
+
+    `costs` gives each cluster's `node_seconds` and `cost`. A cluster counts fully under each rule it breaks.
+    """
+    return (
+        violations(launches, rules)
+        .join(costs, "cluster_id")
+        .groupBy("field", "kind")
+        .agg(
+            F.count("*").alias("n_clusters"),
+            (F.sum("node_seconds") / 3600).alias("node_hours"),
+            F.sum("cost").alias("cost"),
+        )
+    )

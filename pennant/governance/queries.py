@@ -76,6 +76,19 @@ def cluster_idle_time(spark: SparkSession, data_dir: str, as_of: datetime = SNAP
     return clusters.idle_time(*read_tables(spark, data_dir, "cluster_launches", "job_runs"), as_of)
 
 
+def idle_cost_by_app(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+    """Put dollars on each app's idle cluster time, and on what the automatic stop would save."""
+    return clusters.idle_cost(
+        cluster_cost_attribution(spark, data_dir, as_of), cluster_idle_time(spark, data_dir, as_of)
+    )
+
+
+def policy_breach_cost(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+    """Show how much compute spend runs on clusters that break each rule of the cost policy."""
+    launches = read_table(spark, data_dir, "cluster_launches")
+    return policy.breach_cost(launches, cluster_cost_attribution(spark, data_dir, as_of))
+
+
 def pool_peak_usage(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
     """Find each pool's daily peak of nodes in use, and the time above its capacity of ten."""
     return clusters.pool_peaks(read_table(spark, data_dir, "cluster_launches"), as_of)

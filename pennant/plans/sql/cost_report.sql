@@ -1,49 +1,3 @@
--- Spend per usage type, the total, tag coverage and rejected records of the delivered billing files. Percents
--- are exact ratios n / d, with ties going to the even neighbour.
-WITH split AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines WHERE dataset = 'Billing'
-),
-named AS (
-    SELECT r.file_id,
-           [nullif(r.f[len(header.f) + 1 - list_position(list_reverse(header.f), name)], '')
-            FOR name IN ['date', 'service', 'usage_type', 'amount', 'App', 'Env', 'Owner', 'CostCenter']] AS v
-    FROM split r LEFT JOIN split header ON header.file_id = r.file_id AND header.line_no = 1
-    WHERE r.line_no <> 1 AND NOT regexp_full_match(r.line, '[ \t]*')
-),
-billed AS (
-    SELECT file_id,
-           if(v[1] >= '0001', try_cast(regexp_extract(v[1], '^\d{4}-\d\d-\d\d$') AS DATE), NULL) AS usage_date,
-           v[2] AS service, v[3] AS usage_type,
-           try_cast(regexp_extract(v[4], '^[+-]?\d{1,16}(\.\d\d?)?$') AS DECIMAL(18, 2)) AS amount,
-           v[5] AS app, v[6] AS env, v[7] AS owner, v[8] AS costcenter
-    FROM named
-),
-counted AS (SELECT * FROM billed WHERE amount IS NOT NULL),
-parts AS (
-    SELECT 'driver' AS section, coalesce(service, '') AS label, coalesce(usage_type, '') AS usage_type,
-           sum(amount) AS amount, count(*) AS n_lines, (SELECT sum(amount) FROM counted) AS total
-    FROM counted GROUP BY 2, 3
-    UNION ALL BY NAME
-    SELECT 'total' AS section, coalesce(sum(amount), 0) AS amount, count(*) AS n_lines FROM counted
-    UNION ALL BY NAME
-    SELECT 'rejected' AS section, count(*) AS n_lines FROM billed WHERE amount IS NULL
-    UNION ALL BY NAME
-    SELECT 'tag' AS section, unnest(['App', 'Env', 'Owner', 'CostCenter']) AS label, count(*) AS n_all,
-           unnest([count(*) FILTER (regexp_matches(coalesce(app, ''), '[^\s\pZ\x0b\x1c-\x1f\x85]')),
-                   count(*) FILTER (regexp_matches(coalesce(env, ''), '[^\s\pZ\x0b\x1c-\x1f\x85]')),
-                   count(*) FILTER (regexp_matches(coalesce(owner, ''), '[^\s\pZ\x0b\x1c-\x1f\x85]')),
-                   count(*) FILTER (regexp_matches(coalesce(costcenter, ''), '[^\s\pZ\x0b\x1c-\x1f\x85]'))]) AS n_lines
-    FROM counted
-),
-report AS (
-    SELECT section, label, usage_type, amount::DECIMAL(28, 2) AS amount, n_lines, coalesce(
-        (SELECT sign(amount) * sign(total) * (n // d + (2 * (n % d) > d OR 2 * (n % d) = d AND n // d % 2 = 1)::INT)
-         FROM (SELECT abs(amount * 100)::HUGEINT * 1000 AS n, nullif(abs(total * 100)::HUGEINT, 0) AS d)) / 10,
-        (SELECT sign(n_lines) * sign(n_all) * (n // d + (2 * (n % d) > d OR 2 * (n % d) = d AND n // d % 2 = 1)::INT)
-         FROM (SELECT abs(n_lines * 100)::HUGEINT * 100 AS n, nullif(abs(n_all * 100)::HUGEINT, 0) AS d))
-    )::DOUBLE AS pct
-    FROM parts
-)
-SELECT * FROM report
+-- The cost report of the delivered billing files.
+WITH billing_lines AS {{sources/billing_scan}}
+SELECT * FROM {{costs/report_rows}}

@@ -1,30 +1,5 @@
 -- Team efficiency rebuilt in full from corrected batting, with the years that have changes marked.
-WITH winners AS (
-    SELECT * FROM batting_changes
-    WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY playerid, yearid, stint ORDER BY change_id DESC) = 1
-),
-merged AS (
-    SELECT * FROM batting b
-    WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
-      AND NOT EXISTS (FROM winners w
-                      WHERE w.playerid = b.playerid AND w.yearid = b.yearid AND w.stint IS NOT DISTINCT FROM b.stint)
-    UNION ALL
-    SELECT * EXCLUDE (change_id, batch_date) FROM winners
-),
-hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM merged GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
-)
-SELECT teamid, yearid, total_payroll, ab, h, hr,
-       round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba,
-       round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg,
-       if(isnan(total_payroll), total_payroll,
-          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million,
-       yearid IN (SELECT yearid FROM winners) AS refreshed
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+WITH batting AS {{plans/upsert_by_partition}},
+salaries AS (FROM salaries WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL),
+accepted AS (FROM batting_changes WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL)
+SELECT *, yearid IN (SELECT yearid FROM accepted) AS refreshed FROM {{plans/team_efficiency}}

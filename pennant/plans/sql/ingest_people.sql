@@ -1,11 +1,4 @@
 -- The delivered people records that have a player id, typed.
-WITH records AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines
-    WHERE dataset = 'People'
-      AND line_no <> 1 AND NOT regexp_full_match(line, '[ \t]*')
-)
 SELECT nullif(f[1], '') AS playerid,
        try_cast(regexp_extract(f[2], '^[+-]?\d+$') AS INT) AS birthyear,
        try_cast(regexp_extract(f[3], '^[+-]?\d+$') AS INT) AS birthmonth,
@@ -30,4 +23,4 @@ SELECT nullif(f[1], '') AS playerid,
        nullif(f[22], '') AS finalgame,
        nullif(f[23], '') AS retroid,
        nullif(f[24], '') AS bbrefid
-FROM records WHERE f[1] <> ''
+FROM {{sources/delivered_records}} WHERE dataset = 'People' AND f[1] <> ''

@@ -1,43 +1,8 @@
 -- Team efficiency over the delivered records that have all their keys.
-WITH records AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines
-    WHERE dataset IN ('Batting', 'Salaries')
-      AND line_no <> 1 AND NOT regexp_full_match(line, '[ \t]*')
+WITH batting AS (
+    FROM {{sources/csv_typed_scan}} WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
 ),
-stints AS (
-    SELECT nullif(f[1], '') AS playerid,
-           try_cast(regexp_extract(f[2], '^[+-]?\d+$') AS INT) AS yearid,
-           nullif(f[4], '') AS teamid,
-           try_cast(regexp_extract(f[7], '^[+-]?\d+$') AS INT) AS ab,
-           try_cast(regexp_extract(f[9], '^[+-]?\d+$') AS INT) AS h,
-           try_cast(regexp_extract(f[10], '^[+-]?\d+$') AS INT) AS doubles,
-           try_cast(regexp_extract(f[11], '^[+-]?\d+$') AS INT) AS triples,
-           try_cast(regexp_extract(f[12], '^[+-]?\d+$') AS INT) AS hr
-    FROM records WHERE dataset = 'Batting'
-),
-pay AS (
-    SELECT try_cast(regexp_extract(f[1], '^[+-]?\d+$') AS INT) AS yearid,
-           nullif(f[2], '') AS teamid,
-           nullif(f[3], '') AS lgid,
-           nullif(f[4], '') AS playerid,
-           if(regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(f[5] AS DOUBLE), NULL)
-               AS salary
-    FROM records WHERE dataset = 'Salaries'
-),
-hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM stints WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM pay WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
+salaries AS (
+    FROM {{sources/csv_permissive_scan}} WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL
 )
-SELECT teamid, yearid, total_payroll, ab, h, hr,
-       round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba,
-       round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg,
-       if(isnan(total_payroll), total_payroll,
-          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+SELECT * FROM {{plans/team_efficiency}}

@@ -1,10 +1,9 @@
 """Column profiles from one pass over a table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField
 
 from pennant.functions import quoted
-from pennant.functions.sketches import distinct_sketch_sql
+from pennant.functions.sketches import distinct_sketch_sql, sketch_key_sql
 from pennant.functions.text import has_text_sql
 
 
@@ -13,17 +12,20 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     Tasks exchange one small sketch per column, so the values themselves are never shuffled.
     """
-    profiles = rows.selectExpr(*map(_profile_sql, rows.schema))
-    return profiles.unpivot([], None, "column_name", "profile").select("column_name", "profile.*")
+    # Spark interprets the arguments of a sketch, so they are worked out before, in generated code.
+    inputs, profiles = [], []
+    for number, (name, data_type) in enumerate(rows.dtypes):
+        is_blank = f"{quoted(name)} IS NOT NULL AND NOT {has_text_sql(name)}" if data_type == "string" else "false"
+        inputs += [f"{sketch_key_sql(name)} AS key_{number}", f"{is_blank} AS blank_{number}"]
+        profiles.append(f"{_profile_sql(f'key_{number}', f'blank_{number}')} AS {quoted(name)}")
+    profiled = rows.selectExpr(*inputs).selectExpr(*profiles)
+    return profiled.unpivot([], None, "column_name", "profile").select("column_name", "profile.*")
 
 
-def _profile_sql(column: StructField) -> str:
-    name = quoted(column.name)
-    is_text = isinstance(column.dataType, StringType)
-    n_blank = f"count({name}) - count_if({has_text_sql(column.name)})" if is_text else "0L"
+def _profile_sql(key: str, is_blank: str) -> str:
     return f"""struct(
         count(*) AS n_rows,
-        count(*) - count({name}) AS n_null,
-        {n_blank} AS n_blank,
-        hll_sketch_estimate({distinct_sketch_sql(column.name)}) AS n_distinct
-    ) AS {name}"""
+        count(*) - count({key}) AS n_null,
+        count_if({is_blank}) AS n_blank,
+        hll_sketch_estimate({distinct_sketch_sql(key)}) AS n_distinct
+    )"""

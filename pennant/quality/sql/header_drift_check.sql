@@ -1,22 +1,9 @@
 -- Each delivered file's header against the declared one.
 WITH declared AS (
-    SELECT dataset, string_split(header, ',') AS names
-    FROM (VALUES
-        ('Batting', 'playerID,yearID,stint,teamID,lgID,G,AB,R,H,2B,3B,HR,RBI,SB,CS,BB,SO,IBB,HBP,SH,SF,GIDP'),
-        ('People', 'playerID,birthYear,birthMonth,birthDay,birthCountry,birthState,birthCity,'
-            || 'deathYear,deathMonth,deathDay,deathCountry,deathState,deathCity,'
-            || 'nameFirst,nameLast,nameGiven,weight,height,bats,throws,debut,finalGame,retroID,bbrefID'),
-        ('Salaries', 'yearID,teamID,lgID,playerID,salary'),
-        ('Schools', 'schoolID,name_full,city,state,country'),
-        ('CollegePlaying', 'playerID,schoolID,yearID'),
-        ('Billing', 'date,service,usage_type,amount,App,Env,Owner,CostCenter')
-    ) headers(dataset, header)
+    SELECT dataset, names FROM {{sources/declared_columns}}
+    UNION ALL SELECT 'Billing', ['date', 'service', 'usage_type', 'amount', 'App', 'Env', 'Owner', 'CostCenter']
 ),
-found AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines JOIN declared USING (dataset) WHERE line_no = 1
-)
+found AS (FROM {{sources/delivered_fields}} JOIN declared USING (dataset) WHERE line_no = 1)
 SELECT file_id, dataset,
        CASE WHEN f = names THEN 'same'
             WHEN regexp_full_match(line, '[[:ascii:]]*') AND [lower(x) FOR x IN f] = [lower(x) FOR x IN names]

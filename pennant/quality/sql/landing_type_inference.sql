@@ -1,32 +1,11 @@
--- The narrowest type that all values of each delivered column fit. Each declared header comes with the initials
--- of its columns' types.
-WITH declared AS (
-    SELECT dataset, string_split(header, ',') AS names, types
-    FROM (VALUES
-        ('Batting', 'playerID,yearID,stint,teamID,lgID,G,AB,R,H,2B,3B,HR,RBI,SB,CS,BB,SO,IBB,HBP,SH,SF,GIDP',
-         'siissiiiiiiiiiiiiiiiii'),
-        ('People', 'playerID,birthYear,birthMonth,birthDay,birthCountry,birthState,birthCity,'
-            || 'deathYear,deathMonth,deathDay,deathCountry,deathState,deathCity,'
-            || 'nameFirst,nameLast,nameGiven,weight,height,bats,throws,debut,finalGame,retroID,bbrefID',
-         'siiisssiiissssssiissssss'),
-        ('Salaries', 'yearID,teamID,lgID,playerID,salary', 'isssd'),
-        ('Schools', 'schoolID,name_full,city,state,country', 'sssss'),
-        ('CollegePlaying', 'playerID,schoolID,yearID', 'ssi')
-    ) headers(dataset, header, types)
-),
-records AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines
-    WHERE dataset IN ('Batting', 'People', 'Salaries', 'Schools', 'CollegePlaying')
-      AND line_no <> 1 AND NOT regexp_full_match(line, '[ \t]*')
-),
-cells AS (
+-- The narrowest type that all values of each delivered column fit.
+WITH cells AS (
     SELECT dataset, names[i] AS column_name, types[i] AS initial, nullif(f[i], '') AS v,
            try_cast(regexp_extract(v, '^[+-]?\d+$') AS INT) IS NOT NULL AS is_int,
            try_cast(regexp_extract(v, '^[+-]?\d+$') AS BIGINT) IS NOT NULL AS is_bigint,
            regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_double
-    FROM (SELECT *, generate_subscripts(names, 1) AS i FROM declared) LEFT JOIN records USING (dataset)
+    FROM (SELECT *, generate_subscripts(names, 1) AS i FROM {{sources/declared_columns}})
+    LEFT JOIN {{sources/delivered_records}} USING (dataset)
 )
 SELECT dataset, column_name,
        CASE initial WHEN 'i' THEN 'int' WHEN 'd' THEN 'double' ELSE 'string' END AS declared_type,

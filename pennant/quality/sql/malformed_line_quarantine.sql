@@ -1,32 +1,10 @@
--- Delivered lines with a wrong number of fields or an unreadable number. Each declared header comes with the
--- initials of its columns' types.
-WITH declared AS (
-    SELECT dataset, string_split(header, ',') AS names, types
-    FROM (VALUES
-        ('Batting', 'playerID,yearID,stint,teamID,lgID,G,AB,R,H,2B,3B,HR,RBI,SB,CS,BB,SO,IBB,HBP,SH,SF,GIDP',
-         'siissiiiiiiiiiiiiiiiii'),
-        ('People', 'playerID,birthYear,birthMonth,birthDay,birthCountry,birthState,birthCity,'
-            || 'deathYear,deathMonth,deathDay,deathCountry,deathState,deathCity,'
-            || 'nameFirst,nameLast,nameGiven,weight,height,bats,throws,debut,finalGame,retroID,bbrefID',
-         'siiisssiiissssssiissssss'),
-        ('Salaries', 'yearID,teamID,lgID,playerID,salary', 'isssd'),
-        ('Schools', 'schoolID,name_full,city,state,country', 'sssss'),
-        ('CollegePlaying', 'playerID,schoolID,yearID', 'ssi')
-    ) headers(dataset, header, types)
-),
-records AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines
-    WHERE dataset IN ('Batting', 'People', 'Salaries', 'Schools', 'CollegePlaying')
-      AND line_no <> 1 AND NOT regexp_full_match(line, '[ \t]*')
-),
-judged AS (
+-- Delivered lines with a wrong number of fields or an unreadable number.
+WITH judged AS (
     SELECT *, [names[i] FOR i IN range(1, len(names) + 1) IF f[i] <> '' AND CASE types[i]
                    WHEN 'i' THEN try_cast(regexp_extract(f[i], '^[+-]?\d+$') AS INT) IS NULL
                    WHEN 'd' THEN NOT regexp_full_match(f[i], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                END][1] AS bad_column
-    FROM records JOIN declared USING (dataset)
+    FROM {{sources/delivered_records}} JOIN {{sources/declared_columns}} USING (dataset)
 )
 SELECT file_id, line_no, dataset, line, len(f)::INT AS n_fields,
        CASE WHEN len(f) < len(names) THEN 'too_few_fields' WHEN len(f) > len(names) THEN 'too_many_fields'

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from pennant.functions.fields import AMOUNT
@@ -53,6 +54,10 @@ class Dataset:
         """The schema of the curated table."""
         return StructType.fromDDL(self.ddl)
 
+    def with_stored_names(self, rows: DataFrame) -> DataFrame:
+        """A table whose columns may be named as in the files, such as `2B`, with their stored names instead."""
+        return rows.withColumnsRenamed(dict(zip(self.headers, self.columns, strict=True)))
+
 
 def declare(header: str, types: dict[str, str] | None = None, default: str = "string") -> tuple[Field, ...]:
     """The fields of a header line. `types` names those whose type is not the default."""

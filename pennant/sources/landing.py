@@ -19,6 +19,9 @@ from pennant.sources.workspace import staged
 # Headed files, at any depth, in which a doubled quote stands for one.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
 
+# A stream works off a backlog in batches of about this size, so that a failure loses little progress.
+MAX_BATCH_BYTES = 1024**4
+
 _SOURCE_FILE = "_metadata.file_path AS source_file"
 
 
@@ -75,7 +78,8 @@ def require_declared_headers(spark: SparkSession, path: str, dataset: Dataset) -
 def stream_declared(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The records of `read_declared` as a stream of new files, each with its `source_file`."""
     make_folder(spark, folder)
-    records = spark.readStream.options(**_CSV_OPTIONS).csv(folder, schema=_as_text(dataset))
+    reader = spark.readStream.options(**_CSV_OPTIONS, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    records = reader.csv(folder, schema=_as_text(dataset))
     return records.selectExpr(*_typed(dataset, map(quoted, dataset.headers)), _SOURCE_FILE)
 
 
@@ -128,7 +132,8 @@ def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline
 
     Columns get their stored names. Declared text stays text, so that the ids '007' and '7' stay
     apart, and a declared number that was not inferred as one keeps its readable values.
-    `multiline` allows line breaks inside quotes, at the price of one task per file.
+    A file with another header fails the read. `multiline` allows line breaks inside quotes, at
+    the price of one task per file.
     """
     # With a null marker that no file holds, an empty field is null and "" is empty text.
     reader = spark.read.options(**_CSV_OPTIONS, nullValue="\x00null\x00", multiLine=multiline)
@@ -142,7 +147,7 @@ def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline
         if field is not None and not is_text and found.dataType == StringType():
             value = read_as_sql(value, field.data_type)
         columns.append(value if field is None else f"{value} AS {field.column}")
-    return reader.csv(path, schema=schema).selectExpr(*columns)
+    return reader.csv(path, schema=schema, enforceSchema=False).selectExpr(*columns)
 
 
 def _as_text(dataset: Dataset) -> StructType:

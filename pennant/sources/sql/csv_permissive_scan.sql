@@ -1,15 +1,8 @@
 -- Every delivered salary record, with its text if it is damaged.
-WITH records AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines
-    WHERE dataset = 'Salaries'
-      AND line_no <> 1 AND NOT regexp_full_match(line, '[ \t]*')
-)
 SELECT try_cast(regexp_extract(f[1], '^[+-]?\d+$') AS INT) AS yearid,
        nullif(f[2], '') AS teamid,
        nullif(f[3], '') AS lgid,
        nullif(f[4], '') AS playerid,
        if(regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(f[5] AS DOUBLE), NULL) AS salary,
        if(len(f) <> 5 OR f[1] <> '' AND yearid IS NULL OR f[5] <> '' AND salary IS NULL, line, NULL) AS corrupt_line
-FROM records
+FROM {{sources/delivered_records}} WHERE dataset = 'Salaries'

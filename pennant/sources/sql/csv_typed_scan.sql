@@ -1,11 +1,4 @@
 -- Every delivered batting record, typed by position.
-WITH records AS (
-    SELECT *, [if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x)
-               FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
-    FROM landing_lines
-    WHERE dataset = 'Batting'
-      AND line_no <> 1 AND NOT regexp_full_match(line, '[ \t]*')
-)
 SELECT nullif(f[1], '') AS playerid,
        try_cast(regexp_extract(f[2], '^[+-]?\d+$') AS INT) AS yearid,
        try_cast(regexp_extract(f[3], '^[+-]?\d+$') AS INT) AS stint,
@@ -28,4 +21,4 @@ SELECT nullif(f[1], '') AS playerid,
        try_cast(regexp_extract(f[20], '^[+-]?\d+$') AS INT) AS sh,
        try_cast(regexp_extract(f[21], '^[+-]?\d+$') AS INT) AS sf,
        try_cast(regexp_extract(f[22], '^[+-]?\d+$') AS INT) AS gidp
-FROM records
+FROM {{sources/delivered_records}} WHERE dataset = 'Batting'

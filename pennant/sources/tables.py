@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -134,5 +135,10 @@ def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location
         spark.sql(create, args={"schema": schema})
     else:
         spark.sql(f"{create} LOCATION :location", args={"schema": schema, "location": schema_location})
-    rows.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(f"{schema}.{name}")
+    writer = rows.write.mode("overwrite").option("overwriteSchema", "true")
+    home = spark.catalog.getDatabase(schema)
+    if home.catalog == "spark_catalog" and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        # This catalog forgets its tables with the session, and would refuse the folder of the last run.
+        writer = writer.option("path", child(unquote(home.locationUri), name))
+    writer.saveAsTable(f"{schema}.{name}")
     return spark.table(f"{schema}.{name}")

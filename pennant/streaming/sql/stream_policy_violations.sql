@@ -2,17 +2,7 @@
 WITH launches AS (
     SELECT time_bucket(INTERVAL 6 HOUR, launched_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start,
            instance_pool_id,
-           autotermination_minutes > 15
-           OR num_workers NOT BETWEEN 1 AND 8
-           OR cluster_type <> 'job'
-           OR tag_app <> 'dugout'
-           OR tag_costcenter <> '1234'
-           OR node_type_id NOT IN ('m5.large', 'm5.xlarge', 'm5.2xlarge', 'c5.large', 'c5.xlarge', 'c5.2xlarge',
-                                   'r5.large', 'r5.xlarge')
-           OR driver_node_type_id NOT IN ('m5.large', 'm5.xlarge')
-           OR NOT regexp_full_match(spark_version, '.*-lts-.*')
-           OR instance_pool_id IS NULL
-           OR cluster_profile IS NOT NULL AS violates
+           cluster_id IN (SELECT cluster_id FROM {{governance/policy_audit}}) AS violates
     FROM cluster_launches
 )
 SELECT window_start, instance_pool_id, count(*) AS n_launches, count(*) FILTER (violates) AS n_violating,

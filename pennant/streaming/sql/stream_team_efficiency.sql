@@ -1,16 +1,4 @@
 -- Team efficiency over the rows that have all their keys.
-WITH hitting AS (
-    SELECT teamid, yearid,
-           sum(coalesce(COLUMNS(['ab', 'h', 'doubles', 'triples', 'hr']), 0))::BIGINT
-    FROM batting WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
-),
-payrolls AS (
-    SELECT teamid, yearid, sum(salary) AS total_payroll
-    FROM salaries WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL GROUP BY ALL
-)
-SELECT teamid, yearid, total_payroll, ab, h, hr,
-       round((h / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS ba,
-       round(((h + doubles + 2 * triples + 3 * hr) / nullif(ab, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS slg,
-       if(isnan(total_payroll), total_payroll,
-          round((hr / nullif(total_payroll / 1000000, 0))::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE) AS hr_per_million
-FROM hitting LEFT JOIN payrolls USING (teamid, yearid)
+WITH batting AS (FROM batting WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL),
+salaries AS (FROM salaries WHERE playerid IS NOT NULL AND yearid IS NOT NULL AND teamid IS NOT NULL)
+SELECT * FROM {{plans/team_efficiency}}

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from pennant.plans import billing, ingest
@@ -103,6 +104,13 @@ def test_each_file_is_bound_by_its_own_header_in_every_split(spark, tmp_path):
     assert found == [(service, n, None) for service in ("first", "sec,ond") for n in range(100)]
 
 
+def test_inferred_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    write_lines(tmp_path / "1.csv", COLLEGE_HEADER, "p1,s1,2001")
+    write_lines(tmp_path / "2.csv", "schoolID,playerID,yearID", "s2,p2,2001")
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        landing.read_inferred(spark, str(tmp_path), COLLEGE_PLAYING).collect()
+
+
 def test_compressed_files_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("amount,App\r\n1.50,wéb\r\n\r\n".encode("utf-8-sig")))
     assert rows_of(landing.read_by_header(spark, str(tmp_path), BILLING).select("amount", "app")) == [(1.5, "wéb")]

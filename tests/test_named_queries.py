@@ -32,7 +32,7 @@ def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict
     data_dir = request.getfixturevalue(f"{request.param}_dir")
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     names = [params["name"] for params in selected if params["checks"] == request.param]
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
     yield {name: threads.submit(check, spark, name, data_dir, has_rows=request.param != "empty") for name in names}
     threads.shutdown(cancel_futures=True)
 

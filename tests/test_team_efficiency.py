@@ -65,6 +65,10 @@ def test_figures_in_report_order(batting, salaries):
     assert list(map(tuple, in_report_order(team_efficiency(batting, salaries)).collect())) == EXPECTED
 
 
+def test_columns_may_be_named_as_in_the_files(batting, salaries):
+    assert_same_rows(rows_of(team_efficiency(batting.toDF(*BATTING.headers), salaries)), EXPECTED)
+
+
 def ratio(dividend: int, divisor: float | None) -> float | None:
     return float(Decimal(repr(dividend / divisor)).quantize(Decimal("0.0001"), ROUND_HALF_UP)) if divisor else None
 
@@ -91,12 +95,14 @@ def test_figures_equal_a_plain_calculation(spark, stints, pay):
     assert_same_rows(rows_of(found), wanted)
 
 
-def test_sql_form_creates_and_then_replaces_its_table(spark, batting, salaries):
+def test_sql_form_replaces_the_table_of_an_earlier_session_and_then_its_own(spark, batting, salaries, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/a schema/team_efficiency")
     salaries.createOrReplaceTempView("pay")
     for stints, wanted in ((batting, EXPECTED), (batting.where("yearid = 2001"), EXPECTED[:3])):
         stints.createOrReplaceTempView("stints")
-        efficiency.publish_to_catalog(spark, "stints", "pay", schema="trial")
+        efficiency.publish_to_catalog(spark, "stints", "pay", schema="trial", schema_location=f"{tmp_path}/a schema")
         assert_same_rows(rows_of(spark.table("trial.team_efficiency")), wanted)
+    assert spark.read.parquet(f"{tmp_path}/a schema/team_efficiency").count() == 3
 
 
 def test_raw_files_fall_back_to_parquet_and_keep_numeric_ids_apart(spark, tmp_path, capsys):
