@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pennant.operators.joins import broadcast_if_small, stack
 from pennant.session import shuffle_tasks
-from pennant.sources.workspace import checkpointed
+from pennant.sources.workspace import checkpointed, staged_and_measured
 
 POINTS_PER_CELL = 1000
 
@@ -36,14 +36,16 @@ def nearest_neighbours(
         `id`, `closeness` (1 for the nearest; ties in any order), `neighbour` and `distance`.
     """
     axes = [f"x{number}" for number in range(len(coordinates))]
-    points = checkpointed(points.select(id_column, *coordinates).toDF("id", *axes))
-    residents, levels = _assign_cells(points, axes, math.ceil(points.count() / points_per_cell))
+    points, (n_points,) = staged_and_measured(points.select(id_column, *coordinates).toDF("id", *axes), "count(*)")
+    wanted_cells = max(math.ceil(n_points / points_per_cell), 1)
+    residents, levels = _assign_cells(points, axes, wanted_cells)
+    n_tasks = min(wanted_cells, shuffle_tasks(points.sparkSession))
 
-    at_home = checkpointed(_search(residents.withColumn("radius", F.lit(math.inf)), residents, axes, k))
+    at_home = checkpointed(_search(residents.withColumn("radius", F.lit(math.inf)), residents, axes, k, n_tasks))
     radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("radius"))
     # Nothing is nearer than a copy, so a heap of equal points stays where it is.
     travellers = residents.join(radii, "id", "left").fillna({"radius": math.inf}).where(F.col("radius") > 0)
-    away = _search(_visits(travellers, levels), residents, axes, k)
+    away = _search(_visits(travellers, levels), residents, axes, k, n_tasks)
 
     by_distance = Window.partitionBy("id").orderBy("distance", "neighbour")
     ranked = stack([at_home, away]).withColumn("closeness", F.row_number().over(by_distance))
@@ -95,7 +97,7 @@ def _child(slab: Column) -> Column:
     return F.col("cell") * (F.size("edges") - 1) + slab
 
 
-def _search(visitors: DataFrame, residents: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+def _search(visitors: DataFrame, residents: DataFrame, axes: Sequence[str], k: int, n_tasks: int) -> DataFrame:
     """For each visitor of a cell, its `k` nearest residents there, as far as they lie within its `radius`."""
     id_type = residents.schema["id"].dataType.simpleString()
 
@@ -123,7 +125,6 @@ def _search(visitors: DataFrame, residents: DataFrame, axes: Sequence[str], k: i
         )
 
     # The search is bound by arithmetic, not by bytes, so its tasks must not be merged for being small.
-    n_tasks = shuffle_tasks(residents.sparkSession)
     asking, living = (
         side.toDF(*side.columns).repartition(n_tasks, "cell").groupBy("cell") for side in (visitors, residents)
     )
