@@ -1,12 +1,27 @@
 """Working on Arrow arrays of texts inside a task, without a Python object per word."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+
+class Shipped:
+    """A model of fixed size, sent once to each executor. Unlike a plain broadcast, it brings its classes along."""
+
+    def __init__(self, spark: SparkSession, model: Any) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    @cached_property
+    def value(self) -> Any:
+        """The model, within a task."""
+        return cloudpickle.loads(self._pickled.value)
 
 
 class Words(NamedTuple):

@@ -1,13 +1,24 @@
 """Named queries: each operator with its usual settings, over a whole table of a folder of source tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.llm.columns import whole_text
+from pennant.llm.dedup import near_duplicates
+from pennant.llm.domains import content_domains
+from pennant.llm.language import fit_language_code, identify_language
+from pennant.llm.language_model import fit_language_model, score_documents
+from pennant.llm.mixing import fit_mixture, with_rates
 from pennant.llm.packing import pack
+from pennant.llm.pii import find_personal_data
+from pennant.llm.pii_rules import RULES
 from pennant.llm.quality import assess_quality
 from pennant.llm.search import top_k
+from pennant.llm.secret_scan import BASE_RULES, find_secrets
 from pennant.llm.sharding import write_shards
+from pennant.llm.spans import spans_as_text
 from pennant.sources.tables import read_table
 from pennant.sources.workspace import work_folder
 
@@ -38,6 +49,27 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("score", F.col("score").try_cast("long"))
 
 
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document, so that 96% of the tokens are clean and 2% each toxic and of low quality."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    labelled = content_domains(read_table(spark, data_dir, "labels"))
+    return with_rates(docs, fit_mixture(docs, labelled, {"clean": 0.96, "toxic": 0.02, "low_quality": 0.02})).drop("text")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by classifiers from which a quarter of the documents is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(2, of=4), "text", "lang")
+    return identify_language(docs.drop("lang"), fit_language_code(docs.where("NOT held_out"))).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under models from which a fifth of the documents is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(1, of=5)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 16 even shards, and list each stored document's size, checksum and place."""
     stored = write_shards(read_table(spark, data_dir, "documents"), work_folder(spark, "shards"), n_shards=16)
@@ -51,3 +83,34 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, and whether it is the one that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8).drop("text_hash")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the fixed rules find."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return _span_report(found, "personal_data", [rule.kind for rule in RULES if rule.is_base])
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of what the fixed rules find."""
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return _span_report(found, "secrets", [rule.kind for rule in BASE_RULES])
+
+
+def _held_out(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold).alias("held_out")
+
+
+def _span_report(found: DataFrame, spans: str, base_kinds: Iterable[str]) -> DataFrame:
+    base = F.filter(spans, lambda span: span.is_base)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(spans_as_text(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, base_kinds), digest, spans_as_text(F.col(spans)).alias("spans"))
