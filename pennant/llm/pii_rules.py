@@ -30,6 +30,7 @@ THINGS = "Avenue Bank Company Foundation Inc Institute License Ltd Museum Road S
 
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -139,11 +140,12 @@ RULES = (
         well_formed=lambda value: F.regexp_count(value, F.lit("::")) == (F.size(F.split(value, ":+")) < 8).cast("int"),
     ),
     _PHONE._replace(
-        pattern=r"(?<![\w+.-])(?:(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}|0\d{1,4}(?:[ /-]\d{2,8}){1,4}+)(?![\w-])"
+        pattern=rf"(?<![\w+.-])(?!{_SSN})"
+        r"(?:(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}|0\d{1,4}(?:[ /-]\d{2,8}){1,4}+)(?![\w-])"
     ),
     Rule(
         "ssn",
-        r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+        rf"(?<![\w-]){_SSN}",
         lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
         cues="security social ssn taxpayer",
     ),
