@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pennant.functions.text import WHITE_SPACE
 from pennant.governance.runs import FAILED_OUTCOMES
 from pennant.operators.joins import lookup
-from pennant.sources.workspace import checkpointed
+from pennant.sources.workspace import checkpointed, staged, staged_and_measured
 
 WILDCARD = "<*>"
 NO_MESSAGE = "<no message>"
@@ -49,7 +49,7 @@ def with_causes(attempts: DataFrame, min_variants: int = 5) -> DataFrame:
     An attempt without an outcome counts as failed if it left an error text.
 
     Args:
-        min_variants: How many templates must differ in just the same word for it to be a variable.
+        min_variants: How many templates must differ in just the same words for those to be variables.
     """
     has_failed = F.coalesce(F.col("outcome").isin(*FAILED_OUTCOMES), F.isnotnull("error_text"))
     failed = checkpointed(
@@ -57,9 +57,8 @@ def with_causes(attempts: DataFrame, min_variants: int = 5) -> DataFrame:
         .select("attempt_id", "run_id", "job_name", "started_at", _message().alias("message"))
         .withColumn("template", F.coalesce(F.regexp_replace("message", _VARIABLE_PART, WILDCARD), F.lit(NO_MESSAGE)))
     )
-    general = _generalisations(failed.select("template").distinct(), min_variants)
-    labelled = lookup(failed, general, ["template"], "left")
-    return labelled.withColumn("cause", F.coalesce("general", "template")).drop("general", "template")
+    causes = _causes(failed.select("template").distinct(), min_variants)
+    return lookup(failed, causes, ["template"]).drop("template")
 
 
 def _message() -> Column:
@@ -67,24 +66,61 @@ def _message() -> Column:
     return F.nullif(F.trim(F.regexp_replace(without_frames, f"[{WHITE_SPACE}]++", " ")), F.lit(""))
 
 
-def _generalisations(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Each `template` that has enough siblings, with the `general` one that they share.
+def _causes(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Each `template` with its `cause`. Every pass masks more words, until no more are found to vary."""
+    causes = staged(templates.withColumn("cause", F.col("template")))
+    for propose in (_masking_one_word, _masking_rare_words):
+        while True:
+            words = causes.select("cause").distinct().withColumn("words", F.split("cause", " "))
+            general = propose(words, min_variants).select("cause", F.array_join("masked", " ").alias("general"))
+            general, (n_changed,) = staged_and_measured(general.where("general != cause"), "count(*)")
+            if not n_changed:
+                break
+            relabelled = lookup(causes, general, ["cause"], "left")
+            causes = staged(relabelled.select("template", F.coalesce("general", "cause").alias("cause")))
+    return causes
 
-    Siblings differ in one word. They meet on a hash of all their other words, which takes
-    constant time per word: the hash of the whole template with that word's hash taken out.
+
+def _masking_one_word(causes: DataFrame, min_variants: int) -> DataFrame:
+    """The `masked` words of each cause that has enough siblings, which differ from it in one word.
+
+    Siblings meet on a hash of all their other words, which takes constant time per word: the hash of
+    the whole cause with that word's hash taken out.
     """
-    words = F.split("template", " ")
-    hashes = F.transform(words, lambda word, position: F.xxhash64(position, word))
-    hashed = templates.where(F.size(words) > 2).select("template", hashes.alias("hashes"))
+    hashed = causes.withColumn("hashes", F.transform("words", lambda word, position: F.xxhash64(position, word)))
     hashed = hashed.withColumn("whole", F.reduce("hashes", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
+    slots = hashed.select("whole", _n_fixed("words").alias("n_fixed"), F.posexplode("words").alias("slot", "word"))
+    # A cause must keep a fixed word, or all short messages would be one.
+    slots = slots.where(F.col("n_fixed") > (F.col("word") != WILDCARD).cast("int"))
+    slots = slots.select("whole", "slot", "word", F.col("whole").bitwiseXOR(F.xxhash64("slot", "word")).alias("others"))
 
-    slots = hashed.select("whole", F.posexplode("hashes").alias("slot", "own"))
-    slots = slots.select("whole", "slot", F.col("whole").bitwiseXOR(F.col("own")).alias("others"))
     variable = slots.groupBy("others", "slot").count().where(F.col("count") >= min_variants)
     chosen = (
-        lookup(slots, variable, ["others", "slot"])
+        lookup(slots.where(F.col("word") != WILDCARD), variable, ["others", "slot"])
         .groupBy("whole")
-        .agg(F.max(F.struct("count", "slot"))["slot"].alias("slot"))
+        .agg(F.array(F.max(F.struct("count", "slot"))["slot"]).alias("slots"))
     )
-    general = F.transform(words, lambda word, position: F.when(position == F.col("slot"), WILDCARD).otherwise(word))
-    return hashed.join(chosen, "whole").select("template", F.array_join(general, " ").alias("general"))
+    return hashed.join(chosen, "whole").select("cause", _masked())
+
+
+def _masking_rare_words(causes: DataFrame, min_variants: int) -> DataFrame:
+    """The `masked` words of each cause in which several vary together, so that it has no siblings.
+
+    A word is rare if few causes of that length have it in that place. Rare words are variables if
+    enough causes are equal but for them.
+    """
+    place = ["length", "slot", "word"]
+    numbered = causes.withColumns({"whole": F.xxhash64("cause"), "length": F.size("words")})
+    slots = numbered.select("whole", "length", F.posexplode("words").alias("slot", "word"))
+    rare = lookup(slots, slots.groupBy(*place).count().where(F.col("count") < min_variants), place)
+    masked = numbered.join(rare.groupBy("whole").agg(F.collect_list("slot").alias("slots")), "whole")
+    masked = masked.select("cause", _masked()).where(_n_fixed("masked") > 0)
+    return lookup(masked, masked.groupBy("masked").count().where(F.col("count") >= min_variants), ["masked"])
+
+
+def _masked() -> Column:
+    return F.transform("words", lambda word, at: F.when(F.array_contains("slots", at), WILDCARD).otherwise(word)).alias("masked")
+
+
+def _n_fixed(words: str) -> Column:
+    return F.size(F.array_remove(words, WILDCARD))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.functions.dates import at_least_zero, date_of, midnight, seconds
-from pennant.operators.running import with_preceding
+from pennant.operators.running import large_groups, with_preceding
 
 FAILED_OUTCOMES = ("failed", "timeout")
 
@@ -32,10 +32,12 @@ def run_audit(attempts: DataFrame, settings: JobSettings = DAILY_JOB) -> DataFra
     run = ["job_name", "run_id"]
     start, end = F.col("started_at"), F.col("ended_at")
     attempts = attempts.select(*run, "attempt_id", start, F.coalesce(end, start).alias("ended_at"), "outcome")
+    # Only a large job can hold a large run, so one count by job sizes both windows.
+    large_jobs = large_groups(attempts, ["job_name"])
 
     # An attempt that follows any earlier one too closely implies one that so follows its
     # predecessor, so the latest earlier end decides as well as the previous one would.
-    ordered = with_preceding(attempts, run, [start, "attempt_id"], maxima={"earlier_end": end})
+    ordered = with_preceding(attempts, run, [start, "attempt_id"], sized_by=large_jobs, maxima={"earlier_end": end})
     runs = ordered.groupBy(*run).agg(
         F.count("*").alias("n_attempts"),
         F.min(start).alias("started_at"),
@@ -45,7 +47,7 @@ def run_audit(attempts: DataFrame, settings: JobSettings = DAILY_JOB) -> DataFra
         (F.count_if(start - F.col("earlier_end") < F.lit(settings.retry_wait)) > 0).alias("retried_too_soon"),
         F.bool_or(end - start > F.lit(settings.time_limit)).alias("over_time"),
     )
-    runs = with_preceding(runs, ["job_name"], [start, "run_id"], sized_by=attempts, maxima={"earlier_end": end})
+    runs = with_preceding(runs, ["job_name"], [start, "run_id"], sized_by=large_jobs, maxima={"earlier_end": end})
     return runs.withColumn("overlapped", (F.col("earlier_end") > start).eqNullSafe(True)).drop("earlier_end")
 
 

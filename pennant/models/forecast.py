@@ -1,8 +1,8 @@
 """Forecasting each app's daily spend, so that a budget alert can come before the spend does."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.costs.lines import daily_app_spend
@@ -11,18 +11,21 @@ from pennant.sources.workspace import checkpointed
 
 # The share of an app's days, at either end, that is pulled in as runaway spend or as refunds.
 _OUTLIER_SHARE = 0.05
+# Days are outliers among the others of a stretch this long, so that steady growth is not taken for one.
+_STRETCH_DAYS = 56
 
 
-def forecast_month(lines: DataFrame, month: date, history_days: int = 56, half_life_days: float = 14) -> DataFrame:
+def forecast_month(lines: DataFrame, month: date, half_life_days: float = 14) -> DataFrame:
     """The `forecast` and `actual` spend on each day of a month, for every app billed in the month before.
 
     A forecast is the app's level times a weekday factor that all apps share. The level is a mean of
-    its recent days, outliers pulled in and the latest weighted most. Only earlier days are used.
+    its days, outliers pulled in and the latest weighted most. All earlier days are used, and no others.
 
     Args:
         month: The first day of the month to forecast.
+        half_life_days: Over how many days a day's weight in the level halves.
     """
-    days = checkpointed(_recent_days(lines, month, history_days))
+    days = checkpointed(_earlier_days(lines, month))
     weekday_factor = _weekday_factor(days)
     weight = F.pow(0.5, F.datediff(F.lit(month), "usage_date") / half_life_days)
     level = F.try_divide(F.sum(weight * F.col("spend")), F.sum(weight * weekday_factor))
@@ -32,7 +35,8 @@ def forecast_month(lines: DataFrame, month: date, history_days: int = 56, half_l
     actuals = daily_app_spend(lines.where(F.col("usage_date").between(first_day, F.last_day(first_day))))
     return (
         days.groupBy("app")
-        .agg(F.greatest(level, F.lit(0.0)).alias("level"))
+        .agg(F.greatest(level, F.lit(0.0)).alias("level"), F.max("last_billed").alias("last_billed"))
+        .where(F.col("last_billed") >= F.add_months(first_day, -1))
         .withColumn("day", F.explode(day_numbers))
         .withColumn("usage_date", F.date_add(first_day, "day"))
         .join(actuals, ["app", "usage_date"], "left")
@@ -45,32 +49,24 @@ def forecast_month(lines: DataFrame, month: date, history_days: int = 56, half_l
     )
 
 
-def _recent_days(lines: DataFrame, month: date, history_days: int) -> DataFrame:
-    """Each app's `spend` on every day since its first recent line: 0 without lines, outliers pulled in."""
-    last_day = month - timedelta(days=1)
-    first_day = min(month - timedelta(days=history_days), last_day.replace(day=1))
-    age = F.datediff(F.lit(month), "usage_date")
-    apps = (
-        daily_app_spend(lines.where(F.col("usage_date").between(first_day, last_day)))
-        .groupBy("app")
-        # One entry per day of the history at most.
-        .agg(F.map_from_entries(F.collect_list(F.struct(age, F.col("amount").cast("double")))).alias("by_age"))
-        .where(F.array_min(F.map_keys("by_age")) <= last_day.day)
+def _earlier_days(lines: DataFrame, month: date) -> DataFrame:
+    """Each app's `spend` on every day from its first line to the month: 0 without lines, outliers pulled in."""
+    next_billed = F.lead("usage_date").over(Window.partitionBy("app").orderBy("usage_date"))
+    billed = daily_app_spend(lines.where(F.col("usage_date") < month))
+    # Each billed day also stands for the days without lines that follow it.
+    days = (
+        billed.withColumn("n_days", F.datediff(F.coalesce(next_billed, F.lit(month)), "usage_date"))
+        .selectExpr("app", "usage_date AS last_billed", "amount", "explode(sequence(0, n_days - 1)) AS later")
+        .selectExpr("app", "last_billed", "last_billed + later AS usage_date", "if(later = 0, double(amount), 0) AS amount")
+        .withColumn("stretch", F.floor((F.datediff(F.lit(month), "usage_date") - 1) / _STRETCH_DAYS))
     )
-    ages = F.sequence(F.lit(1), F.array_max(F.map_keys("by_age")))
-    series = F.transform(ages, lambda days_ago: F.zeroifnull(F.try_element_at("by_age", days_ago)))
-    n_outliers = F.floor(F.size("series") * _OUTLIER_SHARE).cast("int")
-    return (
-        apps.withColumn("series", series)
-        .withColumn("lowest", F.sort_array("series")[n_outliers])
-        .withColumn("highest", F.sort_array("series", asc=False)[n_outliers])
-        .select("app", "lowest", "highest", F.posexplode("series").alias("days_before_last", "amount"))
-        .select(
-            "app",
-            F.date_sub(F.lit(last_day), "days_before_last").alias("usage_date"),
-            F.least(F.greatest("amount", "lowest"), "highest").alias("spend"),
-        )
+    stretches = days.groupBy("app", "stretch").agg(
+        F.sort_array(F.collect_list(F.struct("amount", "usage_date", "last_billed"))).alias("days")
     )
+    n_outliers = F.floor(F.size("days") * _OUTLIER_SHARE).cast("int")
+    lowest, highest = (F.element_at("days", place).amount for place in (n_outliers + 1, -n_outliers - 1))
+    bounded = stretches.select("app", lowest.alias("lowest"), highest.alias("highest"), F.inline("days"))
+    return bounded.select("app", "usage_date", "last_billed", F.least(F.greatest("amount", "lowest"), "highest").alias("spend"))
 
 
 def _weekday_factor(days: DataFrame) -> Column:

@@ -74,10 +74,13 @@ def _with_product(state: DataFrame, movers: DataFrame, n_groups: int) -> DataFra
         .groupBy("member")
         .agg(F.expr("sum(load * direction) AS pull"))
     )
+    # There is a pull for every member, which is too many to broadcast whatever Spark estimates. Cells that
+    # lie together by member stay where they are; otherwise a member of very many groups must be split.
+    pulls = pulls.hint("merge")
+    pulled = movers.join(pulls, "member") if can_broadcast(n_groups) else lookup(movers, pulls, ["member"])
     terms = [
         state.selectExpr("*", "own_weight * direction AS product"),
-        # There is a pull for every member, which is too many to broadcast whatever Spark estimates.
-        movers.join(pulls.hint("merge"), "member").selectExpr("`group`", "-load * pull AS product"),
+        pulled.selectExpr("`group`", "-load * pull AS product"),
     ]
     unchanged = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "group"]
     return stack(terms).groupBy("group").agg(*unchanged, F.expr("sum(product) AS product"))

@@ -68,7 +68,7 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _step(links: DataFrame, senders: DataFrame, damping: float, even_share: float) -> DataFrame:
     return (
-        links.join(senders, "source")
+        lookup(links, senders, ["source"])
         .groupBy("target")
         .agg(
             F.expr(f"{damping}D * sum(share * score) + {even_share}D AS score"),

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import lookup, stack
-from pennant.sources.workspace import staged, staged_and_measured
+from pennant.operators.joins import broadcast_if_small, lookup, stack
+from pennant.sources.workspace import cached, staged, staged_and_measured
+
+_PLACE = ["source", "node"]
 
 
 def reachable(sources: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Each `source` with every other `node` it reaches, and the fewest `hops` needed.
 
-    A step leads from each of its inputs to each of its outputs. The search spreads outwards from
-    the places it has just improved, and ends when there are none, however deep that is and whatever
-    cycles there are.
+    A step leads from each of its inputs to each of its outputs. The search spreads outwards one hop at a
+    time, and ends when it finds nothing new, however deep that is and whatever cycles there are. Each
+    hop writes only what it found, and those tables together are the result.
 
     Args:
         sources: One column of node ids.
@@ -20,31 +22,29 @@ def reachable(sources: DataFrame, inputs: DataFrame, outputs: DataFrame) -> Data
         outputs: Distinct rows of two columns, a step and a node that it gives.
     """
     links = staged(_links(inputs.toDF("step", "node"), outputs.toDF("step", "node")))
-    starts = sources.toDF("source").distinct().selectExpr("source", "source AS node", "0 AS hops", "true AS is_new")
-    reached, n_new = starts.withColumn("step", F.lit(None).cast(links.schema["step"].dataType)), None
-    while n_new != 0:
-        offers = lookup(reached.where("is_new"), links, ["node", "step"]).selectExpr(
-            "source", "to_node AS node", "to_step AS step", "hops + cost AS offer"
-        )
-        best = (
-            stack([reached, offers])
-            .groupBy("source", "node", "step")
-            .agg(F.expr("min(coalesce(hops, offer)) AS hops"), F.expr("min(hops) AS hops_before"))
-            .withColumn("is_new", F.expr("hops IS DISTINCT FROM hops_before"))
-        )
-        reached, (n_new,) = staged_and_measured(best.drop("hops_before"), "count_if(is_new)")
-    return reached.where("step IS NULL AND hops > 0").select("source", "node", "hops")
+    frontiers = [staged(sources.toDF("source").distinct().selectExpr("source", "source AS node"))]
+    while True:
+        entered = frontiers[-1].join(links, "node").select("source", "to_node", "to_step").distinct()
+        through_steps = lookup(entered.selectExpr("source", "to_step AS step"), links.where("step IS NOT NULL"), ["step"])
+        arrivals = stack([entered.where("to_step IS NULL"), through_steps]).selectExpr("source", "to_node AS node")
+        with cached(arrivals.distinct()) as offers:
+            # Few offers are looked up in what is known without shuffling that.
+            repeats = stack(frontiers).join(broadcast_if_small(offers, offers.count()), _PLACE, "left_semi")
+            frontier, (n_new,) = staged_and_measured(offers.join(repeats, _PLACE, "left_anti"), "count(*)")
+        frontiers.append(frontier)
+        if not n_new:
+            return stack(found.withColumn("hops", F.lit(hops)) for hops, found in enumerate(frontiers) if hops)
 
 
 def _links(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Links from a `node` or a `step` to a `to_node` or a `to_step`, each with its `cost` in hops.
+    """Links from a `node` or a `step` to a `to_node` or a `to_step`.
 
     Inputs link straight to a step's only output, so the runs of a daily job collapse into one
     link. A step with several outputs stays a place of its own, and never turns into all pairs.
     """
     shapes = outputs.groupBy("step").agg(F.expr("if(count(*) = 1, min(node), NULL) AS only_output"))
     entering = lookup(inputs, shapes, ["step"]).selectExpr(
-        "node", "only_output AS to_node", "if(only_output IS NULL, step, NULL) AS to_step", "1 AS cost"
+        "node", "only_output AS to_node", "if(only_output IS NULL, step, NULL) AS to_step"
     )
     leaving = lookup(outputs, shapes.where("only_output IS NULL"), ["step"])
-    return stack([entering.distinct(), leaving.selectExpr("step", "node AS to_node", "0 AS cost")])
+    return stack([entering.distinct(), leaving.selectExpr("step", "node AS to_node")])

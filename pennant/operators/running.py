@@ -27,6 +27,12 @@ _IS_CARRY = "_is_carry"
 Values = Mapping[str, ColumnOrName]
 
 
+class LargeGroups(NamedTuple):
+    """The keys of the groups that must be cut into slices, if there are any."""
+
+    keys: DataFrame | None
+
+
 class _Measures(NamedTuple):
     sums: Values
     maxima: Values
@@ -54,7 +60,7 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     *,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | LargeGroups | None = None,
     sums: Values | None = None,
     maxima: Values | None = None,
     totals: Values | None = None,
@@ -65,7 +71,8 @@ def with_preceding(
         keys: The columns that name a group; null is a value. Without keys, all rows are one group.
         order: The order within a group. It should leave few ties, since no cut parts tied rows.
         sized_by: Rows that are cheaper to count than `rows` and whose groups have about the same
-            shares, such as those from which `rows` were aggregated. The result never depends on them.
+            shares, such as those from which `rows` were aggregated. Or groups that were sized before,
+            by some of the keys. The result never depends on either.
         sums: New columns, each with the value to sum over the preceding rows; 0 for the first row.
         maxima: The same for the greatest preceding value; null for the first row.
         totals: The same for the sum over the whole group.
@@ -76,21 +83,23 @@ def with_preceding(
         return _in_slices(measured, keys, order, measures)
 
     in_whole_groups = measures.accumulated(Window.partitionBy(*keys).orderBy(*order))
-    large = _large_groups(rows if sized_by is None else sized_by, keys)
-    if large is None:
+    if not isinstance(sized_by, LargeGroups):
+        sized_by = large_groups(rows if sized_by is None else sized_by, keys)
+    if (large := sized_by.keys) is None:
         return measured.withColumns(in_whole_groups)
-    of_small, of_large = (lookup(measured, F.broadcast(large), keys, how) for how in ("left_anti", "left_semi"))
+    of_small, of_large = (lookup(measured, F.broadcast(large), large.columns, how) for how in ("anti", "semi"))
     return stack([of_small.withColumns(in_whole_groups), _in_slices(of_large, keys, order, measures)])
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups with more than one task's share of the rows, if any. They are fewer than the tasks."""
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
+    """The groups with more than one task's share of the rows. They are fewer than the tasks."""
     n_tasks = shuffle_tasks(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE))
     largest = sizes.where(f"{_SIZE} > {SMALL_GROUP_ROWS}").orderBy(F.desc(_SIZE)).limit(n_tasks).toArrow()
     if largest.num_rows:
         largest = largest.filter(pc.field(_SIZE) > rows.count() // n_tasks)
-    return rows.sparkSession.createDataFrame(largest, sizes.schema).drop(_SIZE) if largest.num_rows else None
+    spark = rows.sparkSession
+    return LargeGroups(spark.createDataFrame(largest, sizes.schema).drop(_SIZE) if largest.num_rows else None)
 
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: _Measures) -> DataFrame:

@@ -4,6 +4,7 @@ Each gives one row: how many things it `checked`, the `violations` among them, a
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,48 +13,69 @@ from pennant.operators.joins import stack
 from pennant.quality.gate import all_present
 
 
+class _Counts(NamedTuple):
+    """Aggregates for how many things a check looks at, and how many of them are wrong."""
+
+    checked: Column
+    violations: Column
+
+    def verdict(self) -> list[Column]:
+        return [self.checked.alias("checked"), self.violations.alias("violations"), (self.violations == 0).alias("passed")]
+
+
 def check_grain(table: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table must have as many rows as the source has distinct keys, nulls being values."""
-    expected = source.select(*keys).distinct().select(F.lit(True).alias("is_expected"))
-    both = stack([expected, table.select(F.lit(False).alias("is_expected"))])
-    n_expected, n_found = F.count_if("is_expected"), F.count_if(~F.col("is_expected"))
-    return _verdict(both, checked=n_expected, violations=F.abs(n_expected - n_found))
+    return _per_key(keys, table.select(*keys, _one("in_table")), source.select(*keys, _one("in_left"))).agg(*_grain().verdict())
 
 
 def check_unmatched_kept(
     table: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], joined_column: str
 ) -> DataFrame:
     """Keys of `left` that match nothing in `right` must be in the table, with a null joined column."""
-    sightings = [
-        left.select(*keys, F.lit(True).alias("in_left")),
-        right.where(all_present(keys)).select(*keys, F.lit(True).alias("in_right")),
-        table.select(*keys, F.isnull(joined_column).alias("is_kept")),
-    ]
-    unmatched = (
-        stack(sightings)
-        .groupBy(*keys)
-        .agg(*[F.bool_and(name).alias(name) for name in ("in_left", "in_right", "is_kept")])
-        .where(F.col("in_left") & F.isnull("in_right"))
-    )
-    return _verdict(unmatched, checked=F.count("*"), violations=F.count("*") - F.count_if("is_kept"))
+    stored = table.select(*keys, _one("in_table"), _one("joined", F.isnotnull(joined_column)))
+    return _per_key(keys, stored, *_inputs(left, right, keys)).agg(*_unmatched_kept().verdict())
 
 
 def check_bounds(table: DataFrame, column: str, lowest: float, highest: float) -> DataFrame:
     """Every known value of the column must lie within the bounds."""
-    return _verdict(table, checked=F.count(column), violations=F.count_if(~F.col(column).between(lowest, highest)))
+    return table.select(*_against_bounds(column, lowest, highest)).agg(*_bounds().verdict())
 
 
 def check_team_efficiency(table: DataFrame, batting: DataFrame, salaries: DataFrame) -> DataFrame:
-    """All three checks of a team efficiency table, by `check_name`."""
+    """All three checks of a team efficiency table, by `check_name`, from one pass over each input."""
     keys = ["teamid", "yearid"]
-    checks = {
-        "grain": check_grain(table, batting, keys),
-        "unmatched_kept": check_unmatched_kept(table, batting, salaries, keys, "total_payroll"),
-        "ba_bounds": check_bounds(table, "ba", 0, 1),
-    }
-    return stack(result.select(F.lit(name).alias("check_name"), "*") for name, result in checks.items())
+    stored = table.select(*keys, _one("in_table"), _one("joined", F.isnotnull("total_payroll")), *_against_bounds("ba", 0, 1))
+    checks = {"grain": _grain(), "unmatched_kept": _unmatched_kept(), "ba_bounds": _bounds()}
+    rows = [F.struct(F.lit(name).alias("check_name"), *counts.verdict()) for name, counts in checks.items()]
+    return _per_key(keys, stored, *_inputs(batting, salaries, keys)).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def _grain() -> _Counts:
+    return _Counts(F.count("in_left"), F.abs(F.count("in_left") - F.zeroifnull(F.sum("in_table"))))
+
+
+def _unmatched_kept() -> _Counts:
+    is_unmatched = F.isnotnull("in_left") & F.isnull("in_right")
+    return _Counts(F.count_if(is_unmatched), F.count_if(is_unmatched & (F.isnull("in_table") | F.isnotnull("joined"))))
+
+
+def _bounds() -> _Counts:
+    return _Counts(F.zeroifnull(F.sum("known")), F.zeroifnull(F.sum("outside")))
+
+
+def _against_bounds(column: str, lowest: float, highest: float) -> list[Column]:
+    return [_one("known", F.isnotnull(column)), _one("outside", ~F.col(column).between(lowest, highest))]
+
+
+def _inputs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    return [left.select(*keys, _one("in_left")), right.where(all_present(keys)).select(*keys, _one("in_right"))]
+
+
+def _one(name: str, condition: Column | bool = True) -> Column:
+    return F.when(F.lit(condition), 1).alias(name)
 
 
-def _verdict(rows: DataFrame, checked: Column, violations: Column) -> DataFrame:
-    counted = rows.agg(checked.alias("checked"), violations.alias("violations"))
-    return counted.withColumn("passed", F.col("violations") == 0)
+def _per_key(keys: Sequence[str], *sightings: DataFrame) -> DataFrame:
+    """How often each key was seen in each way; null for never."""
+    stacked = stack(sightings)
+    return stacked.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in stacked.columns if name not in keys])

@@ -57,6 +57,10 @@ def test_failures_group_by_cause_whatever_their_ids_names_and_frames(spark):
     texts = {
         "Task <*> ran out of memory": [f"Task {n} ran out of memory\n\tat made.up(line {n})" for n in range(3)],
         "Table <*> is locked": [f"Table {name} is locked" for name in tables],
+        "Missing <*>": [f"Missing {name}" for name in tables],
+        "Table <*> is locked by <*>": [f"Table {name} is locked by {name[::-1]}" for name in tables],
+        "Join of <*> with <*> spilled twice": [f"Join of {a} with {b} spilled twice" for a in tables for b in tables],
+        **{word: [word] for word in ("Killed", "Cancelled", "Stuck", "Preempted", "Lost")},
         "Cannot read <*>": ["Cannot read raw/day=1", "Cannot read 'a b'"],
         "Cannot write <*>": ["Cannot write raw/day=1"],
         "<no message>": [None, "  "],

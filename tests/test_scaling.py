@@ -8,15 +8,20 @@ from types import SimpleNamespace
 import pytest
 
 from pennant.catalog import expected_sql, named_queries
-from pennant.operators import running
+from pennant.operators import effects, joins, pagerank, reachability, running
 from pennant.operators.joins import lookup
 from pennant.session import preferring, side_by_side
 from pennant.sources.partitioned import touched_by
 from pennant.sources.tables import store
 from pennant.sources.workspace import shared_folder, staged
-from tests.helpers import assert_matches_sql, plan_of
+from tests.helpers import assert_matches_sql, plan_of, rows_of, table
 
 QUERIES = named_queries()
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+}
 
 
 def test_team_efficiency_reads_only_its_columns_and_shuffles_only_partial_sums(spark, sample_dir):
@@ -60,17 +65,39 @@ def test_results_are_the_same_when_groups_are_sliced(spark, odd_dir, monkeypatch
 
 def test_a_lookup_of_an_aggregate_lets_spark_split_the_hot_key(spark):
     rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 10 > 0, NULL, id) AS key", "xxhash64(id) AS load")
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-    }
-    with preferring(spark, small_cluster):
+    with preferring(spark, SMALL_CLUSTER):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_every_step_of_a_graph_iteration_splits_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    edges = spark.range(60_000, numPartitions=6).selectExpr("if(id % 10 > 0, 0, id)", "id", "rand(1)")
+    links = edges.selectExpr("*", "true").toDF("source", "target", "share", "is_dead_end")
+    scores = spark.range(60_000).selectExpr("id AS node", "1D AS score")
+    for _ in range(3):
+        scores = pagerank._step(links, scores.selectExpr("node AS source", "score"), 0.85, 0.1)
+    state = spark.range(60_000).selectExpr("id AS `group`", "1D AS direction", "1D AS own_weight")
+    products = effects._with_product(state, edges.toDF("member", "group", "load"), 60_000)
+
+    with preferring(spark, SMALL_CLUSTER):
+        for result, n_hub_joins in ((scores, 3), (products, 1)):
+            result.toArrow()
+            assert plan_of(result).split("Initial Plan")[0].count("skew=true") == n_hub_joins
+
+
+def test_a_search_stores_each_place_once_and_nothing_else(spark):
+    inputs, outputs = (table(spark, "step int, node int", [(step, (step + shift) % 4) for step in range(4)]) for shift in (0, 1))
+    found = reachability.reachable(table(spark, "node int", [(0,)]), inputs, outputs)
+    assert rows_of(spark.read.parquet(*found.inputFiles())) == [(0, 1), (0, 2), (0, 3)]
+
+
+@pytest.mark.parametrize(("name", "n_scans"), [("efficiency_checks", 3), ("monthly_run_rate", 0)])
+def test_no_input_is_scanned_again(spark, sample_dir, name, n_scans):
+    assert plan_of(QUERIES[name](spark, sample_dir)).count("FileScan") == n_scans
+
+
 def test_only_touched_partitions_are_scanned(spark, tmp_path):
     stored = store(spark.range(4).selectExpr("id", "nullif(id, 0) AS year"), str(tmp_path), ["year"])
     touched = stored.where(touched_by(stored.where("id < 2"), "year"))
