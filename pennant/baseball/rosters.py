@@ -1,8 +1,10 @@
-"""Distinct player counts at any grain, from one small stored sketch per team and year."""
+"""Team rosters, and distinct player counts at any grain from one small stored sketch per team and year."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.functions.batting import summed
+from pennant.operators.joins import lookup, stack
 from pennant.baseball.teams import TEAM_YEAR
 from pennant.functions.sketches import distinct_sketch_sql, sketch_key_sql
 from pennant.quality.gate import drop_null_keys
@@ -26,3 +28,17 @@ def distinct_players(sketches: DataFrame) -> DataFrame:
         .agg(grain.alias("grain"), n_rows, F.hll_sketch_estimate(merged).alias("players"))
         .select("grain", "teamid", "decade", "n_rows", "players")
     )
+
+
+def rosters(batting: DataFrame, salaries: DataFrame, people: DataFrame, college: DataFrame) -> DataFrame:
+    """One row per team, year and player who batted: last name, last school, batting and pay.
+
+    Every table is reduced to its key before any two meet, so no row multiplies another table's sums.
+    """
+    season, counts = ["teamid", "yearid", "playerid"], ["ab", "h", "hr"]
+    facts = stack([batting.select(*season, *counts, F.lit(True).alias("batted")), salaries.select(*season, "salary")])
+    seasons = facts.groupBy(*season).agg(*summed(*counts), F.sum("salary").alias("pay"), F.max("batted").alias("batted"))
+    latest_first = "struct(yearid IS NULL, -bigint(yearid), schoolid) AS school"
+    registers = stack([people.select("playerid", "namelast"), college.selectExpr("playerid", latest_first)])
+    players = registers.groupBy("playerid").agg(F.expr("min(namelast) AS namelast"), F.expr("min(school).schoolid AS schoolid"))
+    return lookup(seasons.where("batted"), players, ["playerid"], "left").select(*season, "namelast", "schoolid", *counts, "pay")

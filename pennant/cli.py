@@ -6,25 +6,30 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pennant.catalog import named_queries
+from pennant.costs.budgets import STANDARD_BUDGET, Budget
+from pennant.costs.categories import DEFAULT_RULES_FILE
 from pennant.costs.report import report_text
 from pennant.governance import policy
 from pennant.governance.runs import DAILY_JOB
-from pennant.plans import billing, efficiency, incremental, ingest
+from pennant.plans import billing, efficiency, gated, incremental, ingest, layers
 from pennant.session import build_session
-from pennant.sources.datasets import BATTING, SALARIES
-from pennant.sources.tables import PARQUET, TRANSACTIONAL, overwrite, read_stored
+from pennant.sources.datasets import BASEBALL, BATTING, BILLING, SALARIES
+from pennant.sources.tables import MAX_BATCH_BYTES, PARQUET, TRANSACTIONAL, overwrite, read_stored, settings_for
 from pennant.streaming.access import AccessSessions
 from pennant.streaming.baseball import NewestCorrections, TeamEfficiency
 from pennant.streaming.billing import BudgetAlerts, DailySpend
 from pennant.streaming.clusters import PolicyViolations, UnusedClusters
+from pennant.streaming.job import AppendingJob
 from pennant.streaming.landing import LandingIngest
 from pennant.streaming.runner import run_available, run_every
+from pennant.streaming.runs import FailureAlerts
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -33,12 +38,21 @@ STREAM_JOBS = {
     "team-efficiency": TeamEfficiency,
     "daily-spend": DailySpend,
     "policy-violations": PolicyViolations,
+    "failure-alerts": FailureAlerts,
     "budget-alerts": BudgetAlerts,
     "unused-clusters": UnusedClusters,
     "access-sessions": AccessSessions,
 }
 
-_PARAMETER_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# How `--set` reads a value for a parameter of each type.
+_PARAMETER_READERS = {
+    **{kind: kind for kind in (int, str, Decimal, Path)},
+    Path | None: Path,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple[int, ...]: lambda text: tuple(map(int, text.split(","))),
+    tuple[Decimal, ...]: lambda text: tuple(map(Decimal, text.split(","))),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -50,7 +64,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pennant").setLevel(logging.INFO)
-    args.run(spark or build_session(f"pennant {args.command}"), args)
+    args.run(spark or build_session(f"pennant {args.command}", settings_for(vars(args).get("format"))), args)
 
 
 def _parser() -> ArgumentParser:
@@ -80,8 +94,11 @@ def _add_baseball_commands(command: Callable[..., ArgumentParser]) -> None:
     options.add_argument("--retries", type=int, default=DAILY_JOB.max_retries, help="default: %(default)s")
     options.add_argument("--retry-wait", type=float, default=DAILY_JOB.retry_wait.total_seconds(), metavar="SECONDS")
 
+    command("ingest-checked", _ingest_checked, "landing_root", "curated_root")
+    command("archive-lines", _archive_lines, "landing_root", "data_dir")
+
     options = command("efficiency", _efficiency, "data_folder", "output_path")
-    options.add_argument("--format", default=TRANSACTIONAL, help="table format (default: %(default)s)")
+    options.add_argument("--format", help=f"table format (default: {TRANSACTIONAL} if the session has it)")
     options.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
 
     options = command("efficiency-sql", _efficiency_sql)
@@ -90,8 +107,9 @@ def _add_baseball_commands(command: Callable[..., ArgumentParser]) -> None:
     options.add_argument("--curated-root", help="take both tables from this root instead of the catalog")
     options.add_argument("--schema", default="analytics", help="default: %(default)s")
 
-    options = command("publish", _publish, "landing_root", "curated_root", "analytics_root")
-    options.add_argument("--format", default=PARQUET, help="table format (default: %(default)s)")
+    for name, run in (("publish", _publish), ("publish-catalog", _publish_catalog)):
+        options = command(name, run, "landing_root", "curated_root", "analytics_root")
+        options.add_argument("--format", default=PARQUET, help="table format (default: %(default)s)")
 
     command("merge-corrections", _merge_corrections, "changes", "batting", "rejected")
     command("refresh-efficiency", _refresh_efficiency, "batting", "changes", "salaries", "efficiency")
@@ -103,17 +121,20 @@ def _add_report_commands(command: Callable[..., ArgumentParser]) -> None:
     report = command("cost-report", _cost_report, "billing_folder", "report_path")
     report.add_argument("--strict", action="store_true", help="stop at a blank or malformed amount")
 
+    review = command("cost-review", _cost_review, "billing_folder", "review_root")
+    review.add_argument("--rules", default=DEFAULT_RULES_FILE, help="a JSON file of categories and saving rates")
+
     audit = command("audit-policy", _audit_policy, "launches", "policy_file")
     audit.add_argument("--column", type=_assignment, action="append", default=[], metavar="SETTING=COLUMN")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("data_dir", help="the folder that holds the source tables, each as <name>.parquet")
+    query.add_argument("data_dir", help="a curated root, or a folder with each source table as <name>.parquet")
     query.add_argument("--set", type=_assignment, action="append", default=[], metavar="PARAMETER=VALUE")
 
     for options in (audit, query):
         options.add_argument("--output", help="replace the Parquet table at this path instead of showing rows")
-    for options in (report, audit, query):
+    for options in (report, review, audit, query):
         options.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to show (default: %(default)s)")
 
 
@@ -124,8 +145,12 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("job_folder", help="where the job keeps its tables and its progress")
     stream.add_argument("inboxes", nargs="+", help="for each table that the job follows, a folder of Parquet files")
+    stream.add_argument("--finish", action="store_true", help="then end the job for good, releasing what it held back")
+    stream.add_argument("--budget", type=Decimal, default=STANDARD_BUDGET.limit, help="budget-alerts: the monthly limit")
+    stream.add_argument("--whole-exports", action="store_true", help="budget-alerts: exports land whole, so judge at once")
 
     for options in (landing, stream):
+        options.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="default: 64 GiB")
         options.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; default: once")
 
 
@@ -148,10 +173,20 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ).show()
 
 
+def _ingest_checked(spark: SparkSession, args: Namespace) -> None:
+    """Load delivered CSV files, holding back drifted files, resent files and malformed lines."""
+    gated.load_checked(spark, args.landing_root, args.curated_root).groupBy("dataset", "verdict").count().show()
+
+
+def _archive_lines(spark: SparkSession, args: Namespace) -> None:
+    """Store the lines of delivered CSV files as the table that the delivery checks read."""
+    gated.archive_lines(spark, args.landing_root, args.data_dir, [*BASEBALL, BILLING])
+
+
 def _efficiency(spark: SparkSession, args: Namespace) -> None:
     """Build the team efficiency table straight from Batting.csv and Salaries.csv."""
     efficiency.publish_from_files(
-        spark, args.data_folder, args.output_path, table_format=args.format, multiline=args.multiline
+        spark, args.data_folder, args.output_path, table_format=args.format or TRANSACTIONAL, multiline=args.multiline
     )
 
 
@@ -171,6 +206,12 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     efficiency.preview(efficiency.publish_through_layers(spark, *roots, table_format=args.format))
 
 
+def _publish_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Load delivered files, name the raw and the curated tables in the catalog, and build analytics.rosters."""
+    roots = (args.landing_root, args.curated_root, args.analytics_root)
+    layers.publish_layers(spark, *roots, table_format=args.format).show()
+
+
 def _merge_corrections(spark: SparkSession, args: Namespace) -> None:
     """Merge a table of changes into the stored batting table, rewriting only the years they touch."""
     incremental.merge_corrections(read_stored(spark, args.changes), args.batting, args.rejected)
@@ -193,6 +234,11 @@ def _cost_report(spark: SparkSession, args: Namespace) -> None:
     report_text(report).show(args.show, truncate=False)
 
 
+def _cost_review(spark: SparkSession, args: Namespace) -> None:
+    """Review billing exports by your own categories: spend, share, monthly rate and yearly saving."""
+    billing.write_cost_review(spark, args.billing_folder, args.rules, args.review_root).show(args.show, truncate=False)
+
+
 def _audit_policy(spark: SparkSession, args: Namespace) -> None:
     """List the cluster launches that break a policy given as a JSON document."""
     document = json.loads(Path(args.policy_file).read_text(encoding="utf-8"))
@@ -206,7 +252,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     settable = {
         name: _PARAMETER_READERS[parameter.annotation]
         for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.annotation in _PARAMETER_READERS
+        if parameter.default is not parameter.empty
     }
     if unknown := [name for name, _ in args.set if name not in settable]:
         raise SystemExit(f"{args.name} has no parameter {unknown[0]}. It takes: {', '.join(settable) or 'none'}.")
@@ -215,15 +261,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_landing(spark: SparkSession, args: Namespace) -> None:
     """Append the CSV files that have landed since the last run to the curated tables."""
-    _follow(LandingIngest(spark, args.curated_root).watching(args.landing_root), args)
+    job = LandingIngest(spark, args.curated_root, max_batch_bytes=args.max_batch_bytes)
+    _follow(job.watching(args.landing_root), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job's table up to date with the files that have arrived since its last run."""
-    job = STREAM_JOBS[args.job](spark, args.job_folder)
+    options = {"budget": Budget(args.budget), "whole_exports": args.whole_exports} if args.job == "budget-alerts" else {}
+    job = STREAM_JOBS[args.job](spark, args.job_folder, max_batch_bytes=args.max_batch_bytes, **options)
+    if args.finish and (args.every or not isinstance(job, AppendingJob)):
+        raise SystemExit("--finish is for a single run of a job that holds results back.")
     if len(args.inboxes) != len(job.INPUTS):
         raise SystemExit(f"{args.job} needs one folder for each of: {', '.join(job.INPUTS)}.")
     _follow(job.watching(*args.inboxes), args)
+    if args.finish:
+        job.finish()
 
 
 def _follow(writers: Sequence[DataStreamWriter], args: Namespace) -> None:

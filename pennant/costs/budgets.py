@@ -1,14 +1,17 @@
 """Monthly budget alerts per app, on actual spend, on projected spend, and after late deliveries."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.costs.lines import daily_app_spend, of_known_apps, usage_month
+from pennant.costs.lines import daily_app_spend, of_known_apps, spend_by, usage_month
 from pennant.functions.dates import date_of, month_of
+from pennant.functions.fields import AMOUNT
 from pennant.functions.money import MONEY, cents, spend
+from pennant.operators.joins import stack
 
 
 @dataclass(frozen=True)
@@ -78,3 +81,47 @@ def restatements(lines: DataFrame, budget: Budget = STANDARD_BUDGET, closing_day
         )
         .where(F.col("late_lines") > 0)
     )
+
+
+def backtest(
+    lines: DataFrame,
+    limits: Sequence[Decimal],
+    actual_percent: Decimal = Decimal(80),
+    forecast_percent: Decimal = Decimal(100),
+) -> DataFrame:
+    """Replay the lines as they were delivered, and count for each `budget` and `alert` how the app-months turned out.
+
+    An overrun is `caught` if the alert fired within its month, and else `missed`. Other app-months are
+    `false_alarms` or `quiet`. Between deliveries known spend stays and its forecast falls, so only days
+    with a delivery need to be looked at.
+    """
+    if not limits or min(*limits, actual_percent, forecast_percent) < 0:
+        raise ValueError("There must be a limit, and limits and percents must not be negative.")
+    n_days, day, known = F.dayofmonth(F.last_day("usage_month")), F.col("day"), F.col("known")
+    # Lines from before the month are known on its first day, and all later than its end on day 32.
+    known_on = F.least(F.greatest(F.datediff(date_of("exported_at"), usage_month()) + 1, F.lit(1)), F.lit(32))
+    so_far = F.sum("amount").over(Window.partitionBy("app", "usage_month").orderBy("day")).cast(MONEY)
+    days = spend_by(of_known_apps(lines), "app", usage_month(), known_on.alias("day")).withColumn("known", so_far)
+
+    def trial(limit: Decimal, alert: str, fires: Column) -> Column:
+        days_left = F.max(F.when(fires & (day <= n_days), n_days - day)).alias("days_left")
+        return F.struct(*named(limit, alert), (spend() > limit).alias("overran"), days_left)
+
+    def named(limit: Decimal, alert: str) -> list[Column]:
+        return [F.lit(limit).cast(AMOUNT).alias("budget"), F.lit(alert).alias("alert")]
+
+    alerts = {(limit, "actual"): known > limit * actual_percent / 100 for limit in limits}
+    alerts |= {(limit, "forecast"): (known * n_days).cast(MONEY) > day * (limit * forecast_percent / 100) for limit in limits}
+    trials = days.groupBy("app", "usage_month").agg(F.array(*[trial(*key, fires) for key, fires in alerts.items()]).alias("all"))
+    every_alert = lines.sparkSession.range(1).select(F.inline(F.array(*[F.struct(*named(*key)) for key in alerts])))
+    return (
+        stack([trials.select(F.inline("all")), every_alert])
+        .groupBy("budget", "alert")
+        .agg(
+            F.expr("count_if(overran AND days_left IS NOT NULL) AS caught"),
+            F.expr("count_if(overran AND days_left IS NULL) AS missed"),
+            F.expr("count_if(NOT overran AND days_left IS NOT NULL) AS false_alarms"),
+            F.expr("count_if(NOT overran AND days_left IS NULL) AS quiet"),
+            F.expr("avg(days_left) FILTER (WHERE overran) AS mean_days_left"),
+        )
+    )

@@ -1,6 +1,9 @@
 """Kinds of charge, told apart by service and by the start of the usage type."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Sequence
+from importlib import resources
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -28,17 +31,36 @@ ON_DEMAND = Charge(("Compute",), "OnDemand:")
 SPOT = Charge(("Compute",), "Spot:")
 STORED_OBJECTS = Charge(("ObjectStore",), "Stored:")
 
-CATEGORIES = {
-    "on_demand_compute": ON_DEMAND,
-    "spot_compute": SPOT,
-    "block_storage": Charge(("BlockStore",)),
-    "object_storage": Charge(("ObjectStore",)),
-    "monitoring": Charge(("Monitoring",)),
-    "functions_and_keys": Charge(("Functions", "Keys")),
-}
+# The rules that reports use unless they are given others, and an example of the format.
+DEFAULT_RULES_FILE = resources.files(__package__) / "cost_rules.json"
+OTHER = "other"
 
 
-def category_of(categories: Mapping[str, Charge] = CATEGORIES) -> Column:
-    """`category`: the first one that a line fits, or 'other'."""
-    fits = [F.when(charge.matches(), name) for name, charge in categories.items()]
-    return F.coalesce(*fits, F.lit("other")).alias("category")
+class CostRule(NamedTuple):
+    """The category of a kind of charge, and the share of it that could be saved."""
+
+    category: str
+    charge: Charge
+    saving_rate: float = 0.0
+
+
+def read_rules(path: str | Path = DEFAULT_RULES_FILE) -> list[CostRule]:
+    """The rules of a JSON file: a list of `category` and `services`, each perhaps with a `usage_prefix` and a `saving_rate`."""
+
+    def rule(category: str, services: list[str], usage_prefix: str = "", saving_rate: float = 0.0) -> CostRule:
+        if isinstance(services, str) or not services or not 0 <= saving_rate <= 1:
+            raise ValueError(f"The rule for {category} needs a list of services and a saving rate from 0 to 1.")
+        return CostRule(category, Charge(tuple(services), usage_prefix), float(saving_rate))
+
+    file = Path(path) if isinstance(path, str) else path
+    return [rule(**entry) for entry in json.loads(file.read_text(encoding="utf-8"))]
+
+
+def first_rule(rules: Sequence[CostRule]) -> Column:
+    """The `category` and `saving_rate` of the first rule that a line fits; 'other' and 0 if there is none."""
+
+    def outcome(category: str, saving_rate: float) -> Column:
+        return F.struct(F.lit(category).alias("category"), F.lit(saving_rate).alias("saving_rate"))
+
+    fits = [F.when(rule.charge.matches(), outcome(rule.category, rule.saving_rate)) for rule in rules]
+    return F.coalesce(*fits, outcome(OTHER, 0.0))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pennant.functions import ColumnOrName
 from pennant.functions.dates import month_of
 from pennant.functions.money import spend
-from pennant.functions.text import has_text
+from pennant.functions.text import has_text, or_empty
 
 # The cost tags, each with the column that holds it.
 TAGS = {"App": "app", "Env": "env", "Owner": "owner", "CostCenter": "costcenter"}
@@ -20,6 +20,18 @@ def usage_month() -> Column:
     return month_of("usage_date").alias("usage_month")
 
 
+def joined_usage() -> Column:
+    """`label`: a line's service and usage type, null as empty, joined by `|`. One within the service is escaped."""
+    service = F.regexp_replace(or_empty("service"), r"[\\|]", r"\\$0")
+    return F.concat(service, F.lit("|"), or_empty("usage_type")).alias("label")
+
+
+def split_usage(label: ColumnOrName) -> list[Column]:
+    """The `service` and the `usage_type` that a label was joined from."""
+    service, usage_type = (F.regexp_extract(label, r"(?s)\A((?:[^\\|]++|\\.)*+)\|(.*)", part) for part in (1, 2))
+    return [F.regexp_replace(service, r"\\([\\|])", "$1").alias("service"), usage_type.alias("usage_type")]
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """The lines with a usage date."""
     return lines.where(F.isnotnull("usage_date"))

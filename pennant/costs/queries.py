@@ -1,13 +1,19 @@
 """The cost reports as named queries over a folder that holds the `billing_lines` table."""
 
+from decimal import Decimal
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.costs import budgets, chargeback, report, savings, spending, tags
-from pennant.costs.lines import USAGE, spend_by
-from pennant.functions.text import or_empty
+from pennant.costs.budgets import STANDARD_BUDGET, Budget
+from pennant.costs.categories import DEFAULT_RULES_FILE, read_rules
+from pennant.costs.lines import USAGE, joined_usage, spend_by, split_usage
 from pennant.sources.tables import read_table
 
+_LIMIT, _ALERT_SHARE = STANDARD_BUDGET.limit, STANDARD_BUDGET.alert_share
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "billing_lines")
@@ -34,9 +40,8 @@ def sort_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give spend under one `service|usage type` label, for charts with a single category axis."""
-    label = F.concat_ws("|", *[or_empty(name) for name in USAGE])
-    return spend_by_usage(spark, data_dir).select(label.alias("label"), "*")
+    """Give spend under one `service|usage type` label, for charts with a single axis, and split each label again."""
+    return spend_by(spend_by_usage(spark, data_dir), joined_usage()).select("label", *split_usage("label"), "amount")
 
 
 def report_format(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +54,9 @@ def cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.cost_drivers(_lines(spark, data_dir))
 
 
-def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all spend into six cost categories and a rest."""
-    return spending.by_category(_lines(spark, data_dir))
+def spend_by_category(spark: SparkSession, data_dir: str, rules: Path = DEFAULT_RULES_FILE) -> DataFrame:
+    """Group all spend into the cost categories of a rules file and a rest."""
+    return spending.by_category(_lines(spark, data_dir), read_rules(rules))
 
 
 def monthly_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,24 +104,39 @@ def owner_tag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.backfill_owners(_lines(spark, data_dir))
 
 
-def budget_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_actual(
+    spark: SparkSession, data_dir: str, limit: Decimal = _LIMIT, alert_share: Decimal = _ALERT_SHARE
+) -> DataFrame:
     """Flag each app's months above 80% of the budget, with the day the line was first crossed."""
-    return budgets.actual_alerts(_lines(spark, data_dir))
+    return budgets.actual_alerts(_lines(spark, data_dir), Budget(limit, alert_share))
 
 
-def budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_forecast(spark: SparkSession, data_dir: str, limit: Decimal = _LIMIT) -> DataFrame:
     """Project each app's month-end spend as of every billed day, and flag those above the budget."""
-    return budgets.forecast_alerts(_lines(spark, data_dir))
+    return budgets.forecast_alerts(_lines(spark, data_dir), Budget(limit))
 
 
-def late_billing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_billing_restatements(
+    spark: SparkSession, data_dir: str, limit: Decimal = _LIMIT, alert_share: Decimal = _ALERT_SHARE
+) -> DataFrame:
     """Show how lines delivered after a month's close changed each app's spend and alert."""
-    return budgets.restatements(_lines(spark, data_dir))
+    return budgets.restatements(_lines(spark, data_dir), Budget(limit, alert_share))
+
+
+def budget_alert_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    limits: tuple[Decimal, ...] = (_LIMIT / 2, _LIMIT, _LIMIT * 2),
+    actual_percent: Decimal = Decimal(80),
+    forecast_percent: Decimal = Decimal(100),
+) -> DataFrame:
+    """Replay billing under several budgets, to see how often each alert warns in time, misses or fires needlessly."""
+    return budgets.backtest(_lines(spark, data_dir), limits, actual_percent, forecast_percent)
 
 
-def savings_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the savings from spot compute, storage lifecycle rules and ending idle clusters."""
-    return savings.estimate(_lines(spark, data_dir))
+def savings_estimate(spark: SparkSession, data_dir: str, rules: Path | None = None) -> DataFrame:
+    """Estimate the savings from spot compute, storage lifecycle rules and ending idle clusters, or from a rules file."""
+    return savings.estimate(_lines(spark, data_dir), savings.levers_of(read_rules(rules)) if rules else savings.LEVERS)
 
 
 def spot_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

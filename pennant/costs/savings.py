@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.costs.categories import ON_DEMAND, SPOT, STORED_OBJECTS, Charge
-from pennant.costs.lines import dated, usage_month
+from pennant.costs.categories import ON_DEMAND, SPOT, STORED_OBJECTS, Charge, CostRule, first_rule
+from pennant.costs.lines import dated, spend_by, usage_month
 from pennant.functions.money import MONEY, spend
 from pennant.functions.text import blank_to_null
 
@@ -39,7 +39,7 @@ def estimate(lines: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame:
     for lever in levers:
         base = spend(where=lever.charge.matches()).cast("double") / n_months if lever.charge else no_base
         rows.append((lever.name, base, F.zeroifnull(base) * lever.rate + lever.flat))
-    rows.append(("total", no_base, sum(saving for _, _, saving in rows)))
+    rows.append(("total", no_base, sum((saving for _, _, saving in rows), F.lit(0.0))))
 
     table = F.array(*[F.struct(F.lit(name), base, saving, 12 * saving) for name, base, saving in rows])
     return (
@@ -50,6 +50,32 @@ def estimate(lines: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame:
     )
 
 
+def levers_of(rules: Sequence[CostRule]) -> list[Lever]:
+    """A lever for each rule that promises a saving, named after its category."""
+    return [Lever(rule.category, rule.charge, rule.saving_rate) for rule in rules if rule.saving_rate]
+
+
+def cost_review(lines: DataFrame, rules: Sequence[CostRule]) -> DataFrame:
+    """Per category: spend, its unrounded percent of all, its monthly rate, and what the rules would save in a year."""
+    sums = spend_by(lines, first_rule(rules).alias("rule"), usage_month())
+    categories = sums.groupBy("rule.category").agg(
+        F.sum("n_lines").alias("n_lines"),
+        spend().alias("amount"),
+        F.sum(F.col("amount").cast("double") * F.col("rule.saving_rate")).alias("saving"),
+        F.collect_set("usage_month").alias("months"),
+    )
+    # There is one row per category, so the list is short.
+    listed = categories.agg(F.collect_list(F.struct("*")).alias("rows"), spend().cast("double").alias("total"))
+    return listed.selectExpr("inline(rows)", "total", "size(array_distinct(flatten(rows.months))) AS n_months").selectExpr(
+        "category",
+        "n_lines",
+        "amount",
+        "try_divide(100 * double(amount), total) AS pct",
+        "double(amount) / n_months AS monthly_rate",
+        "12 * saving / n_months AS yearly_saving",
+    )
+
+
 def spot_adoption(lines: DataFrame, discount: float = SPOT_DISCOUNT) -> DataFrame:
     """On-demand and spot spend per month, environment and node type, with the saving still open."""
     node_type = F.coalesce(ON_DEMAND.detail(), SPOT.detail()).alias("node_type")

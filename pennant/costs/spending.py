@@ -1,16 +1,17 @@
 """Where the money goes, and how that changes."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.costs.categories import CATEGORIES, Charge, category_of
+from pennant.costs.categories import CostRule, first_rule
 from pennant.costs.lines import USAGE, daily_app_spend, dated, spend_by, usage_month
 from pennant.functions.money import MONEY, cents, percent, spend
 from pennant.functions.text import blank_to_null
 from pennant.operators.running import with_preceding
+from pennant.sources.workspace import checkpointed
 
 
 def with_share(groups: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def cost_drivers(lines: DataFrame) -> DataFrame:
     )
 
 
-def by_category(lines: DataFrame, categories: Mapping[str, Charge] = CATEGORIES) -> DataFrame:
+def by_category(lines: DataFrame, rules: Sequence[CostRule]) -> DataFrame:
     """Spend and share per cost category, from one pass over the lines."""
-    sums = spend_by(lines, category_of(categories))
+    sums = spend_by(lines, first_rule(rules).category.alias("category"))
     # There is one row per category, so the list is short.
     listed = sums.agg(F.collect_list(F.struct("*")).alias("sums"), spend().alias("total"))
     return listed.select(F.inline("sums"), "total").withColumn("pct", percent("amount", "total", 1)).drop("total")
@@ -48,10 +49,10 @@ def by_category(lines: DataFrame, categories: Mapping[str, Charge] = CATEGORIES)
 
 def run_rate(lines: DataFrame) -> DataFrame:
     """Average monthly and yearly spend per service and usage type, over all months with any line."""
-    n_months = dated(lines).agg(F.count_distinct(usage_month())).scalar()
+    sums = checkpointed(dated(lines).groupBy(*USAGE).agg(spend().alias("amount"), F.collect_set(usage_month()).alias("months")))
+    n_months = sums.select(F.explode("months").alias("month")).agg(F.count_distinct("month")).scalar()
     return (
-        spend_by(dated(lines), *USAGE)
-        .select(*USAGE, "amount", n_months.alias("n_months"))
+        sums.select(*USAGE, "amount", n_months.alias("n_months"))
         .withColumn("monthly_rate", F.col("amount").cast("double") / F.col("n_months"))
         .withColumn("yearly_rate", 12 * F.col("monthly_rate"))
     )

@@ -54,6 +54,16 @@ def as_instant(timestamp: ColumnOrName) -> Column:
     return F.timestamp_seconds((as_column(timestamp) - moment(_EPOCH)).cast("decimal(19,6)"))
 
 
+def as_utc(instant: ColumnOrName) -> Column:
+    """The same moment as a timestamp without a zone."""
+    return moment(_EPOCH) + (F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000).cast("interval second")
+
+
+def microseconds(timestamp: ColumnOrName) -> Column:
+    """A timestamp as whole microseconds since 1970."""
+    return F.unix_micros(as_instant(timestamp))
+
+
 def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """The real date that a four-digit year, a month and a day form, else null."""
     complete = as_column(year).between(1000, 9999) & (as_column(month) > 0) & (as_column(day) > 0)

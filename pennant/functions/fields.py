@@ -1,5 +1,7 @@
 """Expressions that split raw CSV lines and read their fields as typed values."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ def split_fields(column: str) -> Column:
     """)
 
 
+def fields_of(line: str) -> list[str]:
+    """The fields of one line, such as a header, as `split_fields` gives them."""
+    fields = re.findall(f"({_QUOTED_FIELD}|[^,]*+),", f"{line},")
+    return [field[1:-1].replace('""', '"') if re.fullmatch(_QUOTED_FIELD, field) else field for field in fields]
+
+
 def read_as_sql(field: str, data_type: str) -> str:
     """The value of a field, itself given as SQL, in a type; null if it is missing, empty or unreadable."""
     if data_type == "string":

@@ -98,10 +98,8 @@ def unused_permissions(
     return held.join(uses, [*holder, *permission], "left").where(~in_use)
 
 
-def reads_by_age(
-    log: DataFrame, objects: DataFrame, rule: LifecycleRule = RAW_FILE_RULE, fresh_days: int = 7
-) -> DataFrame:
-    """Successful reads of the rule's bucket, per dataset and by the age of the version that was read."""
+def reads_with_age(log: DataFrame, objects: DataFrame, rule: LifecycleRule = RAW_FILE_RULE) -> DataFrame:
+    """Each successful read of the rule's bucket, with the `age` in days of the version it got; null if none is listed."""
     reads = (
         _object_reads(log)
         .where((F.col("bucket_name") == rule.bucket) & succeeded())
@@ -117,8 +115,14 @@ def reads_by_age(
         sized_by=stack([reads, versions]),
         maxima={"version_at": "created_at"},
     )
+    return timeline.where(F.isnotnull("request_id")).withColumn("age", F.datediff(date_of("at"), date_of("version_at")))
+
 
-    age = F.datediff(date_of("at"), date_of("version_at"))
+def reads_by_age(
+    log: DataFrame, objects: DataFrame, rule: LifecycleRule = RAW_FILE_RULE, fresh_days: int = 7
+) -> DataFrame:
+    """Successful reads of the rule's bucket, per dataset and by the age of the version that was read."""
+    age = F.col("age")
     band = (
         F.when(age.isNull(), "unknown")
         .when(age < fresh_days, f"under_{fresh_days}")
@@ -127,7 +131,7 @@ def reads_by_age(
         .otherwise(f"from_{rule.expired_from}")
     )
     return (
-        timeline.where(F.isnotnull("request_id"))
+        reads_with_age(log, objects, rule)
         .groupBy(top_folder("object_key").alias("dataset"), band.alias("age_band"))
         .agg(
             F.count("*").alias("n_reads"),

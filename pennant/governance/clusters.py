@@ -45,7 +45,7 @@ def idle_time(
     launches: DataFrame, attempts: DataFrame, as_of: datetime, auto_stop: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """Each cluster's busy and idle time, and the idle time that an automatic stop would have saved."""
-    lives = launches.select("cluster_id", "launched_at", _end_of_life(as_of).alias("end_of_life"))
+    lives = launches.select("cluster_id", "launched_at", end_of_life(as_of).alias("end_of_life"))
     work = attempts.join(lives, "cluster_id").select(
         "cluster_id",
         "attempt_id",
@@ -122,7 +122,13 @@ def pool_peaks(launches: DataFrame, as_of: datetime, capacity: int = 10) -> Data
     )
 
 
-def _end_of_life(as_of: datetime) -> Column:
+def node_count() -> Column:
+    """A cluster's machines: its workers, if it has any, and the one that leads them."""
+    return F.greatest(F.col("num_workers").cast("long"), F.lit(0)) + 1
+
+
+def end_of_life(as_of: datetime) -> Column:
+    """When a cluster ended: no later than `as_of`, and no earlier than its launch."""
     return F.greatest("launched_at", F.least("terminated_at", moment(as_of)))
 
 
@@ -131,7 +137,7 @@ def _days_alive(launches: DataFrame, as_of: datetime) -> DataFrame:
 
     A cluster that never lived keeps one row, with a null date and null moments.
     """
-    end = _end_of_life(as_of)
+    end = end_of_life(as_of)
     last_day = date_of(end - F.lit(timedelta(microseconds=1)))
     day_numbers = F.sequence(F.unix_date(date_of("launched_at")), F.unix_date(last_day))
     days = launches.withColumn("day", F.explode_outer(F.when(end > F.col("launched_at"), day_numbers)))
@@ -139,7 +145,7 @@ def _days_alive(launches: DataFrame, as_of: datetime) -> DataFrame:
     return days.withColumns(
         {
             "usage_date": day,
-            "nodes": F.greatest(F.col("num_workers").cast("long"), F.lit(0)) + 1,
+            "nodes": node_count(),
             "held_from": F.when(day.isNotNull(), F.greatest("launched_at", midnight(day))),
             "held_until": F.when(day.isNotNull(), F.least(end, midnight(F.date_add(day, 1)))),
         }

@@ -1,24 +1,61 @@
 """The platform audits as named queries over a folder of source tables."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennant.governance import access, clusters, failures, policy, runs, storage
+from pennant.governance import access, backtests, clusters, failures, policy, runs, storage
+from pennant.governance.storage import RAW_FILE_RULE, LifecycleRule
 from pennant.sources.tables import read_table, read_tables
 
 # When the logs and the listing were taken, unless a query is told otherwise.
 SNAPSHOT = datetime(2025, 7, 1)
 
 
-def retention_tiers(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+def retention_tiers(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT,
+    move_days: int = RAW_FILE_RULE.infrequent_from,
+    expire_days: int = RAW_FILE_RULE.expired_from,
+) -> DataFrame:
     """Label each raw object by the lifecycle rule, and say whether it is due to move or expire."""
-    return storage.retention_tiers(read_table(spark, data_dir, "storage_objects"), as_of.date())
+    rule = LifecycleRule(infrequent_from=move_days, expired_from=expire_days)
+    return storage.retention_tiers(read_table(spark, data_dir, "storage_objects"), as_of.date(), rule=rule)
 
 
-def lifecycle_projection(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+def lifecycle_projection(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT,
+    move_days: int = RAW_FILE_RULE.infrequent_from,
+    expire_days: int = RAW_FILE_RULE.expired_from,
+) -> DataFrame:
     """Project each dataset's raw bytes per storage tier over the next 90 days."""
-    return storage.lifecycle_projection(read_table(spark, data_dir, "storage_objects"), as_of.date())
+    rule = LifecycleRule(infrequent_from=move_days, expired_from=expire_days)
+    return storage.lifecycle_projection(read_table(spark, data_dir, "storage_objects"), as_of.date(), rule=rule)
+
+
+def lifecycle_rule_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    move_days: tuple[int, ...] = (7, 14, 30),
+    expire_days: tuple[int, ...] = (60, 90, 120),
+    first_day: date = date(2025, 1, 1),
+    last_day: date = date(2025, 6, 30),
+) -> DataFrame:
+    """Replay raw storage under several lifecycle ages, weighing the cost saved against the reads that would fail."""
+    rules = [LifecycleRule(RAW_FILE_RULE.bucket, *ages) for ages in product(move_days, expire_days)]
+    objects, log = read_tables(spark, data_dir, "storage_objects", "access_log")
+    return backtests.lifecycle_backtest(objects, log, rules, first_day, last_day)
+
+
+def bucket_restore_plan(
+    spark: SparkSession, data_dir: str, bucket: str = "curated", restore_point: datetime = datetime(2025, 6, 1)
+) -> DataFrame:
+    """List what must be reverted, undeleted or removed to put a versioned bucket back to an earlier moment."""
+    return storage.restore_plan(read_table(spark, data_dir, "storage_objects"), bucket, restore_point)
 
 
 def noncurrent_version_storage(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
@@ -94,6 +131,11 @@ def pool_peak_usage(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
     return clusters.pool_peaks(read_table(spark, data_dir, "cluster_launches"), as_of)
 
 
+def pool_warm_reuse(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT, idle_seconds: int = 600) -> DataFrame:
+    """Replay launches against each pool's idle timeout, to see how many nodes start warm and how long machines idle."""
+    return backtests.warm_reuse(read_table(spark, data_dir, "cluster_launches"), as_of, timedelta(seconds=idle_seconds))
+
+
 def job_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every run's retries, length and overlap against the job's settings."""
     return runs.run_audit(read_table(spark, data_dir, "job_runs"))

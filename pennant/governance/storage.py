@@ -4,12 +4,12 @@ All take the listing, which has one row per version of an object.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.dates import date_of
+from pennant.functions.dates import date_of, moment
 from pennant.functions.text import top_folder
 
 TIERS = ("standard", "infrequent", "expired")
@@ -99,6 +99,25 @@ def noncurrent_versions(objects: DataFrame, as_of: date, stale_days: int = 90) -
     )
 
 
+def restore_plan(objects: DataFrame, bucket: str, restore_point: datetime) -> DataFrame:
+    """What to revert, undelete or remove so that a bucket has exactly the versions that were live at an earlier moment."""
+    version = F.struct("created_at", "version_id", "delete_marker", "size_bytes")
+    lasts = {"current": F.max(version), "target": F.max(F.when(F.col("created_at") <= moment(restore_point), version))}
+    return (
+        objects.where(F.col("bucket_name") == bucket)
+        .groupBy("object_key")
+        .agg(*[F.when(~last.delete_marker, last).alias(name) for name, last in lasts.items()])
+        .where("current.version_id IS DISTINCT FROM target.version_id")
+        .selectExpr(
+            "object_key",
+            "CASE WHEN current IS NULL THEN 'undelete' WHEN target IS NULL THEN 'remove' ELSE 'revert' END AS action",
+            "current.version_id AS current_version_id",
+            "target.version_id AS target_version_id",
+            "zeroifnull(target.size_bytes) AS restore_bytes",
+        )
+    )
+
+
 def freshness(objects: DataFrame, as_of: date, patience: float = 3) -> DataFrame:
     """Per bucket and dataset: when it was last written, and whether that is unusually long ago.
 

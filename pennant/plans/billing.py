@@ -1,13 +1,19 @@
 """Jobs on billing exports, whose files each name their own columns in their own order."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennant.costs.categories import read_rules
 from pennant.costs.report import report_rows, report_text
+from pennant.costs.savings import cost_review
 from pennant.sources.datasets import BILLING
+from pennant.sources.folders import child
 from pennant.sources.landing import read_by_header
 from pennant.sources.tables import overwrite, store
-from pennant.sources.workspace import cached
+
+_ORIGIN = ("file_id", "source_file", "line")
 
 
 class UnreadableAmountError(ValueError):
@@ -21,9 +27,21 @@ def load_billing(spark: SparkSession, billing_folder: str, table_path: str, quar
     """
     rejected = F.isnull("amount")
     records = read_by_header(spark, billing_folder, BILLING)
-    with cached(records.withColumn("line", F.when(rejected, F.col("line")))) as parsed:
-        overwrite(parsed.where(rejected).select("file_id", "source_file", "line"), quarantine_path)
-        return store(parsed.where(~rejected).drop("source_file", "line"), table_path)
+    # Reading the files again for the few rejected lines costs less than keeping all parsed ones meanwhile.
+    overwrite(records.where(rejected).select(*_ORIGIN).hint("rebalance"), quarantine_path)
+    return store(records.where(~rejected).drop("source_file", "line"), table_path)
+
+
+def write_cost_review(spark: SparkSession, billing_folder: str, rules_file: str | Path, review_root: str) -> DataFrame:
+    """Review the exports by the categories and saving rates of a rules file, and return the stored review.
+
+    It replaces `<review_root>/review`. Records without a readable amount and date replace `<review_root>/set_aside`.
+    """
+    rules = read_rules(rules_file)
+    counts = F.isnotnull("amount") & F.isnotnull("usage_date")
+    records = read_by_header(spark, billing_folder, BILLING)
+    overwrite(records.where(~counts).select(*_ORIGIN).hint("rebalance"), child(review_root, "set_aside"))
+    return store(cost_review(records.where(counts), rules), child(review_root, "review"))
 
 
 def write_cost_report(spark: SparkSession, billing_folder: str, report_path: str, *, strict: bool = False) -> DataFrame:

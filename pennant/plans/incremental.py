@@ -1,27 +1,68 @@
 """Applying batting corrections to stored tables, rewriting only the years that they touch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pennant.baseball.corrections import corrected, rejected_changes
+from pennant.baseball.corrections import RECORD_KEY, corrected, rejected_changes, winning_changes
 from pennant.baseball.teams import team_efficiency
+from pennant.operators.joins import lookup
+from pennant.operators.merge import upsert
 from pennant.quality.gate import drop_null_keys
+from pennant.session import side_by_side
 from pennant.sources.datasets import BATTING
+from pennant.sources.folders import child, exists
 from pennant.sources.partitioned import PartitionedTable, touched_by
-from pennant.sources.tables import overwrite, read_stored, replace_partitions, store
+from pennant.sources.tables import read_stored, replace_partitions, require_parquet, store
+from pennant.sources.workspace import staged
+
+# Within a table, where readers do not look: the ids of the changes applied to it. A full load clears them.
+_APPLIED = "_applied/changes"
 
 
 def merge_corrections(changes: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
     """Merge changes into the batting table stored by year at `table_path`, and return the table.
 
-    Changes without their keys go to `rejected_path`. A merge that was stopped can simply be run
-    again, and merging the same changes twice gives the same table as merging them once.
+    The table remembers which changes it got, and a change older than one of those does nothing. So
+    batches may be merged in any order or twice, and a merge that was stopped can simply be run again.
+    Changes without their keys are added to those of earlier merges at `rejected_path`.
     """
-    overwrite(rejected_changes(changes), rejected_path)
-    table = PartitionedTable(changes.sparkSession, table_path, BATTING.schema, "yearid")
-    table.merge(drop_null_keys(changes), corrected)
+    spark, applied_path = changes.sparkSession, child(table_path, _APPLIED)
+    require_parquet(spark, table_path)
+    table = PartitionedTable(spark, table_path, BATTING.schema, "yearid")
+    current = staged(_not_outdated(winning_changes(changes), applied_path))
+    ids = current.select(*RECORD_KEY, "change_id").sortWithinPartitions("yearid")
+    steps = [
+        lambda: table.merge(current, lambda stored, new: upsert(stored, new, RECORD_KEY)),
+        lambda: ids.write.parquet(applied_path, mode="append"),
+        lambda: _add_new(rejected_changes(changes), rejected_path),
+    ]
+    side_by_side(spark, steps)
     return table.read()
 
 
+def merge_day_by_day(changes: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
+    """Catch up on a backlog with one merge per `batch_date`, so that a failure costs one day's work at most."""
+    days = changes.withColumn("day", F.unix_date("batch_date"))
+    for (day,) in days.select("day").distinct().orderBy("day").collect():
+        merge_corrections(days.where(F.col("day").eqNullSafe(day)).drop("day"), table_path, rejected_path)
+    return read_stored(changes.sparkSession, table_path, BATTING.schema)
+
+
+def _not_outdated(changes: DataFrame, applied_path: str) -> DataFrame:
+    spark = changes.sparkSession
+    if not exists(spark, applied_path):
+        return changes
+    applied = read_stored(spark, applied_path, changes.select(*RECORD_KEY, "change_id").schema)
+    newest = applied.where(touched_by(changes, "yearid")).groupBy(*RECORD_KEY).agg(F.max("change_id").alias("applied_id"))
+    return lookup(changes, newest, RECORD_KEY, "left").where("(change_id >= applied_id) IS NOT FALSE").drop("applied_id")
+
+
+def _add_new(changes: DataFrame, path: str) -> None:
+    if exists(changes.sparkSession, path):
+        changes = changes.join(read_stored(changes.sparkSession, path, changes.schema), "change_id", "left_anti")
+    changes.hint("rebalance").write.parquet(path, mode="append")
+
+
 def build_efficiency(batting: DataFrame, salaries: DataFrame, table_path: str) -> DataFrame:
     """Store the efficiency table of all years, from the rows that have their keys."""
     return store(team_efficiency(drop_null_keys(batting), drop_null_keys(salaries)), table_path, ["yearid"])

@@ -1,11 +1,13 @@
 """The batch jobs as named queries: each runs its job on a folder of source tables, in a fresh work folder."""
 
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.baseball.corrections import RECORD_KEY, version_history
-from pennant.plans import billing, efficiency, incremental, ingest
+from pennant.costs.categories import DEFAULT_RULES_FILE
+from pennant.plans import billing, efficiency, gated, incremental, ingest, layers
 from pennant.quality.gate import drop_null_keys
 from pennant.session import side_by_side
 from pennant.sources.datasets import BASEBALL, BATTING, BILLING, PEOPLE, SALARIES
@@ -27,13 +29,23 @@ def ingest_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_curated(spark, PEOPLE.name, curated_root)
 
 
+def gated_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a delivery without its drifted files, resent files and malformed lines, and give each file's verdict."""
+    return gated.load_checked(spark, restore_delivery(spark, data_dir, BASEBALL, timed=True), work_folder(spark, "curated"))
+
+
+def landing_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a delivery as named raw and curated tables, and build `analytics.rosters` from the latter."""
+    roots = restore_delivery(spark, data_dir, BASEBALL), work_folder(spark, "curated"), work_folder(spark, "analytics")
+    return layers.publish_layers(spark, *roots)
+
+
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store team efficiency from batting and salaries laid out as raw CSV files."""
     raw_folder = work_folder(spark, "raw")
     tables = {dataset: read_table(spark, data_dir, dataset.table_name) for dataset in (BATTING, SALARIES)}
     side_by_side(spark, [partial(export_csv, rows, raw_folder, dataset) for dataset, rows in tables.items()])
-    # Exported values may hold line breaks, and exported files are small enough for one task each.
-    return efficiency.publish_from_files(spark, raw_folder, work_folder(spark, "team_efficiency"), multiline=True).rows
+    return efficiency.publish_from_files(spark, raw_folder, work_folder(spark, "team_efficiency")).rows
 
 
 def team_efficiency_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +95,9 @@ def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report spend, shares and tag coverage of the delivered billing exports."""
     exports = delivery_folder(restore_delivery(spark, data_dir, [BILLING]), BILLING)
     return billing.write_cost_report(spark, exports, work_folder(spark, "cost_report"))
+
+
+def export_cost_review(spark: SparkSession, data_dir: str, rules: Path = DEFAULT_RULES_FILE) -> DataFrame:
+    """Review the delivered billing exports by a rules file: spend, share, monthly rate and saving per category."""
+    exports = delivery_folder(restore_delivery(spark, data_dir, [BILLING]), BILLING)
+    return billing.write_cost_review(spark, exports, rules, work_folder(spark, "cost_review"))

@@ -15,6 +15,8 @@ from pennant.operators.joins import lookup
 from pennant.sources.datasets import BASEBALL, BILLING, Dataset
 from pennant.sources.workspace import staged
 
+FILE = ("dataset", "file_id")
+
 # From narrowest to widest: a value that fits one type fits all later ones.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
@@ -22,6 +24,11 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 _PLAIN_FIELDS = {"int": r"\d{0,9}", "double": r"(?:\d+(?:\.\d+)?)?", "string": r'[^",]*+'}
 
 
+def below_header(lines: DataFrame) -> DataFrame:
+    """The records: all lines but headers and empty ones."""
+    return lines.where("line_no != 1").where(~is_empty_line("line"))
+
+
 def malformed_lines(lines: DataFrame, datasets: Sequence[Dataset] = BASEBALL) -> DataFrame:
     """The lines with a wrong number of fields or an unreadable number, with the first bad column."""
     # One pattern per line clears nearly all of them, and only the rest are split into fields.
@@ -77,7 +84,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     """
     digest = F.expr("struct(bit_xor(xxhash64(1, line_no, line)), bit_xor(xxhash64(2, line_no, line))) AS digest")
     files = staged(
-        _below_header(lines)
+        below_header(lines)
         .groupBy("file_id", "dataset")
         .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("n_records"), digest)
     )
@@ -91,6 +98,29 @@ def resent_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_verdicts(lines: DataFrame, datasets: Sequence[Dataset] = BASEBALL) -> DataFrame:
+    """Each file's `n_records` and `verdict`: 'bad_header', 'resent' or 'loaded'.
+
+    A header must name the declared columns in order, in any case. A file is resent if an earlier one with
+    a good header has the same records equally often, in any order. Files are compared by two sums of
+    their lines' hashes, so no text is shuffled and no file is gathered.
+    """
+    is_record = (F.col("line_no") != 1) & ~is_empty_line("line")
+    declared = _by_dataset(datasets, lambda dataset: F.split(F.lit(",".join(dataset.headers).lower()), ","))
+    is_good_header = (F.col("line_no") == 1) & (F.transform(split_fields("line"), _ascii_lower) == declared)
+    sums = [F.sum(F.when(is_record, F.xxhash64(F.lit(seed), "line").cast("decimal(28,0)"))) for seed in (1, 2)]
+    files = _of_datasets(lines, datasets).groupBy(*FILE).agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count_if(is_record).alias("n_records"),
+        F.bool_or(is_good_header).alias("is_sound"),
+        F.array(*sums).alias("digest"),
+    )
+    files, content = staged(files), ["dataset", "is_sound", "n_records", "digest"]
+    firsts = files.groupBy(*content).agg(F.expr("min(struct(landed_at, file_id)).file_id AS first_id"))
+    verdict = "CASE WHEN NOT is_sound THEN 'bad_header' WHEN n_records > 0 AND file_id != first_id THEN 'resent' ELSE 'loaded' END"
+    return lookup(files, firsts, content).selectExpr(*FILE, f"{verdict} AS verdict", "n_records")
+
+
 def inferred_types(lines: DataFrame, datasets: Sequence[Dataset] = BASEBALL) -> DataFrame:
     """For each declared column, the narrowest type that all its values fit, and how many misfit."""
     values = _records(lines, datasets).select("dataset", F.posexplode(split_fields("line")).alias("position", "value"))
@@ -116,11 +146,7 @@ def _of_datasets(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 
 
 def _records(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    return _below_header(_of_datasets(lines, datasets))
-
-
-def _below_header(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no != 1").where(~is_empty_line("line"))
+    return below_header(_of_datasets(lines, datasets))
 
 
 def _by_dataset(datasets: Sequence[Dataset], value_for: Callable[[Dataset], Column]) -> Column:

@@ -9,19 +9,10 @@ from pennant.baseball.teams import TEAM_YEAR, team_efficiency
 from pennant.operators.joins import stack
 from pennant.quality import deliveries, expectations, gate, keys, profile, published
 from pennant.session import side_by_side
-from pennant.sources.datasets import BATTING, COLLEGE_PLAYING, PEOPLE, SALARIES, SCHOOLS
+from pennant.sources.datasets import BASEBALL_TABLES, BATTING, COLLEGE_PLAYING
 from pennant.sources.tables import read_table, read_tables, store
 from pennant.sources.workspace import work_folder
 
-# The source table that holds each baseball dataset.
-BASEBALL_TABLES = {
-    "batting": BATTING,
-    "salaries": SALARIES,
-    "people": PEOPLE,
-    "schools": SCHOOLS,
-    "college_playing": COLLEGE_PLAYING,
-}
-
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered lines that a lenient load would damage, with the reason for each."""

@@ -113,6 +113,15 @@ BILLING = Dataset(
 # The datasets of the daily load, in the order in which it takes them.
 BASEBALL = (BATTING, PEOPLE, SALARIES, SCHOOLS, COLLEGE_PLAYING)
 
+# The name by which reports and the catalog know each of them.
+BASEBALL_TABLES = {
+    "batting": BATTING,
+    "salaries": SALARIES,
+    "people": PEOPLE,
+    "schools": SCHOOLS,
+    "college_playing": COLLEGE_PLAYING,
+}
+
 
 def baseball_dataset(name: str) -> Dataset:
     """The dataset of the daily load with this name, in any case."""

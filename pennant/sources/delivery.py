@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.functions.fields import is_empty_line
+from pennant.functions import any_of
+from pennant.functions.dates import microseconds
+from pennant.operators.joins import broadcast_if_small, stack
+from pennant.session import preferring, shuffle_tasks
 from pennant.sources.datasets import Dataset
 from pennant.sources.folders import child, make_folder
-from pennant.sources.landing import delivery_folder
+from pennant.sources.landing import HAS_LINE_BREAK, delivery_folder
 from pennant.sources.tables import read_table
-from pennant.sources.workspace import work_folder
+from pennant.sources.workspace import staged_and_measured, work_folder
 
-LINES_PER_PART = 250_000
-
-# Stands in for a missing or empty line 1, which a reader would replace with the first record.
-_NAMELESS_HEADER = '""'
+PART_BYTES = 256 * 1024**2
 
 
 def lay_out_lines(
@@ -24,30 +24,34 @@ def lay_out_lines(
     datasets: Sequence[Dataset],
     *,
     group_by: Sequence[str] = (),
-    lines_per_part: int = LINES_PER_PART,
+    part_bytes: int = PART_BYTES,
 ) -> None:
     """Add the files archived in `lines` (dataset, file_id, line_no, line) to a landing root.
 
-    Lines keep their text and order. A long file is cut into parts that each start with its
-    header, so that no task writes more than `lines_per_part` lines of it. Within a dataset's
-    folder, files are grouped into further folders by the columns in `group_by`.
+    Lines keep their text and order. A long file is cut into parts of about `part_bytes`, which lie in
+    its folder in the order of their names and each start with its header. Within a dataset's folder,
+    files are grouped into further folders by the columns in `group_by`.
     """
-    place = ["dataset", *group_by, "file_id", "part"]
-    wanted = lines.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
-    wanted = wanted.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-
-    headers = wanted.where("line_no = 1").where(~is_empty_line("line")).select("dataset", "file_id", "line")
-    part_headers = (
-        wanted.select(*place)
-        .distinct()
-        .join(headers, ["dataset", "file_id"], "left")
-        .fillna({"line": _NAMELESS_HEADER})
+    place = ["dataset", *group_by, "file_id"]
+    wanted = lines.where(F.col("dataset").isin([dataset.name for dataset in datasets])).select(*place, "line_no", "line")
+    files = wanted.groupBy(*place).agg(
+        # An empty line stands in for a missing header, which a reader would replace with the first record.
+        F.expr("coalesce(get(collect_list(line) FILTER (WHERE line_no = 1), 0), '') AS header"),
+        F.expr(f"ceil(sum(octet_length(line) + 1) / {part_bytes}) AS n_parts"),
+        F.expr("greatest(double(max(line_no)), 1) AS last_line"),
     )
+    files, (most_parts, n_long) = staged_and_measured(files, "coalesce(max(n_parts), 1)", "count_if(n_parts > 1)")
+    long_files = broadcast_if_small(files.where("n_parts > 1").drop("header"), n_long)
+    part = "zeroifnull(least(floor(greatest(line_no, 0) / last_line * n_parts), n_parts - 1)) AS part"
+    records = wanted.where("line_no != 1").join(long_files, place, "left").selectExpr(*place, part, "line_no", "line")
+    headers = files.selectExpr(*place, "explode(sequence(0, n_parts - 1)) AS part", "header AS line")
+
+    # A file's parts go to consecutive tasks, whose numbers are in the names of the files they write.
+    n_starts = shuffle_tasks(lines.sparkSession)
+    task = F.pmod(F.xxhash64(*place), F.lit(n_starts)) + F.col("part")
     (
-        wanted.where("line_no != 1")
-        .select(*place, "line_no", "line")
-        .unionByName(part_headers, allowMissingColumns=True)
-        .repartition(*place)
+        stack([headers, records])
+        .repartitionById(n_starts + most_parts - 1, task.cast("int"))
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
         .select(*place, "line")
         .write.mode("append")
@@ -63,22 +67,31 @@ def prepare_landing(spark: SparkSession, landing_root: str, datasets: Sequence[D
         make_folder(spark, delivery_folder(landing_root, dataset))
 
 
-def restore_delivery(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> str:
-    """Lay out some datasets of the `landing_lines` table under a new landing root, and return the root."""
-    landing_root = work_folder(spark, "landing")
-    lay_out_lines(read_table(spark, data_dir, "landing_lines"), landing_root, datasets)
+def restore_delivery(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset], *, timed: bool = False) -> str:
+    """Lay out some datasets of the `landing_lines` table under a new landing root, and return the root.
+
+    If `timed`, each file lies below a folder that says when it once landed.
+    """
+    lines, landing_root = read_table(spark, data_dir, "landing_lines"), work_folder(spark, "landing")
+    if timed:
+        arrivals = lines.groupBy("dataset", "file_id").agg(microseconds(F.min("landed_at")).alias("landed"))
+        arrivals, (n_files,) = staged_and_measured(arrivals, "count(*)")
+        lines = lines.join(broadcast_if_small(arrivals, n_files), ["dataset", "file_id"])
+    lay_out_lines(lines, landing_root, datasets, group_by=["landed"] if timed else [])
     return landing_root
 
 
 def export_csv(rows: DataFrame, landing_root: str, dataset: Dataset) -> None:
     """Write a table as headed CSV files in the new folder `<landing_root>/<Name>.csv`.
 
-    Values stay as they are: padding is kept, null is an empty field and empty text is `""`.
+    Values stay as they are: padding is kept, null is an empty field and empty text is `""`. Each task
+    writes what it read, so `spark.sql.files.maxPartitionBytes` sets the size of the files. Records with
+    a line break in a value get files of their own, so that all others can be read in splits.
     """
-    rows.selectExpr(*dataset.columns).toDF(*dataset.headers).write.options(
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=LINES_PER_PART,
-    ).csv(child(landing_root, f"{dataset.name}.csv"))
+    texts = [F.col(field.header) for field in dataset.fields if field.data_type == "string"]
+    has_line_break = any_of(text.contains(end) for text in texts for end in "\r\n").eqNullSafe(True)
+    records = rows.selectExpr(*dataset.columns).toDF(*dataset.headers).withColumn(HAS_LINE_BREAK, has_line_break)
+    writer = records.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    # With both kinds of file open at once, the rows need no sort.
+    with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        writer.partitionBy(HAS_LINE_BREAK).csv(child(landing_root, f"{dataset.name}.csv"))

@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +14,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, as readers and writers understand it. A catalog would look for a relative one in its warehouse."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -29,6 +39,40 @@ def move_folder(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}.")
 
 
+def move_files(spark: SparkSession, folder: str, pattern: str, new_folder: str) -> None:
+    """Move the files that match a glob below one folder to the same places below another, where their names are free."""
+    file_system, source = _resolve(spark, folder)
+    paths, target = spark._jvm.org.apache.hadoop.fs.Path, _resolve(spark, new_folder)[1]
+    for entry in file_system.globStatus(paths(without_globbing(source.toString()), pattern)) or ():
+        file = entry.getPath()
+        moved = paths(target, "/".join(file.toString().split("/")[-1 - pattern.count("/") :]))
+        if not (file_system.mkdirs(moved.getParent()) and file_system.rename(file, moved)):
+            raise OSError(f"Could not move {file.toString()} to {new_folder}.")
+
+
+def without_globbing(path: str) -> str:
+    """A path that Spark's readers take literally, although it may hold wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_lines(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The first line of each text file, compressed or not. Nothing more of a file is read."""
+    hadoop, java = spark._jvm.org.apache.hadoop, spark._jvm.java.io
+    paths, buffered, decoded = hadoop.fs.Path, java.BufferedReader, java.InputStreamReader
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(file: str) -> str:
+        location = paths(file)
+        codec, content = codecs.getCodec(location), location.getFileSystem(settings).open(location)
+        with closing(buffered(decoded(codec.createInputStream(content) if codec else content, "UTF-8"))) as lines:
+            return (lines.readLine() or "").removeprefix("\ufeff")
+
+    # An object store answers slowly, but many requests at once.
+    with ThreadPoolExecutor(min(1 + len(files) // 16, 64)) as threads:
+        return list(threads.map(first_line, files))
+
+
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that a step is complete."""
     file_system, location = _resolve(spark, path)

@@ -4,25 +4,30 @@ A dataset lies at `<root>/<Name>.csv`, which is one file or a folder of files, o
 `<root>/dataset=<Name>/file_id=<id>/...`, where `pennant.sources.delivery` lays files out.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from pennant.functions import ColumnOrName, quoted
-from pennant.functions.fields import read_as_sql, split_fields
+from pennant.functions.dates import as_utc
+from pennant.functions.fields import fields_of, is_empty_line, read_as_sql, split_fields
+from pennant.operators.joins import stack
 from pennant.sources.datasets import Dataset
-from pennant.sources.folders import child, exists, make_folder
-from pennant.sources.workspace import staged
+from pennant.sources.folders import child, exists, first_lines, make_folder, names_in, without_globbing
+from pennant.sources.tables import MAX_BATCH_BYTES
+from pennant.sources.workspace import staged, staged_and_measured
 
-# Headed files, at any depth, in which a doubled quote stands for one.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
+# An export keeps the records with a line break inside a value apart, in folders named after this.
+HAS_LINE_BREAK = "has_line_break"
 
-# A stream works off a backlog in batches of about this size, so that a failure loses little progress.
-MAX_BATCH_BYTES = 1024**4
-
-_SOURCE_FILE = "_metadata.file_path AS source_file"
+# What is kept of each split of a file takes some 300 bytes.
+_MAX_BROADCAST_SPLITS = 200_000
 
 
 class HeaderMismatchError(ValueError):
@@ -51,80 +56,100 @@ def read_declared(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame
     Fields bind by position, whatever a header says. Extra ones are ignored; missing, empty and
     unreadable ones become null.
     """
-    records = spark.read.options(**_CSV_OPTIONS).csv(path, schema=_as_text(dataset))
-    return records.selectExpr(*_typed(dataset, map(quoted, dataset.headers)))
-
-
-def read_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each `source_file` that is not empty, with the column `names` in its header."""
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    # One task reads a file's first split, so row numbers within that split follow the file.
-    return (
-        text.where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00- ]'")
-        .selectExpr(_SOURCE_FILE, "value", "monotonically_increasing_id() AS row")
-        .groupBy("source_file")
-        .agg(F.min_by("value", "row").alias("header"))
-        .select("source_file", split_fields("header").alias("names"))
-    )
-
-
-def require_declared_headers(spark: SparkSession, path: str, dataset: Dataset) -> None:
-    """Raise `HeaderMismatchError` unless every file names the declared columns in order, in any case."""
-    declared = F.lit([header.lower() for header in dataset.headers])
-    if odd := read_headers(spark, path).where(F.transform("names", F.lower) != declared).first():
-        raise HeaderMismatchError(f"{odd.source_file} has the columns {odd.names}, not {dataset.headers}.")
+    return with_declared_columns(read_lines(spark, path), dataset).select(*dataset.columns)
 
 
-def stream_declared(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+def stream_declared(
+    spark: SparkSession, folder: str, dataset: Dataset, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The records of `read_declared` as a stream of new files, each with its `source_file`."""
     make_folder(spark, folder)
-    reader = spark.readStream.options(**_CSV_OPTIONS, maxBytesPerTrigger=MAX_BATCH_BYTES)
-    records = reader.csv(folder, schema=_as_text(dataset))
-    return records.selectExpr(*_typed(dataset, map(quoted, dataset.headers)), _SOURCE_FILE)
+    text = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(folder, recursiveFileLookup=True)
+    return with_declared_columns(_records(text), dataset).select(*dataset.columns, "source_file")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty `line` below a header, unparsed, with its `source_file`."""
-    # The CSV reader knows where each file's header is, even in a file that is read in many
-    # splits. Given a separator and a quote that no line can hold, it leaves lines whole.
-    lines = spark.read.options(**_CSV_OPTIONS, sep="\n", quote="\r").csv(path, schema="line string")
-    return lines.selectExpr("line", _SOURCE_FILE)
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every `line` below a header that holds more than spaces and tabs, unparsed, with its `source_file`."""
+    return _records(spark.read.text(paths, recursiveFileLookup=True))
+
+
+def with_declared_columns(lines: DataFrame, dataset: Dataset, positions: Iterable[int] | None = None) -> DataFrame:
+    """Add the `fields` of each `line` and the dataset's typed columns, by default from the fields in order."""
+    bound = zip(positions or range(len(dataset.fields)), dataset.fields, strict=True)
+    typed = [f"{read_as_sql(f'get(fields, {at})', field.data_type)} AS {field.column}" for at, field in bound]
+    return lines.withColumn("fields", split_fields("line")).selectExpr("*", *typed)
+
+
+def is_damaged(dataset: Dataset) -> Column:
+    """Whether a record's `fields` are too few or too many, or one of them is not readable."""
+    damage = [f"size(fields) != {len(dataset.fields)}"]
+    for at, field in enumerate(dataset.fields):
+        if field.data_type != "string":
+            damage.append(f"fields[{at}] != '' AND {read_as_sql(f'fields[{at}]', field.data_type)} IS NULL")
+    # Within a filter, each use of the column would split the line again.
+    return F.expr(f"exists(array(fields), fields -> {' OR '.join(damage)})")
 
 
 def read_with_corrupt_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """The records of `read_declared`, with the raw text of each damaged one in `corrupt_line`.
+    """The records of `read_declared`, with the raw text of each damaged one in `corrupt_line`."""
+    corrupt_line = F.when(is_damaged(dataset), F.col("line")).alias("corrupt_line")
+    return with_declared_columns(read_lines(spark, path), dataset).select(*dataset.columns, corrupt_line)
 
-    A record is damaged if it has too few or too many fields, or one that is not readable.
-    """
-    lines = read_lines(spark, path).withColumn("fields", split_fields("line"))
-    texts = [f"get(fields, {position})" for position in range(len(dataset.fields))]
-    damage = [f"size(fields) != {len(texts)}"]
-    damage += [f"{text} != '' AND {field.column} IS NULL" for text, field in zip(texts, dataset.fields, strict=True)]
-    return (
-        lines.selectExpr("line", "fields", *_typed(dataset, texts))
-        .withColumn("corrupt_line", F.when(F.expr(" OR ".join(damage)), F.col("line")))
-        .drop("line", "fields")
-    )
+
+def read_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The column names in each file's header. Like the listing, this costs one small request per file and no scan."""
+    files = list(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
+    return {file: fields_of(header) for file, header in zip(files, first_lines(spark, files))}
+
+
+def require_declared_headers(spark: SparkSession, path: str, dataset: Dataset) -> None:
+    """Raise `HeaderMismatchError` unless every file names the declared columns in order, in any case."""
+    for file, names in read_headers(spark, path).items():
+        if list(map(str.lower, names)) != list(map(str.lower, dataset.headers)):
+            raise HeaderMismatchError(f"{file} has the columns {names}, not {dataset.headers}.")
 
 
 def read_by_header(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read files whose columns come in any order, binding each file's fields by its own header.
 
     Names match exactly, and the last of a repeated name wins. An absent column is null. Besides
-    the typed columns, each record keeps its `source_file`, `file_id` and raw `line`.
+    the typed columns, each record keeps its `source_file`, `file_id` and raw `line`. Files with the
+    same layout are read together with fixed positions, so each is scanned once and nothing is joined.
     """
-    fields = read_lines(spark, path).withColumn("fields", split_fields("line"))
-    # Staged, the layouts have a measured size: Spark broadcasts them unless files are too many.
-    records = fields.join(staged(_file_layouts(spark, path, dataset)), "source_file")
-    texts = [f"get(fields, positions[{index}])" for index in range(len(dataset.fields))]
-    return records.selectExpr("source_file", "file_id", "line", *_typed(dataset, texts))
+    layouts = defaultdict(list)
+    for file, names in read_headers(spark, path).items():
+        places = {name: at for at, name in enumerate(names)}
+        layouts[tuple(places.get(header, -1) for header in dataset.headers)].append(without_globbing(file))
+    reads = layouts.items() if len(layouts) > 1 else [(next(iter(layouts), None), path)]
+    records = stack(with_declared_columns(read_lines(spark, paths), dataset, layout) for layout, paths in reads)
+    return records.select("source_file", file_id_of("source_file").alias("file_id"), "line", *dataset.columns)
 
 
-def _file_layouts(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """For each file, the position of every declared column in its header, or null."""
-    names = read_headers(spark, path).withColumns({"backwards": F.reverse("names"), "declared": F.lit(dataset.headers)})
-    positions = F.expr("transform(declared, name -> int(size(backwards) - nullif(array_position(backwards, name), 0)))")
-    return names.select("source_file", file_id_of("source_file").alias("file_id"), positions.alias("positions"))
+def read_numbered_lines(spark: SparkSession, landing_root: str, datasets: Sequence[Dataset]) -> DataFrame:
+    """Every line of the datasets' files, as the table `landing_lines` has them, with its `source_file`.
+
+    The parts in a folder `file_id=<id>` are one file, and each repeats its header. Any other file is
+    numbered by a hash of its path. A file landed when it was last changed, unless it lies below a folder
+    `landed=<microseconds since 1970>`. A dataset without files has no lines.
+    """
+    paths = {dataset.name: dataset_path(spark, landing_root, dataset) for dataset in datasets}
+    texts = stack(
+        spark.read.text([path] if exists(spark, path) else [], recursiveFileLookup=True).selectExpr(
+            f"'{name}' AS dataset",
+            "_metadata.file_path AS source_file",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_modification_time AS changed_at",
+            "monotonically_increasing_id() AS row",
+            "value AS line",
+        )
+        for name, path in paths.items()
+    )
+    # Rows are numbered in order within a split of a file, and staging fixes the numbers.
+    texts = staged(texts)
+    splits, (n_splits,) = staged_and_measured(_placed_splits(texts), "count(*)")
+    placed = texts.join(F.broadcast(splits) if n_splits <= _MAX_BROADCAST_SPLITS else splits, ["source_file", "split"])
+    line_no = "row - first_row + lines_before + 1 AS line_no"
+    return placed.where("row >= first_row").selectExpr("file_id", "dataset", "landed_at", line_no, "line", "source_file")
 
 
 def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline: bool = False) -> DataFrame:
@@ -133,10 +158,16 @@ def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline
     Columns get their stored names. Declared text stays text, so that the ids '007' and '7' stay
     apart, and a declared number that was not inferred as one keeps its readable values.
     A file with another header fails the read. `multiline` allows line breaks inside quotes, at
-    the price of one task per file.
+    the price of one task per file; an export says itself which of its files need that.
     """
+    if parts := names_in(spark, path, f"{HAS_LINE_BREAK}=*"):
+        return stack(read_inferred(spark, child(path, name), dataset, multiline=name.endswith("true")) for name in parts)
+    if exists(spark, path) and not names_in(spark, path, "[!_.]*"):
+        return spark.createDataFrame([], dataset.schema)
+
     # With a null marker that no file holds, an empty field is null and "" is empty text.
-    reader = spark.read.options(**_CSV_OPTIONS, nullValue="\x00null\x00", multiLine=multiline)
+    options = {"header": True, "escape": '"', "recursiveFileLookup": True, "nullValue": "\x00null\x00"}
+    reader = spark.read.options(**options, multiLine=multiline)
     declared = {field.header.lower(): field for field in dataset.fields}
     schema, columns = StructType(), []
     for found in reader.csv(path, inferSchema=True).schema:
@@ -150,11 +181,36 @@ def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline
     return reader.csv(path, schema=schema, enforceSchema=False).selectExpr(*columns)
 
 
-def _as_text(dataset: Dataset) -> StructType:
-    return StructType([StructField(header, StringType()) for header in dataset.headers])
+def _records(text: DataFrame) -> DataFrame:
+    """The non-empty lines of text files, but for each file's first.
 
+    Spark's CSV reader skips a header, but also every line of only control characters. Its text reader loses
+    nothing, but has no line numbers. So one number per line, and none of its text, passes through Arrow.
+    """
 
-def _typed(dataset: Dataset, texts: Iterable[str]) -> list[str]:
-    """SQL for the dataset's stored columns, given SQL for the text of each declared field."""
-    pairs = zip(texts, dataset.fields, strict=True)
-    return [f"{read_as_sql(text, field.data_type)} AS {field.column}" for text, field in pairs]
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            files = np.concatenate([[last], batch.fill_null(0)])
+            last = files[-1]
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+
+    # One task reads a file's first split in order, so the header is where the file changes.
+    first_split = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, NULL) AS first_split"
+    lines = text.selectExpr("value AS line", "_metadata.file_path AS source_file", first_split)
+    marked = lines.withColumn("is_header", F.arrow_udf(opens_file, "boolean").asNondeterministic()("first_split"))
+    return marked.where(~F.col("is_header") & ~is_empty_line("line")).select("line", "source_file")
+
+
+def _placed_splits(texts: DataFrame) -> DataFrame:
+    """For each split of a file: the delivered file it is part of, its `first_row` that counts, and the `lines_before`."""
+    file_id = F.coalesce(file_id_of("source_file"), F.shiftrightunsigned(F.xxhash64("source_file"), 1))
+    stated = F.timestamp_micros(F.regexp_extract("source_file", r".*/landed=(-?\d+)/", 1).try_cast("long"))
+    splits = texts.groupBy("dataset", "source_file", "split", "changed_at").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    splits = splits.withColumns({"file_id": file_id, "landed_at": as_utc(F.coalesce(stated, "changed_at"))})
+
+    in_file = Window.partitionBy("dataset", "file_id").orderBy(F.length("source_file"), "source_file", "split")
+    splits = splits.withColumn("n_skipped", ((F.col("split") == 0) & (F.row_number().over(in_file) > 1)).cast("int"))
+    before = F.sum(F.col("n") - F.col("n_skipped")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    first_row = (F.col("row") + F.col("n_skipped")).alias("first_row")
+    return splits.select("source_file", "split", "file_id", "landed_at", first_row, F.zeroifnull(before).alias("lines_before"))

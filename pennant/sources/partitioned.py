@@ -1,6 +1,6 @@
-"""A Parquet table that is kept current by rewriting only the partitions that change."""
+"""Keeping a Parquet table current: rewriting only the partitions that change, and adding rows exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennant.sources.folders import OwnFolder, child, leave_marker, make_folder, names_in
-from pennant.sources.tables import read_stored, replace_partitions
+from pennant.sources.folders import OwnFolder, child, exists, leave_marker, make_folder, move_files, names_in
+from pennant.sources.tables import read_stored, replace_partitions, require_parquet, store
 
 # Readers of a table skip names that start with an underscore.
 _STAGING = "_staging"
@@ -51,6 +51,7 @@ class PartitionedTable:
 
         `changes` is evaluated more than once. A table that does not exist yet starts empty.
         """
+        require_parquet(self.spark, self.path)
         make_folder(self.spark, self.path)
         self.recover()
         stored = self.read().where(touched_by(changes, self.partition_column))
@@ -76,3 +77,22 @@ class PartitionedTable:
 
     def _publish(self, stage: str) -> None:
         replace_partitions(read_stored(self.spark, stage, self.schema), self.path, [self.partition_column])
+
+
+def append_once(rows: DataFrame, path: str, partition_by: Sequence[str], stage: str, n_rows: int) -> None:
+    """Add counted rows to a Parquet table as plain files of its partitions, once however often this is called.
+
+    The files are written to `stage`, which stands for these rows from then on, and then moved in. A
+    repeated call moves only what is left, so it does no harm even after the table was merged into.
+    """
+    spark = rows.sparkSession
+    require_parquet(spark, path)
+    if not exists(spark, child(stage, _COMPLETE)):
+        if (n_written := store(rows, stage, partition_by).count()) != n_rows:
+            raise OSError(f"{stage} holds {n_written} rows, not {n_rows}.")
+        leave_marker(spark, child(stage, _COMPLETE))
+    if partition_by:
+        # Completed later, a merge that was cut short would put its partitions in place of these rows.
+        PartitionedTable(spark, path, rows.schema, *partition_by).recover()
+    make_folder(spark, path)
+    move_files(spark, stage, "*/" * len(partition_by) + "part-*.parquet", path)

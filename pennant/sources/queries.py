@@ -33,7 +33,7 @@ def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "raw")
     export_csv(read_table(spark, data_dir, "college_playing"), folder, COLLEGE_PLAYING)
     path = landing.dataset_path(spark, folder, COLLEGE_PLAYING)
-    return landing.read_inferred(spark, path, COLLEGE_PLAYING, multiline=True)
+    return landing.read_inferred(spark, path, COLLEGE_PLAYING)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,6 @@ def parquet_fallback_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the catalog table `raw.college_playing`, and read it by name."""
+    """Create or replace the catalog table `staging.college_playing`, and read it by name."""
     college = read_table(spark, data_dir, "college_playing")
-    return replace_named_table(college, "raw", "college_playing", work_folder(spark, "raw"))
+    return replace_named_table(college, "staging", "college_playing", work_folder(spark, "staging"))

@@ -12,13 +12,28 @@ from pyspark.sql.types import StructType
 
 from pennant.functions import quoted
 from pennant.session import preferring
-from pennant.sources.folders import child, make_folder
+from pennant.sources.datasets import BASEBALL_TABLES
+from pennant.sources.folders import absolute, child, exists, make_folder
 
 log = logging.getLogger(__name__)
 
 PARQUET = "parquet"
 TRANSACTIONAL = "delta"
 
+# What a session needs to read and write the transactional format, beside its package.
+TRANSACTIONAL_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+_TRANSACTION_LOG = "_delta_log"
+
+# A stream works off a backlog in batches of about this size, so that a failure loses little progress.
+MAX_BATCH_BYTES = 64 * 1024**3
+
+
+class TableFormatError(ValueError):
+    """A table is in a format that the job cannot change safely."""
+
 
 class Stored(NamedTuple):
     """Where and how a table was written, with its rows as read back from there."""
@@ -28,9 +43,28 @@ class Stored(NamedTuple):
     rows: DataFrame
 
 
+def settings_for(table_format: str | None) -> dict[str, str]:
+    """The settings with which a session must start to use a table format."""
+    return TRANSACTIONAL_SETTINGS if table_format == TRANSACTIONAL else {}
+
+
+def format_of(spark: SparkSession, path: str) -> str:
+    """The format of a stored table."""
+    return TRANSACTIONAL if exists(spark, child(path, _TRANSACTION_LOG)) else PARQUET
+
+
+def require_parquet(spark: SparkSession, path: str) -> None:
+    """Refuse a table whose files may be changed only through its log."""
+    if format_of(spark, path) != PARQUET:
+        raise TableFormatError(f"{path} holds a {_TRANSACTION_LOG}, and this job changes only plain Parquet tables.")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The source table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
-    return spark.read.parquet(child(data_dir, f"{name}.parquet"))
+    """The source table `<data_dir>/<name>.parquet`, a file or a folder, or else that table of a curated root."""
+    path, dataset = child(data_dir, f"{name}.parquet"), BASEBALL_TABLES.get(name)
+    if dataset and not exists(spark, path) and exists(spark, curated := child(data_dir, dataset.table_name)):
+        return read_stored(spark, curated, dataset.schema, format_of(spark, curated))
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -52,10 +86,10 @@ def read_stored(
     return table if schema is None else table.selectExpr(*map(quoted, schema.names))
 
 
-def stream_arrivals(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+def stream_arrivals(spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The rows of the Parquet files that arrive below a folder, as a stream. The folder is made if need be."""
     make_folder(spark, inbox)
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(inbox)
 
 
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -90,6 +124,7 @@ def overwrite(
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Make the rows the whole content of the partitions they fall in, and leave all others as they are."""
+    require_parquet(rows.sparkSession, path)
     overwrite(grouped_for_writing(rows, partition_by), path, partition_by, keep_other_partitions=True)
 
 
@@ -107,7 +142,7 @@ def store_with_fallback(
     Any other failure is raised: falling back on it would hide an outage behind a second table.
     """
     try:
-        if table_format != TRANSACTIONAL or _is_set_up_for_transactions(rows.sparkSession):
+        if is_set_up_for(rows.sparkSession, table_format):
             return Stored(path, table_format, store(rows, path, partition_by, table_format))
     except (PySparkException, Py4JJavaError) as error:
         if "DATA_SOURCE_NOT_FOUND" not in str(error):
@@ -117,10 +152,10 @@ def store_with_fallback(
     return Stored(fallback, PARQUET, store(rows, fallback, partition_by))
 
 
-def _is_set_up_for_transactions(spark: SparkSession) -> bool:
-    """Whether the session loads the format's extension, without which it refuses to write, or has it built in."""
+def is_set_up_for(spark: SparkSession, table_format: str) -> bool:
+    """Whether the session loads any extension without which a format refuses to write, or has it built in."""
     settings = ("spark.sql.extensions", "spark.sql.sources.default")
-    return any(TRANSACTIONAL in (spark.conf.get(key) or "").lower() for key in settings)
+    return table_format != TRANSACTIONAL or any(TRANSACTIONAL in (spark.conf.get(key) or "").lower() for key in settings)
 
 
 def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location: str | None = None) -> DataFrame:
@@ -142,3 +177,21 @@ def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location
         writer = writer.option("path", child(unquote(home.locationUri), name))
     writer.saveAsTable(f"{schema}.{name}")
     return spark.table(f"{schema}.{name}")
+
+
+def name_table(
+    spark: SparkSession, name: str, path: str, columns: StructType, source: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Give the files at a path the catalog name `<schema>.<table>`, in place of any table of that name. Nothing is copied.
+
+    Args:
+        source: The format, with any options, as it follows `USING` in SQL.
+    """
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", args={"schema": name.rpartition(".")[0]})
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    create = f"CREATE TABLE IDENTIFIER(:name) ({columns.toNullable().toDDL()}) USING {source} {layout} LOCATION :path"
+    spark.sql(create, args={"name": name, "path": absolute(spark, path)})
+    if partition_by and source != TRANSACTIONAL:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)

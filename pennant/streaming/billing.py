@@ -5,20 +5,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from pennant.costs.budgets import STANDARD_BUDGET, Budget
-from pennant.costs.lines import TAGS, dated, of_known_apps, usage_month
+from pennant.costs.lines import TAGS, dated, of_known_apps, spend_by, usage_month
 from pennant.functions import all_of
 from pennant.functions.dates import date_of
 from pennant.functions.fields import AMOUNT
 from pennant.functions.money import MONEY, spend
 from pennant.functions.text import has_text
+from pennant.operators.joins import stack
 from pennant.operators.running import with_preceding
 from pennant.sources.datasets import BILLING
 from pennant.sources.folders import child
-from pennant.streaming.job import SettlingJob, UpdatingJob
+from pennant.sources.partitioned import PartitionedTable
+from pennant.sources.tables import overwrite
+from pennant.sources.workspace import cached
+from pennant.streaming.job import AppendingJob, UpdatingJob
 
 _ACCOUNT = ("app", "usage_month")
+_ALERT = f"app string, usage_month date, alerted_at timestamp_ntz, amount_at_alert {MONEY}"
+_BALANCE = f"{_ALERT}, alert_batch bigint, balance {MONEY}, open_at timestamp_ntz, open_amount {MONEY}, is_due boolean, batch bigint"
 
 
 @dataclass(frozen=True)
@@ -69,61 +76,68 @@ class DailySpend(UpdatingJob):
 
 
 @dataclass(frozen=True)
-class BudgetAlerts(SettlingJob):
+class BudgetAlerts(AppendingJob):
     """Raises one alert per app and month, at the first export that takes its spend over the threshold.
 
     The lines of one export count together. The newest export may not have arrived in full, so it
     is judged once a later one is seen. Where exports land atomically, `whole_exports` judges it at once.
 
-    An item is an export's sum or, without `exported_at`, the balance of all exports judged so far.
+    Each app-month has a row in a table of balances that is partitioned by month. A batch rewrites only the
+    months that it has lines for, and those in which an alert is due as soon as its export is complete.
     """
 
     INPUTS = {"billing_lines": f"app string, usage_date date, amount {AMOUNT}, exported_at timestamp_ntz"}
-    ITEM_SCHEMA = f"app string, usage_month date, exported_at timestamp_ntz, amount {MONEY}, alerted boolean"
 
     budget: Budget = STANDARD_BUDGET
     whole_exports: bool = False
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
         """The query that follows a stream of billing lines."""
-        items = of_known_apps(lines).select("app", usage_month(), "exported_at", "amount")
-        return [self._settling(items.withColumn("alerted", F.lit(False)))]
+        return [self._writer(of_known_apps(lines), "table").foreachBatch(self._apply)]
 
-    def condense(self, items: DataFrame) -> DataFrame:
-        """One item per app, month and export."""
-        exports = items.groupBy(*_ACCOUNT, "exported_at")
-        return exports.agg(spend().alias("amount"), F.bool_or("alerted").alias("alerted"))
-
-    def settle(self, items: DataFrame, ended: bool) -> DataFrame:
-        """Turn each app-month's items into its new balance, its open export and, if due, its alert."""
+    def read(self) -> DataFrame:
+        """All alerts so far: when the threshold was crossed, and the month's spend at that moment."""
+        return self._stored(self.table_path, _ALERT)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._require_open()
+        table = PartitionedTable(self.spark, child(self.folder, "balances"), StructType.fromDDL(_BALANCE), "usage_month")
+        table.recover()
+        balances = self._balances()
+        # Once recovered, a batch is in all of its months or in none.
+        if balances.where(F.col("batch") == batch_id).isEmpty():
+            with cached(spend_by(batch, "app", usage_month(), "exported_at")) as exports:
+                touched = stack([exports, balances.where("is_due")])
+                table.merge(touched, lambda stored, _: self._settled(stored, exports, batch_id))
+        alerts = self._balances().where(F.col("alert_batch") == batch_id)
+        overwrite(alerts.select(StructType.fromDDL(_ALERT).names), self._batch_path(batch_id))
+
+    def _held_back(self) -> DataFrame:
+        amount = f"CAST(balance + open_amount AS {MONEY}) AS amount_at_alert"
+        return self._balances().where("is_due").selectExpr(*_ACCOUNT, "open_at AS alerted_at", amount)
+
+    def _balances(self) -> DataFrame:
+        return self._stored(child(self.folder, "balances"), _BALANCE)
+
+    def _settled(self, balances: DataFrame, exports: DataFrame, batch_id: int) -> DataFrame:
+        """The balances after some more exports. An item is an export's sum or, without a time, the balance so far."""
         at = F.col("exported_at")
-        is_newest = (at == items.agg(F.max(at)).scalar()).eqNullSafe(True)
-        exports = with_preceding(items, _ACCOUNT, [at], sums={"before": "amount"}).withColumns(
-            {
-                "is_open": F.lit(False) if ended or self.whole_exports else is_newest,
-                "running": F.expr("before + amount").cast(MONEY),
-            }
-        )
-        over_at = F.when(F.expr("NOT is_open") & self.budget.alerts_on(F.col("running")), at)
-        accounts = exports.groupBy(*_ACCOUNT).agg(
-            F.expr("bool_or(alerted) AS was_alerted"),
-            F.min(over_at).alias("crossed_at"),
-            F.min_by("running", over_at).alias("crossed_with"),
-            spend(where=F.expr("NOT is_open")).alias("balance"),
-            F.expr("max(exported_at) FILTER (WHERE is_open) AS open_at"),
-            spend(where=F.expr("is_open")).alias("open_amount"),
+        carried = balances.selectExpr(*_ACCOUNT, "balance AS amount", "alerted_at", "amount_at_alert", "alert_batch")
+        still_open = balances.where("open_at IS NOT NULL").selectExpr(*_ACCOUNT, "open_at AS exported_at", "open_amount AS amount")
+        exports = spend_by(stack([still_open, exports]), *_ACCOUNT, at)
+        is_open = F.lit(False) if self.whole_exports else (at == exports.agg(F.max(at)).scalar()).eqNullSafe(True)
+        items = with_preceding(stack([carried, exports]), _ACCOUNT, [at], sums={"before": "amount"})
+        items = items.withColumns({"is_open": is_open, "running": F.expr("before + amount").cast(MONEY)})
+
+        over_at = F.when(~F.col("is_open") & self.budget.alerts_on(F.col("running")), at)
+        alerted_at = F.coalesce(F.max("alerted_at"), F.min(over_at))
+        return items.groupBy(*_ACCOUNT).agg(
+            alerted_at.alias("alerted_at"),
+            F.coalesce(F.max("amount_at_alert"), F.min_by("running", over_at)).alias("amount_at_alert"),
+            F.coalesce(F.max("alert_batch"), F.when(alerted_at.isNotNull(), batch_id)).alias("alert_batch"),
+            spend(where=~F.col("is_open")).alias("balance"),
+            F.max(F.when(F.col("is_open"), at)).alias("open_at"),
+            spend(where=F.col("is_open")).alias("open_amount"),
+            (alerted_at.isNull() & self.budget.alerts_on(spend())).alias("is_due"),
+            F.lit(batch_id).cast("long").alias("batch"),
         )
-        new_items = """
-            stack(
-                3,
-                crossed_at IS NOT NULL AND NOT was_alerted, crossed_at, crossed_with, true,
-                true,                                       NULL,       balance,      false,
-                open_at IS NOT NULL,                        open_at,    open_amount,  false
-            ) AS (is_needed, exported_at, amount, is_final)
-        """
-        alerted = "was_alerted OR crossed_at IS NOT NULL AS alerted"
-        return accounts.selectExpr(*_ACCOUNT, alerted, new_items).where("is_needed").drop("is_needed")
-
-    def publish(self, items: DataFrame) -> DataFrame:
-        """An alert: when the threshold was crossed, and the month's spend at that moment."""
-        return items.drop("alerted").withColumnsRenamed({"exported_at": "alerted_at", "amount": "amount_at_alert"})

@@ -1,7 +1,7 @@
 """What the streaming jobs share, and the two ways in which they keep their result."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from pennant.operators.merge import upsert
 from pennant.sources.folders import child, exists, leave_marker, make_folder, names_in
 from pennant.sources.partitioned import PartitionedTable
-from pennant.sources.tables import overwrite, read_stored, store, stream_arrivals
+from pennant.sources.tables import MAX_BATCH_BYTES, overwrite, read_stored, store, stream_arrivals
 from pennant.sources.workspace import cached
 
 _SLOTS = ("a", "b")
@@ -21,10 +21,14 @@ _BATCH_MARKER = "_AFTER_BATCH_"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that keeps its tables and its progress below `folder`, which all executors must reach."""
+    """A job that keeps its tables and its progress below `folder`, which all executors must reach.
+
+    It works off a backlog in batches of about `max_batch_bytes` of files.
+    """
 
     spark: SparkSession
     folder: str
+    max_batch_bytes: int = field(default=MAX_BATCH_BYTES, kw_only=True)
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         return stream.writeStream.option("checkpointLocation", child(self.folder, "progress", name))
@@ -53,7 +57,7 @@ class TableJob(StreamJob, ABC):
     def watching(self, *inboxes: str) -> list[DataStreamWriter]:
         """The job's queries over the Parquet files that arrive in one folder per input."""
         inputs = zip(inboxes, self.INPUTS.values(), strict=True)
-        return self.writers(*[stream_arrivals(self.spark, inbox, ddl) for inbox, ddl in inputs])
+        return self.writers(*[stream_arrivals(self.spark, inbox, ddl, self.max_batch_bytes) for inbox, ddl in inputs])
 
 
 class UpdatingJob(TableJob):
@@ -84,8 +88,27 @@ class UpdatingJob(TableJob):
         return self._writer(aggregate, "table").outputMode("update").foreachBatch(apply)
 
 
-class SettlingJob(TableJob):
-    """A job that appends each result once, as soon as nothing that is still to come can change it.
+class AppendingJob(TableJob):
+    """A job that appends each result once, as soon as nothing that is still to come can change it."""
+
+    def finish(self) -> None:
+        """End the job for good once its queries have stopped, appending what was still held back."""
+        overwrite(self._held_back(), self._batch_path("last"))
+
+    @abstractmethod
+    def _held_back(self) -> DataFrame:
+        """The results that wait only for the certainty that nothing more will come."""
+
+    def _require_open(self) -> None:
+        if exists(self.spark, self._batch_path("last")):
+            raise RuntimeError(f"The job in {self.folder} is finished, and takes no more rows.")
+
+    def _batch_path(self, batch: int | str) -> str:
+        return child(self.table_path, f"batch={batch}")
+
+
+class SettlingJob(AppendingJob):
+    """An appending job whose open items are those of a short stretch of time.
 
     The stream is turned into items. Each batch settles them together with the items held back
     from earlier batches: the final ones are appended, and the rest are held back again.
@@ -113,17 +136,15 @@ class SettlingJob(TableJob):
         """All results appended so far."""
         return self._stored(self.table_path, self.publish(self._held(_SLOTS[0])).schema)
 
-    def finish(self) -> None:
-        """End the job for good once its queries have stopped, appending what was still held back."""
+    def _held_back(self) -> DataFrame:
         settled = self.settle(self._held(self._slots_by_age()[-1]), ended=True)
-        overwrite(self.publish(settled.where("is_final").drop("is_final")), self._batch_path("last"))
+        return self.publish(settled.where("is_final").drop("is_final"))
 
     def _settling(self, items: DataFrame) -> DataStreamWriter:
         return self._writer(items, "table").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if exists(self.spark, self._batch_path("last")):
-            raise RuntimeError(f"The job in {self.folder} is finished, and takes no more rows.")
+        self._require_open()
         # Two slots take turns, so a batch that runs again finds the items it first started from.
         spare, current = self._slots_by_age(before=batch_id)
         with cached(self.condense(self._held(current).unionByName(batch))) as items:
@@ -149,6 +170,3 @@ class SettlingJob(TableJob):
 
     def _slot_path(self, slot: str) -> str:
         return child(self.folder, "held", slot)
-
-    def _batch_path(self, batch: int | str) -> str:
-        return child(self.table_path, f"batch={batch}")

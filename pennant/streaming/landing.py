@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pennant.operators.joins import stack
 from pennant.quality.gate import drop_null_keys, gate_counts
 from pennant.sources.datasets import BASEBALL, Dataset
 from pennant.sources.folders import child
 from pennant.sources.landing import dataset_path, file_id_of, stream_declared
-from pennant.sources.tables import grouped_for_writing, overwrite
+from pennant.sources.partitioned import append_once
+from pennant.sources.tables import overwrite
 from pennant.sources.workspace import cached
 from pennant.streaming.job import StreamJob
 
-_COUNTS = ("total_rows", "dropped_rows", "out_of_range_rows")
+_COUNTS = ("total_rows", "dropped_rows", "out_of_range_rows", "passed_rows")
 _FILE_LOG_SCHEMA = "dataset string, file_id bigint, source_file string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
 
 
@@ -25,8 +25,7 @@ _FILE_LOG_SCHEMA = "dataset string, file_id bigint, source_file string, " + ", "
 class LandingIngest(StreamJob):
     """Appends each new file's records to `<folder>/<table name>` exactly once, and logs counts per file.
 
-    Curated rows keep the `file_id` they came from. Each batch has folders of its own within a
-    table's partitions, which it overwrites if it runs again.
+    The tables have the columns and the layout of the daily load, so it, this job and merges can take turns on one root.
     """
 
     datasets: Sequence[Dataset] = BASEBALL
@@ -35,32 +34,22 @@ class LandingIngest(StreamJob):
         """One query per dataset, each watching that dataset's folder under the landing root."""
         writers = []
         for dataset in self.datasets:
-            records = stream_declared(self.spark, dataset_path(self.spark, landing_root, dataset), dataset)
+            folder = dataset_path(self.spark, landing_root, dataset)
+            records = stream_declared(self.spark, folder, dataset, self.max_batch_bytes)
             writers.append(self._writer(records, dataset.table_name).foreachBatch(partial(self._append, dataset)))
         return writers
 
-    def curated(self, dataset: Dataset) -> DataFrame:
-        """A dataset's curated table."""
-        return self._stored(child(self.folder, dataset.table_name), f"{dataset.ddl}, file_id bigint")
-
     def read(self) -> DataFrame:
-        """One row per file with records: its logged counts, and its rows in the curated table."""
+        """One row per file with records: how many it has, and how many of them were dropped, odd and appended."""
         logged = self._stored(child(self.folder, "file_log"), _FILE_LOG_SCHEMA)
-        passed = [
-            self.curated(dataset).select(F.lit(dataset.name).alias("dataset"), "file_id", F.lit(1).alias("passed_rows"))
-            for dataset in self.datasets
-        ]
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*_COUNTS, "passed_rows")]
-        return stack([logged, *passed]).groupBy("dataset", "file_id").agg(*sums)
+        return logged.groupBy("dataset", "file_id").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
     def _append(self, dataset: Dataset, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("file_id", file_id_of("source_file"))) as records:
-            passed = drop_null_keys(records, dataset.required).drop("source_file")
-            overwrite(
-                grouped_for_writing(passed, dataset.partition_by).withColumn("batch", F.lit(batch_id)),
-                child(self.folder, dataset.table_name),
-                [*dataset.partition_by, "batch"],
-                keep_other_partitions=True,
-            )
-            counts = records.groupBy("file_id", "source_file").agg(*gate_counts(records, dataset.required))
-            overwrite(counts, child(self.folder, "file_log", f"dataset={dataset.name}", f"batch={batch_id}"))
+        own = (f"dataset={dataset.name}", f"batch={batch_id}")
+        with cached(batch) as records:
+            passed = drop_null_keys(records, dataset.required).select(*dataset.columns)
+            table, stage = child(self.folder, dataset.table_name), child(self.folder, "appended", *own)
+            append_once(passed, table, dataset.partition_by, stage, passed.count())
+            files = records.groupBy("source_file").agg(*gate_counts(records, dataset.required))
+            logged = files.withColumns({"file_id": file_id_of("source_file"), "passed_rows": F.expr("total_rows - dropped_rows")})
+            overwrite(logged, child(self.folder, "file_log", *own))

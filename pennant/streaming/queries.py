@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.dates import time_slot
-from pennant.sources.tables import read_table
+from pennant.plans.incremental import merge_day_by_day
+from pennant.quality.gate import drop_null_keys
+from pennant.sources.datasets import BATTING
+from pennant.sources.folders import child
+from pennant.sources.tables import read_table, store
 from pennant.sources.workspace import work_folder
 from pennant.streaming.access import AccessSessions
 from pennant.streaming.baseball import NewestCorrections, TeamEfficiency
@@ -16,6 +20,7 @@ from pennant.streaming.billing import BudgetAlerts, DailySpend
 from pennant.streaming.clusters import PolicyViolations, UnusedClusters
 from pennant.streaming.landing import LandingIngest
 from pennant.streaming.replay import N_BATCHES, Feed, replay, replay_files
+from pennant.streaming.runs import FailureAlerts
 
 
 def _timed_feed(spark: SparkSession, data_dir: str, table: str, arrives_at: str) -> Feed:
@@ -29,6 +34,15 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, n_batches: int = N
     return job.read()
 
 
+def curated_daily_cycle(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Let the daily load, the landing stream and each day's corrections write one curated batting table in turn."""
+    job = LandingIngest(spark, work_folder(spark, "curated"), [BATTING])
+    table_path = child(job.folder, BATTING.table_name)
+    store(drop_null_keys(read_table(spark, data_dir, "batting")), table_path, BATTING.partition_by)
+    replay_files(job, _timed_feed(spark, data_dir, "landing_lines", "landed_at"), n_batches)
+    return merge_day_by_day(read_table(spark, data_dir, "batting_changes"), table_path, child(job.folder, "rejected_changes"))
+
+
 def stream_batting_upsert(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Keep the newest batting corrections from a stream with late and repeated changes."""
     job = NewestCorrections(spark, work_folder(spark, "corrections"))
@@ -82,3 +96,10 @@ def stream_access_sessions(spark: SparkSession, data_dir: str, n_batches: int =
     replay(job, _timed_feed(spark, data_dir, "access_log", "logged_at"), n_batches=n_batches)
     job.finish()
     return job.read()
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Raise one alert per job run as soon as it has failed and used up its two retries."""
+    job = FailureAlerts(spark, work_folder(spark, "failure_alerts"))
+    replay(job, _timed_feed(spark, data_dir, "job_runs", "ended_at"), n_batches=n_batches)
+    return job.read()

@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from pennant import cli
 from pennant.catalog import expected_sql, named_queries
 from pennant.cli import main
-from pennant.sources.datasets import BATTING, SALARIES
+from pennant.sources.datasets import BATTING, COLLEGE_PLAYING, PEOPLE, SALARIES, SCHOOLS
 from pennant.sources.tables import read_table
-from tests.helpers import assert_matches_sql, records, rows_of, write_lines
+from tests.helpers import assert_matches_sql, records, rows_of, table, write_lines
 
 
 @pytest.fixture
@@ -71,6 +72,7 @@ def test_billing_commands(pennant, spark, tmp_path):
 def test_a_query_takes_parameters_and_stores_its_result(pennant, spark, sample_dir, tmp_path):
     pennant("query", "retention_tiers", sample_dir, "--set", "as_of=2030-01-01", "--output", tmp_path / "tiers")
     assert rows_of(spark.read.parquet(f"{tmp_path}/tiers").select("tier").distinct()) == [("expired",)]
+    assert "standard" not in pennant("query", "retention_tiers", sample_dir, "--set", "move_days=0")
     with pytest.raises(SystemExit, match="It takes: as_of"):
         pennant("query", "retention_tiers", sample_dir, "--set", "asof=2030-01-01")
 
@@ -96,3 +98,45 @@ def test_landed_files_are_appended_while_other_datasets_have_none_yet(pennant, s
         write_lines(tmp_path / f"landing/Schools.csv/day{day}.csv", "schoolID,name_full", f"s{day},North")
         pennant("stream-landing", tmp_path / "landing", tmp_path / "curated")
     assert rows_of(spark.read.parquet(f"{tmp_path}/curated/schools").select("schoolid")) == [("s1",), ("s2",)]
+
+
+def test_reports_run_on_a_landing_folder_and_on_the_curated_root(pennant, landing, tmp_path):
+    for dataset in (PEOPLE, SCHOOLS, COLLEGE_PLAYING):
+        write_lines(landing / f"{dataset.name}.csv", ",".join(dataset.headers).upper(), "p1,1980")
+    pennant("archive-lines", landing, tmp_path / "curated")
+    drift = pennant("query", "header_drift_check", tmp_path / "curated")
+    assert (drift.count("same"), drift.count("case_only")) == (2, 3)
+    pennant("ingest", landing, tmp_path / "curated")
+    assert "4000000.0" in pennant("query", "player_career_summary", tmp_path / "curated")
+
+
+def test_categories_and_budgets_are_the_users_own(pennant, tmp_path):
+    write_lines(tmp_path / "costs.csv", "date,service,usage_type,amount,App", "2025-01-05,Servers,Hourly:big,100,web")
+    rule = {"category": "machines", "services": ["Servers"], "usage_prefix": "Hourly", "saving_rate": 0.25}
+    write_lines(rules := tmp_path / "rules.json", json.dumps([rule]))
+    review = pennant("cost-review", tmp_path / "costs.csv", tmp_path / "review", "--rules", rules)
+    assert "|machines|1|100.00|100.0|100.0|300.0|" in review.replace(" ", "")
+
+    pennant("load-billing", tmp_path / "costs.csv", tmp_path / "billing_lines.parquet", tmp_path / "quarantine")
+    for name in ("spend_by_category", "savings_estimate"):
+        assert "machines" in pennant("query", name, tmp_path, "--set", f"rules={rules}")
+    assert "true" in pennant("query", "budget_actual", tmp_path, "--set", "limit=120")
+
+
+@pytest.mark.parametrize("option", ["--whole-exports", "--finish"])
+def test_a_single_export_can_raise_an_alert(pennant, spark, tmp_path, option):
+    ddl = "app string, usage_date date, amount decimal(18,2), exported_at timestamp_ntz"
+    table(spark, ddl, [("web", "2025-01-01", "90", "2025-01-02")]).write.parquet(f"{tmp_path}/inbox")
+    pennant("stream", "budget-alerts", tmp_path / "job", tmp_path / "inbox", "--budget", "100", option)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/table").select("app", "amount_at_alert")) == [("web", 90)]
+
+
+def test_asking_for_the_transactional_format_sets_the_session_up(monkeypatch):
+    def report_settings(_name, settings):
+        raise InterruptedError(sorted(settings))
+
+    monkeypatch.setattr(cli, "build_session", report_settings)
+    with pytest.raises(InterruptedError, match="spark_catalog.*spark.sql.extensions"):
+        main(["publish-catalog", "landing", "curated", "analytics", "--format", "delta"])
+    with pytest.raises(InterruptedError, match=r"\[\]"):
+        main(["efficiency", "landing", "table"])

@@ -6,8 +6,9 @@ from random import Random
 
 import pytest
 
-from pennant.costs import budgets, chargeback, savings, spending, tags
-from pennant.costs.categories import Charge
+from pennant.costs import budgets, chargeback, queries, savings, spending, tags
+from pennant.costs.categories import Charge, CostRule
+from pennant.costs.lines import joined_usage, split_usage
 from pennant.plans.billing import UnreadableAmountError, write_cost_report
 from pennant.sources.datasets import BILLING
 from tests.helpers import assert_same_rows, records, rows_of, table, write_lines
@@ -84,7 +85,8 @@ def test_categories_and_levers_can_follow_any_providers_names(spark):
     lines = records(spark, BILLING, "usage_date service usage_type amount", charges)
     hourly = Charge(("VM",), "Hourly:")
 
-    assert rows_of(spending.by_category(lines, {"hourly": hourly})) == [("hourly", 2, 990, 99), ("other", 1, 10, 1)]
+    by_category = spending.by_category(lines, [CostRule("hourly", hourly)])
+    assert rows_of(by_category) == [("hourly", 2, 990, 99), ("other", 1, 10, 1)]
     found = savings.estimate(lines, [savings.Lever("spot", hourly, rate=0.6), savings.Lever("idle", flat=100.0)])
     wanted = [("spot", 495.0, 297.0, 3564.0), ("idle", None, 100.0, 1200.0), ("total", None, 397.0, 4764.0)]
     assert_same_rows(rows_of(found), wanted)
@@ -126,3 +128,17 @@ def test_an_anomaly_needs_four_weeks_of_history_and_more_than_the_least_excess(s
     charges = steady_then("young", 27, "999") + steady_then("at", 28, "30.00") + steady_then("above", 40, "30.01")
     found = spending.anomalies(records(spark, BILLING, "app usage_date amount", charges))
     assert rows_of(found) == [("above", date(2025, 2, 10), Decimal("30.01"), 10.0, 0.0)]
+
+
+def test_spend_is_listed_largest_first_with_ties_by_name(spark, tmp_path):
+    rows = [("B", "x", "5"), ("C", "x", "9"), ("A", "y", "5"), ("A", "x", "-1"), ("A", None, "5")]
+    lines = table(spark, "service string, usage_type string, amount decimal(18,2)", rows)
+    lines.write.parquet(str(tmp_path / "billing_lines.parquet"))
+    found = [row[:2] for row in queries.sort_by_spend(spark, str(tmp_path)).collect()]
+    assert found == [("C", "x"), ("A", None), ("A", "y"), ("B", "x"), ("A", "x")]
+
+
+def test_a_label_splits_back_whatever_its_parts_hold(spark):
+    parts = ["", "a", "|", "a|b", "\\", "\\|", "a\nb"]
+    usages = table(spark, "service string, usage_type string", [(service, usage) for service in parts for usage in parts])
+    assert rows_of(usages.select(joined_usage()).select(*split_usage("label"))) == rows_of(usages)

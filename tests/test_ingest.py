@@ -6,16 +6,16 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from pennant.plans import billing, ingest
 from pennant.quality.gate import drop_null_keys
 from pennant.session import preferring
 from pennant.sources import landing
 from pennant.sources.datasets import BILLING, COLLEGE_PLAYING
-from pennant.sources.delivery import lay_out_lines
-from pennant.sources.tables import overwrite
-from tests.helpers import data_files, rows_of, table, write_lines
+from pennant.sources.delivery import export_csv, lay_out_lines
+from pennant.sources.tables import overwrite, store_with_fallback
+from tests.helpers import data_files, in_order, plan_of, rows_of, table, write_lines
 
 COLLEGE_HEADER = "playerID,schoolID,yearID"
 SALARY_LINES = ("yearID,teamID,lgID,playerID,salary", "2001,AAA,AL,p1,1.5E6")
@@ -85,22 +85,48 @@ def test_the_last_failure_stops_the_run(spark, tmp_path, roots):
     assert not data_files(roots[1])
 
 
-def test_long_files_are_laid_out_in_headed_parts(spark, tmp_path):
-    texts = [COLLEGE_HEADER, *[f'p{n}," s, {n}",2001' for n in range(20)]]
+def test_long_files_are_laid_out_in_headed_parts_and_numbered_again(spark, tmp_path):
+    texts = [COLLEGE_HEADER, *[f'p{n}," s, {n}",2001' for n in range(20)], "", COLLEGE_HEADER]
     rows = [("CollegePlaying", 7, line_no, text) for line_no, text in enumerate(texts, 1)]
     lines = table(spark, "dataset string, file_id long, line_no long, line string", reversed(rows))
-    lay_out_lines(lines, str(tmp_path), [COLLEGE_PLAYING], lines_per_part=8)
+    lay_out_lines(lines, str(tmp_path), [COLLEGE_PLAYING], part_bytes=150)
 
-    parts = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))]
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/file_id=7/part-*"))]
     assert [part[0] for part in parts] == [COLLEGE_HEADER] * 3
     assert [line for part in parts for line in part[1:]] == texts[1:]
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "60"}):
+        assert rows_of(landing.read_numbered_lines(spark, str(tmp_path), [COLLEGE_PLAYING]).select(lines.columns)) == rows
+
+
+def test_lines_of_control_characters_and_repeated_headers_are_records(spark, tmp_path, roots):
+    write_lines(tmp_path / "CollegePlaying.csv", COLLEGE_HEADER, "\x1a", "p1,s1,2001", "\x0c", " ", COLLEGE_HEADER)
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert ingest.load_dataset(spark, "CollegePlaying", *roots) == ("collegeplaying", 4, 2, 0, 2)
+
+
+def test_only_exported_records_with_a_line_break_need_whole_file_reads(spark, tmp_path):
+    rows = [("p\n1", "s\r\n1", None), *[(f"p{n}", "s", n) for n in range(200)]]
+    export_csv(table(spark, COLLEGE_PLAYING.ddl, rows).coalesce(1), str(tmp_path), COLLEGE_PLAYING)
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = landing.read_inferred(spark, str(tmp_path / "CollegePlaying.csv"), COLLEGE_PLAYING)
+        assert rows_of(found) == in_order(rows)
+        assert len(found.inputFiles()) == 2 < found.rdd.getNumPartitions()
+
+
+def test_only_a_missing_format_makes_a_write_fall_back(spark, tmp_path):
+    with pytest.raises((Py4JJavaError, PySparkException), match="made-up outage"):
+        store_with_fallback(spark.sql("SELECT int(raise_error('made-up outage')) AS n"), str(tmp_path / "t"), table_format="orc")
+    assert not (tmp_path / "t_parquet").exists()
+    assert store_with_fallback(spark.range(1), str(tmp_path / "t"), table_format="absent").table_format == "parquet"
 
 
 def test_each_file_is_bound_by_its_own_header_in_every_split(spark, tmp_path):
     write_lines(tmp_path / "a.csv", "amount,service", *[f"{n},first" for n in range(100)])
-    write_lines(tmp_path / "b b.csv", "amount,service,x,amount", *[f'0,"sec,ond",,{n}' for n in range(100)])
-    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = rows_of(landing.read_by_header(spark, str(tmp_path), BILLING).select("service", "amount", "app"))
+    write_lines(tmp_path / "b [%20*].csv", "amount,service,x,amount", *[f'0,"sec,ond",,{n}' for n in range(100)])
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        bound = landing.read_by_header(spark, str(tmp_path), BILLING).select("service", "amount", "app")
+        found = rows_of(bound)
+    assert "Exchange" not in plan_of(bound)
     assert found == [(service, n, None) for service in ("first", "sec,ond") for n in range(100)]
 
 

@@ -15,8 +15,9 @@ from pennant.streaming.baseball import NewestCorrections
 from pennant.streaming.billing import BudgetAlerts, DailySpend
 from pennant.streaming.clusters import UnusedClusters
 from pennant.streaming.job import TableJob
-from pennant.streaming.runner import run_available
-from tests.helpers import assert_matches_sql, rows_of, table
+from pennant.streaming.runner import run_available, run_every
+from pennant.streaming.runs import FailureAlerts
+from tests.helpers import assert_matches_sql, data_files, rows_of, table
 
 STREAM_QUERIES = {name: query for name, query in named_queries().items() if query.__module__ == queries.__name__}
 
@@ -126,3 +127,41 @@ def test_either_stream_may_run_far_ahead(spark, tmp_path, ahead):
     for delivery in deliveries if ahead == "launches" else reversed(deliveries):
         deliver(job, *delivery)
     assert rows_of(job.read().select("cluster_id")) == [(2,)]
+
+
+def test_a_backlog_is_worked_off_in_batches_that_leave_other_months_alone(spark, tmp_path):
+    job = BudgetAlerts(spark, str(tmp_path), whole_exports=True, max_batch_bytes=1)
+    january, february, march = (
+        table(spark, job.INPUTS["billing_lines"], [("web", date(2025, month, 1), "500", datetime(2025, month, 2))])
+        for month in (1, 2, 3)
+    )
+    deliver(job, january)
+    before = data_files(tmp_path / "balances")
+    february.write.parquet(f"{job.folder}/inbox/billing_lines", mode="append")
+    deliver(job, march)
+    assert set() < before < data_files(tmp_path / "balances")
+    assert rows_of(spark.read.parquet(job.table_path).selectExpr("batch", "month(usage_month)")) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_a_run_alerts_once_at_its_third_failure_across_batches(spark, tmp_path):
+    job = FailureAlerts(spark, str(tmp_path))
+
+    def alerts_after(*attempts: tuple[int, int, str]) -> list[tuple]:
+        rows = [("load", run, 10 * day + run, datetime(2025, 1, day), outcome, None) for run, day, outcome in attempts]
+        deliver(job, table(spark, job.INPUTS["job_runs"], rows))
+        return rows_of(job.read().selectExpr("run_id", "day(alerted_at)", "day(last_success_at)"))
+
+    failures = [(run, day, "failed") for run in (1, 2) for day in (2, 3)]
+    assert alerts_after((1, 1, "success"), *failures, (3, 4, "success")) == []
+    assert alerts_after((1, 4, "failed"), (2, 4, "timeout")) == [(2, 4, 1)]
+    assert alerts_after((2, 5, "failed"), (2, 6, "success")) == [(2, 4, 1)]
+
+
+def test_running_at_an_interval_ends_with_the_first_failure_and_stops_the_rest(spark):
+    def fail(_batch, _batch_id):
+        raise InterruptedError("made-up crash")
+
+    ticks = spark.readStream.format("rate").load()
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run_every([ticks.writeStream.foreachBatch(fail), ticks.writeStream.format("noop")], "1 second")
+    assert not spark.streams.active
