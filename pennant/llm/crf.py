@@ -29,11 +29,13 @@ class Tagger(NamedTuple):
         return scores
 
 
-def fit_tagger(features: np.ndarray, tags: np.ndarray, n_features: int, epochs: int = 6, batch_size: int = 64) -> Tagger:
+def fit_tagger(
+    features: np.ndarray, tags: np.ndarray, n_features: int, epochs: int = 6, batch_size: int = 64
+) -> Tagger:
     """Maximise the likelihood of the tags, given as sequences by tokens, with AdaGrad."""
     tagger = Tagger(np.zeros((n_features, len(TAGS)), np.float32), np.zeros((len(TAGS), len(TAGS))))
     tagger.transitions[OUTSIDE, INSIDE] = _FORBIDDEN
-    # Starting from ones keeps the steps of a rare feature, such as a random token's own letters, as small as its errors.
+    # Starting from ones keeps the steps of a rare feature, such as a random token's letters, as small as its errors.
     squares = Tagger(*map(np.ones_like, tagger))
     random = np.random.default_rng(0)
     for _ in range(epochs):
@@ -49,7 +51,9 @@ def fit_tagger(features: np.ndarray, tags: np.ndarray, n_features: int, epochs:
     return tagger
 
 
-def likelihood_slopes(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def likelihood_slopes(
+    emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Observed less expected counts of each token's tags and of all transitions, by the forward-backward algorithm."""
     n_sequences, length = tags.shape
     edge = np.broadcast_to(np.where(np.equal(TAGS, OUTSIDE), 0, _FORBIDDEN), (n_sequences, 1, len(TAGS)))

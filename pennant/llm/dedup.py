@@ -65,7 +65,9 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
     sketches = staged(_sketched(texts, shingle_words, index))
     distinct_sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "payload")
-    nodes = staged(distinct_sets.agg(F.min("doc_id").alias("doc_id")).withColumn("node", F.monotonically_increasing_id()))
+    nodes = staged(
+        distinct_sets.agg(F.min("doc_id").alias("doc_id")).withColumn("node", F.monotonically_increasing_id())
+    )
 
     signatures = nodes.select("node", "payload")
     buckets = _shared_buckets(signatures, index).withColumn("load", F.lit(1 / block_rows))
@@ -105,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _sketched(texts: DataFrame, shingle_words: int, index: HammingIndex | None = None) -> DataFrame:
-    """Each row's `n_shingles`, the `digest` of its set, and as `payload` its signature or, without an index, the set."""
+    """Each row's `n_shingles`, its set's `digest`, and as `payload` its signature or, without an index, the set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

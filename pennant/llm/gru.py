@@ -61,7 +61,7 @@ def initial_weights(unit_counts: np.ndarray, hidden: int, class_size: int, seed:
 
 
 def log_likelihoods(weights: Weights, units: np.ndarray, bounds: np.ndarray, window_units: int = 1 << 14) -> np.ndarray:
-    """The natural log of each document's probability. Document `i` is `units[bounds[i]:bounds[i + 1]]`, with its end."""
+    """The natural log of each document's probability. Document `i` is `units[bounds[i]:bounds[i + 1]]`."""
     lengths = np.diff(bounds)
     n_streams = int(np.clip(len(units) // lengths.max(), 1, 512))
     # Each document lies whole in one stream: the shortest so far, longest documents first.
@@ -79,7 +79,9 @@ def log_likelihoods(weights: Weights, units: np.ndarray, bounds: np.ndarray, win
         part = grid[:, first : first + window + 1].T
         states, state = _recur(weights, part[:-1], state)
         scores[:, first : first + window] = _predict(weights, states, part[1:].ravel())[0].reshape(-1, n_streams).T
-    return np.array([scores[at, start : start + n].sum(dtype=float) for at, start, n in zip(stream_of, start_of, lengths)])
+    return np.array(
+        [scores[at, start : start + n].sum(dtype=float) for at, start, n in zip(stream_of, start_of, lengths)]
+    )
 
 
 def train(weights: Weights, units: np.ndarray, window: int, step_size: float, min_updates: int = 128) -> Weights:

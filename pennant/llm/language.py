@@ -91,7 +91,7 @@ def identify_language(docs: DataFrame, code: LanguageCode, *, min_odds: float =
 
 
 def codewords_for(n_languages: int) -> np.ndarray:
-    """Codewords of about 10 log2(n) bits: every split of the languages if they are few, else well-separated random ones."""
+    """Codewords of about 10 log2(n) bits: every split of a few languages, or else well-separated random ones."""
     if n_languages < 2:
         return np.ones((n_languages, 1))
     n_bits = int(np.ceil(10 * np.log2(n_languages)))

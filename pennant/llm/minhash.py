@@ -59,7 +59,9 @@ class HammingIndex(NamedTuple):
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """One row of keys for each signature."""
         chunks = np.arange(self.length).reshape(self.n_chunks, -1)
-        kept = np.array([rest for chunk in chunks for rest in combinations(chunk, self.chunk_length - self.chunk_errors)])
+        kept = np.array(
+            [rest for chunk in chunks for rest in combinations(chunk, self.chunk_length - self.chunk_errors)]
+        )
         keys = np.arange(1, len(kept) + 1, dtype=np.uint64)
         for positions in kept.T:
             keys = _scrambled(keys) + signatures[:, positions]

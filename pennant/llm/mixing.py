@@ -72,13 +72,17 @@ def fit_mixture(
         max_training_rows: The bound on the labelled rows that the classifier learns from.
     """
     if min(weights.values(), default=-1) < 0 or max_rate <= 0 or (token_budget or 0) < 0:
-        raise ValueError("There must be weights; they and the budget must not be negative, and max_rate must be positive.")
+        raise ValueError(
+            "There must be weights; they and the budget must not be negative, and max_rate must be positive."
+        )
     known = labelled.where(F.col("domain").isin(list(weights)))
     classifier = fit_domain_classifier(docs, known, max_training_rows=max_training_rows)
     domains, mixture = classifier.domains, Mixture(classifier, float(max_rate), [], {}, {})
     if not any(weights[domain] for domain in domains):
         return mixture
-    alike = staged(_classified(docs.select("text"), classifier).groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")))
+    alike = staged(
+        _classified(docs.select("text"), classifier).groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens"))
+    )
 
     def tokens_per_domain(rate: Column) -> list[float]:
         used = with_fields(alike, F.struct((rate * F.col("n_tokens")).alias("used")))
@@ -104,7 +108,7 @@ def fit_mixture(
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, *, seed: int = 0) -> DataFrame:
-    """Add `n_tokens`, the `posteriors` by domain, the `rate`, and `n_copies`: the rate rounded up or down by a fair draw.
+    """Add `n_tokens`, the `posteriors` by domain, the `rate`, and `n_copies`: the rate rounded by a fair draw.
 
     The draw depends only on the seed, `doc_id` and `text`, so repeated rows fare alike and a repeated task
     decides alike. A null or empty text has no tokens, and gets the rate of a text without telling words.

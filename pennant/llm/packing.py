@@ -41,7 +41,12 @@ class _Piece(NamedTuple):
 
 
 def pack(
-    docs: DataFrame, tokenizer_path: str | None = None, *, window: int = WINDOW, end_id: int = 1, pool_windows: int = 192
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    *,
+    window: int = WINDOW,
+    end_id: int = 1,
+    pool_windows: int = 192,
 ) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most `window` tokens.
 

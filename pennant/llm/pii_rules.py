@@ -170,8 +170,10 @@ RULES = (
     ),
     Rule(
         "name",
+        # Two or three capitalised words, without a title or a sentence's first word before a given name.
         rf"(?=\p{{Lu}})(?<!\p{{L}})(?={_CAPITALISED} \p{{Lu}})"
-        rf"(?:{any_word(GIVEN_NAMES)}|(?!(?iu:{any_word(NAME_CUES)}) ){_CAPITALISED}(?! {any_word(GIVEN_NAMES)} \p{{Lu}}))"
+        rf"(?:{any_word(GIVEN_NAMES)}"
+        rf"|(?!(?iu:{any_word(NAME_CUES)}) ){_CAPITALISED}(?! {any_word(GIVEN_NAMES)} \p{{Lu}}))"
         rf"(?: {_CAPITALISED}){{1,2}}+(?!\p{{L}})",
         _unless(r"(?:^| )(\S++) \1(?: |$)"),
         cues=NAME_CUES,

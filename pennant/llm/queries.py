@@ -44,7 +44,9 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
         # `floor` would turn what is not finite into a number, and larger doubles are whole already.
         return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
 
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", in_steps).alias("embedding")
+    )
     found = top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
     return found.withColumn("score", F.col("score").try_cast("long"))
 
@@ -53,7 +55,8 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document, so that 96% of the tokens are clean and 2% each toxic and of low quality."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     labelled = content_domains(read_table(spark, data_dir, "labels"))
-    return with_rates(docs, fit_mixture(docs, labelled, {"clean": 0.96, "toxic": 0.02, "low_quality": 0.02})).drop("text")
+    mixture = fit_mixture(docs, labelled, {"clean": 0.96, "toxic": 0.02, "low_quality": 0.02})
+    return with_rates(docs, mixture).drop("text")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(1, of=5)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return score_documents(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     sizes = class_sizes(rows, label)
     if not sizes:
         return rows
-    rates = F.create_map(*[F.lit(part) for name, size in sizes.items() for part in (name, max_rows / len(sizes) / size)])
+    rates = F.create_map(
+        *[F.lit(part) for name, size in sizes.items() for part in (name, max_rows / len(sizes) / size)]
+    )
     scaled_draw = uniform_draw(_SEED, "doc_id") / rates[F.col(label)]
     return rows.where(scaled_draw < 1).orderBy(scaled_draw).limit(max_rows)

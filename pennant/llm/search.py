@@ -80,7 +80,9 @@ def top_k(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    named = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    named = rows.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) <= LARGEST_COMPONENT))
 
 
@@ -105,7 +107,7 @@ def _centres(vectors: DataFrame, n_vectors: int, n_cells: int) -> np.ndarray:
 
 
 def _in_cells(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add each vector's nearest centre as its `cell`, its `distance` from there, and a `floor` that all scores reach."""
+    """Add each vector's nearest centre as its `cell`, its `distance` from there, and a `floor` below all scores."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +123,8 @@ def _in_cells(rows: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _summary(rows: DataFrame, n_cells: int) -> _Cells:
     cells = _Cells(np.zeros(n_cells, np.int64), np.zeros(n_cells), np.full(n_cells, np.inf))
-    for cell, size, radius, floor in rows.groupBy("cell").agg(F.count("*"), F.max("distance"), F.min("floor")).collect():
+    measured = rows.groupBy("cell").agg(F.count("*"), F.max("distance"), F.min("floor"))
+    for cell, size, radius, floor in measured.collect():
         cells.sizes[cell], cells.radii[cell], cells.floors[cell] = size, radius, floor
     return cells
 

@@ -25,7 +25,9 @@ TOKEN_FORMATS = (
     ("", _HEX, 32, 64),
 )
 # Names under which settings hold a credential, and names under which they hold none.
-SECRET_KEYS = "access_key api_key apiKey auth client_secret credential db_pass passphrase passwd password pwd secret token"
+SECRET_KEYS = (
+    "access_key api_key apiKey auth client_secret credential db_pass passphrase passwd password pwd secret token"
+)
 PLAIN_KEYS = "color encoding file format host id label mode model name path port region size timeout type user version"
 # How a key is given a value, and other places where a credential stands.
 ASSIGNMENTS = ("{key}={}", "{key} = {}", '{key} = "{}"', "{key}='{}'", "{key}: {}", '"{key}": "{}",', "--{key} {}")
@@ -82,7 +84,9 @@ def random_look_alike(random: Random) -> Example:
         words[0] + digits(1, 4),
     )
     value = random.choice(values)
-    return Example(random.choice([value] * 4 + [_assignment(random, PLAIN_KEYS).replace("{}", value), random.choice(MENTIONS)]))
+    return Example(
+        random.choice([value] * 4 + [_assignment(random, PLAIN_KEYS).replace("{}", value), random.choice(MENTIONS)])
+    )
 
 
 def _assignment(random: Random, keys: str) -> str:

@@ -40,7 +40,9 @@ class Secret(NamedTuple):
 
 
 BASE_RULES = (
-    BaseRule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    BaseRule(
+        "assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6
+    ),
     BaseRule("access", "(AKIA[A-Z0-9]+)", 20),
     BaseRule("hex", "([0-9a-f]{24,})", 24),
 )
@@ -65,7 +67,9 @@ def fit_secret_tagger(docs: DataFrame, *, max_training_rows: int = 3000) -> Tagg
 
     def with_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"passages": [_passages(text.as_py(), n_passages).tobytes() for text in batch["text"]]})
+            yield pa.record_batch(
+                {"passages": [_passages(text.as_py(), n_passages).tobytes() for text in batch["text"]]}
+            )
 
     sample = bounded_sample(docs.select("doc_id", whole_text().alias("text")), max_training_rows)
     packed = b"".join(row.passages for row in sample.mapInArrow(with_passages, "passages binary").collect())
@@ -101,7 +105,9 @@ def redact_secrets(docs: DataFrame, tagger: Tagger | None = None, *, marker: str
     @F.arrow_udf("string")
     def if_changed(texts: pa.Array) -> pa.Array:
         found = zip(texts, secrets_in(texts, shared.value))
-        return pa.array([_redacted(text.as_py(), spans, marker) if spans else None for text, spans in found], pa.string())
+        return pa.array(
+            [_redacted(text.as_py(), spans, marker) if spans else None for text, spans in found], pa.string()
+        )
 
     changed = if_changed(whole_text())
     updates = {"text": changed} | ({"n_chars": F.length(changed)} if "n_chars" in docs.columns else {})

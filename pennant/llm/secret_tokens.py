@@ -29,7 +29,10 @@ def _table(default: int, *entries: tuple[str, int]) -> np.ndarray:
 
 
 _ROLE = _table(
-    _WIDE, ("".join(map(chr, range(128))), _SPACE), (string.punctuation, _SIGN), (string.ascii_letters + string.digits, _PLAIN)
+    _WIDE, ("".join(map(chr, range(128))), _SPACE), (string.punctuation, _SIGN), (
+        string.ascii_letters + string.digits,
+        _PLAIN,
+    )
 )
 _TRAITS = _table(
     0,
@@ -116,7 +119,8 @@ def _templates(content: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds
 
 def _shape(traits: np.ndarray, lengths: np.ndarray, n_changes: np.ndarray) -> np.ndarray:
     """Which kinds of characters a run holds, how long it is, and how often it changes between them."""
-    return traits.astype(np.int32) * 128 + _LENGTH_CLASS.take(lengths, mode="clip") * 8 + _CHANGE_CLASS.take(n_changes, mode="clip")
+    length, changes = _LENGTH_CLASS.take(lengths, mode="clip"), _CHANGE_CLASS.take(n_changes, mode="clip")
+    return traits.astype(np.int32) * 128 + length * 8 + changes
 
 
 def _endings(content: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -99,13 +99,17 @@ def with_slots(stored: DataFrame) -> DataFrame:
     origin = stored.metadataColumn("_metadata")
     located = stored.select("*", origin.file_path.alias(file), origin.row_index.alias(row))
     earlier = Window.partitionBy("shard").orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = located.groupBy("shard", file).count().select(file, F.zeroifnull(F.sum("count").over(earlier)).alias(first))
+    firsts = located.groupBy("shard", file).count().select(
+        file, F.zeroifnull(F.sum("count").over(earlier)).alias(first)
+    )
     firsts, (n_files,) = staged_and_measured(firsts, "count(*)")
     numbered = located.join(F.broadcast(firsts) if n_files <= _MAX_BROADCAST_FILES else firsts, file)
     return numbered.select(*columns_of(stored), (F.col(first) + F.col(row)).alias("slot"))
 
 
-def by_dot_product(demands: np.ndarray, capacities: np.ndarray, weights: Sequence[float], passes: int = 3) -> np.ndarray:
+def by_dot_product(
+    demands: np.ndarray, capacities: np.ndarray, weights: Sequence[float], passes: int = 3
+) -> np.ndarray:
     """The bin of each demand vector. Largest first, each takes the bin whose residual best matches it.
 
     Later passes take each vector out and place it again by the same rule, which never adds imbalance.

@@ -23,7 +23,8 @@ def brute_force(rows: list[tuple], shingle_words: int) -> list[tuple]:
     sets = {}
     for doc_id, text in rows:
         words = lower_words_in(text)
-        sets[doc_id] = {" ".join(words[at : at + shingle_words]) for at in range(max(len(words) - shingle_words, 0) + 1)} - {""}
+        starts = range(max(len(words) - shingle_words, 0) + 1)
+        sets[doc_id] = {" ".join(words[at : at + shingle_words]) for at in starts} - {""}
     least = {doc_id: doc_id for doc_id in sets}
     for (one, ours), (other, theirs) in combinations(sets.items(), 2):
         if ours and 0.8 <= len(theirs) / len(ours) <= 1.25 and 9 * len(ours & theirs) >= 4 * (len(ours) + len(theirs)):
@@ -47,7 +48,9 @@ def as_sets(components) -> list[list[int]]:
 
 
 @settings(deadline=None)
-@given(index=st.sampled_from([HammingIndex(), HammingIndex(4, 8, 2, bits=1), HammingIndex(5, 3, 0)]), random=st.randoms())
+@given(
+    index=st.sampled_from([HammingIndex(), HammingIndex(4, 8, 2, bits=1), HammingIndex(5, 3, 0)]), random=st.randoms()
+)
 def test_signatures_within_the_distance_share_a_key(index, random):
     signatures = np.array([[random.getrandbits(index.bits) for _ in range(index.length)]] * 2, np.uint16)
     signatures[1, random.sample(range(index.length), index.max_distance)] ^= 1
@@ -84,7 +87,8 @@ def test_a_chain_through_many_blocks_is_followed(spark):
 
 def test_many_links_are_closed_across_the_cluster(spark, monkeypatch):
     monkeypatch.setattr(linking, "ONE_TASK_LINKS", 2)
-    assert as_sets(components_of(table(spark, "a long, b long", [(1, 2), (3, 2), (5, 6), (6, 6)]))) == [[1, 2, 3], [5, 6]]
+    links = table(spark, "a long, b long", [(1, 2), (3, 2), (5, 6), (6, 6)])
+    assert as_sets(components_of(links)) == [[1, 2, 3], [5, 6]]
 
 
 def test_hot_and_borderline_groups_match_brute_force_without_broadcasts(spark, monkeypatch):

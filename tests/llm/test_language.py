@@ -29,13 +29,22 @@ def test_any_one_wrong_bit_is_corrected(n_languages):
 
 def test_a_bit_counts_as_much_as_it_is_trusted():
     codewords, margins = np.array([[1, 1], [-1, -1]]), np.array([2, -3])
-    winners = [decode(LanguageCode([], codewords, None, np.array([trust] * 2)), margins).argmax() for trust in ([0.5, 0.5], [0.9, 0.1])]
+    winners = [
+        decode(LanguageCode([], codewords, None, np.array([trust] * 2)), margins).argmax()
+        for trust in ([0.5, 0.5], [0.9, 0.1])
+    ]
     assert winners == [1, 0]
 
 
 def test_whole_texts_decide_and_mixed_ones_are_flagged(spark, code):
-    texts = [prose(50, 40, "de"), prose(51, 300, "en") + " " + prose(52, 60_000, "fr"), prose(53, 210) + " " + prose(54, 200, "fr")]
-    found = rows_of(identify_language(documents(spark, enumerate(texts)), code).select("doc_id", "lang_pred", "ambiguous"))
+    texts = [
+        prose(50, 40, "de"),
+        prose(51, 300, "en") + " " + prose(52, 60_000, "fr"),
+        prose(53, 210) + " " + prose(54, 200, "fr"),
+    ]
+    found = rows_of(
+        identify_language(documents(spark, enumerate(texts)), code).select("doc_id", "lang_pred", "ambiguous")
+    )
     assert code.languages == ["de", "en", "fr"]
     assert found[:2] == [(0, "de", False), (1, "fr", False)] and found[2][2]
 

@@ -20,7 +20,9 @@ SENTENCES = ["red is the colour of roses", "blue is the colour of water"]
 @pytest.fixture
 def weights() -> Weights:
     random = np.random.default_rng(0)
-    return Weights(*[part + random.normal(0, 0.5, part.shape) for part in initial_weights(np.arange(1, 8), 3, class_size=3)])
+    return Weights(
+        *[part + random.normal(0, 0.5, part.shape) for part in initial_weights(np.arange(1, 8), 3, class_size=3)]
+    )
 
 
 @pytest.fixture(scope="module")

@@ -42,14 +42,18 @@ def test_soft_memberships_meet_the_targets(docs, mixture):
     assert 0 <= rows[-3].rate < 1 < rows[-1].rate <= 4
     assert tokens_by_domain(rows, "rate") == pytest.approx({"sport": 4000, "money": 12_000}, rel=0.002)
     assert tokens_by_domain(rows, "n_copies") == pytest.approx(mixture.expected, rel=0.05)
-    assert Counter(row.doc_id for row in mix(docs, mixture).collect()) == Counter({row.doc_id: row.n_copies for row in rows})
+    assert Counter(row.doc_id for row in mix(docs, mixture).collect()) == Counter(
+        {row.doc_id: row.n_copies for row in rows}
+    )
     assert_runs_in_the_jvm(rated)
 
 
 def test_targets_out_of_reach_get_the_least_squares_compromise(docs, labelled):
     capped = fit_mixture(docs, labelled, {"sport": 0, "money": 1}, max_rate=1)
     # The mixed texts trade 2,000 tokens missing from money's 6,000 against 2,000 too many of sport's 10,000.
-    rates = [rate for _, rate in rows_of(with_rates(docs.where("doc_id IN (1, 2, 3)"), capped).select("doc_id", "rate"))]
+    rates = [
+        rate for _, rate in rows_of(with_rates(docs.where("doc_id IN (1, 2, 3)"), capped).select("doc_id", "rate"))
+    ]
     assert rates == pytest.approx([0, 10_000 / 16_000, 1], abs=0.02)
 
 

@@ -54,7 +54,9 @@ def test_encoding_distinct_words_gives_the_tokenizer_s_own_ids(tokenizer, encode
 
 def test_other_tokenizers_get_whole_texts():
     definition = read_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
-    assert Encoder(definition).encode(pa.array([prose(1, 50)]))[0].tolist() == ids_of(Tokenizer.from_str(definition), prose(1, 50))
+    assert Encoder(definition).encode(pa.array([prose(1, 50)]))[0].tolist() == ids_of(
+        Tokenizer.from_str(definition), prose(1, 50)
+    )
 
 
 def test_differencing_gives_the_textbook_partitions():
@@ -75,7 +77,9 @@ def test_every_item_lies_in_one_window_that_holds_it(sizes):
 
 def test_awkward_documents_can_be_read_back_from_the_sequences(spark, tokenizer):
     rows = awkward_rows() + [(doc_id, prose(doc_id, doc_id)) for doc_id in range(60)]
-    packed = pack(with_clashing_columns(documents(spark, rows), "start", "offset", "sequence_id"), window=64, pool_windows=8)
+    packed = pack(
+        with_clashing_columns(documents(spark, rows), "start", "offset", "sequence_id"), window=64, pool_windows=8
+    )
     pieces = packed.collect()
     assert "Exchange" not in plan_of(packed)
     assert sum(sequence_lengths(pieces, 64)) == sum(len(ids_of(tokenizer, row[1])) + 1 for row in rows)
@@ -86,7 +90,8 @@ def test_awkward_documents_can_be_read_back_from_the_sequences(spark, tokenizer)
     for piece in pieces:
         parts[piece.doc_id][piece.start] = sequences[piece.sequence_id][piece.offset :][: piece.length]
     for doc_id, text, *_ in rows:
-        assert np.concatenate([ids for _, ids in sorted(parts[doc_id].items())]).tolist() == [*ids_of(tokenizer, text), 1]
+        joined = np.concatenate([ids for _, ids in sorted(parts[doc_id].items())])
+        assert joined.tolist() == [*ids_of(tokenizer, text), 1]
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -43,7 +43,8 @@ def digits_of(match: str) -> list[int]:
 
 def is_card(match: str) -> bool:
     digits = digits_of(match)[::-1]
-    return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 12 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 PLAIN_RULES = {
@@ -55,7 +56,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text: str | None) -> list[tuple]:
-    found = [(kind, *m.span()) for kind, (rule, holds) in PLAIN_RULES.items() for m in re.finditer(rule, text or "") if holds(m[0])]
+    found = [
+        (kind, *m.span())
+        for kind, (rule, holds) in PLAIN_RULES.items()
+        for m in re.finditer(rule, text or "")
+        if holds(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -66,18 +72,31 @@ def in_prose(seed: int, phrase: str) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     phrases = [cue + value for _, cue, value in PERSONAL] + HARMLESS + ["order from a@gmail.example"] * 3
-    return fit_span_model(documents(spark, [(seed, in_prose(seed, phrase)) for seed, phrase in enumerate(phrases * 10)]))
+    return fit_span_model(
+        documents(spark, [(seed, in_prose(seed, phrase)) for seed, phrase in enumerate(phrases * 10)])
+    )
 
 
 def test_base_spans_equal_plain_regexes_on_noise_and_awkward_rows(spark, model):
     random = Random(0)
-    parts = [*"@@..  -+()a1😀\n", "25", "256", "007", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 (202) 555-0143", "0" * 6]
+    parts = [
+        *"@@..  -+()a1😀\n",
+        "25",
+        "256",
+        "007",
+        "a@b.c",
+        "1.2.3.4",
+        "4111 1111 1111 1111",
+        "+1 (202) 555-0143",
+        "0" * 6,
+    ]
     rows = [(seed, "".join(random.choices(parts, k=random.randrange(30)))) for seed in range(400)] + awkward_rows()
     found = find_personal_data(with_clashing_columns(documents(spark, rows), "personal_data", "span"), model)
     results = found.collect()
     assert len(results) == len(rows)
     for row in results:
-        assert [(span.kind, span.start, span.end) for span in row.personal_data if span.is_base] == plain_spans(row.text)
+        base = [(span.kind, span.start, span.end) for span in row.personal_data if span.is_base]
+        assert base == plain_spans(row.text)
     assert_runs_in_the_jvm(found)
 
 

@@ -16,10 +16,16 @@ def test_each_stage_does_its_part(spark, tmp_path):
     # The junk, the password and the stand-in for abuse are made up for the test.
     clean = [(doc_id, prose(doc_id, 120)) for doc_id in range(100)]
     toxic = [(doc_id, prose(doc_id, 120) + " grr blargh") for doc_id in range(100, 160)]
-    planted = [(200, prose(200, 120).upper()), (201, prose(1, 120) + " more"), (202, prose(202, 120) + " password=abc123xyz")]
+    planted = [
+        (200, prose(200, 120).upper()),
+        (201, prose(1, 120) + " more"),
+        (202, prose(202, 120) + " password=abc123xyz"),
+    ]
     labels = [(doc_id, 1, int(doc_id >= 100)) for doc_id in range(0, 160, 2)] + [(1, None, None)]
     table(spark, LABELS, labels).write.parquet(str(tmp_path / "labels.parquet"))
-    docs = with_clashing_columns(documents(spark, clean + toxic + planted + awkward_rows()), "kept", "rate", "secrets", "start")
+    docs = with_clashing_columns(
+        documents(spark, clean + toxic + planted + awkward_rows()), "kept", "rate", "secrets", "start"
+    )
 
     columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:

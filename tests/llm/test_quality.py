@@ -16,7 +16,9 @@ BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return fit_references(documents(spark, [(seed, prose(seed, 300, lang), lang) for lang in ("en", "fr") for seed in range(9)]))
+    return fit_references(
+        documents(spark, [(seed, prose(seed, 300, lang), lang) for lang in ("en", "fr") for seed in range(9)])
+    )
 
 
 def test_distance(spark):
@@ -28,7 +30,15 @@ def test_distance(spark):
 
 def test_counts_on_their_edges(spark, references, tmp_path):
     twice = "a b c d e " * 2
-    texts = ["a " * 5, "a " * 6, twice + prose(1, 40), twice + prose(1, 39), "x\n\n \nx\n \nx \nx\r\nx", "<a|b>#*$%&", prose(2, 9)]
+    texts = [
+        "a " * 5,
+        "a " * 6,
+        twice + prose(1, 40),
+        twice + prose(1, 39),
+        "x\n\n \nx\n \nx \nx\r\nx",
+        "<a|b>#*$%&",
+        prose(2, 9),
+    ]
     texts += [prose(2, 10), "ab c d e f a bc d e f", *{row[1] for row in awkward_rows()}]
     docs = documents(spark, enumerate(texts))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -57,7 +67,8 @@ def test_divergent_documents_go_and_guards_protect_short_ones(spark, references)
 def test_awkward_rows_keep_their_own_columns(spark, references):
     docs = with_clashing_columns(documents(spark, awkward_rows()), "kept", "n_words", "reference")
     assert rows_of(drop_low_quality(docs, references)) == rows_of(docs.where("doc_id IS NULL OR doc_id > 903"))
-    assert assess_quality(docs, references).where("doc_id = 900").select("n_words", "word_distance", "kept").first() == (0, None, False)
+    without_text = assess_quality(docs, references).where("doc_id = 900")
+    assert without_text.select("n_words", "word_distance", "kept").first() == (0, None, False)
 
 
 def test_no_documents(spark):

@@ -15,7 +15,8 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 
 def clustered(n_points: int, n_clusters: int = 8) -> np.ndarray:
     random = np.random.default_rng(0)
-    return 100 * np.eye(n_clusters)[random.integers(n_clusters, size=n_points)] + random.integers(-2, 3, (n_points, n_clusters))
+    centres = 100 * np.eye(n_clusters)[random.integers(n_clusters, size=n_points)]
+    return centres + random.integers(-2, 3, centres.shape)
 
 
 def brute_force(points: np.ndarray, asked: range, k: int) -> list[tuple]:
@@ -47,7 +48,9 @@ def test_tree_is_nested_covering_and_separated():
 def test_dual_tree_equals_brute_force(points, max_share_scored):
     ids, asked = np.arange(900), range(0, 900, 9)
     found = dual_tree_search(points[::9], ids[::9], np.full(100, -np.inf), points, ids, k=7, leaf_rows=8)
-    assert sorted(zip(*found[:3])) == sorted((query, other, score) for query, _, other, score in brute_force(points, asked, 7))
+    assert sorted(zip(*found[:3])) == sorted(
+        (query, other, score) for query, _, other, score in brute_force(points, asked, 7)
+    )
     assert found.n_scored <= max_share_scored * 100 * 900
 
 
@@ -57,7 +60,8 @@ def test_far_cells_are_pruned_and_a_hot_vector_is_split(spark, monkeypatch):
     plans, paired_blocks = [], search._paired_blocks
     monkeypatch.setattr(search, "_paired_blocks", lambda *parts: plans.append(parts[2]) or paired_blocks(*parts))
     vectors = table(spark, EMBEDDINGS, enumerate(points.tolist())).coalesce(2)
-    assert rows_of(top_k(vectors.where("vec_id % 4 = 0"), vectors, k=5, block_rows=50)) == brute_force(points, range(0, 900, 4), 5)
+    found = top_k(vectors.where("vec_id % 4 = 0"), vectors, k=5, block_rows=50)
+    assert rows_of(found) == brute_force(points, range(0, 900, 4), 5)
     assert plans[-1].mean() < 0.4
 
 

@@ -38,7 +38,9 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 def all_taggings(emissions: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     return {
-        tags: emissions[range(len(tags)), tags].sum() + sum(transitions[step] for step in pairwise([OUTSIDE, *tags, OUTSIDE]))
+        tags: emissions[range(len(tags)), tags].sum() + sum(
+            transitions[step] for step in pairwise([OUTSIDE, *tags, OUTSIDE])
+        )
         for tags in product(TAGS, repeat=len(emissions))
     }
 
@@ -83,7 +85,18 @@ def test_unseen_secrets_are_found_and_look_alikes_are_not(tagger):
 
 def test_base_spans_equal_plain_regexes_on_noise_and_awkward_rows(spark, tagger):
     random = Random(0)
-    parts = [*"=: \"'😀\n", "ToKen", "api_key", "APIKEY", "paſſword", "toKen", "secret=", "AKIA", "ABCDEFGH", "0123456789ab"]
+    parts = [
+        *"=: \"'😀\n",
+        "ToKen",
+        "api_key",
+        "APIKEY",
+        "paſſword",
+        "toKen",
+        "secret=",
+        "AKIA",
+        "ABCDEFGH",
+        "0123456789ab",
+    ]
     rows = [(seed, "".join(random.choices(parts, k=random.randrange(40)))) for seed in range(400)] + awkward_rows()
     found = find_secrets(with_clashing_columns(documents(spark, rows), "secrets"), tagger).collect()
     assert len(found) == len(rows)

@@ -39,7 +39,9 @@ def test_awkward_rows_and_a_hot_text_are_stored_whole(spark, tmp_path):
     stored = write_shards(docs, str(tmp_path / "shards"), 4).collect()
     assert in_order(tuple(row[:-2]) for row in stored) == rows_of(docs.drop("shard", "slot"))
     assert len({(row.text, row.shard) for row in stored}) == len({row.text for row in stored})
-    assert sorted(path.name for path in (tmp_path / "shards").glob("shard=*")) == [f"shard={shard}" for shard in range(4)]
+    assert sorted(path.name for path in (tmp_path / "shards").glob("shard=*")) == [
+        f"shard={shard}" for shard in range(4)
+    ]
     assert_gapless(stored)
 
 
@@ -50,7 +52,9 @@ def test_no_documents(spark, tmp_path):
 def test_sample_manifest(spark, sample_dir):
     manifest = shard_manifest(spark, sample_dir).collect()
     texts = rows_from_sql("SELECT doc_id, encode(coalesce(text, '')) FROM documents", sample_dir)
-    assert sorted(row[:3] for row in manifest) == sorted((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts)
+    assert sorted(row[:3] for row in manifest) == sorted(
+        (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts
+    )
     sizes = np.bincount([row.shard for row in manifest], [row.size for row in manifest])
     assert len(sizes) == 16 and sizes.max() < 1.03 * sizes.min()
     assert_gapless(manifest)
