@@ -36,7 +36,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out documents until the domains of `labels` have their weights. None is repeated; without labels, all stay."""
+    """Thin out documents, repeating none, until the domains of `labels` have their weights. No labels, no change."""
     labelled = content_domains(read_table(spark, sf_dir, "labels"))
     return mix(docs, fit_mixture(docs, labelled, DOMAIN_WEIGHTS, max_rate=1.0))
 
