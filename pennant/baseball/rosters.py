@@ -37,8 +37,14 @@ def rosters(batting: DataFrame, salaries: DataFrame, people: DataFrame, college:
     """
     season, counts = ["teamid", "yearid", "playerid"], ["ab", "h", "hr"]
     facts = stack([batting.select(*season, *counts, F.lit(True).alias("batted")), salaries.select(*season, "salary")])
-    seasons = facts.groupBy(*season).agg(*summed(*counts), F.sum("salary").alias("pay"), F.max("batted").alias("batted"))
+    seasons = facts.groupBy(*season).agg(
+        *summed(*counts), F.sum("salary").alias("pay"), F.max("batted").alias("batted")
+    )
     latest_first = "struct(yearid IS NULL, -bigint(yearid), schoolid) AS school"
     registers = stack([people.select("playerid", "namelast"), college.selectExpr("playerid", latest_first)])
-    players = registers.groupBy("playerid").agg(F.expr("min(namelast) AS namelast"), F.expr("min(school).schoolid AS schoolid"))
-    return lookup(seasons.where("batted"), players, ["playerid"], "left").select(*season, "namelast", "schoolid", *counts, "pay")
+    players = registers.groupBy("playerid").agg(
+        F.expr("min(namelast) AS namelast"), F.expr("min(school).schoolid AS schoolid")
+    )
+    return lookup(seasons.where("batted"), players, ["playerid"], "left").select(
+        *season, "namelast", "schoolid", *counts, "pay"
+    )

@@ -146,8 +146,12 @@ def _add_stream_commands(command: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("job_folder", help="where the job keeps its tables and its progress")
     stream.add_argument("inboxes", nargs="+", help="for each table that the job follows, a folder of Parquet files")
     stream.add_argument("--finish", action="store_true", help="then end the job for good, releasing what it held back")
-    stream.add_argument("--budget", type=Decimal, default=STANDARD_BUDGET.limit, help="budget-alerts: the monthly limit")
-    stream.add_argument("--whole-exports", action="store_true", help="budget-alerts: exports land whole, so judge at once")
+    stream.add_argument(
+        "--budget", type=Decimal, default=STANDARD_BUDGET.limit, help="budget-alerts: the monthly limit"
+    )
+    stream.add_argument(
+        "--whole-exports", action="store_true", help="budget-alerts: exports land whole, so judge at once"
+    )
 
     for options in (landing, stream):
         options.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="default: 64 GiB")
@@ -267,7 +271,8 @@ def _stream_landing(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job's table up to date with the files that have arrived since its last run."""
-    options = {"budget": Budget(args.budget), "whole_exports": args.whole_exports} if args.job == "budget-alerts" else {}
+    own_options = {"budget-alerts": {"budget": Budget(args.budget), "whole_exports": args.whole_exports}}
+    options = own_options.get(args.job, {})
     job = STREAM_JOBS[args.job](spark, args.job_folder, max_batch_bytes=args.max_batch_bytes, **options)
     if args.finish and (args.every or not isinstance(job, AppendingJob)):
         raise SystemExit("--finish is for a single run of a job that holds results back.")

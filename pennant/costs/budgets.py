@@ -111,8 +111,12 @@ def backtest(
         return [F.lit(limit).cast(AMOUNT).alias("budget"), F.lit(alert).alias("alert")]
 
     alerts = {(limit, "actual"): known > limit * actual_percent / 100 for limit in limits}
-    alerts |= {(limit, "forecast"): (known * n_days).cast(MONEY) > day * (limit * forecast_percent / 100) for limit in limits}
-    trials = days.groupBy("app", "usage_month").agg(F.array(*[trial(*key, fires) for key, fires in alerts.items()]).alias("all"))
+    alerts |= {
+        (limit, "forecast"): (known * n_days).cast(MONEY) > day * (limit * forecast_percent / 100) for limit in limits
+    }
+    trials = days.groupBy("app", "usage_month").agg(
+        F.array(*[trial(*key, fires) for key, fires in alerts.items()]).alias("all")
+    )
     every_alert = lines.sparkSession.range(1).select(F.inline(F.array(*[F.struct(*named(*key)) for key in alerts])))
     return (
         stack([trials.select(F.inline("all")), every_alert])

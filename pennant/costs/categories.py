@@ -45,7 +45,7 @@ class CostRule(NamedTuple):
 
 
 def read_rules(path: str | Path = DEFAULT_RULES_FILE) -> list[CostRule]:
-    """The rules of a JSON file: a list of `category` and `services`, each perhaps with a `usage_prefix` and a `saving_rate`."""
+    """The rules that a JSON file lists: `category`, `services`, and perhaps `usage_prefix` and `saving_rate`."""
 
     def rule(category: str, services: list[str], usage_prefix: str = "", saving_rate: float = 0.0) -> CostRule:
         if isinstance(services, str) or not services or not 0 <= saving_rate <= 1:

@@ -135,7 +135,7 @@ def budget_alert_backtest(
 
 
 def savings_estimate(spark: SparkSession, data_dir: str, rules: Path | None = None) -> DataFrame:
-    """Estimate the savings from spot compute, storage lifecycle rules and ending idle clusters, or from a rules file."""
+    """Estimate the savings from spot compute, lifecycle rules and ending idle clusters, or from a rules file."""
     return savings.estimate(_lines(spark, data_dir), savings.levers_of(read_rules(rules)) if rules else savings.LEVERS)
 
 

@@ -66,7 +66,8 @@ def cost_review(lines: DataFrame, rules: Sequence[CostRule]) -> DataFrame:
     )
     # There is one row per category, so the list is short.
     listed = categories.agg(F.collect_list(F.struct("*")).alias("rows"), spend().cast("double").alias("total"))
-    return listed.selectExpr("inline(rows)", "total", "size(array_distinct(flatten(rows.months))) AS n_months").selectExpr(
+    n_months = "size(array_distinct(flatten(rows.months))) AS n_months"
+    return listed.selectExpr("inline(rows)", "total", n_months).selectExpr(
         "category",
         "n_lines",
         "amount",

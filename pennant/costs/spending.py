@@ -49,7 +49,9 @@ def by_category(lines: DataFrame, rules: Sequence[CostRule]) -> DataFrame:
 
 def run_rate(lines: DataFrame) -> DataFrame:
     """Average monthly and yearly spend per service and usage type, over all months with any line."""
-    sums = checkpointed(dated(lines).groupBy(*USAGE).agg(spend().alias("amount"), F.collect_set(usage_month()).alias("months")))
+    sums = checkpointed(
+        dated(lines).groupBy(*USAGE).agg(spend().alias("amount"), F.collect_set(usage_month()).alias("months"))
+    )
     n_months = sums.select(F.explode("months").alias("month")).agg(F.count_distinct("month")).scalar()
     return (
         sums.select(*USAGE, "amount", n_months.alias("n_months"))

@@ -99,7 +99,7 @@ def unused_permissions(
 
 
 def reads_with_age(log: DataFrame, objects: DataFrame, rule: LifecycleRule = RAW_FILE_RULE) -> DataFrame:
-    """Each successful read of the rule's bucket, with the `age` in days of the version it got; null if none is listed."""
+    """Each successful read of the rule's bucket, with the `age` in days of the version it got, if one is listed."""
     reads = (
         _object_reads(log)
         .where((F.col("bucket_name") == rule.bucket) & succeeded())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pennant.functions.dates import date_of, microseconds, moment
 from pennant.governance.access import reads_with_age
 from pennant.governance.clusters import end_of_life, node_count
-from pennant.governance.storage import LifecycleRule
+from pennant.governance.storage import TIERS, LifecycleRule
 from pennant.operators.joins import stack
 from pennant.operators.running import with_preceding
 
@@ -22,7 +22,7 @@ def lifecycle_backtest(
     last_day: date,
     infrequent_price: float = 0.6,
 ) -> DataFrame:
-    """For each of some rules on one bucket: the share of storage cost it would have saved, and the reads it would have hit.
+    """For each of some rules on one bucket: the share of storage cost it would have saved, and the reads it hits.
 
     Bytes are first summed by the day of their creation and reads by age, so more rules cost next to nothing.
     """
@@ -38,11 +38,12 @@ def lifecycle_backtest(
 
     def outcome(rule: LifecycleRule) -> Column:
         moved, expired = byte_days_from(min(rule.infrequent_from, rule.expired_from)), byte_days_from(rule.expired_from)
-        reads_in = {tier: F.sum(F.when(rule.tier(F.col("age")) == tier, F.col("count"))) for tier in ("infrequent", "expired")}
+        saved = (1 - infrequent_price) * moved + infrequent_price * expired
+        reads_in = {tier: F.sum(F.when(rule.tier(F.col("age")) == tier, F.col("count"))) for tier in TIERS}
         return F.struct(
             F.lit(rule.infrequent_from).alias("move_days"),
             F.lit(rule.expired_from).alias("expire_days"),
-            F.try_divide((1 - infrequent_price) * moved + infrequent_price * expired, byte_days_from(0)).alias("saving_share"),
+            F.try_divide(saved, byte_days_from(0)).alias("saving_share"),
             F.zeroifnull(reads_in["infrequent"]).alias("infrequent_reads"),
             F.zeroifnull(reads_in["expired"]).alias("failed_reads"),
         )

@@ -119,7 +119,8 @@ def _masking_rare_words(causes: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _masked() -> Column:
-    return F.transform("words", lambda word, at: F.when(F.array_contains("slots", at), WILDCARD).otherwise(word)).alias("masked")
+    masked = F.transform("words", lambda word, at: F.when(F.array_contains("slots", at), WILDCARD).otherwise(word))
+    return masked.alias("masked")
 
 
 def _n_fixed(words: str) -> Column:

@@ -131,7 +131,9 @@ def pool_peak_usage(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
     return clusters.pool_peaks(read_table(spark, data_dir, "cluster_launches"), as_of)
 
 
-def pool_warm_reuse(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT, idle_seconds: int = 600) -> DataFrame:
+def pool_warm_reuse(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT, idle_seconds: int = 600
+) -> DataFrame:
     """Replay launches against each pool's idle timeout, to see how many nodes start warm and how long machines idle."""
     return backtests.warm_reuse(read_table(spark, data_dir, "cluster_launches"), as_of, timedelta(seconds=idle_seconds))
 

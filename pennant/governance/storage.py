@@ -100,7 +100,7 @@ def noncurrent_versions(objects: DataFrame, as_of: date, stale_days: int = 90) -
 
 
 def restore_plan(objects: DataFrame, bucket: str, restore_point: datetime) -> DataFrame:
-    """What to revert, undelete or remove so that a bucket has exactly the versions that were live at an earlier moment."""
+    """What to revert, undelete or remove so that a bucket has exactly the versions that were live earlier."""
     version = F.struct("created_at", "version_id", "delete_marker", "size_bytes")
     lasts = {"current": F.max(version), "target": F.max(F.when(F.col("created_at") <= moment(restore_point), version))}
     return (

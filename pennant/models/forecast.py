@@ -57,7 +57,9 @@ def _earlier_days(lines: DataFrame, month: date) -> DataFrame:
     days = (
         billed.withColumn("n_days", F.datediff(F.coalesce(next_billed, F.lit(month)), "usage_date"))
         .selectExpr("app", "usage_date AS last_billed", "amount", "explode(sequence(0, n_days - 1)) AS later")
-        .selectExpr("app", "last_billed", "last_billed + later AS usage_date", "if(later = 0, double(amount), 0) AS amount")
+        .selectExpr(
+            "app", "last_billed", "last_billed + later AS usage_date", "if(later = 0, double(amount), 0) AS amount"
+        )
         .withColumn("stretch", F.floor((F.datediff(F.lit(month), "usage_date") - 1) / _STRETCH_DAYS))
     )
     stretches = days.groupBy("app", "stretch").agg(
@@ -66,7 +68,9 @@ def _earlier_days(lines: DataFrame, month: date) -> DataFrame:
     n_outliers = F.floor(F.size("days") * _OUTLIER_SHARE).cast("int")
     lowest, highest = (F.element_at("days", place).amount for place in (n_outliers + 1, -n_outliers - 1))
     bounded = stretches.select("app", lowest.alias("lowest"), highest.alias("highest"), F.inline("days"))
-    return bounded.select("app", "usage_date", "last_billed", F.least(F.greatest("amount", "lowest"), "highest").alias("spend"))
+    return bounded.select(
+        "app", "usage_date", "last_billed", F.least(F.greatest("amount", "lowest"), "highest").alias("spend")
+    )
 
 
 def _weekday_factor(days: DataFrame) -> Column:

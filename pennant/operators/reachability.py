@@ -25,7 +25,9 @@ def reachable(sources: DataFrame, inputs: DataFrame, outputs: DataFrame) -> Data
     frontiers = [staged(sources.toDF("source").distinct().selectExpr("source", "source AS node"))]
     while True:
         entered = frontiers[-1].join(links, "node").select("source", "to_node", "to_step").distinct()
-        through_steps = lookup(entered.selectExpr("source", "to_step AS step"), links.where("step IS NOT NULL"), ["step"])
+        through_steps = lookup(
+            entered.selectExpr("source", "to_step AS step"), links.where("step IS NOT NULL"), ["step"]
+        )
         arrivals = stack([entered.where("to_step IS NULL"), through_steps]).selectExpr("source", "to_node AS node")
         with cached(arrivals.distinct()) as offers:
             # Few offers are looked up in what is known without shuffling that.

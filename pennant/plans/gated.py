@@ -36,9 +36,14 @@ def load_checked(spark: SparkSession, landing_root: str, curated_root: str) -> D
     records = below_header(lines).join(broadcast_if_small(held_back, n_held_back), list(FILE), "left_anti")
 
     def load(dataset: Dataset) -> DataFrame:
-        sound = with_declared_columns(records.where(F.col("dataset") == dataset.name), dataset).where(~is_damaged(dataset))
+        own = records.where(F.col("dataset") == dataset.name)
+        sound = with_declared_columns(own, dataset).where(~is_damaged(dataset))
         has_keys = all_present(dataset.required)
-        store(sound.where(has_keys).select(*dataset.columns), child(curated_root, dataset.table_name), dataset.partition_by)
+        store(
+            sound.where(has_keys).select(*dataset.columns),
+            child(curated_root, dataset.table_name),
+            dataset.partition_by,
+        )
         return sound.where(~has_keys).select(*FILE, F.lit(True).alias("is_dropped"))
 
     def quarantine() -> DataFrame:

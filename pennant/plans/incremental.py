@@ -53,8 +53,11 @@ def _not_outdated(changes: DataFrame, applied_path: str) -> DataFrame:
     if not exists(spark, applied_path):
         return changes
     applied = read_stored(spark, applied_path, changes.select(*RECORD_KEY, "change_id").schema)
-    newest = applied.where(touched_by(changes, "yearid")).groupBy(*RECORD_KEY).agg(F.max("change_id").alias("applied_id"))
-    return lookup(changes, newest, RECORD_KEY, "left").where("(change_id >= applied_id) IS NOT FALSE").drop("applied_id")
+    newest = applied.where(touched_by(changes, "yearid")).groupBy(*RECORD_KEY).agg(
+        F.max("change_id").alias("applied_id")
+    )
+    compared = lookup(changes, newest, RECORD_KEY, "left")
+    return compared.where("applied_id IS NULL OR change_id >= applied_id").drop("applied_id")
 
 
 def _add_new(changes: DataFrame, path: str) -> None:

@@ -34,4 +34,6 @@ def publish_layers(
 
     path = child(analytics_root, "rosters")
     table = rosters(curated["batting"], curated["salaries"], curated["people"], curated["college_playing"])
-    return name_table(spark, "analytics.rosters", path, store(table, path, table_format=table_format).schema, table_format)
+    return name_table(
+        spark, "analytics.rosters", path, store(table, path, table_format=table_format).schema, table_format
+    )

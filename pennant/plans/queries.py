@@ -31,7 +31,9 @@ def ingest_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a delivery without its drifted files, resent files and malformed lines, and give each file's verdict."""
-    return gated.load_checked(spark, restore_delivery(spark, data_dir, BASEBALL, timed=True), work_folder(spark, "curated"))
+    return gated.load_checked(
+        spark, restore_delivery(spark, data_dir, BASEBALL, timed=True), work_folder(spark, "curated")
+    )
 
 
 def landing_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,10 @@ def file_verdicts(lines: DataFrame, datasets: Sequence[Dataset] = BASEBALL) -> D
     )
     files, content = staged(files), ["dataset", "is_sound", "n_records", "digest"]
     firsts = files.groupBy(*content).agg(F.expr("min(struct(landed_at, file_id)).file_id AS first_id"))
-    verdict = "CASE WHEN NOT is_sound THEN 'bad_header' WHEN n_records > 0 AND file_id != first_id THEN 'resent' ELSE 'loaded' END"
+    verdict = """
+        CASE WHEN NOT is_sound THEN 'bad_header'
+             WHEN n_records > 0 AND file_id != first_id THEN 'resent' ELSE 'loaded' END
+    """
     return lookup(files, firsts, content).selectExpr(*FILE, f"{verdict} AS verdict", "n_records")
 
 

@@ -20,12 +20,17 @@ class _Counts(NamedTuple):
     violations: Column
 
     def verdict(self) -> list[Column]:
-        return [self.checked.alias("checked"), self.violations.alias("violations"), (self.violations == 0).alias("passed")]
+        return [
+            self.checked.alias("checked"),
+            self.violations.alias("violations"),
+            (self.violations == 0).alias("passed"),
+        ]
 
 
 def check_grain(table: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table must have as many rows as the source has distinct keys, nulls being values."""
-    return _per_key(keys, table.select(*keys, _one("in_table")), source.select(*keys, _one("in_left"))).agg(*_grain().verdict())
+    seen = _per_key(keys, table.select(*keys, _one("in_table")), source.select(*keys, _one("in_left")))
+    return seen.agg(*_grain().verdict())
 
 
 def check_unmatched_kept(
@@ -44,10 +49,13 @@ def check_bounds(table: DataFrame, column: str, lowest: float, highest: float) -
 def check_team_efficiency(table: DataFrame, batting: DataFrame, salaries: DataFrame) -> DataFrame:
     """All three checks of a team efficiency table, by `check_name`, from one pass over each input."""
     keys = ["teamid", "yearid"]
-    stored = table.select(*keys, _one("in_table"), _one("joined", F.isnotnull("total_payroll")), *_against_bounds("ba", 0, 1))
+    stored = table.select(
+        *keys, _one("in_table"), _one("joined", F.isnotnull("total_payroll")), *_against_bounds("ba", 0, 1)
+    )
     checks = {"grain": _grain(), "unmatched_kept": _unmatched_kept(), "ba_bounds": _bounds()}
     rows = [F.struct(F.lit(name).alias("check_name"), *counts.verdict()) for name, counts in checks.items()]
-    return _per_key(keys, stored, *_inputs(batting, salaries, keys)).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    seen = _per_key(keys, stored, *_inputs(batting, salaries, keys))
+    return seen.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def _grain() -> _Counts:

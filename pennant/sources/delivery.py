@@ -33,7 +33,8 @@ def lay_out_lines(
     files are grouped into further folders by the columns in `group_by`.
     """
     place = ["dataset", *group_by, "file_id"]
-    wanted = lines.where(F.col("dataset").isin([dataset.name for dataset in datasets])).select(*place, "line_no", "line")
+    names = [dataset.name for dataset in datasets]
+    wanted = lines.where(F.col("dataset").isin(names)).select(*place, "line_no", "line")
     files = wanted.groupBy(*place).agg(
         # An empty line stands in for a missing header, which a reader would replace with the first record.
         F.expr("coalesce(get(collect_list(line) FILTER (WHERE line_no = 1), 0), '') AS header"),
@@ -91,7 +92,9 @@ def export_csv(rows: DataFrame, landing_root: str, dataset: Dataset) -> None:
     texts = [F.col(field.header) for field in dataset.fields if field.data_type == "string"]
     has_line_break = any_of(text.contains(end) for text in texts for end in "\r\n").eqNullSafe(True)
     records = rows.selectExpr(*dataset.columns).toDF(*dataset.headers).withColumn(HAS_LINE_BREAK, has_line_break)
-    writer = records.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = records.write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
     # With both kinds of file open at once, the rows need no sort.
     with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
         writer.partitionBy(HAS_LINE_BREAK).csv(child(landing_root, f"{dataset.name}.csv"))

@@ -15,7 +15,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    """A path in full, as readers and writers understand it. A catalog would look for a relative one in its warehouse."""
+    """A path in full, as readers and writers understand it. A catalog would seek a relative one in its warehouse."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
@@ -40,7 +40,7 @@ def move_folder(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def move_files(spark: SparkSession, folder: str, pattern: str, new_folder: str) -> None:
-    """Move the files that match a glob below one folder to the same places below another, where their names are free."""
+    """Move the files that match a glob below one folder to the same places below another, which must be free."""
     file_system, source = _resolve(spark, folder)
     paths, target = spark._jvm.org.apache.hadoop.fs.Path, _resolve(spark, new_folder)[1]
     for entry in file_system.globStatus(paths(without_globbing(source.toString()), pattern)) or ():

@@ -149,7 +149,9 @@ def read_numbered_lines(spark: SparkSession, landing_root: str, datasets: Sequen
     splits, (n_splits,) = staged_and_measured(_placed_splits(texts), "count(*)")
     placed = texts.join(F.broadcast(splits) if n_splits <= _MAX_BROADCAST_SPLITS else splits, ["source_file", "split"])
     line_no = "row - first_row + lines_before + 1 AS line_no"
-    return placed.where("row >= first_row").selectExpr("file_id", "dataset", "landed_at", line_no, "line", "source_file")
+    return placed.where("row >= first_row").selectExpr(
+        "file_id", "dataset", "landed_at", line_no, "line", "source_file"
+    )
 
 
 def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline: bool = False) -> DataFrame:
@@ -161,7 +163,9 @@ def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline
     the price of one task per file; an export says itself which of its files need that.
     """
     if parts := names_in(spark, path, f"{HAS_LINE_BREAK}=*"):
-        return stack(read_inferred(spark, child(path, name), dataset, multiline=name.endswith("true")) for name in parts)
+        return stack(
+            read_inferred(spark, child(path, name), dataset, multiline=name.endswith("true")) for name in parts
+        )
     if exists(spark, path) and not names_in(spark, path, "[!_.]*"):
         return spark.createDataFrame([], dataset.schema)
 
@@ -203,14 +207,18 @@ def _records(text: DataFrame) -> DataFrame:
 
 
 def _placed_splits(texts: DataFrame) -> DataFrame:
-    """For each split of a file: the delivered file it is part of, its `first_row` that counts, and the `lines_before`."""
+    """For each split: the delivered file it is part of, its `first_row` that counts, and the `lines_before` that."""
     file_id = F.coalesce(file_id_of("source_file"), F.shiftrightunsigned(F.xxhash64("source_file"), 1))
     stated = F.timestamp_micros(F.regexp_extract("source_file", r".*/landed=(-?\d+)/", 1).try_cast("long"))
-    splits = texts.groupBy("dataset", "source_file", "split", "changed_at").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    splits = texts.groupBy("dataset", "source_file", "split", "changed_at").agg(
+        F.min("row").alias("row"), F.count("*").alias("n")
+    )
     splits = splits.withColumns({"file_id": file_id, "landed_at": as_utc(F.coalesce(stated, "changed_at"))})
 
     in_file = Window.partitionBy("dataset", "file_id").orderBy(F.length("source_file"), "source_file", "split")
     splits = splits.withColumn("n_skipped", ((F.col("split") == 0) & (F.row_number().over(in_file) > 1)).cast("int"))
     before = F.sum(F.col("n") - F.col("n_skipped")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     first_row = (F.col("row") + F.col("n_skipped")).alias("first_row")
-    return splits.select("source_file", "split", "file_id", "landed_at", first_row, F.zeroifnull(before).alias("lines_before"))
+    return splits.select(
+        "source_file", "split", "file_id", "landed_at", first_row, F.zeroifnull(before).alias("lines_before")
+    )

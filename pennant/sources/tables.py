@@ -89,7 +89,8 @@ def read_stored(
 def stream_arrivals(spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The rows of the Parquet files that arrive below a folder, as a stream. The folder is made if need be."""
     make_folder(spark, inbox)
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(inbox)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return reader.parquet(inbox)
 
 
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -155,7 +156,9 @@ def store_with_fallback(
 def is_set_up_for(spark: SparkSession, table_format: str) -> bool:
     """Whether the session loads any extension without which a format refuses to write, or has it built in."""
     settings = ("spark.sql.extensions", "spark.sql.sources.default")
-    return table_format != TRANSACTIONAL or any(TRANSACTIONAL in (spark.conf.get(key) or "").lower() for key in settings)
+    return table_format != TRANSACTIONAL or any(
+        TRANSACTIONAL in (spark.conf.get(key) or "").lower() for key in settings
+    )
 
 
 def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location: str | None = None) -> DataFrame:
@@ -182,7 +185,7 @@ def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location
 def name_table(
     spark: SparkSession, name: str, path: str, columns: StructType, source: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give the files at a path the catalog name `<schema>.<table>`, in place of any table of that name. Nothing is copied.
+    """Give the files at a path the catalog name `<schema>.<table>`, in place of any table of that name.
 
     Args:
         source: The format, with any options, as it follows `USING` in SQL.

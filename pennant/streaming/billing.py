@@ -25,7 +25,10 @@ from pennant.streaming.job import AppendingJob, UpdatingJob
 
 _ACCOUNT = ("app", "usage_month")
 _ALERT = f"app string, usage_month date, alerted_at timestamp_ntz, amount_at_alert {MONEY}"
-_BALANCE = f"{_ALERT}, alert_batch bigint, balance {MONEY}, open_at timestamp_ntz, open_amount {MONEY}, is_due boolean, batch bigint"
+_BALANCE = (
+    f"{_ALERT}, alert_batch bigint, balance {MONEY}, "
+    f"open_at timestamp_ntz, open_amount {MONEY}, is_due boolean, batch bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,9 @@ class BudgetAlerts(AppendingJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._require_open()
-        table = PartitionedTable(self.spark, child(self.folder, "balances"), StructType.fromDDL(_BALANCE), "usage_month")
+        table = PartitionedTable(
+            self.spark, child(self.folder, "balances"), StructType.fromDDL(_BALANCE), "usage_month"
+        )
         table.recover()
         balances = self._balances()
         # Once recovered, a batch is in all of its months or in none.
@@ -123,7 +128,9 @@ class BudgetAlerts(AppendingJob):
         """The balances after some more exports. An item is an export's sum or, without a time, the balance so far."""
         at = F.col("exported_at")
         carried = balances.selectExpr(*_ACCOUNT, "balance AS amount", "alerted_at", "amount_at_alert", "alert_batch")
-        still_open = balances.where("open_at IS NOT NULL").selectExpr(*_ACCOUNT, "open_at AS exported_at", "open_amount AS amount")
+        still_open = balances.where("open_at IS NOT NULL").selectExpr(
+            *_ACCOUNT, "open_at AS exported_at", "open_amount AS amount"
+        )
         exports = spend_by(stack([still_open, exports]), *_ACCOUNT, at)
         is_open = F.lit(False) if self.whole_exports else (at == exports.agg(F.max(at)).scalar()).eqNullSafe(True)
         items = with_preceding(stack([carried, exports]), _ACCOUNT, [at], sums={"before": "amount"})

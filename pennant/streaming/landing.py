@@ -51,5 +51,7 @@ class LandingIngest(StreamJob):
             table, stage = child(self.folder, dataset.table_name), child(self.folder, "appended", *own)
             append_once(passed, table, dataset.partition_by, stage, passed.count())
             files = records.groupBy("source_file").agg(*gate_counts(records, dataset.required))
-            logged = files.withColumns({"file_id": file_id_of("source_file"), "passed_rows": F.expr("total_rows - dropped_rows")})
+            logged = files.withColumns(
+                {"file_id": file_id_of("source_file"), "passed_rows": F.expr("total_rows - dropped_rows")}
+            )
             overwrite(logged, child(self.folder, "file_log", *own))

@@ -40,7 +40,9 @@ def curated_daily_cycle(spark: SparkSession, data_dir: str, n_batches: int = N_B
     table_path = child(job.folder, BATTING.table_name)
     store(drop_null_keys(read_table(spark, data_dir, "batting")), table_path, BATTING.partition_by)
     replay_files(job, _timed_feed(spark, data_dir, "landing_lines", "landed_at"), n_batches)
-    return merge_day_by_day(read_table(spark, data_dir, "batting_changes"), table_path, child(job.folder, "rejected_changes"))
+    return merge_day_by_day(
+        read_table(spark, data_dir, "batting_changes"), table_path, child(job.folder, "rejected_changes")
+    )
 
 
 def stream_batting_upsert(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:

@@ -16,7 +16,7 @@ from pennant.sources.workspace import cached, staged_and_measured
 from pennant.streaming.job import TableJob
 
 _RUN = ["job_name", "run_id"]
-_ATTEMPT = "job_name string, run_id bigint, attempt_id bigint, ended_at timestamp_ntz, outcome string, error_text string"
+_ATTEMPT = "job_name string, run_id long, attempt_id long, ended_at timestamp_ntz, outcome string, error_text string"
 _SUCCESS = "job_name string, ended_at timestamp_ntz"
 _ALERT = f"{_ATTEMPT.replace('ended_at', 'alerted_at')}, last_success_at timestamp_ntz"
 
@@ -56,7 +56,10 @@ class FailureAlerts(TableJob):
             # A later failure may end at the very moment of the latest success, and then needs the one before.
             recency = F.row_number().over(Window.partitionBy("job_name").orderBy(F.desc("ended_at")))
             latest = successes.withColumn("recency", recency).where("recency <= 2").drop("recency")
-            writes = [lambda: store(self._first_attempts(batch), own("attempts")), lambda: overwrite(latest, own("successes"))]
+            writes = [
+                lambda: store(self._first_attempts(batch), own("attempts")),
+                lambda: overwrite(latest, own("successes")),
+            ]
             firsts, _ = side_by_side(self.spark, writes)
 
             failing = firsts.where("outcome != 'success'").select(*_RUN).distinct()

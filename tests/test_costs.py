@@ -140,5 +140,7 @@ def test_spend_is_listed_largest_first_with_ties_by_name(spark, tmp_path):
 
 def test_a_label_splits_back_whatever_its_parts_hold(spark):
     parts = ["", "a", "|", "a|b", "\\", "\\|", "a\nb"]
-    usages = table(spark, "service string, usage_type string", [(service, usage) for service in parts for usage in parts])
+    usages = table(
+        spark, "service string, usage_type string", [(service, usage) for service in parts for usage in parts]
+    )
     assert rows_of(usages.select(joined_usage()).select(*split_usage("label"))) == rows_of(usages)

@@ -36,9 +36,14 @@ def test_load_stream_and_merge_share_one_layout(spark, tmp_path):
         deliver(root, COLLEGE_PLAYING, "a.csv", f"{player},s1,1999")
     ingest.load_datasets(spark, str(tmp_path / "daily"), curated, ["Batting", "CollegePlaying"])
     run_available(LandingIngest(spark, curated, [BATTING, COLLEGE_PLAYING]).watching(str(tmp_path / "stream")))
-    incremental.merge_corrections(changes_of(spark, 1, ("p2", 2002, 1, "B", 7)), f"{curated}/batting", f"{curated}/rejected")
-
-    assert rows_of(spark.read.parquet(f"{curated}/collegeplaying", mergeSchema=True)) == [("p1", "s1", 1999), ("p2", "s1", 1999)]
+    incremental.merge_corrections(
+        changes_of(spark, 1, ("p2", 2002, 1, "B", 7)), f"{curated}/batting", f"{curated}/rejected"
+    )
+
+    assert rows_of(spark.read.parquet(f"{curated}/collegeplaying", mergeSchema=True)) == [
+        ("p1", "s1", 1999),
+        ("p2", "s1", 1999),
+    ]
     found = rows_of(spark.read.parquet(f"{curated}/batting").select("playerid", "yearid", "hr"))
     assert found == [("p1", 2001, None), ("p1", 2002, None), ("p2", 2001, None), ("p2", 2002, 7)]
 
@@ -93,7 +98,10 @@ def test_a_checked_load_writes_only_sound_records_of_sound_files(spark, tmp_path
     verdicts = rows_of(gated.load_checked(spark, str(tmp_path), curated).drop("dataset", "file_id"))
     assert verdicts == [("bad_header", 1, 0, 0, 0, None), ("loaded", 5, 2, 1, 2, 4), ("resent", 5, 0, 0, 0, None)]
     assert rows_of(read_table(spark, curated, "college_playing")) == [("p1", "s1", 2001)] * 2
-    assert rows_of(spark.read.parquet(f"{curated}/quarantine").select("line_no", "line")) == [(4, "p2,s1,soon"), (7, "p3,s1")]
+    assert rows_of(spark.read.parquet(f"{curated}/quarantine").select("line_no", "line")) == [
+        (4, "p2,s1,soon"),
+        (7, "p3,s1"),
+    ]
     assert read_table(spark, curated, "schools").isEmpty()
 
 

@@ -6,9 +6,17 @@ from tests.helpers import rows_of, table
 
 def test_failing_rows_are_stored_with_every_rule_they_break(spark, tmp_path):
     rows = table(spark, "id int, h int, ab int", [(1, 1, 2), (2, 3, 2), (3, None, 2), (4, -1, -2), (4, -1, -2)])
-    rules = [Expectation("known", ("h",)), Expectation("within", ("h", "ab"), "h <= ab"), Expectation("signed", ("h",), "h >= 0")]
+    rules = [
+        Expectation("known", ("h",)),
+        Expectation("within", ("h", "ab"), "h <= ab"),
+        Expectation("signed", ("h",), "h >= 0"),
+    ]
     results = run_suites({"batting": rows}, str(tmp_path), {"batting": rules})
 
-    assert rows_of(results.select("rule_name", "checked", "failed")) == [("known", 5, 1), ("signed", 4, 2), ("within", 4, 3)]
+    assert rows_of(results.select("rule_name", "checked", "failed")) == [
+        ("known", 5, 1),
+        ("signed", 4, 2),
+        ("within", 4, 3),
+    ]
     failing = rows_of(spark.read.parquet(str(tmp_path / "failing_batting")).select("id", "broken_rules"))
     assert failing == [(2, ["within"]), (3, ["known"]), *[(4, ["within", "signed"])] * 2]

@@ -95,7 +95,8 @@ def test_long_files_are_laid_out_in_headed_parts_and_numbered_again(spark, tmp_p
     assert [part[0] for part in parts] == [COLLEGE_HEADER] * 3
     assert [line for part in parts for line in part[1:]] == texts[1:]
     with preferring(spark, {"spark.sql.files.maxPartitionBytes": "60"}):
-        assert rows_of(landing.read_numbered_lines(spark, str(tmp_path), [COLLEGE_PLAYING]).select(lines.columns)) == rows
+        numbered = landing.read_numbered_lines(spark, str(tmp_path), [COLLEGE_PLAYING])
+        assert rows_of(numbered.select(lines.columns)) == rows
 
 
 def test_lines_of_control_characters_and_repeated_headers_are_records(spark, tmp_path, roots):
@@ -115,7 +116,9 @@ def test_only_exported_records_with_a_line_break_need_whole_file_reads(spark, tm
 
 def test_only_a_missing_format_makes_a_write_fall_back(spark, tmp_path):
     with pytest.raises((Py4JJavaError, PySparkException), match="made-up outage"):
-        store_with_fallback(spark.sql("SELECT int(raise_error('made-up outage')) AS n"), str(tmp_path / "t"), table_format="orc")
+        store_with_fallback(
+            spark.sql("SELECT int(raise_error('made-up outage')) AS n"), str(tmp_path / "t"), table_format="orc"
+        )
     assert not (tmp_path / "t_parquet").exists()
     assert store_with_fallback(spark.range(1), str(tmp_path / "t"), table_format="absent").table_format == "parquet"
 

@@ -154,5 +154,8 @@ def test_the_months_own_spend_changes_no_forecast(spark, sample_dir):
 def test_the_forecast_learns_from_days_long_ago(spark, sample_dir):
     lines = read_table(spark, sample_dir, "billing_lines")
     variants = (lines, altered(lines, "amount", 999, "usage_date < '2024-07-01' AND weekday(usage_date) = 0"))
-    usual, changed = (forecast.forecast_month(rows, JUNE).where("weekday(usage_date) = 0").groupBy().sum("forecast") for rows in variants)
+    usual, changed = (
+        forecast.forecast_month(rows, JUNE).where("weekday(usage_date) = 0").groupBy().sum("forecast")
+        for rows in variants
+    )
     assert changed.first()[0] > 1.2 * usual.first()[0]

@@ -88,7 +88,9 @@ def test_every_step_of_a_graph_iteration_splits_a_hub(spark, monkeypatch):
 
 
 def test_a_search_stores_each_place_once_and_nothing_else(spark):
-    inputs, outputs = (table(spark, "step int, node int", [(step, (step + shift) % 4) for step in range(4)]) for shift in (0, 1))
+    inputs, outputs = (
+        table(spark, "step int, node int", [(step, (step + shift) % 4) for step in range(4)]) for shift in (0, 1)
+    )
     found = reachability.reachable(table(spark, "node int", [(0,)]), inputs, outputs)
     assert rows_of(spark.read.parquet(*found.inputFiles())) == [(0, 1), (0, 2), (0, 3)]
 

@@ -140,7 +140,8 @@ def test_a_backlog_is_worked_off_in_batches_that_leave_other_months_alone(spark,
     february.write.parquet(f"{job.folder}/inbox/billing_lines", mode="append")
     deliver(job, march)
     assert set() < before < data_files(tmp_path / "balances")
-    assert rows_of(spark.read.parquet(job.table_path).selectExpr("batch", "month(usage_month)")) == [(0, 1), (1, 2), (2, 3)]
+    alerts = spark.read.parquet(job.table_path).selectExpr("batch", "month(usage_month)")
+    assert rows_of(alerts) == [(0, 1), (1, 2), (2, 3)]
 
 
 def test_a_run_alerts_once_at_its_third_failure_across_batches(spark, tmp_path):
