@@ -98,6 +98,38 @@ def unused_permissions(
     return held.join(uses, [*holder, *permission], "left").where(~in_use)
 
 
+def role_findings(log: DataFrame, assignments: DataFrame, as_of: datetime) -> DataFrame:
+    """Where the roles that principals were given and the roles that they used disagree.
+
+    The `finding` is 'used_without_grant' if requests succeeded under a role while the principal did not hold
+    it, and 'never_used' for a role that is held at `as_of` and was never used. A grant runs up to, but not
+    including, its revocation.
+    """
+    holder, never = ["principal", "role_name"], moment(datetime.max)
+    uses = log.where(succeeded()).select(*holder, "request_id", F.col("requested_at").alias("at")).dropna()
+    grants = assignments.select(
+        *holder, F.col("granted_at").alias("at"), F.coalesce("revoked_at", never).alias("until")
+    )
+    grants = grants.dropna()
+    # Grants may overlap, so a request is covered if the latest end of all earlier ones lies after it.
+    timeline = with_preceding(
+        stack([uses.distinct(), grants]),
+        holder,
+        ["at", F.asc_nulls_first("request_id"), "until"],
+        sized_by=stack([uses, grants]),
+        maxima={"held_until": "until"},
+    )
+    is_uncovered = F.expr("request_id IS NOT NULL AND (held_until > at) IS NOT TRUE")
+    holders = timeline.groupBy(*holder).agg(
+        F.count("request_id").alias("n_requests"),
+        F.count_if(is_uncovered).alias("n_uncovered"),
+        F.max(F.when(is_uncovered, F.col("at"))).alias("last_uncovered_at"),
+        (F.count_if((F.col("at") <= moment(as_of)) & (F.col("until") > moment(as_of))) > 0).alias("is_held"),
+    )
+    finding = F.expr("if(n_uncovered > 0, 'used_without_grant', 'never_used')")
+    return holders.where("n_uncovered > 0 OR is_held AND n_requests = 0").withColumn("finding", finding)
+
+
 def reads_with_age(log: DataFrame, objects: DataFrame, rule: LifecycleRule = RAW_FILE_RULE) -> DataFrame:
     """Each successful read of the rule's bucket, with the `age` in days of the version it got, if one is listed."""
     reads = (

@@ -88,6 +88,11 @@ def unused_permissions(spark: SparkSession, data_dir: str, as_of: datetime = SNA
     return access.unused_permissions(read_table(spark, data_dir, "access_log"), as_of)
 
 
+def role_assignment_audit(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+    """Find roles that were used without a grant, and granted roles that were never used."""
+    return access.role_findings(*read_tables(spark, data_dir, "access_log", "role_assignments"), as_of)
+
+
 def approx_hot_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the objects that draw at least 0.2% of all reads."""
     return access.hot_objects(read_table(spark, data_dir, "access_log"))

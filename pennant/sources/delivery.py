@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions import any_of
 from pennant.functions.dates import microseconds
 from pennant.operators.joins import broadcast_if_small, stack
-from pennant.session import preferring, shuffle_tasks
+from pennant.session import shuffle_tasks
 from pennant.sources.datasets import Dataset
 from pennant.sources.folders import child, make_folder
 from pennant.sources.landing import HAS_LINE_BREAK, delivery_folder
@@ -38,17 +38,20 @@ def lay_out_lines(
     files = wanted.groupBy(*place).agg(
         # An empty line stands in for a missing header, which a reader would replace with the first record.
         F.expr("coalesce(get(collect_list(line) FILTER (WHERE line_no = 1), 0), '') AS header"),
-        F.expr(f"ceil(sum(octet_length(line) + 1) / {part_bytes}) AS n_parts"),
+        F.expr(f"sum(octet_length(line) + 1) / {part_bytes} AS size"),
         F.expr("greatest(double(max(line_no)), 1) AS last_line"),
     )
-    files, (most_parts, n_long) = staged_and_measured(files, "coalesce(max(n_parts), 1)", "count_if(n_parts > 1)")
+    measures = ("zeroifnull(ceil(sum(size)))", "coalesce(max(n_parts), 1)", "count_if(n_parts > 1)")
+    files, (n_full_parts, most_parts, n_long) = staged_and_measured(
+        files.withColumn("n_parts", F.ceil("size")), *measures
+    )
     long_files = broadcast_if_small(files.where("n_parts > 1").drop("header"), n_long)
     part = "zeroifnull(least(floor(greatest(line_no, 0) / last_line * n_parts), n_parts - 1)) AS part"
     records = wanted.where("line_no != 1").join(long_files, place, "left").selectExpr(*place, part, "line_no", "line")
     headers = files.selectExpr(*place, "explode(sequence(0, n_parts - 1)) AS part", "header AS line")
 
     # A file's parts go to consecutive tasks, whose numbers are in the names of the files they write.
-    n_starts = shuffle_tasks(lines.sparkSession)
+    n_starts = max(n_full_parts, shuffle_tasks(lines.sparkSession))
     task = F.pmod(F.xxhash64(*place), F.lit(n_starts)) + F.col("part")
     (
         stack([headers, records])
@@ -91,10 +94,14 @@ def export_csv(rows: DataFrame, landing_root: str, dataset: Dataset) -> None:
     """
     texts = [F.col(field.header) for field in dataset.fields if field.data_type == "string"]
     has_line_break = any_of(text.contains(end) for text in texts for end in "\r\n").eqNullSafe(True)
-    records = rows.selectExpr(*dataset.columns).toDF(*dataset.headers).withColumn(HAS_LINE_BREAK, has_line_break)
-    writer = records.write.options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    # With both kinds of file open at once, the rows need no sort.
-    with preferring(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
-        writer.partitionBy(HAS_LINE_BREAK).csv(child(landing_root, f"{dataset.name}.csv"))
+    records = rows.selectExpr(*dataset.columns).toDF(*dataset.headers)
+
+    def write(some: DataFrame, kind: str) -> None:
+        writer = some.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer.csv(child(landing_root, f"{dataset.name}.csv", f"{HAS_LINE_BREAK}={kind}"), header=True, escape='"')
+
+    # Most tables have no such record, and then one pass is enough.
+    seen = Observation()
+    write(records.observe(seen, F.count_if(has_line_break).alias("n")).where(~has_line_break), "false")
+    if seen.get["n"]:
+        write(records.where(has_line_break), "true")

@@ -166,8 +166,6 @@ def read_inferred(spark: SparkSession, path: str, dataset: Dataset, *, multiline
         return stack(
             read_inferred(spark, child(path, name), dataset, multiline=name.endswith("true")) for name in parts
         )
-    if exists(spark, path) and not names_in(spark, path, "[!_.]*"):
-        return spark.createDataFrame([], dataset.schema)
 
     # With a null marker that no file holds, an empty field is null and "" is empty text.
     options = {"header": True, "escape": '"', "recursiveFileLookup": True, "nullValue": "\x00null\x00"}

@@ -155,6 +155,19 @@ class OddTables:
 
         return self.with_repeats(700, request)
 
+    def role_assignments(self) -> list[tuple]:
+        def grant(number: int) -> tuple:
+            granted = self.moment(SNAPSHOT, [0, -1, -4, -30, -90])
+            revoked = self.pick([granted + self.span([0, -15, 15, 1440, 50_000])] * 5 + [None])
+            return (
+                number,
+                *map(self.pick, (["ann", "bo", "cy", "", None], ["etl", "admin", "x", None])),
+                granted,
+                revoked,
+            )
+
+        return self.several(60, grant)
+
     def cluster_launches(self) -> list[tuple]:
         pools = (
             *(["job"] * 9 + ["Job", None], ["m5.large"] * 9 + ["m5.4xlarge", "", None]),
@@ -223,6 +236,7 @@ TABLE_NAMES = (
     "landing_lines",
     "storage_objects",
     "access_log",
+    "role_assignments",
     "cluster_launches",
     "job_runs",
 )
