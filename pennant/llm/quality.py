@@ -4,7 +4,9 @@ Everything here is built from Spark's own functions. Texts are judged where they
 word counts and per-language summaries are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,7 +117,8 @@ def assess_quality(
 
     def measures(words: Column) -> Column:
         counts = [count.cast("long").alias(name) for name, count in _base_counts(text, words).items()]
-        by_character = jensen_shannon_distance(_character_counts(text), F.coalesce(own.characters, pooled))
+        characters = let(_with_spaces_last(text, words), _character_counts)
+        by_character = jensen_shannon_distance(characters, F.coalesce(own.characters, pooled))
         by_word = jensen_shannon_distance(_common_word_counts(words, own.words), own.shares)
         return F.struct(*counts, by_character.alias("character_distance"), by_word.alias("word_distance"))
 
@@ -167,21 +170,47 @@ def _n_repeats(items: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.phrase == F.get(ordered, at - 1).phrase) | (entry.phrase == F.get(ordered, at + 1).phrase)
-
-        return F.filter(ordered, has_twin).start
-
-    def n_covered(phrases: Column) -> Column:
-        numbered = F.transform(phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("start")))
-        starts = let(F.sort_array(numbered), repeated_starts)
+    """Hashes narrow the windows down to those that may repeat, and only those are spelt out and compared."""
+
+    def spelt_out(start: Column) -> Column:
+        phrase = F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    def n_covered(hashes: Column) -> Column:
+        # A number sorts faster than a struct, so each window's start takes the low half of its hash.
+        placed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start.cast("long")))
+        suspects = _with_twins(placed, lambda value: F.shiftright(value, 32))
+        windows = F.transform(suspects, lambda value: spelt_out(value.bitwiseAND(0xFFFFFFFF)))
+        starts = _with_twins(windows, lambda window: window.phrase).start
         covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1)))
         # Most texts repeat no window, and need no sort.
-        return F.when(_n_repeats(phrases) > 0, F.size(F.array_distinct(covered))).otherwise(0)
+        return F.when(_n_repeats(hashes) > 0, F.size(F.array_distinct(covered))).otherwise(0)
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes), n_covered)
+
+
+def _window_hashes(word_hashes: Column) -> Column:
+    def of_window(start: Column) -> Column:
+        return reduce(lambda a, b: a.bitwiseXOR(b), (F.shiftright(word_hashes[start + n], n) for n in range(REPEAT_WINDOW)))
+
+    return F.transform(F.sequence(F.lit(0), F.size(word_hashes) - REPEAT_WINDOW), of_window)
+
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW))), n_covered)
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too. Items must sort by their keys first."""
+
+    def next_to_a_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), next_to_a_twin)
+
+
+def _with_spaces_last(text: Column, words: Column) -> Column:
+    """A text with the same characters per class in longer runs, which patterns take in fewer matches."""
+    return F.rpad(F.concat_ws("", words), F.length(text), F.lit(" "))
 
 
 def _character_counts(text: Column, classes: tuple[str, ...] = tuple(CHARACTER_CLASSES.values())) -> Column:
@@ -202,7 +231,10 @@ def _common_word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
         return F.concat(each, F.array(F.size(words) - F.size(found)))
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), counts)
+    def among(listed: Column) -> Column:
+        return F.filter(words, lambda word: F.find_in_set(word, listed) > 0)
+
+    return let(let(F.array_join(common, ","), among), counts)
 
 
 def _usual_characters(docs: DataFrame) -> DataFrame:
