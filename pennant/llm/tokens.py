@@ -4,6 +4,7 @@ import json
 import os
 from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,20 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The first bytes of Unicode's white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
+# A task forgets its words once they have this many ids, at about 50 MB in all.
+_MAX_KNOWN_IDS = 4_000_000
+
+
+class _Known(NamedTuple):
+    """Words that are encoded already, with each one's start and length in `ids`."""
+
+    words: pa.Array
+    ids: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+_NO_WORDS = _Known(pa.array([], pa.large_string()), np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -27,8 +42,8 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut short or padded.
 
-    A byte-level tokenizer starts afresh at the space before each word. There, each distinct word of
-    a batch is encoded only once, which is several times faster. Other tokenizers get whole texts.
+    A byte-level tokenizer starts afresh at the space before each word. There, each distinct word
+    is encoded only once, which is several times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -40,6 +55,7 @@ class Encoder:
         settings = json.loads(definition)
         self._by_word = _starts_afresh_at_words(settings)
         if self._by_word:
+            self._known = _NO_WORDS
             vocabulary = self._tokenizer.get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -59,9 +75,21 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         encoded = words.dictionary_encode()
-        ids, starts, lengths = self._encode_words(encoded.dictionary)
+        ids, starts, lengths = self._look_up(encoded.dictionary)
         codes = encoded.indices.to_numpy()
-        return ids[runs(starts[codes], lengths[codes])], bounds_of(lengths[codes])[np.searchsorted(cuts, bounds)]
+        starts, lengths = starts.take(codes), lengths.take(codes)
+        return ids.take(runs(starts, lengths)), bounds_of(lengths)[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `_encode_words`, but encoding only the words that earlier batches did not have."""
+        known = self._known if len(self._known.ids) <= _MAX_KNOWN_IDS else _NO_WORDS
+        places = pc.index_in(words, known.words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(known.words) + np.arange(len(new))
+        ids, starts, lengths = self._encode_words(new)
+        arrays = map(np.concatenate, zip(known[1:], (ids, starts + len(known.ids), lengths)))
+        self._known = known = _Known(pa.concat_arrays([known.words, new]), *arrays)
+        return known.ids, known.starts[places], known.lengths[places]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of distinct words, with each word's start and length in them."""
