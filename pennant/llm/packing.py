@@ -83,11 +83,15 @@ def pack(
 
 
 def assemble(pieces: DataFrame, *, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per `sequence_id`: its `token_ids` padded to the window, and the `lengths` of its pieces for masking."""
+    """One row per `sequence_id`, with its `token_ids` and, for masking, the `lengths` of its pieces.
+
+    A sequence is padded to the window, unless its length is a power of two and so fills a smaller one.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.call_function("rpad", joined, F.lit(window * ID_BYTES), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    gathered = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
+    n_bytes = ID_BYTES * F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window).cast("int")
+    padded = F.call_function("rpad", joined, n_bytes, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    gathered = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     return gathered.select("sequence_id", padded.alias("token_ids"), F.col("parts.length").alias("lengths"))
 
 

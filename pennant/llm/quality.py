@@ -12,7 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.llm.columns import WHITE_SPACE, WORD, doubles, free_name, let, total, whole_text, with_fields, words_of, wrapped
+from pennant.llm.columns import (
+    WHITE_SPACE,
+    WORD,
+    doubles,
+    free_name,
+    let,
+    total,
+    whole_text,
+    with_fields,
+    words_of,
+    wrapped,
+)
 from pennant.sources.workspace import staged, staged_and_measured
 
 # Each character belongs to the first of these classes that holds it, or else to a last class of symbols.
@@ -102,7 +113,8 @@ def assess_quality(
 
     A null or empty text has zero counts and null distances, and fails. Under a null or unknown `lang`,
     characters are compared with all languages together and words are not judged. A value equal to its
-    limit passes. Every row, repeated or not, gives one row, and the work on a text is n log n in its length.
+    limit passes. Every row gives one row, repeated or not, so no documents give none. The work on a text is
+    n log n in its length.
     """
     references = references or fit_references(docs)
     language, reference = free_name("lang"), free_name("reference")
@@ -191,7 +203,9 @@ def _n_repeat_words(words: Column) -> Column:
 
 def _window_hashes(word_hashes: Column) -> Column:
     def of_window(start: Column) -> Column:
-        return reduce(lambda a, b: a.bitwiseXOR(b), (F.shiftright(word_hashes[start + n], n) for n in range(REPEAT_WINDOW)))
+        return reduce(
+            lambda a, b: a.bitwiseXOR(b), (F.shiftright(word_hashes[start + n], n) for n in range(REPEAT_WINDOW))
+        )
 
     return F.transform(F.sequence(F.lit(0), F.size(word_hashes) - REPEAT_WINDOW), of_window)
 
@@ -243,18 +257,21 @@ def _usual_characters(docs: DataFrame) -> DataFrame:
     measured = with_fields(docs.select("lang", "text").where(F.col("text") != ""), F.struct(shares))
     # Rounded shares have 1,001 values at most, which bounds the state of an exact median.
     medians = [F.median(F.round(F.col("shares")[number], 3)) for number in range(len(CHARACTER_CLASSES) + 1)]
-    return measured.rollup("lang").agg((F.grouping("lang") == 1).alias("is_pooled"), F.array(*medians).alias("characters"))
+    return measured.rollup("lang").agg(
+        (F.grouping("lang") == 1).alias("is_pooled"), F.array(*medians).alias("characters")
+    )
 
 
 def _common_words(docs: DataFrame, n_common_words: int) -> DataFrame:
     """Per `lang`: `n_words`, the commonest `words`, and their `shares` followed by that of all others."""
     occurrences = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(words_of(whole_text())).alias("word"))
     counts = occurrences.groupBy("lang", "word").count()
-    eligible = counts.select("lang", "word", (F.col("count") * F.col("word").rlike(r"^\p{L}+\z").cast("int")).alias("n"))
+    eligible = counts.select(
+        "lang", "word", (F.col("count") * F.col("word").rlike(r"^\p{L}+\z").cast("int")).alias("n")
+    )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     commonest = eligible.withColumn("rank", rank).where((F.col("rank") <= n_common_words) & (F.col("n") > 0))
     listed = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
-    others = F.col("n_words") - total(F.col("common.n"), 0.0)
-    return listed.join(counts.groupBy("lang").agg(F.sum("count").alias("n_words")), "lang").select(
-        "lang", "n_words", F.col("common.word").alias("words"), _as_shares(F.concat("common.n", F.array(others))).alias("shares")
-    )
+    sized = listed.join(counts.groupBy("lang").agg(F.sum("count").alias("n_words")), "lang")
+    shares = _as_shares(F.concat("common.n", F.array(F.col("n_words") - total(F.col("common.n"), 0.0))))
+    return sized.select("lang", "n_words", F.col("common.word").alias("words"), shares.alias("shares"))

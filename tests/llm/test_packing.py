@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from pennant.llm.packing import assemble, difference, fill_windows, pack
 from pennant.llm.queries import packed_pieces
 from pennant.llm.tokens import Encoder, read_tokenizer
-from tests.helpers import plan_of, rows_from_sql
+from tests.helpers import plan_of, rows_from_sql, rows_of, table
 from tests.llm.corpus import awkward_rows, documents, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r\x1c\x85  　", "  ", "a", "the", "'s", "'", "é", "1", "20", ".", "😀", "<", "<|endoftext|>"]
@@ -85,7 +85,7 @@ def test_awkward_documents_can_be_read_back_from_the_sequences(spark, tokenizer)
     assert sum(sequence_lengths(pieces, 64)) == sum(len(ids_of(tokenizer, row[1])) + 1 for row in rows)
 
     sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble(packed, window=64).collect()}
-    assert set(map(len, sequences.values())) == {64}
+    assert max(map(len, sequences.values())) == 64
     parts = defaultdict(dict)
     for piece in pieces:
         parts[piece.doc_id][piece.start] = sequences[piece.sequence_id][piece.offset :][: piece.length]
@@ -94,6 +94,13 @@ def test_awkward_documents_can_be_read_back_from_the_sequences(spark, tokenizer)
         assert joined.tolist() == [*ids_of(tokenizer, text), 1]
 
 
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    rows = [(length, 0, length, bytes(4 * length)) for length in (3, 4)]
+    pieces = table(spark, "sequence_id long, offset long, length long, token_ids binary", rows)
+    found = [np.frombuffer(ids, "<u4").tolist() for _, ids, _ in rows_of(assemble(pieces, window=8, pad_id=9))]
+    assert found == [[0, 0, 0, 9, 9, 9, 9, 9], [0, 0, 0, 0]]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack(documents(spark, [])).isEmpty()
 
