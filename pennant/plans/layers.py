@@ -8,23 +8,31 @@ from pennant.plans.ingest import load_datasets
 from pennant.sources.datasets import BASEBALL_TABLES
 from pennant.sources.folders import child
 from pennant.sources.landing import dataset_path
-from pennant.sources.tables import PARQUET, TableFormatError, is_set_up_for, name_table, store
+from pennant.sources.tables import PARQUET, TableFormatError, create_schema, is_set_up_for, name_table, store
 
 _AS_DELIVERED = """csv OPTIONS (header true, escape '"', recursiveFileLookup true)"""
 
 
 def publish_layers(
-    spark: SparkSession, landing_root: str, curated_root: str, analytics_root: str, *, table_format: str = PARQUET
+    spark: SparkSession,
+    landing_root: str,
+    curated_root: str,
+    analytics_root: str,
+    *,
+    table_format: str = PARQUET,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Load the five datasets, name them in `raw` and `curated`, and build and return `analytics.rosters`.
 
     A raw table is the delivered files themselves, with every field as text. A rerun replaces every table.
     For the transactional format, start the session with `build_session(settings=settings_for(table_format))`,
-    as the command line does.
+    as the command line does. Missing schemas are created below `warehouse`, by default the catalog's own.
     """
     if not is_set_up_for(spark, table_format):
         raise TableFormatError(f"This session was not started with the settings for {table_format}.")
     load_datasets(spark, landing_root, curated_root, table_format=table_format)
+    for schema in ("raw", "curated", "analytics"):
+        create_schema(spark, schema, warehouse and child(warehouse, schema))
     curated = {}
     for name, dataset in BASEBALL_TABLES.items():
         as_text = StructType([StructField(column, StringType()) for column in dataset.columns])

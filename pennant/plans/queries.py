@@ -39,7 +39,7 @@ def gated_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a delivery as named raw and curated tables, and build `analytics.rosters` from the latter."""
     roots = restore_delivery(spark, data_dir, BASEBALL), work_folder(spark, "curated"), work_folder(spark, "analytics")
-    return layers.publish_layers(spark, *roots)
+    return layers.publish_layers(spark, *roots, warehouse=work_folder(spark, "warehouse"))
 
 
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

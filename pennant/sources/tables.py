@@ -161,6 +161,15 @@ def is_set_up_for(spark: SparkSession, table_format: str) -> bool:
     )
 
 
+def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
+    """Create a schema unless it exists, by default in the catalog's warehouse."""
+    create = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)"
+    if location is None:
+        spark.sql(create, args={"schema": schema})
+    else:
+        spark.sql(f"{create} LOCATION :location", args={"schema": schema, "location": location})
+
+
 def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location: str | None = None) -> DataFrame:
     """Create or replace the catalog table `<schema>.<name>`, and return it as read by name.
 
@@ -168,11 +177,7 @@ def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location
     Spark's built-in catalog refuses `CREATE OR REPLACE TABLE` for Parquet; this works for all.
     """
     spark = rows.sparkSession
-    create = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)"
-    if schema_location is None:
-        spark.sql(create, args={"schema": schema})
-    else:
-        spark.sql(f"{create} LOCATION :location", args={"schema": schema, "location": schema_location})
+    create_schema(spark, schema, schema_location)
     writer = rows.write.mode("overwrite").option("overwriteSchema", "true")
     home = spark.catalog.getDatabase(schema)
     if home.catalog == "spark_catalog" and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
@@ -185,12 +190,11 @@ def replace_named_table(rows: DataFrame, schema: str, name: str, schema_location
 def name_table(
     spark: SparkSession, name: str, path: str, columns: StructType, source: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give the files at a path the catalog name `<schema>.<table>`, in place of any table of that name.
+    """Give the files at a path a name in an existing schema of the catalog, in place of any table of that name.
 
     Args:
         source: The format, with any options, as it follows `USING` in SQL.
     """
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", args={"schema": name.rpartition(".")[0]})
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     create = f"CREATE TABLE IDENTIFIER(:name) ({columns.toNullable().toDDL()}) USING {source} {layout} LOCATION :path"
