@@ -1,6 +1,7 @@
 """Column expressions on texts, and ways to keep the optimiser from computing a costly one twice."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -40,15 +41,10 @@ def total(numbers: Column, zero: int | float = 0) -> Column:
     return F.aggregate(numbers, F.lit(zero), lambda so_far, number: so_far + number)
 
 
-def doubles(values: Iterable) -> Column:
-    """Numbers, or nested lists of them, as one constant that reaches the JVM in a single call."""
-
-    def as_sql(value) -> str:
-        if isinstance(value, Iterable):
-            return f"array({', '.join(map(as_sql, value))})"
-        return f"{float(value)!r}D"
-
-    return F.expr(as_sql(values))
+def doubles(values: Sequence) -> Column:
+    """Numbers, or lists of them, as a constant. Passed as text, they are one node of a plan however many they are."""
+    is_nested = any(isinstance(value, Sequence) for value in values)
+    return F.from_json(F.lit(json.dumps(values)), "array<array<double>>" if is_nested else "array<double>")
 
 
 def uniform_draw(seed: int, *columns: Column | str) -> Column:

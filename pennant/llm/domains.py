@@ -34,7 +34,7 @@ class DomainClassifier(NamedTuple):
 
     def posteriors(self, words: Column) -> Column:
         """How likely a text with these words is to belong to each domain."""
-        scores = doubles(self.bias).cast("array<double>")
+        scores = doubles(self.bias)
         if self.terms:
             terms, weights = F.split(F.lit("\n".join(self.terms)), "\n"), doubles(self.weights)
 

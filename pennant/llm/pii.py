@@ -5,6 +5,7 @@ are right. Expectation-maximisation (Raykar et al., "Learning from Crowds", 2010
 each labeler is for each rule, and trains a logistic classifier on a span's shape and neighbouring words.
 """
 
+from functools import partial
 from math import log
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pennant.llm.columns import doubles, let, total, whole_text, with_fields
 from pennant.llm.pii_rules import RULES, Rule, any_word
-from pennant.llm.spans import matches_of, running
+from pennant.llm.spans import cut_at, located, running
 from pennant.sources.workspace import staged
 
 # The last labeler votes against any span that no other one votes for.
@@ -46,7 +47,7 @@ class SpanModel(NamedTuple):
 
     def probability(self, span: Column) -> Column:
         """How likely a span is personal data, by the classifier and the votes together."""
-        strengths = doubles(log(reliability / (1 - reliability)) for reliability in self.reliabilities)
+        strengths = doubles([log(reliability / (1 - reliability)) for reliability in self.reliabilities])
         votes = F.transform(span.votes, lambda vote, labeler: vote * strengths[span.rule * len(LABELERS) + labeler])
         bound = F.lit(_MAX_CLASSIFIER_LOG_ODDS)
         return _sigmoid(F.greatest(-bound, F.least(bound, self.classifier_log_odds(span))) + total(votes, 0.0))
@@ -94,20 +95,27 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, *, thres
 def _proposals(text: Column) -> Column:
     """Every rule's matches, with their `votes` and hashed `features`."""
 
-    def of_rule(number: int, rule: Rule, text_with_digit: Column) -> Column:
-        def proposal(match: Column) -> Column:
-            fields = {"start": match.start, "end": match.end, "rule": number, "kind": rule.kind, "is_base": rule.is_base}
-            fields |= {"votes": _votes(rule, match), "features": _features(number, match)}
-            return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    def proposal(number: Column, match: Column) -> Column:
+        votes = F.coalesce(*[F.when(number == own, _votes(rule, match)) for own, rule in enumerate(RULES)])
+        return F.struct(
+            match.start.alias("start"),
+            match.end.alias("end"),
+            number.alias("rule"),
+            F.lit([rule.kind for rule in RULES])[number].alias("kind"),
+            F.lit([rule.is_base for rule in RULES])[number].alias("is_base"),
+            let(votes, _with_silence).alias("votes"),
+            _features(number, match).alias("features"),
+        )
 
-        return F.transform(matches_of(text_with_digit if rule.needs_digit else text, rule.pattern), proposal)
+    def cuts(if_it_has_a_digit: Column) -> Column:
+        return F.array(*[cut_at(if_it_has_a_digit if rule.needs_digit else text, rule.pattern) for rule in RULES])
 
-    with_digit = F.when(text.rlike("[0-9]"), text).otherwise("")
-    return let(with_digit, lambda bound: F.concat(*[of_rule(number, rule, bound) for number, rule in enumerate(RULES)]))
+    by_rule = let(F.when(text.rlike("[0-9]"), text).otherwise(""), cuts)
+    return F.flatten(F.transform(by_rule, lambda cut, rule: F.transform(located(cut), partial(proposal, rule))))
 
 
 def _votes(rule: Rule, match: Column) -> Column:
-    """Each labeler's vote: 1 for, -1 against, 0 to abstain."""
+    """The first three labelers' votes: 1 for, -1 against, 0 to abstain."""
 
     def holds(pattern: str | None) -> Column:
         return match.value.rlike(pattern) if pattern else F.lit(False)
@@ -121,18 +129,21 @@ def _votes(rule: Rule, match: Column) -> Column:
     by_regex = F.zeroifnull(2 * rule.well_formed(match.value).cast("int") - 1)
     by_gazetteer = vote(holds(rule.listed), holds(rule.delisted))
     by_context = vote(follows(rule.cues), follows(rule.counter_cues))
-    cast = F.array(by_regex, by_gazetteer, by_context)
-    return let(cast, lambda votes: F.concat(votes, F.array(F.when(F.array_max(votes) > 0, 0).otherwise(-1))))
+    return F.array(by_regex, by_gazetteer, by_context)
 
 
-def _features(rule_number: int, match: Column) -> Column:
+def _with_silence(votes: Column) -> Column:
+    return F.concat(votes, F.array(F.when(F.array_max(votes) > 0, 0).otherwise(-1)))
+
+
+def _features(rule_number: Column, match: Column) -> Column:
     shape = match.value
     for characters, sign in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]", "9")):
         shape = F.regexp_replace(shape, characters, sign)
     last_word, first_word = r"(?<!\p{L})(\p{L}++)\P{L}*+\z", r"(\p{L}+)"
     places = ((match.before, last_word), (match.value, first_word), (match.value, last_word), (match.after, first_word))
     values = [shape, *(F.lower(F.regexp_extract(text, word, 1)) for text, word in places)]
-    hashes = [F.hash(F.lit(rule_number * _N_FEATURES + number), value) for number, value in enumerate(values)]
+    hashes = [F.hash(rule_number * _N_FEATURES + number, value) for number, value in enumerate(values)]
     return F.array(*[F.pmod(hashed, F.lit(_N_BUCKETS)) for hashed in hashes])
 
 

@@ -14,30 +14,33 @@ from pennant.llm.columns import let
 CONTEXT_CHARACTERS = 32
 
 
-def matches_of(text: Column, pattern: str) -> Column:
-    """A pattern's leftmost non-overlapping matches: `start`, `end`, `value`, and some text `before` and `after`.
+def cut_at(text: Column, pattern: str) -> Column:
+    """The `values` of a pattern's leftmost non-overlapping matches, and the `gaps` around them. None may be empty."""
 
-    Positions are sums of the lengths of matches and of the gaps between them, so the text is read
-    twice however many matches it has. The pattern must not match the empty text.
-    """
+    def with_gaps(values: Column) -> Column:
+        return F.struct(values.alias("values"), F.when(F.size(values) > 0, F.split(text, pattern)).alias("gaps"))
 
-    def located(values: Column, gaps: Column) -> Column:
-        def match(end: Column, at: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[at])).alias("start"),
-                end.alias("end"),
-                values[at].alias("value"),
-                F.substring(gaps[at], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS).alias("before"),
-                F.substring(gaps[at + 1], 1, CONTEXT_CHARACTERS).alias("after"),
-            )
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
-        strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(running(strides, add), match)
 
-    def all_located(values: Column) -> Column:
-        return let(F.when(F.size(values) > 0, F.split(text, pattern)), lambda gaps: located(values, gaps))
+def located(cut: Column) -> Column:
+    """The matches of `cut_at`, each with its `start`, `end` and `value`, and some text `before` and `after`.
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), all_located)
+    Positions are sums of lengths, so the text is not read again for each match.
+    """
+    values, gaps = cut["values"], cut["gaps"]
+
+    def match(end: Column, at: Column) -> Column:
+        return F.struct(
+            (end - F.length(values[at])).alias("start"),
+            end.alias("end"),
+            values[at].alias("value"),
+            F.substring(gaps[at], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS).alias("before"),
+            F.substring(gaps[at + 1], 1, CONTEXT_CHARACTERS).alias("after"),
+        )
+
+    strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    return F.transform(running(strides, add), match)
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
