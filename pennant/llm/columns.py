@@ -69,7 +69,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """
     name = free_name("fields")
     computed = rows.withColumn(name, F.explode_outer(F.array(fields)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    columns = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(columns).drop(name)
+
+
+def with_text(docs: DataFrame, changed: Column) -> DataFrame:
+    """Replace `text`, and any `n_chars` with it, in the rows where the changed text is not null."""
+    updates = {"text": changed} | ({"n_chars": F.length(changed)} if "n_chars" in docs.columns else {})
+    return docs.withColumns({name: F.coalesce(value, name) for name, value in updates.items()})
 
 
 def wrapped(rows: DataFrame, *needed: str) -> DataFrame:

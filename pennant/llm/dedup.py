@@ -48,7 +48,8 @@ def near_duplicates(
     about once in a billion.
 
     A null text or one without words is linked with nothing. A repeated row gives a repeated result. A null
-    id never names a component, unless that has no other. Columns other than `doc_id` and `text` are ignored.
+    id never names a component, unless that has no other. Long texts are compared whole. Columns other than
+    `doc_id` and `text` are ignored, and no documents give no rows.
 
     Args:
         block_rows: About how many documents make a block; a task compares two blocks at a time.

@@ -39,7 +39,9 @@ class DomainClassifier(NamedTuple):
             terms, weights = F.split(F.lit("\n".join(self.terms)), "\n"), doubles(self.weights)
 
             def with_term(so_far: Column, term: Column) -> Column:
-                return F.zip_with(so_far, weights[F.array_position(terms, term) - 1], lambda score, weight: score + weight)
+                return F.zip_with(
+                    so_far, weights[F.array_position(terms, term) - 1], lambda score, weight: score + weight
+                )
 
             scores = F.aggregate(F.filter(_terms(words), lambda term: term.isin(self.terms)), scores, with_term)
 
@@ -50,8 +52,10 @@ class DomainClassifier(NamedTuple):
 
 
 def content_domains(labels: DataFrame) -> DataFrame:
-    """Each `doc_id` with a `domain` from its `toxic` and `quality` flags: toxic, low_quality, clean, or null if unknown."""
-    by_quality = F.when(F.col("quality") == 0, "low_quality").when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
+    """Each `doc_id` with a `domain` from its `toxic` and `quality` flags: toxic, low_quality, clean or null."""
+    by_quality = F.when(F.col("quality") == 0, "low_quality").when(
+        (F.col("quality") == 1) & (F.col("toxic") == 0), "clean"
+    )
     return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise(by_quality).alias("domain"))
 
 
@@ -81,7 +85,9 @@ def fit_domain_classifier(
     )
     # The bounded sample is now a few numbers per row, and each iteration costs more the more tasks it has.
     fitted = regression.fit(counter.transform(examples).select(label, "features").repartition(2))
-    return DomainClassifier(list(sizes), terms, fitted.coefficientMatrix.toArray().T.tolist(), list(fitted.interceptVector))
+    return DomainClassifier(
+        list(sizes), terms, fitted.coefficientMatrix.toArray().T.tolist(), list(fitted.interceptVector)
+    )
 
 
 def _terms(words: Column) -> Column:

@@ -76,7 +76,8 @@ def identify_language(docs: DataFrame, code: LanguageCode, *, min_odds: float =
     """Add `lang_pred`, its `score` from 0 to 1, and whether it is `ambiguous`. Only the whole `text` is read.
 
     A null text, one without a letter, or a code without languages gives `und`, a score of 0 and ambiguous.
-    Equally near languages tie towards the first in order. Every row gives one row, and nothing is shuffled.
+    Equally near languages tie towards the first in order. Every row gives one row, repeated or not, so no
+    documents give none. Nothing is shuffled.
 
     Args:
         min_odds: A text is ambiguous unless its language is this many times as likely as the next.

@@ -112,6 +112,7 @@ def with_rates(docs: DataFrame, mixture: Mixture, *, seed: int = 0) -> DataFrame
 
     The draw depends only on the seed, `doc_id` and `text`, so repeated rows fare alike and a repeated task
     decides alike. A null or empty text has no tokens, and gets the rate of a text without telling words.
+    A long one is read whole. Equal posteriors give equal rates, and no documents give no rows.
     """
     rated = _classified(docs, mixture.classifier)
     rated = with_fields(rated, F.struct(mixture.rate(F.col("posteriors")).alias("rate")))

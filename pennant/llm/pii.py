@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.llm.columns import doubles, let, total, whole_text, with_fields
+from pennant.llm.columns import doubles, free_name, let, total, whole_text, with_fields, with_text, wrapped
 from pennant.llm.pii_rules import RULES, Rule, any_word
-from pennant.llm.spans import cut_at, located, running
+from pennant.llm.spans import cut_at, located, running, with_markers
 from pennant.sources.workspace import staged
 
 # The last labeler votes against any span that no other one votes for.
@@ -71,8 +71,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, *, thres
     spans, and always reported. Any other span is reported if its probability is above the threshold and it
     does not start within an earlier span. By default the model is learned from the documents themselves.
 
-    A null or empty text has no spans. Every row gives one row, nothing is shuffled, and the work is n log n
-    in the length of a text.
+    A null or empty text has no spans, and the work on a long one is n log n. Every row gives one row, repeated
+    or not, so no documents give none. Nothing is shuffled.
     """
     model = model or fit_span_model(docs)
 
@@ -86,12 +86,22 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, *, thres
 
         return let(running(spans.end, F.greatest), lambda reach: F.filter(spans, is_clear(reach)))
 
-    eligible = F.filter(_proposals(whole_text()), lambda span: ~span.is_base | (span.votes[LABELERS.index("regex")] > 0))
+    eligible = F.filter(
+        _proposals(whole_text()), lambda span: ~span.is_base | (span.votes[LABELERS.index("regex")] > 0)
+    )
     accepted = F.filter(F.transform(eligible, judged), lambda span: span.is_base | (span.probability > threshold))
     spans = F.transform(let(F.sort_array(accepted), without_overlaps), lambda span: span.dropFields("rule"))
     return with_fields(docs, F.struct(spans.alias("personal_data")))
 
 
+def redact_personal_data(docs: DataFrame, model: SpanModel | None = None, *, threshold: float = 0.5) -> DataFrame:
+    """The documents with a marker such as `[EMAIL]` for each span that `find_personal_data` reports."""
+    found = find_personal_data(wrapped(docs, "text"), model, threshold=threshold)
+    spans, changed = F.col("personal_data"), free_name("changed")
+    redacted = found.withColumn(changed, F.when(F.size(spans) > 0, with_markers(F.col("text"), spans)))
+    return with_text(redacted.select("row.*", changed), F.col(changed)).drop(changed)
+
+
 def _proposals(text: Column) -> Column:
     """Every rule's matches, with their `votes` and hashed `features`."""
 
@@ -165,7 +175,9 @@ def _improved(model: SpanModel, examples: DataFrame) -> SpanModel:
         right = F.abs(vote) * F.when(vote > 0, belief).otherwise(1 - belief)
         return term(True, span.rule * len(LABELERS) + labeler, right, F.abs(vote))
 
-    of_features = F.transform(span.features, lambda bucket: term(False, bucket, belief - F.col("guess"), _N_FEATURES / 4))
+    of_features = F.transform(
+        span.features, lambda bucket: term(False, bucket, belief - F.col("guess"), _N_FEATURES / 4)
+    )
     terms = expected.select("count", F.inline(F.concat(F.transform(span.votes, of_vote), of_features)))
     sums = terms.groupBy("is_vote", "number").agg(*[F.sum(F.col("count") * F.col(name)) for name in ("gain", "weight")])
 

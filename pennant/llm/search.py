@@ -45,7 +45,8 @@ def top_k(
     a query gets all vectors if there are fewer than `k`. Scores are doubles, so whole numbers are exact up
     to 2^53. Rows with a null id, a null vector, or a component that is null, not finite or beyond
     `LARGEST_COMPONENT` take no part. Shorter vectors are padded with zeros. A repeated vector is a
-    candidate as often as it occurs; of queries that share an id, the least vector is asked.
+    candidate as often as it occurs; of queries that share an id, the least vector is asked. If either
+    side is empty, so is the result.
 
     Args:
         skip_own_id: Whether a vector with the query's id is no candidate for it.

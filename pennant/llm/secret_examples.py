@@ -81,7 +81,7 @@ def random_look_alike(random: Random) -> Example:
         "".join(words[: random.randint(1, 4)]),
         "".join(words[: random.randint(1, 4)]).upper(),
         f"{words[0][:3].upper()}-{words[1][:2].upper()} {digits(1)}.{digits(1)}",
-        words[0] + digits(1, 4),
+        words[0][: random.randint(1, 8)] + digits(1, 4) + random.choice(["", f"_{digits(1, 2)}", words[1]]),
     )
     value = random.choice(values)
     return Example(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pennant.llm.batches import Shipped, slices_of, utf8_of
-from pennant.llm.columns import whole_text, with_fields
+from pennant.llm.columns import whole_text, with_fields, with_text
 from pennant.llm.crf import BEGIN, INSIDE, OUTSIDE, Tagger, best_tags, fit_tagger
 from pennant.llm.sampling import bounded_sample
 from pennant.llm.secret_examples import random_look_alike, random_secret
@@ -84,7 +84,8 @@ def find_secrets(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     Every match of a base rule is reported. A span of the tagger is added, as kind `tagged`, unless base
     spans cover it. By default the tagger is trained on the documents themselves.
 
-    A null or empty text has no spans. Texts are decoded whole, every row gives one row, and nothing is shuffled.
+    A null or empty text has no spans, and a long one is decoded whole. Taggings that tie go to outside. Every row
+    gives one row, repeated or not, so no documents give none. Nothing is shuffled.
     """
     shared = Shipped(docs.sparkSession, tagger or fit_secret_tagger(docs))
 
@@ -109,9 +110,7 @@ def redact_secrets(docs: DataFrame, tagger: Tagger | None = None, *, marker: str
             [_redacted(text.as_py(), spans, marker) if spans else None for text, spans in found], pa.string()
         )
 
-    changed = if_changed(whole_text())
-    updates = {"text": changed} | ({"n_chars": F.length(changed)} if "n_chars" in docs.columns else {})
-    return docs.withColumns({name: F.coalesce(value, name) for name, value in updates.items()})
+    return with_text(docs, if_changed(whole_text()))
 
 
 def secrets_in(texts: pa.Array, tagger: Tagger) -> Iterator[list[Secret]]:

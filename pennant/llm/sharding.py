@@ -46,7 +46,8 @@ def write_shards(
 ) -> DataFrame:
     """Write the documents as Parquet, one folder per shard below a new path, and return them as read back.
 
-    They come with their `shard` and their `slot` there, which counts from 0 in the order of files and rows.
+    They come with their `shard` and their `slot` there, which counts from 0 in the order of files and rows;
+    columns of those names are replaced. A null `doc_id` sorts first in its file.
     Texts are shuffled once, and a large group of copies is written by many tasks.
 
     A document weighs its UTF-8 bytes plus one, its tokens and one row. Null texts are one group and empty

@@ -56,6 +56,24 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(numbers, scanned)
 
 
+def with_markers(text: Column, spans: Column) -> Column:
+    """A text with one or more spans, ordered by start, replaced by `[KIND]`. Overlapping ones share a marker."""
+
+    def rebuilt(characters: Column, reach: Column) -> Column:
+        def gap_and_marker(span: Column, at: Column) -> Column:
+            gap_start = F.zeroifnull(F.get(reach, at - 1))
+            gap = F.array_join(F.slice(characters, gap_start + 1, span.start - gap_start), "")
+            return F.when(span.start >= gap_start, F.concat(gap, F.lit("["), F.upper(span.kind), F.lit("]")))
+
+        return F.concat(F.array_join(F.transform(spans, gap_and_marker), ""), F.substr(text, F.array_max(reach) + 1))
+
+    # A substring would count characters from the start of the text for every span.
+    def from_characters(characters: Column) -> Column:
+        return let(running(spans.end, F.greatest), lambda reach: rebuilt(characters, reach))
+
+    return let(F.split(text, ""), from_characters)
+
+
 def spans_as_text(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -54,6 +54,7 @@ def test_awkward_rows(spark, code):
     found = identify_language(docs, code).collect()
     assert len(found) == 10 and all(0 <= row.score <= 1 for row in found)
     assert sorted(row.doc_id for row in found if row.lang_pred == "und") == [899, 900, 901, 902]
+    assert identify_language(documents(spark, []), code).isEmpty()
 
 
 @pytest.mark.parametrize(("rows", "verdict"), [([], ("und", 0, True)), ([(1, "word", "la")], ("la", 1, False))])

@@ -63,6 +63,7 @@ def test_awkward_rows_keep_their_own_columns(spark, mixture):
     assert len(rated) == 9 and all(0 <= row.rate <= 4 for row in rated)
     mixed = rows_of(mix(odd, mixture))
     assert len(mixed) == sum(row.n_copies for row in rated) and set(mixed) <= set(rows_of(odd))
+    assert mix(documents(spark, []), mixture).isEmpty()
 
 
 def test_without_labels_every_row_stays(spark):

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from pennant.llm.pii import find_personal_data, fit_span_model
+from pennant.llm.pii import find_personal_data, fit_span_model, redact_personal_data
 from pennant.llm.queries import personal_data_spans
 from tests.helpers import rows_from_sql, rows_of
 from tests.llm.corpus import assert_runs_in_the_jvm, awkward_rows, documents, prose, with_clashing_columns
@@ -119,6 +119,14 @@ def test_a_labeler_that_the_others_contradict_loses_trust(model):
     assert model.reliability(email, "context") < 0.75 < 0.9 < model.reliability(email, "gazetteer")
 
 
+def test_redaction_changes_only_personal_data(spark, model):
+    leaking = documents(spark, [(1, "a@b.example é😀 4111111111111111@c.example, 10.0.0.1")])
+    wanted = "[EMAIL] é😀 [EMAIL], [IP]"
+    assert rows_of(redact_personal_data(leaking, model)) == [(1, wanted, "en", "web", len(wanted))]
+    untouched = with_clashing_columns(documents(spark, awkward_rows()), "personal_data")
+    assert rows_of(redact_personal_data(untouched, model)) == rows_of(untouched)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert find_personal_data(docs, fit_span_model(docs, iterations=1)).isEmpty()

@@ -114,6 +114,10 @@ def test_redaction_changes_only_credentials(spark, tagger):
     assert rows_of(redact_secrets(untouched, tagger)) == rows_of(untouched)
 
 
+def test_no_documents(spark, tagger):
+    assert find_secrets(documents(spark, []), tagger).isEmpty()
+
+
 def test_sample_has_its_base_spans_and_no_others(spark, sample_dir):
     wanted = []
     for doc_id, text in rows_from_sql("SELECT doc_id, text FROM documents ORDER BY doc_id", sample_dir):
