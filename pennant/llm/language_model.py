@@ -99,11 +99,12 @@ class _Encoded(NamedTuple):
 def fit_language_model(docs: DataFrame, design: Design = Design()) -> LanguageModel:
     """Count and train on every token of every document. A repeated row counts each time; no documents are allowed."""
     texts = docs.select("doc_id", whole_text().alias("text"))
-    counted = texts.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    partial_counts = texts.select("text").mapInArrow(_count_words, "word string, n long")
+    counted = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
     word_counts, (n_words, n_distinct_words) = staged_and_measured(counted, "coalesce(sum(n), 0)", "count(*)")
     n_ends = texts.count()
 
-    commonest = word_counts.orderBy(F.desc("n"), "word").limit(max(design.n_shipped_counts, design.n_word_units)).toArrow()
+    commonest = _commonest(word_counts, max(design.n_shipped_counts, design.n_word_units))
     n_word_units = min(design.n_word_units, len(commonest))
     words, counts = commonest["word"].combine_chunks(), commonest["n"].to_numpy()
     vocabulary = Vocabulary(words, counts, n_ends, n_word_units, design.n_ending_units)
@@ -116,14 +117,16 @@ def fit_language_model(docs: DataFrame, design: Design = Design()) -> LanguageMo
         epoch, part = divmod(number, design.n_averagings)
         own = texts.where(F.pmod(F.xxhash64(F.lit(epoch), "doc_id"), F.lit(design.n_averagings)) == part)
         weights = _trained_and_averaged(own, shared, weights, design.window, design.step_size * (1 - number / n_parts))
-    return LanguageModel(weights, vocabulary, word_counts, unit_counts, n_words + n_ends, n_distinct_words + (n_ends > 0))
+    return LanguageModel(
+        weights, vocabulary, word_counts, unit_counts, n_words + n_ends, n_distinct_words + (n_ends > 0)
+    )
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of `docs`, also for repeated or null ids; other columns than `doc_id` and `text` are ignored.
 
     A null or empty text is one end. However long a text is, the state is carried through all of it, and
-    equal texts get equal scores up to single-precision rounding.
+    equal texts get equal scores up to single-precision rounding. No documents give no rows.
 
     Returns:
         `doc_id`, `n_tokens`, `n_known` (those seen in training), `base_score` (the log10 probability by
@@ -155,6 +158,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _commonest(word_counts: DataFrame, max_words: int) -> pa.Table:
+    """The commonest words, ties in their own order.
+
+    A plain top list would bring that many words from every task to one. So the least count on it is
+    found first, from how many words have each count: N tokens make at most sqrt(2N) different ones.
+    """
+    tally = word_counts.groupBy("n").count().orderBy(F.desc("n")).limit(max_words).toArrow()
+    least = tally["n"].to_numpy()[np.cumsum(tally["count"].to_numpy()) >= max_words].max(initial=0)
+    return word_counts.where(F.col("n") >= int(least)).orderBy(F.desc("n"), "word").limit(max_words).toArrow()
+
+
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices_of(batch["text"], _TEXT_BYTES_AT_ONCE))
 
@@ -214,7 +228,9 @@ def _gathered(parts: Iterable[_Encoded]) -> Iterator[_Encoded]:
     """Join parts until they are worth running together: units are small, and the network likes many streams."""
 
     def joined(waiting: list[_Encoded]) -> _Encoded:
-        return _Encoded(np.concatenate([part.units for part in waiting]), pa.concat_batches([part.rows for part in waiting]))
+        return _Encoded(
+            np.concatenate([part.units for part in waiting]), pa.concat_batches([part.rows for part in waiting])
+        )
 
     waiting, n_units = [], 0
     for part in parts:
@@ -227,7 +243,9 @@ def _gathered(parts: Iterable[_Encoded]) -> Iterator[_Encoded]:
         yield joined(waiting)
 
 
-def _trained_and_averaged(texts: DataFrame, vocabulary: Shipped, weights: Weights, window: int, step_size: float) -> Weights:
+def _trained_and_averaged(
+    texts: DataFrame, vocabulary: Shipped, weights: Weights, window: int, step_size: float
+) -> Weights:
     """Let every task train on its texts from the same weights, and average the outcomes by their tokens."""
     start = Shipped(texts.sparkSession, weights)
 
