@@ -1,7 +1,7 @@
 """Working on Arrow arrays of texts inside a task, without a Python object per word."""
 
+import pickle
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -13,15 +13,24 @@ from pyspark.sql import SparkSession
 
 
 class Shipped:
-    """A model of fixed size, sent once to each executor. Unlike a plain broadcast, it brings its classes along."""
+    """A model of fixed size that each worker loads once. Unlike a plain broadcast, it brings its classes along."""
 
     def __init__(self, spark: SparkSession, model: Any) -> None:
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+        self._broadcast = spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
 
-    @cached_property
+    @property
     def value(self) -> Any:
         """The model, within a task."""
-        return cloudpickle.loads(self._pickled.value)
+        return self._broadcast.value
+
+
+class _Pickled(NamedTuple):
+    """Arrives as the object that it holds."""
+
+    content: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.content,)
 
 
 class Words(NamedTuple):

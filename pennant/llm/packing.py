@@ -3,6 +3,7 @@
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import count, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pennant.llm.batches import slices_of
+from pennant.llm.batches import Shipped, slices_of
 from pennant.llm.columns import whole_text
 from pennant.llm.tokens import Encoder, read_tokenizer
 
@@ -69,10 +70,10 @@ def pack(
     """
     if window < 1 or pool_windows < 1:
         raise ValueError("window and pool_windows must be positive.")
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    encoder = Shipped(docs.sparkSession, Encoder(read_tokenizer(tokenizer_path)))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, Encoder(definition.value), window, end_id)
+        pieces = _pieces(batches, encoder.value, window, end_id)
         sequences = zip(count(TaskContext.get().partitionId() << _TASK_SHIFT), _sequences(pieces, window, pool_windows))
         while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield _as_batch(some)
@@ -119,7 +120,10 @@ def difference(sizes: Sequence[int], n_windows: int) -> list[tuple[int, tuple[in
         n_meeting = max(0, len(one) + len(other) - n_windows)
         ours, theirs = len(one) - n_meeting, len(other) - n_meeting
         met = [(a[0] + b[0], a[1] + b[1]) for a, b in zip(one[ours:], reversed(other[theirs:]))]
-        merged = sorted(one[:ours] + other[:theirs] + met, reverse=True)
+        merged = one[:ours] + other[:theirs] + met
+        # Most merges only put a smaller item into an empty window, which keeps the order.
+        if met or one[-1][0] < other[0][0]:
+            merged.sort(key=itemgetter(0), reverse=True)
         spread = merged[0][0] - (merged[-1][0] if len(merged) == n_windows else 0)
         heapq.heappush(partitions, (-spread, first_item, merged))
     return partitions[0][2] if partitions else []

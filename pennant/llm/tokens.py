@@ -18,7 +18,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The first bytes of Unicode's white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
-# A task forgets its words once they have this many ids, at about 50 MB in all.
+# An encoder forgets its words once they have this many ids, at about 50 MB in all.
 _MAX_KNOWN_IDS = 4_000_000
 
 
@@ -47,6 +47,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        self._definition = definition
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -62,6 +63,9 @@ class Encoder:
             self._opens_word = np.arange(256) > ord(" ")
             self._opens_word[[*_WIDE_SPACE_LEADS, *(ord(t["content"][0]) for t in settings["added_tokens"])]] = False
 
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition,)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and each text's bounds in them."""
         if not self._by_word:
