@@ -8,7 +8,6 @@ within one are told apart by their exact counts in the corpus. So no word is eve
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -254,12 +253,14 @@ def _trained_and_averaged(
         for units, _ in _gathered(_as_units(part["text"], vocabulary.value)[0] for part in _parts(batches)):
             own, n_tokens = train(own, units, window, step_size), n_tokens + len(units)
         if n_tokens:
-            yield pa.record_batch({"sums": [(n_tokens * np.concatenate([[1.0], *map(np.ravel, own)])).tobytes()]})
-
-    # The sums are added up in a tree, so no one place receives the weights of all tasks.
-    outcomes = texts.select("text").mapInArrow(train_partition, "sums binary").rdd
-    sums = outcomes.treeAggregate(np.zeros(1), lambda so_far, row: so_far + np.frombuffer(row.sums), add, depth=3)
-    if not sums[0]:
+            # The first place adds up the tokens themselves.
+            weighted = n_tokens * np.concatenate([[1.0], *map(np.ravel, own)])
+            yield pa.record_batch({"place": np.arange(len(weighted)), "weighted": weighted})
+
+    # The sums are spread by place, so no one task receives the whole weights of all others.
+    outcomes = texts.select("text").mapInArrow(train_partition, "place long, weighted double")
+    sums = outcomes.groupBy("place").agg(F.sum("weighted").alias("sum")).toArrow().sort_by("place")["sum"].to_numpy()
+    if not len(sums):
         return weights
     averages = np.split(sums[1:] / sums[0], np.cumsum([part.size for part in weights[:-1]]))
     return Weights(*[average.reshape(part.shape).astype(part.dtype) for average, part in zip(averages, weights)])
