@@ -9,7 +9,7 @@ from pennant.operators.joins import lookup
 from pennant.sources.workspace import staged, staged_and_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, steps_by_id: int = 0) -> DataFrame:
     """Label each `node` of an undirected graph with its `component`, which is one of its nodes.
 
     In each step every node joins the neighbour, or itself, that comes first in a fresh random
@@ -19,11 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Args:
         edges: Two columns of non-null node ids.
+        steps_by_id: How many of the first steps order the nodes by id instead. Such a step closes a star
+            around its least node at once, whatever its size, but may barely shorten a chain.
     """
     edges = staged(edges.toDF("a", "b"))
     contractions = []
     for step in count():
-        leaders = staged(_leaders(edges, step))
+        leaders = staged(_leaders(edges, seed=None if step < steps_by_id else step))
         contractions.append(leaders)
         edges, (n_edges,) = staged_and_measured(_between_leaders(edges, leaders), "count(*)")
         if n_edges == 0:
@@ -37,9 +39,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return staged(labels.toDF("node", "component"))
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each `node` with the `leader` that it joins in this step."""
-    a, b = (f"struct(xxhash64({step}, {end}) AS draw, {end} AS id)" for end in ("a", "b"))
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each `node` with the `leader` that it joins, in the random order of a seed or else in that of the ids."""
+    draws = {end: "0" if seed is None else f"xxhash64({seed}, {end})" for end in ("a", "b")}
+    a, b = (f"struct({draw} AS draw, {end} AS id)" for end, draw in draws.items())
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
     return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
 

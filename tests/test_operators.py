@@ -70,10 +70,11 @@ def test_a_hot_group_is_spread_over_tasks(spark):
     assert max(task.rows for task in tasks) < 90_000 / 4
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("steps_by_id", [0, 3])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, steps_by_id):
     chain, star, ring = Random(2).sample(range(300), 300), list(range(300, 400)), [400, 401, 402]
     edges = [*pairwise(chain), *[(350, leaf) for leaf in star], *pairwise(ring * 2), (500, 500)]
-    labels = connected_components(table(spark, "a int, b int", edges))
+    labels = connected_components(table(spark, "a int, b int", edges), steps_by_id=steps_by_id)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in found) == [sorted(chain), star, ring, [500]]
 
