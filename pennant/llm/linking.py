@@ -21,8 +21,8 @@ from pennant.sources.workspace import staged, staged_and_measured
 # Given a tile's payloads, this makes the test of which of some members match one member, all by position.
 Matcher = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
-# Up to this many links, 16 MB, are closed within one task. More are contracted across the cluster.
-ONE_TASK_LINKS = 1_000_000
+# A tile's forest consists of stars around least labels, and a few steps in the order of ids close nearly all of them.
+_STEPS_BY_ID = 3
 
 _TILE = ("group", "low", "high")
 
@@ -57,10 +57,7 @@ def matching_components(members: DataFrame, payloads: DataFrame, matcher: Matche
 
 def components_of(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, which is one of that component's nodes."""
-    links, (n_links,) = staged_and_measured(links.toDF("a", "b"), "count(*)")
-    if n_links > ONE_TASK_LINKS:
-        return connected_components(links)
-    return staged(links.coalesce(1).mapInArrow(_close, "node long, component long"))
+    return connected_components(links, steps_by_id=_STEPS_BY_ID)
 
 
 def _tiles_of_outsiders(labelled: DataFrame) -> DataFrame:
@@ -114,15 +111,3 @@ def spanning_forest(labels: np.ndarray, matches: Callable[[int, np.ndarray], np.
                 yield from ((label, root) for label in reached)
                 is_reached = np.fromiter(map(reached.__contains__, labels[apart].tolist()), bool)
                 unexplored, apart = unexplored + apart[is_reached].tolist(), apart[~is_reached]
-
-
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hooks each root under the least root that it is linked to, until no link joins two trees."""
-    ends = np.hstack([np.empty((2, 0), np.int64), *[np.array([batch["a"], batch["b"]]) for batch in batches]])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    parents = np.arange(len(nodes))
-    while np.not_equal(*(roots := parents[ends.reshape(2, -1)])).any():
-        np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
-        while (parents[parents] != parents).any():
-            parents = parents[parents]
-    yield pa.record_batch({"node": nodes, "component": nodes[parents]})

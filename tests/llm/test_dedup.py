@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pennant.llm import linking
 from pennant.llm.dedup import drop_near_duplicates, near_duplicates
 from pennant.llm.linking import components_of, matching_components
 from pennant.llm.minhash import HammingIndex
@@ -85,8 +84,7 @@ def test_a_chain_through_many_blocks_is_followed(spark):
     assert as_sets(found) == [nodes[:60], nodes[60:]]
 
 
-def test_many_links_are_closed_across_the_cluster(spark, monkeypatch):
-    monkeypatch.setattr(linking, "ONE_TASK_LINKS", 2)
+def test_links_are_closed_into_components(spark):
     links = table(spark, "a long, b long", [(1, 2), (3, 2), (5, 6), (6, 6)])
     assert as_sets(components_of(links)) == [[1, 2, 3], [5, 6]]
 
