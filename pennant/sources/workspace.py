@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache, lru_cache
 from tempfile import TemporaryDirectory
@@ -10,10 +10,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.sources.folders import OwnFolder, child
+from pennant.sources.folders import OwnFolder, child, exists, leave_marker, names_in
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COMPLETE = "_COMPLETE"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -78,6 +80,20 @@ def staged_and_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, l
     return table, [values[name] for name in named]
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run stored in full below a folder, or else the computed ones, stored there for good.
+
+    Every attempt writes a folder of its own, so one that was cut short is passed over and nothing is removed.
+    """
+    attempts = [child(folder, name) for name in names_in(spark, folder, "attempt-[0-9][0-9][0-9][0-9]")]
+    if not attempts or not exists(spark, child(attempts[-1], _COMPLETE)):
+        number = int(attempts[-1].rpartition("-")[2]) + 1 if attempts else 1
+        attempts.append(child(folder, f"attempt-{number:04}"))
+        compute().write.parquet(attempts[-1])
+        leave_marker(spark, child(attempts[-1], _COMPLETE))
+    return spark.read.parquet(attempts[-1])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Their lineage stays, to rebuild lost ones."""
