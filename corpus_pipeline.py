@@ -5,16 +5,21 @@ no stage is repeated when an executor is lost. All stages but the last return th
 whatever their names, and every stage turns no rows into no rows.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.llm.dedup import drop_near_duplicates
 from pennant.llm.domains import content_domains
 from pennant.llm.mixing import fit_mixture, mix
-from pennant.llm.packing import pack
+from pennant.llm.packing import assemble, pack
 from pennant.llm.quality import drop_low_quality
 from pennant.llm.secret_scan import redact_secrets
+from pennant.session import build_session
+from pennant.sources.folders import child
 from pennant.sources.tables import read_table
-from pennant.sources.workspace import staged
+from pennant.sources.workspace import staged, stored_once
 
 # The shares of tokens to train on. Text of low quality is gone before the mixing.
 DOMAIN_WEIGHTS = {"clean": 0.98, "toxic": 0.02}
@@ -61,3 +66,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Store every stage's result, and then the padded `sequences`, below `output`, and return them by name.
+
+    Called again after a failure, it goes on with the first stage that is incomplete. It does not notice
+    changed tables, so each corpus needs an `output` of its own.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = stored_once(spark, child(output, name), partial(stage, spark, docs, sf_dir))
+    return results | {"sequences": stored_once(spark, child(output, "sequences"), partial(assemble, docs))}
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Build a corpus from the command line, and print how many rows each stage left."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+    for name, rows in build_corpus(build_session("pennant-corpus"), options.tables, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
