@@ -1,6 +1,7 @@
 """The corpus pipeline: every stage's decisions take effect in the next."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -46,3 +47,24 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_build_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def keep_even(spark, docs, sf_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def crash(spark, docs, sf_dir):
+        raise InterruptedError("made-up crash")
+
+    def build(filtering, packing):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("filtering", filtering), ("packing", packing)])
+        return corpus_pipeline.build_corpus(spark, str(tmp_path), str(tmp_path / "corpus"))
+
+    documents(spark, [(seed, prose(seed, 20)) for seed in range(6)]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(InterruptedError):
+        build(keep_even, crash)
+    results = build(crash, corpus_pipeline.pack_sequences)
+
+    pieces = results["packing"].collect()
+    assert sorted(piece.doc_id for piece in pieces) == [0, 2, 4]
+    assert {row.sequence_id for row in results["sequences"].collect()} == {piece.sequence_id for piece in pieces}
