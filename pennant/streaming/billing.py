@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -16,13 +16,15 @@ from pennant.functions.money import MONEY, spend
 from pennant.functions.text import has_text
 from pennant.operators.joins import stack
 from pennant.operators.running import with_preceding
+from pennant.session import side_by_side
 from pennant.sources.datasets import BILLING
 from pennant.sources.folders import child
-from pennant.sources.partitioned import PartitionedTable
-from pennant.sources.tables import overwrite
-from pennant.sources.workspace import cached
+from pennant.sources.partitioned import PartitionedTable, touched_by
+from pennant.sources.tables import overwrite, replace_partitions
+from pennant.sources.workspace import cached, stored_once
 from pennant.streaming.job import AppendingJob, UpdatingJob
 
+_DAILY_SUMS = ("n_lines", "amount", "untagged_amount", "late_lines")
 _ACCOUNT = ("app", "usage_month")
 _ALERT = f"app string, usage_month date, alerted_at timestamp_ntz, amount_at_alert {MONEY}"
 _BALANCE = (
@@ -37,6 +39,9 @@ class DailySpend(UpdatingJob):
 
     Lateness is judged by a line's own two dates. A watermark would judge it by what else had
     arrived, which depends on the batches, and would drop the line instead of keeping it.
+
+    Each line is read once for both tables. A batch's sums are added to the months that it touches, and these
+    are stored below `totals` before they replace the table's, so a batch that runs again adds nothing.
     """
 
     INPUTS = {"billing_lines": f"{BILLING.ddl}, exported_at timestamp_ntz"}
@@ -55,28 +60,44 @@ class DailySpend(UpdatingJob):
         return child(self.folder, "late_lines")
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
-        """The query for the daily table, and the one for the late lines."""
-        too_late = F.datediff(date_of("exported_at"), "usage_date") > self.max_delay_days
-        fully_tagged = all_of(has_text(column) for column in TAGS.values())
-        daily = (
-            dated(lines)
-            .groupBy(*self.KEYS)
-            .agg(
-                F.count_if(~too_late).alias("n_lines"),
-                spend(where=~too_late).alias("amount"),
-                spend(where=~too_late & ~fully_tagged).alias("untagged_amount"),
-                F.count_if(too_late).alias("late_lines"),
-            )
-        )
-        return [
-            self._upserting(daily.select("*", usage_month())),
-            self._writer(lines.where(too_late), "late_lines").format("parquet").option("path", self.late_lines_path),
-        ]
+        """The query that follows a stream of billing lines."""
+        return [self._writer(dated(lines), "table").foreachBatch(self._apply)]
 
     def read(self) -> DataFrame:
         """The daily table as of the last batch."""
         return super().read().drop(self.PARTITION_COLUMN)
 
+    def late_lines(self) -> DataFrame:
+        """All lines so far that came too late."""
+        return self._stored(self.late_lines_path, self.INPUTS["billing_lines"])
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        too_late = F.datediff(date_of("exported_at"), "usage_date") > self.max_delay_days
+        fully_tagged = all_of(has_text(column) for column in TAGS.values())
+        daily = batch.groupBy(*self.KEYS).agg(
+            F.count_if(~too_late).alias("n_lines"),
+            spend(where=~too_late).alias("amount"),
+            spend(where=~too_late & ~fully_tagged).alias("untagged_amount"),
+            F.count_if(too_late).alias("late_lines"),
+        )
+        with cached(batch), cached(daily.select("*", usage_month())) as sums:
+            # Listing the months fills both caches, before two writes read them at once.
+            months = touched_by(sums, self.PARTITION_COLUMN)
+            writes = [
+                lambda: overwrite(batch.where(too_late), child(self.late_lines_path, f"batch={batch_id}")),
+                lambda: self._add_once(sums, months, batch_id),
+            ]
+            side_by_side(self.spark, writes)
+
+    def _add_once(self, sums: DataFrame, months: Column, batch_id: int) -> None:
+        def added() -> DataFrame:
+            rows = stack([self._stored(self.table_path, self.SCHEMA).where(months), sums])
+            summed = [F.sum(name).cast(sums.schema[name].dataType).alias(name) for name in _DAILY_SUMS]
+            return rows.groupBy(*self.KEYS, self.PARTITION_COLUMN).agg(*summed)
+
+        totals = stored_once(self.spark, child(self.folder, "totals", str(batch_id)), added)
+        replace_partitions(totals, self.table_path, [self.PARTITION_COLUMN])
+
 
 @dataclass(frozen=True)
 class BudgetAlerts(AppendingJob):

@@ -68,7 +68,19 @@ def test_late_lines_are_set_aside(spark, odd_dir, tmp_path):
     job = DailySpend(spark, str(tmp_path))
     deliver(job, read_table(spark, odd_dir, "billing_lines"))
     sql = "FROM billing_lines WHERE exported_at::DATE - usage_date > 35"
-    assert assert_matches_sql(spark.read.parquet(job.late_lines_path), sql, odd_dir) > 0
+    assert assert_matches_sql(job.late_lines(), sql, odd_dir) > 0
+
+
+def test_daily_spend_is_one_query_that_leaves_untouched_months_alone(spark, sample_dir, tmp_path):
+    job, lines = DailySpend(spark, str(tmp_path)), read_table(spark, sample_dir, "billing_lines")
+    lines, is_later = lines.where("usage_date >= '2025-04-01'"), "usage_date >= '2025-06-01' AND hash(amount) % 2 = 0"
+    deliver(job, lines.where(f"NOT ({is_later})"))
+    before = data_files(job.table_path)
+    deliver(job, lines.where(is_later))
+
+    assert len(job.watching(str(tmp_path / "inbox"))) == 1
+    assert {path.parent.name for path in before ^ data_files(job.table_path)} == {"usage_month=2025-06-01"}
+    assert job.read().selectExpr("sum(n_lines + late_lines)").first()[0] == lines.count()
 
 
 def test_rejected_changes_are_set_aside(spark, odd_dir, tmp_path):
