@@ -12,7 +12,7 @@ from pennant.operators.running import with_preceding
 from pennant.session import side_by_side
 from pennant.sources.folders import child
 from pennant.sources.tables import overwrite, store
-from pennant.sources.workspace import cached, staged_and_measured
+from pennant.sources.workspace import cached
 from pennant.streaming.job import TableJob
 
 _RUN = ["job_name", "run_id"]
@@ -62,14 +62,11 @@ class FailureAlerts(TableJob):
             ]
             firsts, _ = side_by_side(self.spark, writes)
 
-            failing = firsts.where("outcome != 'success'").select(*_RUN).distinct()
-            failing, (n_failing,) = staged_and_measured(failing, "count(*)")
-            attempts, alerted = (
-                rows.join(broadcast_if_small(failing, n_failing), _RUN, "left_semi")
-                for rows in (stack([earlier("attempts", _ATTEMPT), firsts]), earlier("table", _ALERT))
-            )
-            alerts = self._last_failures(attempts).join(alerted, _RUN, "left_anti")
-            overwrite(_with_last_success(alerts, stack([earlier("successes", _SUCCESS), successes])), own("table"))
+            with cached(firsts.where("outcome != 'success'").select(*_RUN).distinct()) as failing:
+                all_attempts = stack([earlier("attempts", _ATTEMPT), firsts])
+                attempts, alerted = _of_runs(failing, all_attempts, earlier("table", _ALERT))
+                alerts = self._last_failures(attempts).join(alerted, _RUN, "left_anti")
+                overwrite(_with_last_success(alerts, stack([earlier("successes", _SUCCESS), successes])), own("table"))
 
     def _first_attempts(self, attempts: DataFrame) -> DataFrame:
         """As many attempts of each run as it is allowed. Spark cuts every task's rows down before it shuffles them."""
@@ -84,6 +81,13 @@ class FailureAlerts(TableJob):
         return runs.where(F.col("n_failures") > self.max_retries).select(*_RUN, "last.*")
 
 
+def _of_runs(runs: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows of some runs. Where ids grow with time, their range lets a scan skip the older files' rows."""
+    n_runs, least, greatest = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    in_range = F.col("run_id").between(least, greatest)
+    return [rows.where(in_range).join(broadcast_if_small(runs, n_runs), _RUN, "left_semi") for rows in tables]
+
+
 def _with_last_success(alerts: DataFrame, successes: DataFrame) -> DataFrame:
     # An as-of join. Successes have no run id, so they come after the alerts of the same moment.
     timeline = with_preceding(
