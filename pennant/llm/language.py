@@ -5,7 +5,7 @@ the language whose codeword is nearest by loss-weighted decoding (Escalera, Pujo
 a few wrong bits do no harm.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ _BUCKET_BITS = 16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _BYTES_AT_ONCE = 1 << 18
+_PACKED_GRAMS = pa.struct([("buckets", pa.binary()), ("values", pa.binary())])
 _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
 
 
@@ -59,8 +60,7 @@ def fit_language_code(docs: DataFrame, *, max_training_rows: int = 4000, epochs:
             are read whole, on the executors; only their n-gram vectors are gathered.
     """
     labelled = docs.select("doc_id", "lang", "text").where(F.col("text").rlike(r"\p{L}"))
-    sample = balanced_sample(labelled, "lang", max_training_rows)
-    examples = sample.mapInArrow(_with_grams, "lang string, buckets binary, values binary").collect()
+    examples = balanced_sample(labelled, "lang", max_training_rows, _as_grams).collect()
     languages, labels = np.unique([example.lang for example in examples], return_inverse=True)
     texts = [Grams(np.frombuffer(row.buckets, np.uint16), np.frombuffer(row["values"], np.float32)) for row in examples]
     codewords = codewords_for(len(languages))
@@ -129,11 +129,12 @@ def grams_of(text: str) -> Grams:
     return Grams(buckets.astype(np.uint16), np.sqrt(counts / counts.sum(), dtype=np.float32))
 
 
-def _with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = zip(*[grams_of(text.as_py()) for text in batch["text"]])
-        packed = [pa.array([array.tobytes() for array in part]) for part in parts]
-        yield pa.record_batch([batch["lang"], *packed], names=["lang", *Grams._fields])
+def _as_grams(docs: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_PACKED_GRAMS))
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([tuple(part.tobytes() for part in grams_of(text.as_py())) for text in texts], _PACKED_GRAMS)
+
+    return with_fields(docs, packed("text")).drop("text")
 
 
 def _fit_bits(texts: Sequence[Grams], bits: np.ndarray, epochs: int) -> np.ndarray:

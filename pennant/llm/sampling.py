@@ -1,5 +1,7 @@
 """Bounded, repeatable samples of rows to fit classifiers on."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,16 @@ from pennant.llm.columns import uniform_draw
 
 MAX_CLASSES = 1000
 
+# Turns drawn rows into examples of bounded size, keeping `doc_id` and any label. It runs where the rows are read.
+Condenser = Callable[[DataFrame], DataFrame]
+
 _SEED = 20_110
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, max_rows: int, condense: Condenser = lambda drawn: drawn) -> DataFrame:
     """At most `max_rows` rows, drawn by `doc_id`. Rows are thinned where they are read, before any of them meet."""
     draw = uniform_draw(_SEED, "doc_id")
-    return rows.where(draw < max_rows / max(rows.count(), 1)).orderBy(draw).limit(max_rows)
+    return condense(rows.where(draw < max_rows / max(rows.count(), 1))).orderBy(draw).limit(max_rows)
 
 
 def class_sizes(rows: DataFrame, label: str) -> dict[str, int]:
@@ -24,14 +29,14 @@ def class_sizes(rows: DataFrame, label: str) -> dict[str, int]:
     return dict(sorted(map(tuple, counted)))
 
 
-def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
+def balanced_sample(rows: DataFrame, label: str, max_rows: int, condense: Condenser = lambda drawn: drawn) -> DataFrame:
     """At most `max_rows` rows with non-null labels, about equally many of each; a rare label keeps all its rows."""
     rows = rows.where(F.col(label).isNotNull())
     sizes = class_sizes(rows, label)
     if not sizes:
-        return rows
+        return condense(rows)
     rates = F.create_map(
         *[F.lit(part) for name, size in sizes.items() for part in (name, max_rows / len(sizes) / size)]
     )
     scaled_draw = uniform_draw(_SEED, "doc_id") / rates[F.col(label)]
-    return rows.where(scaled_draw < 1).orderBy(scaled_draw).limit(max_rows)
+    return condense(rows.where(scaled_draw < 1)).orderBy(scaled_draw).limit(max_rows)
