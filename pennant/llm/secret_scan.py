@@ -65,14 +65,14 @@ def fit_secret_tagger(docs: DataFrame, *, max_training_rows: int = 3000) -> Tagg
     """
     n_passages = -(-_MIN_PASSAGES // max(min(docs.count(), max_training_rows), 1))
 
-    def with_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(
-                {"passages": [_passages(text.as_py(), n_passages).tobytes() for text in batch["text"]]}
-            )
-
-    sample = bounded_sample(docs.select("doc_id", whole_text().alias("text")), max_training_rows)
-    packed = b"".join(row.passages for row in sample.mapInArrow(with_passages, "passages binary").collect())
+    @F.arrow_udf("binary")
+    def passages_of(texts: pa.Array) -> pa.Array:
+        return pa.array([_passages(text.as_py(), n_passages).tobytes() for text in texts], pa.binary())
+
+    def as_passages(drawn: DataFrame) -> DataFrame:
+        return drawn.select("doc_id", passages_of(whole_text()).alias("passages"))
+
+    packed = b"".join(row.passages for row in bounded_sample(docs, max_training_rows, as_passages).collect())
     passages = np.frombuffer(packed, np.int32) if packed else _passages("", n_passages)
     passages = passages.reshape(-1, N_TEMPLATES + 1, _PASSAGE_TOKENS).transpose(1, 0, 2)
     return fit_tagger(passages[:-1], passages[-1], N_TEMPLATES * TEMPLATE_SIZE)

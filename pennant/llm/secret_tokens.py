@@ -29,10 +29,10 @@ def _table(default: int, *entries: tuple[str, int]) -> np.ndarray:
 
 
 _ROLE = _table(
-    _WIDE, ("".join(map(chr, range(128))), _SPACE), (string.punctuation, _SIGN), (
-        string.ascii_letters + string.digits,
-        _PLAIN,
-    )
+    _WIDE,
+    ("".join(map(chr, range(128))), _SPACE),
+    (string.punctuation, _SIGN),
+    (string.ascii_letters + string.digits, _PLAIN),
 )
 _TRAITS = _table(
     0,
