@@ -56,7 +56,8 @@ def near_duplicates(
 
     Returns:
         Per row: `doc_id`, `n_shingles`, `component_id` (the least id that it reaches), `kept` (whether that
-        is its own), and a `text_hash` that tells apart rows with the same id.
+        is its own), a `text_hash` that tells apart rows with the same id, and a `group` that does so for
+        components. That number holds only within one result, and is null for a text without words.
     """
     if shingle_words < 1 or not 1 <= index.bits <= 16 or not 0 <= index.chunk_errors < index.chunk_length:
         raise ValueError("Shingles need a word, symbols 1 to 16 bits, and chunks more symbols than errors.")
@@ -84,7 +85,9 @@ def near_duplicates(
 
     linked = neighbours.select("node", "doc_id").join(confirmed, "node")
     least_ids = lookup(confirmed, linked.groupBy("component").agg(F.min("doc_id").alias("least_id")), ["component"])
-    named = nodes.join(least_ids, "node", "left").select("digest", F.coalesce("least_id", "doc_id").alias("least_id"))
+    named = nodes.join(least_ids, "node", "left").select(
+        "digest", F.coalesce("least_id", "doc_id").alias("least_id"), F.coalesce("component", "node").alias("group")
+    )
     component_id = F.coalesce("least_id", "doc_id")
     return sketches.join(named, "digest", "left").select(
         "doc_id",
@@ -92,12 +95,17 @@ def near_duplicates(
         component_id.alias("component_id"),
         F.col("doc_id").eqNullSafe(component_id).alias("kept"),
         "text_hash",
+        "group",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with their columns unchanged. Of rows with one id and text, one stays."""
-    verdicts = near_duplicates(docs, **options).groupBy(*_ROW, "kept").count().where("NOT kept OR count > 1")
+    """One row of each group that `near_duplicates` finds, with its columns unchanged.
+
+    It has the group's least id; texts that tie there go by their hash. Of rows with one id and text, one stays.
+    """
+    judged = staged(near_duplicates(docs, **options).groupBy(*_ROW, "group", "kept").count())
+    verdicts = _without_ties(judged).where("NOT kept OR count > 1")
     verdicts, (n_verdicts, n_repeated) = staged_and_measured(verdicts, "count(*)", "count_if(kept)")
     rows = wrapped(docs, "doc_id", "text").select("doc_id", F.xxhash64("text").alias("text_hash"), "row")
     kept = lookup(rows, broadcast_if_small(verdicts.select(*_ROW), n_verdicts), _ROW, "left_anti")
@@ -107,6 +115,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return kept.select("row.*")
 
 
+def _without_ties(judged: DataFrame) -> DataFrame:
+    """Leaves `kept` true for only one of the texts that have their group's least id."""
+    firsts = judged.where(F.col("kept") & F.isnotnull("group")).groupBy("group")
+    tied = firsts.agg(F.min("text_hash").alias("winner"), F.count("*").alias("n_texts")).where("n_texts > 1")
+    wins = F.isnull("winner") | (F.col("text_hash") == F.col("winner"))
+    return lookup(judged, tied, ["group"], "left").select(*_ROW, (F.col("kept") & wins).alias("kept"), "count")
+
+
 def _sketched(texts: DataFrame, shingle_words: int, index: HammingIndex | None = None) -> DataFrame:
     """Each row's `n_shingles`, its set's `digest`, and as `payload` its signature or, without an index, the set."""
 

@@ -92,7 +92,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and whether it is the one that stays."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8).drop("text_hash")
+    found = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def test_hot_and_borderline_groups_match_brute_force_without_broadcasts(spark, m
     random.shuffle(texts)
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
     found = near_duplicates(documents(spark, enumerate(texts)), block_rows=8)
-    assert rows_of(found.drop("text_hash")) == brute_force(list(enumerate(texts)), 5)
+    assert rows_of(found.drop("text_hash", "group")) == brute_force(list(enumerate(texts)), 5)
 
 
 def test_one_row_of_each_awkward_group_stays(spark):
@@ -110,6 +110,14 @@ def test_one_row_of_each_awkward_group_stays(spark):
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id", "text")) == in_order(wanted)
 
 
+def test_one_row_stays_of_near_copies_with_the_same_id_or_none(spark):
+    groups = [(1, prose(1, 80)), (1, prose(2, 80)), (None, prose(3, 80))]
+    rows = [(doc_id, text + ending) for doc_id, text in groups for ending in ("", "", " ", " more")]
+    kept = rows_of(drop_near_duplicates(documents(spark, [*rows, (1, ""), (1, " ")])).select("doc_id", "text"))
+    wanted = in_order((doc_id, text[:100]) for doc_id, text in [*groups, (1, ""), (1, " ")])
+    assert in_order((doc_id, text[:100]) for doc_id, text in kept) == wanted
+
+
 def test_sample_matches_brute_force(spark, sample_dir):
     wanted = brute_force(rows_from_sql("SELECT doc_id, text FROM documents", sample_dir), 4)
     assert rows_of(duplicate_groups(spark, sample_dir)) == wanted and not all(row[3] for row in wanted)
