@@ -8,9 +8,9 @@ from pennant.functions.fields import iso_or_us_date
 from pennant.functions.text import has_text
 from pennant.operators.components import connected_components
 from pennant.operators.edit_distance import similar_texts
-from pennant.operators.joins import lookup
+from pennant.operators.joins import lookup, stack
 from pennant.quality.gate import drop_null_keys
-from pennant.sources.workspace import checkpointed
+from pennant.sources.workspace import staged
 
 BIRTH = ("birthyear", "birthmonth", "birthday", "birthcity")
 OUTSIDE_REGISTERS = ("retroid", "bbrefid")
@@ -43,14 +43,16 @@ def duplicate_candidates(people: DataFrame, max_edits: int = 2) -> DataFrame:
     entries = drop_null_keys(people, ["playerid", "namefirst", "namelast", *BIRTH]).select(
         F.struct(*BIRTH).alias("birth"), name.alias("name"), "playerid"
     )
-    # Most people share their birth with nobody, and need no name search at all.
-    shared_births = entries.groupBy("birth").count().where(F.col("count") > 1).select("birth")
-    entries = checkpointed(lookup(entries, shared_births, ["birth"], "left_semi").distinct())
-
     # Names are matched once each, however many ids carry them.
-    matches = similar_texts(entries.select("birth", "name").distinct(), "birth", "name", max_edits)
+    names = staged(entries.groupBy("birth", "name").count())
+    respelled = similar_texts(names.drop("count"), "birth", "name", max_edits).where(F.col("distance") > 0)
+    # Most names stand in a single row, and matching those with themselves would pair no ids.
+    repeated = names.where(F.col("count") > 1).selectExpr("birth", "name AS name_a", "name AS name_b", "0 AS distance")
+
+    matches = stack([respelled, repeated])
     for side in ("a", "b"):
-        holders = entries.toDF("birth", f"name_{side}", f"id_{side}")
+        # Spark only guesses the size of these rows, and might broadcast the whole register.
+        holders = entries.distinct().toDF("birth", f"name_{side}", f"id_{side}").hint("merge")
         matches = lookup(matches, holders, ["birth", f"name_{side}"])
     return (
         matches.where(F.col("id_a") != F.col("id_b"))

@@ -1,46 +1,60 @@
-"""An exact self-join on edit distance that compares only texts with a signature in common."""
+"""An exact self-join on edit distance that never forms all pairs of a large block."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import stack
+from pennant.sources.workspace import staged
 
 # Deletion variants grow with a power of a text's length, so longer texts are matched by segments.
 LONG_TEXT = 32
 
+# Up to this many texts, comparing them all is cheaper than shuffling a hundred signatures for each.
+SMALL_BLOCK_TEXTS = 500
+
 
 def similar_texts(texts: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
     """The pairs of texts in the same block that are at most `max_edits` apart.
 
-    Two such texts always share a signature, and unrelated ones hardly ever do. The work thus
-    follows the number of close pairs, not the square of a block's size, and a large block is
-    spread over the cluster by its signatures.
+    The texts of a small block are shuffled once and compared directly. Those of a large block
+    are compared only if they share a signature, which close texts always do and unrelated ones
+    hardly ever. Its work thus follows the number of texts and close pairs, not the square of its
+    size, and is spread over the cluster by its signatures.
 
     Args:
-        texts: Distinct rows of the columns `block` and `text`.
+        texts: Distinct rows of the columns `block` and `text`. They are read several times.
 
     Returns:
         `block`, `<text>_a`, `<text>_b` and `distance`. Each pair comes once, the lesser text
         first, and every text is paired with itself.
     """
     first, second = f"{text}_a", f"{text}_b"
+    sizes = texts.groupBy(block).agg(F.count("*").alias("n_texts"))
+    large_blocks = staged(sizes.where(F.col("n_texts") > SMALL_BLOCK_TEXTS).select(block))
+    small, large = (texts.select(block, text).join(large_blocks, block, how) for how in ("left_anti", "left_semi"))
+
     # The two ranges overlap, so that a pair on both sides of the limit meets in one of them.
-    short = _deletion_variants(texts.where(F.length(text) < LONG_TEXT + max_edits), text, max_edits)
-    long = _segments(texts.where(F.length(text) >= LONG_TEXT), text, max_edits)
-    signed = stack([short, long]).select(F.xxhash64(block, "signature"), block, text)
+    short = _deletion_variants(large.where(F.length(text) < LONG_TEXT + max_edits), text, max_edits)
+    long = _segments(large.where(F.length(text) >= LONG_TEXT), text, max_edits)
+    signed = stack([short, long]).select(F.xxhash64(block, "signature").alias("signature"), block, text)
+    alike = _pairs(signed, ["signature", block], text).drop("signature").distinct()
+
+    candidates = stack([_pairs(small, [block], text), alike])
+    close = candidates.withColumn("distance", F.levenshtein(first, second, max_edits)).where(F.col("distance") >= 0)
+    same = texts.select(block, F.col(text).alias(first), F.col(text).alias(second), F.lit(0).alias("distance"))
+    return stack([close, same])
 
-    candidates = (
-        signed.toDF("signature", block, first)
+
+def _pairs(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """Every two different texts with the same keys, the lesser as `<text>_a` and the other as `<text>_b`."""
+    first, second = f"{text}_a", f"{text}_b"
+    return (
+        texts.withColumnRenamed(text, first)
         # Spark sizes exploded rows by the rows they came from, and would broadcast too many.
         .hint("merge")
-        .join(signed.toDF("signature", block, second), ["signature", block])
+        .join(texts.withColumnRenamed(text, second), keys)
         .where(F.col(first) < F.col(second))
-        .select(block, first, second)
-        .distinct()
     )
-    close = candidates.withColumn("distance", F.levenshtein(first, second, max_edits)).where(F.col("distance") >= 0)
-    same = texts.select(block, F.col(text).alias(first), F.col(text).alias(second), F.lit(0).alias("distance"))
-    return stack([close, same])
 
 
 def _deletion_variants(texts: DataFrame, text: str, max_edits: int) -> DataFrame:

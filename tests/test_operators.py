@@ -106,6 +106,26 @@ def test_similar_texts_finds_every_close_pair_of_short_and_long_texts(spark):
     assert_same_rows(rows_of(found), [pair for pair in distances if pair[-1] <= 2])
 
 
+def test_similar_texts_are_the_same_in_small_and_large_blocks(spark, monkeypatch, join_strategy):
+    random, letters = Random(6), "abñ\U0001f600"
+    variants = {""}
+    for length in (2, 9, LONG_TEXT - 1, LONG_TEXT + 1, 50):
+        variant = random.choices(letters, k=length)
+        for _ in range(12):
+            start = random.randint(0, len(variant))
+            variant[start : start + random.randint(0, 1)] = random.choices(letters, k=random.randint(0, 1))
+            variants.add("".join(variant))
+    variants = sorted(variants)
+    blocks = {"large": variants, "at the limit": variants[1:], "single": variants[-1:]}
+    monkeypatch.setattr("pennant.operators.edit_distance.SMALL_BLOCK_TEXTS", len(variants) - 1)
+
+    pairs = [(block, *pair) for block, texts in blocks.items() for pair in combinations_with_replacement(texts, 2)]
+    wanted = [(block, a, b, distance) for block, a, b in pairs if (distance := edit_distance(a, b)) <= 2]
+    rows = [(block, text) for block, texts in {**blocks, None: variants}.items() for text in texts]
+    found = similar_texts(table(spark, "block string, text string", rows), "block", "text", max_edits=2)
+    assert_same_rows(rows_of(found), wanted + [(None, text, text, 0) for text in variants])
+
+
 @pytest.mark.parametrize("n_points", [1, 4, 600])
 def test_nearest_neighbours_are_exact_even_among_copies(spark, n_points):
     points = np.random.default_rng(4).standard_t(3, (n_points, 3)).round(2)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pennant.baseball.people import duplicate_candidates
 from pennant.catalog import expected_sql, named_queries
 from pennant.operators import effects, joins, pagerank, reachability, running
 from pennant.operators.joins import lookup
@@ -87,6 +88,25 @@ def test_every_step_of_a_graph_iteration_splits_a_hub(spark, monkeypatch):
             assert plan_of(result).split("Initial Plan")[0].count("skew=true") == n_hub_joins
 
 
+@pytest.mark.parametrize("n_births", [1000, 10])
+def test_people_who_share_a_birth_by_chance_are_shuffled_only_a_few_times(spark, capsys, n_births):
+    people = spark.range(2000).selectExpr(
+        "format_string('p%04d', id) AS playerid",
+        "left(md5(string(id % 1000)), 12) AS namefirst",
+        "if(id < 1000, 'Lee', if(id < 1010, 'Lea', 'Young')) AS namelast",
+        "1980 AS birthyear",
+        "5 AS birthmonth",
+        "17 AS birthday",
+        f"string(id % {n_births}) AS birthcity",
+    )
+    pairs = duplicate_candidates(people)
+    assert rows_of(pairs) == [(f"p{n:04}", f"p{n + 1000}", 1) for n in range(10)]
+
+    pairs.explain("formatted")
+    shuffled_rows = re.findall(r"ShuffleQueryStage.*rowCount=(.*?)\)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled_rows)) < 10 * people.count()
+
+
 def test_a_search_stores_each_place_once_and_nothing_else(spark):
     inputs, outputs = (
         table(spark, "step int, node int", [(step, (step + shift) % 4) for step in range(4)]) for shift in (0, 1)
