@@ -1,5 +1,8 @@
 """Applying batting corrections to stored tables, rewriting only the years that they touch."""
 
+from collections.abc import Sequence
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +10,9 @@ from pennant.baseball.corrections import RECORD_KEY, corrected, rejected_changes
 from pennant.baseball.teams import team_efficiency
 from pennant.operators.joins import lookup
 from pennant.operators.merge import upsert
-from pennant.quality.gate import drop_null_keys
+from pennant.quality.gate import all_present, drop_null_keys
 from pennant.session import side_by_side
-from pennant.sources.datasets import BATTING
+from pennant.sources.datasets import BATTING, SEASON_KEYS
 from pennant.sources.folders import child, exists
 from pennant.sources.partitioned import PartitionedTable, touched_by
 from pennant.sources.tables import read_stored, replace_partitions, require_parquet, store
@@ -19,17 +22,20 @@ from pennant.sources.workspace import staged
 _APPLIED = "_applied/changes"
 
 
-def merge_corrections(changes: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
+def merge_corrections(
+    changes: DataFrame, table_path: str, rejected_path: str, *, years: Sequence[int] | None = None
+) -> DataFrame:
     """Merge changes into the batting table stored by year at `table_path`, and return the table.
 
     The table remembers which changes it got, and a change older than one of those does nothing. So
     batches may be merged in any order or twice, and a merge that was stopped can simply be run again.
     Changes without their keys are added to those of earlier merges at `rejected_path`.
+    A caller that knows the `years` of all accepted changes can pass them, which saves a scan of `changes`.
     """
     spark, applied_path = changes.sparkSession, child(table_path, _APPLIED)
     require_parquet(spark, table_path)
     table = PartitionedTable(spark, table_path, BATTING.schema, "yearid")
-    current = staged(_not_outdated(winning_changes(changes), applied_path))
+    current = staged(_not_outdated(winning_changes(changes), applied_path, years))
     ids = current.select(*RECORD_KEY, "change_id").sortWithinPartitions("yearid")
     steps = [
         lambda: table.merge(current, lambda stored, new: upsert(stored, new, RECORD_KEY)),
@@ -42,20 +48,23 @@ def merge_corrections(changes: DataFrame, table_path: str, rejected_path: str) -
 
 def merge_day_by_day(changes: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
     """Catch up on a backlog with one merge per `batch_date`, so that a failure costs one day's work at most."""
-    days = changes.withColumn("day", F.unix_date("batch_date"))
-    for (day,) in days.select("day").distinct().orderBy("day").collect():
-        merge_corrections(days.where(F.col("day").eqNullSafe(day)).drop("day"), table_path, rejected_path)
+    accepted_year = F.when(all_present(SEASON_KEYS), F.col("yearid")).alias("yearid")
+    day_years = changes.select(F.unix_date("batch_date").alias("day"), accepted_year).distinct()
+    for day, rows in groupby(day_years.orderBy("day").collect(), key=lambda row: row.day):
+        years = [row.yearid for row in rows if row.yearid is not None]
+        # A filter on the bare column reaches the scan, which then skips the row groups of other days.
+        batch = changes.where(F.col("batch_date").eqNullSafe(F.date_from_unix_date(F.lit(day))))
+        merge_corrections(batch, table_path, rejected_path, years=years)
     return read_stored(changes.sparkSession, table_path, BATTING.schema)
 
 
-def _not_outdated(changes: DataFrame, applied_path: str) -> DataFrame:
+def _not_outdated(changes: DataFrame, applied_path: str, years: Sequence[int] | None) -> DataFrame:
     spark = changes.sparkSession
     if not exists(spark, applied_path):
         return changes
     applied = read_stored(spark, applied_path, changes.select(*RECORD_KEY, "change_id").schema)
-    newest = applied.where(touched_by(changes, "yearid")).groupBy(*RECORD_KEY).agg(
-        F.max("change_id").alias("applied_id")
-    )
+    in_years = touched_by(changes, "yearid") if years is None else F.col("yearid").isin(list(years))
+    newest = applied.where(in_years).groupBy(*RECORD_KEY).agg(F.max("change_id").alias("applied_id"))
     compared = lookup(changes, newest, RECORD_KEY, "left")
     return compared.where("applied_id IS NULL OR change_id >= applied_id").drop("applied_id")
 

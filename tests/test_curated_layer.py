@@ -1,7 +1,9 @@
 """The jobs that share a curated root, from made-up files on."""
 
+import re
 from datetime import date
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pennant.sources.partitioned import append_once
 from pennant.sources.tables import TableFormatError, read_table, store
 from pennant.streaming.landing import LandingIngest
 from pennant.streaming.runner import run_available
-from tests.helpers import data_files, records, rows_of, table, write_lines
+from tests.helpers import data_files, plan_of, records, rows_of, table, write_lines
 
 COLUMNS = "playerid yearid stint teamid hr"
 
@@ -75,6 +77,40 @@ def test_daily_merges_in_any_order_keep_the_newest_change_and_every_reject(spark
     assert len(spark.read.parquet(path).columns) == 22
 
 
+def test_catching_up_reads_each_day_through_a_pushed_filter_and_lists_its_years_once(spark, tmp_path, monkeypatch):
+    for day in (1, 2):
+        changes_of(spark, day, ("p1", 2000 + day, 1, "A", day)).write.parquet(f"{tmp_path}/changes", mode="append")
+    monkeypatch.setattr(incremental, "merge_corrections", merges := Mock(wraps=incremental.merge_corrections))
+    monkeypatch.setattr(incremental, "touched_by", year_scans := Mock(wraps=incremental.touched_by))
+    backlog = spark.read.parquet(f"{tmp_path}/changes")
+    incremental.merge_day_by_day(backlog, f"{tmp_path}/batting", f"{tmp_path}/rejected")
+
+    plans = "".join(plan_of(merge.args[0]) for merge in merges.call_args_list)
+    assert re.findall(r"PushedFilters: \[\w+\(batch_date,(.*?)\)", plans) == ["2025-06-01", "2025-06-02"]
+    assert not year_scans.called
+
+
+def test_catching_up_takes_odd_days_repeats_and_an_empty_backlog(spark, tmp_path):
+    path, rejected = str(tmp_path / "batting"), str(tmp_path / "rejected")
+    incremental.merge_corrections(changes_of(spark, 1, ("p0", 1999, 1, "A", 9)), path, rejected)
+    settled_year = data_files(f"{path}/yearid=1999")
+    backlog = changes_of(spark, 1)
+    for day, rows in {
+        None: [("p1", 2001, None, "A", 5)] * 2,
+        "0205-06-01": [("p2", 2002, 1, "A", 6)],
+        "2025-06-02": [("p1", 2001, None, "B", 4), ("p2", 2002, 1, "B", 7), ("p0", 1999, 1, "B", 8)],
+        "2025-06-03": [("p3", None, 1, "A", 1), ("p0", 1999, 1, None, 10)],
+    }.items():
+        backlog = backlog.union(changes_of(spark, 1, *rows).withColumn("batch_date", F.lit(day).cast("date")))
+    backlog = store(backlog, str(tmp_path / "changes"))
+
+    for changes in (backlog, backlog.limit(0)):
+        merged = incremental.merge_day_by_day(changes, path, rejected).select(COLUMNS.split())
+        assert rows_of(merged) == [("p0", 1999, 1, "A", 9), ("p1", 2001, None, "A", 5), ("p2", 2002, 1, "B", 7)]
+    assert rows_of(spark.read.parquet(rejected).select("change_id")) == [(1,), (10,)]
+    assert data_files(f"{path}/yearid=1999") == settled_year
+
+
 def test_a_table_with_a_transaction_log_is_not_touched(spark, tmp_path):
     changes, path = changes_of(spark, 1, ("p1", 2001, 1, "A", 1)), str(tmp_path / "batting")
     store(changes.select(BATTING.columns), path, ["yearid"])
