@@ -3,7 +3,8 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pennant.baseball.teams import in_report_order, team_efficiency, team_efficiency_from_sql
 from pennant.plans.ingest import load_datasets, read_curated
@@ -47,8 +48,10 @@ def publish_from_files(
 
 def preview(table: DataFrame) -> None:
     """Print a stored efficiency table's first rows, by year and then team, and its row count."""
-    in_report_order(table).show(PREVIEW_ROWS, truncate=False)
-    print(f"{table.count()} rows in all")
+    # Finding the first rows takes a look at every row, so the same scan counts them.
+    seen = Observation()
+    in_report_order(table.observe(seen, F.count("*").alias("n"))).show(PREVIEW_ROWS, truncate=False)
+    print(f"{seen.get['n']} rows in all")
 
 
 def publish_to_catalog(

@@ -14,6 +14,7 @@ from pennant.plans import efficiency
 from pennant.quality.published import check_team_efficiency
 from pennant.sources.datasets import BATTING, SALARIES
 from pennant.sources.delivery import export_csv
+from pennant.sources.tables import store
 from tests.helpers import assert_same_rows, records, rows_of, write_lines
 
 STINT = "playerid yearid teamid ab h doubles triples hr"
@@ -119,6 +120,30 @@ def test_raw_files_fall_back_to_parquet_and_keep_numeric_ids_apart(spark, tmp_pa
     assert "2 rows in all" in capsys.readouterr().out
 
 
+def test_a_preview_reads_each_stored_row_once(spark, batting, salaries, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_row() -> bool:
+        n_read.add(1)
+        return True
+
+    stored = store(team_efficiency(batting, salaries), str(tmp_path), ["yearid"])
+    efficiency.preview(stored.where(F.udf(count_row, "boolean").asNondeterministic()()))
+    assert n_read.value == len(EXPECTED)
+
+
+@pytest.mark.parametrize("n_copies", [0, 1, 30])
+def test_a_preview_counts_all_rows_with_null_keys_and_repeats(spark, tmp_path, capsys, n_copies):
+    keys = [(None, None), (2001, None), (2001, "AAA"), (2002, "AAA")]
+    rows = records(spark, SALARIES, "yearid teamid", keys[::-1] * n_copies).select("yearid", "teamid")
+    efficiency.preview(store(rows, str(tmp_path), ["yearid"]))
+
+    lines = capsys.readouterr().out.splitlines()
+    shown = [line.replace(" ", "") for line in lines if line.startswith("|")][1:]
+    assert shown == [f"|{year or 'NULL'}|{team or 'NULL'}|" for year, team in keys for _ in range(n_copies)][:10]
+    assert lines[-1] == f"{len(keys) * n_copies} rows in all"
+
+
 def test_a_failed_check_is_recorded_and_removes_no_row(spark, batting, salaries, tmp_path, caplog):
     more_hits_than_at_bats = records(spark, BATTING, STINT, [("p8", 2003, "DDD", 1, 2, 0, 0, 0)])
     landing, curated, analytics = (str(tmp_path / layer) for layer in ("landing", "curated", "analytics"))
