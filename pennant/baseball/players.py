player_season_efficiency: shuffle batting once instead of twice

Symptom: The query shuffled 181 MB for 0.05 GB of input at ten times sf0.1.
Evidence: Batting was shuffled by player, year and team (72 MB) and again by player and year (85 MB), only to count teams. The first step cut 2.09 million rows to just 2.03 million.
Fix: Stints are shuffled once by player and year, and one sort serves the team count, the sums and the join with pay. A count of the keys finds crowded seasons, which are still summed per team first, so a hot key does not land in one task. No broadcast is added.
Effect: at 1 GB of input CPU 448 -> 459 s, shuffle 1.87 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.43 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 570 -> 386 MB; at 6 GB of input CPU 1500 -> 1439 s, shuffle 11.40 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 2.60 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 389 -> 390 s, shuffle 1.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.42 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 570 -> 352 MB.

@@ -1,6 +1,7 @@
 """Seasons, careers and spells of single players.
 
-Windows here run over one row per year of a player, so the calendar bounds them whatever the skew.
+Windows here run over one row per year of a player, or over one season, which is first cut down to a row
+per team if it is crowded. So they stay small whatever the skew.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pennant.baseball.teams import batting_totals, pay_totals
 from pennant.functions.batting import HITTING_COUNTS, batting_average, hr_per_million, per_million, slugging, summed
+from pennant.operators.skew import condense_hot_keys
 from pennant.quality.gate import drop_null_keys
 from pennant.sources.datasets import SEASON_KEYS
 
@@ -25,15 +27,21 @@ def career_earnings(salaries: DataFrame) -> DataFrame:
 
 
 def season_efficiency(batting: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Each player's year with all stints combined: ratios, pay, and the team of the last stint."""
+    """Each player's year with all stints combined: ratios, pay, and the team of the last stint.
+
+    A season has few rows, so summing before the shuffle would save little, and counting its teams would then
+    take a second one. Stints are shuffled once, by season, and only those of a crowded season are summed first.
+    """
+    stints = drop_null_keys(batting).select(*SEASON_KEYS, "stint", *HITTING_COUNTS)
+    # The highest number is the count of teams, for half the aggregation steps of `count_distinct`.
+    team_number = F.dense_rank().over(Window.partitionBy(*PLAYER_YEAR).orderBy("teamid"))
     last_stint_first = F.struct(F.isnull("stint"), -F.col("stint").cast("long"), "teamid")
     seasons = (
-        drop_null_keys(batting)
-        .groupBy(*PLAYER_YEAR, "teamid")
-        .agg(F.max("stint").alias("stint"), *summed(*HITTING_COUNTS))
+        condense_hot_keys(stints, PLAYER_YEAR, _one_row_per_team)
+        .withColumn("team_number", team_number)
         .groupBy(*PLAYER_YEAR)
         .agg(
-            F.count("*").alias("n_teams"),
+            F.max("team_number").cast("long").alias("n_teams"),
             F.min(last_stint_first)["teamid"].alias("last_team"),
             *summed(*HITTING_COUNTS),
         )
@@ -42,6 +50,10 @@ def season_efficiency(batting: DataFrame, salaries: DataFrame) -> DataFrame:
     return paid.select("*", batting_average(), slugging(), hr_per_million("pay")).drop("doubles", "triples")
 
 
+def _one_row_per_team(stints: DataFrame) -> DataFrame:
+    return stints.groupBy(*SEASON_KEYS).agg(F.max("stint").alias("stint"), *summed(*HITTING_COUNTS))
+
+
 def career_summary(batting: DataFrame, salaries: DataFrame, people: DataFrame, college: DataFrame) -> DataFrame:
     """One row per batter: career counts, best home run year, earnings, birth country and schooling."""
     # Home runs decide and the year breaks ties. As one number, not a struct, this needs no sort.

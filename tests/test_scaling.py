@@ -9,7 +9,7 @@ import pytest
 
 from pennant.baseball.people import duplicate_candidates
 from pennant.catalog import expected_sql, named_queries
-from pennant.operators import effects, joins, pagerank, reachability, running
+from pennant.operators import effects, joins, pagerank, reachability, running, skew
 from pennant.operators.joins import lookup
 from pennant.session import preferring, side_by_side
 from pennant.sources.partitioned import touched_by
@@ -64,6 +64,16 @@ def test_results_are_the_same_when_groups_are_sliced(spark, odd_dir, monkeypatch
     assert_matches_sql(QUERIES[name](spark, odd_dir), expected_sql(QUERIES[name]), odd_dir)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "extreme_dir"])
+def test_seasons_are_the_same_when_some_are_condensed(spark, request, monkeypatch, tables):
+    monkeypatch.setattr(skew, "SMALL_BUCKET_ROWS", 1)
+    monkeypatch.setattr(skew, "shuffle_tasks", lambda _: 1000)
+    query, data_dir = QUERIES["player_season_efficiency"], request.getfixturevalue(tables)
+    seasons = query(spark, data_dir)
+    assert_matches_sql(seasons, expected_sql(query), data_dir)
+    assert "Union" in plan_of(seasons)
+
+
 def test_a_lookup_of_an_aggregate_lets_spark_split_the_hot_key(spark):
     rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 10 > 0, NULL, id) AS key", "xxhash64(id) AS load")
     with preferring(spark, SMALL_CLUSTER):
